@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinlake.operators import cohorts, flatten, quality
+from clinlake.operators import analytics, cohorts, events, flatten, privacy, quality
 from clinlake.plans import catalog
-from clinlake.session import new_scratch_dir, require_utc
+from clinlake.session import materialize, new_scratch_dir, require_utc
 from clinlake.sources import bundles as bundle_source
 from clinlake.sources.warehouse import Warehouse, snapshot_row_frame
 from clinlake.spec import GENDERS, TABLE_NAMES
@@ -166,3 +166,95 @@ def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = warehouse(spark, data_dir)
     visible = wh.current_visible()
     return quality.validation_report({t: wh.current_rows(t, visible) for t in TABLE_NAMES})
+
+
+# ---------------------------------------------------------------- clinical records
+def latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest copy of every clinical resource in the landing zone."""
+    return events.latest_resources(bundle_source.bundle_resources_with(landing(spark, data_dir), ("arrived_at",)))
+
+
+def coded_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.coded_events(latest(spark, data_dir))
+
+
+def analysis_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.analysis_records(latest(spark, data_dir))
+
+
+# ---------------------------------------------------------------- privacy
+TEST_SEED = "clinlake-example-seed"
+
+
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis_records(spark, data_dir)
+
+
+def interval_mask(spark: SparkSession, data_dir: str) -> DataFrame:
+    return privacy.interval_mask(_records(spark, data_dir)).select("patient_id", "systolic_bp", "systolic_masked")
+
+
+def l_diversity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return privacy.l_diversity_audit(_records(spark, data_dir), 3)
+
+
+def bucket_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    return privacy.bucket_fallback(_records(spark, data_dir), 3).select("patient_id", "bucket_id")
+
+
+def slicing(spark: SparkSession, data_dir: str, seed: str | None = None) -> DataFrame:
+    records = privacy.bucket_fallback(privacy.interval_mask(_records(spark, data_dir)), 3)
+    return privacy.slicing(records, 3, seed=seed)
+
+
+def dp_laplace(spark: SparkSession, data_dir: str, seed: str | None = None) -> DataFrame:
+    return privacy.dp_laplace(_records(spark, data_dir), "systolic_bp", 1.0, 1.0, seed=seed) \
+        .select("patient_id", "systolic_bp", "systolic_bp_dp")
+
+
+def dp_gaussian(spark: SparkSession, data_dir: str, seed: str | None = None) -> DataFrame:
+    return privacy.dp_gaussian(_records(spark, data_dir), "systolic_bp", 0.5, 1e-5, 1.0, seed=seed) \
+        .select("patient_id", "systolic_bp", "systolic_bp_dp")
+
+
+def sensitivity_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return privacy.sensitivity_classes(_records(spark, data_dir)) \
+        .select("patient_id", "group_size", "z", "sensitivity_class")
+
+
+def dp_budgeted(spark: SparkSession, data_dir: str, seed: str | None = None) -> DataFrame:
+    classified = privacy.sensitivity_classes(_records(spark, data_dir))
+    return privacy.dp_budgeted(classified, 1.0, seed=seed) \
+        .select("patient_id", "sensitivity_class", "epsilon", "systolic_bp", "systolic_bp_dp")
+
+
+# ---------------------------------------------------------------- analytics
+def mutual_information(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.mutual_information(_records(spark, data_dir))
+
+
+ATTRIBUTE_GROUP_COLUMNS = ("age_group", "gender", "primary_diagnosis_code", "medication_code",
+                           "procedure_code", "systolic_masked")
+
+
+def attribute_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    records = privacy.interval_mask(_records(spark, data_dir))
+    return analytics.attribute_groups(records, ATTRIBUTE_GROUP_COLUMNS, 0.05)
+
+
+def cooccurrence_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    lat = materialize(latest(spark, data_dir), "latest")
+    return analytics.cooccurrence_correlation(events.analysis_records(lat), events.coded_events(lat))
+
+
+def embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/patient_embeddings.parquet")
+
+
+def embedding_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.embedding_rollup(embeddings(spark, data_dir))
+
+
+def endpoint_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    lat = materialize(latest(spark, data_dir), "latest")
+    return analytics.endpoint_labels(analytics.latest_encounters(lat), events.coded_events(lat))

@@ -65,3 +65,14 @@ def require_utc(spark: SparkSession) -> None:
     tz = spark.conf.get("spark.sql.session.timeZone")
     if tz not in ("UTC", "Etc/UTC", "Z", "+00:00", "GMT"):
         raise RuntimeError(f"session time zone must be UTC, found {tz!r}")
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` as Parquet under the shared checkpoint root and read it back.
+
+    Used where one intermediate result feeds several branches of a job: it is
+    computed once, the lineage is cut, and the files survive executor loss.
+    """
+    path = new_scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
