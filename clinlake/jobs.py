@@ -12,12 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinlake.operators import analytics, cohorts, events, flatten, privacy, quality
+from clinlake.operators import analytics, cohorts, events, flatten, privacy, quality, rules, trajectories
 from clinlake.plans import catalog
 from clinlake.session import materialize, new_scratch_dir, require_utc
 from clinlake.sources import bundles as bundle_source
+from clinlake.sources import writers
 from clinlake.sources.warehouse import Warehouse, snapshot_row_frame
-from clinlake.spec import GENDERS, TABLE_NAMES
+from clinlake.spec import GENDERS, TABLE_NAMES, table_spec
 
 
 def landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,3 +259,94 @@ def embedding_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def endpoint_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     lat = materialize(latest(spark, data_dir), "latest")
     return analytics.endpoint_labels(analytics.latest_encounters(lat), events.coded_events(lat))
+
+
+# ---------------------------------------------------------------- trajectories and rules
+def knowledge(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/knowledge_edges.parquet")
+
+
+def _events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(coded_events(spark, data_dir), "events")
+
+
+def code_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trajectories.code_vocabulary(coded_events(spark, data_dir))
+
+
+def _sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    ev = _events(spark, data_dir)
+    return materialize(trajectories.patient_sequences(ev, trajectories.code_vocabulary(ev)), "sequences")
+
+
+def patient_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    ev = _events(spark, data_dir)
+    return trajectories.patient_sequences(ev, trajectories.code_vocabulary(ev))
+
+
+def mlm_masking(spark: SparkSession, data_dir: str, seed: str = TEST_SEED) -> DataFrame:
+    return trajectories.mlm_masking(patient_sequences(spark, data_dir), 0.15, seed)
+
+
+def swap_random_codes(spark: SparkSession, data_dir: str, seed: str = TEST_SEED) -> DataFrame:
+    return trajectories.swap_random_codes(patient_sequences(spark, data_dir), seed)
+
+
+def swap_conditional_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trajectories.swap_conditional_codes(_sequences(spark, data_dir))
+
+
+def swap_random_visits(spark: SparkSession, data_dir: str, seed: str = TEST_SEED) -> DataFrame:
+    return trajectories.swap_random_visits(patient_sequences(spark, data_dir), seed)
+
+
+def swap_conditional_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trajectories.swap_conditional_visits(_sequences(spark, data_dir))
+
+
+def taxonomy_closure(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rules.taxonomy_closure(knowledge(spark, data_dir))
+
+
+def rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rules.rule_violations(coded_events(spark, data_dir), knowledge(spark, data_dir))
+
+
+# ---------------------------------------------------------------- images and writers
+def image_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the retinopathy image manifest partitioned by generation day; return it read back."""
+    manifest = cohorts.image_manifest(latest(spark, data_dir))
+    path = new_scratch_dir(spark, "image-manifest")
+    writers.write_partitioned(manifest.withColumn("generated_day", F.to_date("generated_at")), path, ["generated_day"])
+    return spark.read.parquet(path).select(*MANIFEST_COLUMNS)
+
+
+MANIFEST_COLUMNS = ("image_id", "patient_id", "encounter_id", "diagnosis_code", "condition_text",
+                    "modality", "image_path", "generated_at")
+
+
+def dataset_split(spark: SparkSession, data_dir: str, seed: str = TEST_SEED) -> DataFrame:
+    return cohorts.dataset_split(cohorts.image_manifest(latest(spark, data_dir)), seed)
+
+
+def partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all stored encounters partitioned by start month and read them back."""
+    wh = warehouse(spark, data_dir)
+    rows = wh.stored("encounters").drop("load_key")
+    path = new_scratch_dir(spark, "encounters-by-month")
+    writers.write_by_month(rows, path, "period_start")
+    schema = table_spec("encounters").ddl + ", start_month string"
+    return spark.read.schema(schema).parquet(path)
+
+
+EMBEDDING_DDL = ("patient_id string, model_version string, embedding array<float>, age_group string, "
+                 "diagnosis_category string, medication_class string, label_readmit_30d int, generated_at timestamp")
+EMBEDDING_PARTITIONS = ("age_group", "diagnosis_category", "medication_class")
+
+
+def partition_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write embeddings partitioned by age group, diagnosis category and medication class."""
+    path = new_scratch_dir(spark, "embeddings-by-group")
+    writers.write_partitioned(embeddings(spark, data_dir), path, EMBEDDING_PARTITIONS)
+    cols = [c.split()[0] for c in EMBEDDING_DDL.split(", ")]
+    return spark.read.schema(EMBEDDING_DDL).parquet(path).select(*cols)

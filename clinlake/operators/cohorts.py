@@ -54,3 +54,45 @@ def prompt_mapping(cohort: DataFrame) -> DataFrame:
     """Each cohort row with the image-generation prompt for its diagnosis text."""
     return cohort.select("patient_id", "encounter_id", "condition_text",
                          prompt_for(F.col("condition_text")).alias("prompt"))
+
+
+def image_manifest(latest: DataFrame, generated_at=None, term: str = RETINOPATHY_TERM) -> DataFrame:
+    """One image-metadata record per retinopathy diagnosis whose patient has a Patient resource.
+
+    ``latest`` is the latest-copy resource frame of
+    :func:`clinlake.operators.events.latest_resources`.  The image id is a
+    UUID-shaped digest of the condition id, so reruns give the same ids and
+    paths; ``generated_at`` is the run time.
+    """
+    from clinlake.functions.parsing import first_of, ref_id
+
+    r = F.col("r")
+    conditions = latest.filter((F.col("resource_type") == "Condition") & r["code"]["text"].contains(term)).select(
+        F.col("resource_id").alias("condition_id"),
+        ref_id(r["subject"]["reference"]).alias("patient_id"),
+        ref_id(r["encounter"]["reference"]).alias("encounter_id"),
+        first_of(r["code"]["coding"])["code"].alias("diagnosis_code"),
+        r["code"]["text"].alias("condition_text"),
+    ).filter(F.col("condition_id").isNotNull())
+    people = latest.filter(F.col("resource_type") == "Patient").select(F.col("resource_id").alias("patient_id"))
+    matched = conditions.join(people, "patient_id", "left_semi")
+    digest = F.md5(F.concat(F.lit("image:"), F.col("condition_id")))
+    image_id = F.concat_ws("-", *[F.substring(digest, a, n) for a, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))])
+    when = F.current_timestamp() if generated_at is None else F.lit(generated_at).cast("timestamp")
+    return matched.withColumn("image_id", image_id).select(
+        "image_id", "patient_id", "encounter_id", "diagnosis_code", "condition_text",
+        F.when(prompt_for(F.col("condition_text")).startswith("OCT"), "OCT").otherwise("CFP").alias("modality"),
+        F.concat(F.lit("images/"), F.col("patient_id"), F.lit("/"), F.col("image_id"), F.lit(".png")).alias("image_path"),
+        when.alias("generated_at"),
+    )
+
+
+def dataset_split(manifest: DataFrame, seed: str, weights: tuple[float, float, float] = (0.8, 0.1, 0.1)) -> DataFrame:
+    """Train, validation or test per patient, from a keyed hash of seed and patient id only."""
+    from clinlake.functions.hashing import keyed_uniform
+
+    if abs(sum(weights) - 1.0) > 1e-9 or min(weights) < 0:
+        raise ValueError("split weights must be non-negative and sum to 1")
+    u = keyed_uniform(seed, "split", F.col("patient_id"))
+    split = F.when(u < weights[0], "train").when(u < weights[0] + weights[1], "validation").otherwise("test")
+    return manifest.select("patient_id").distinct().select("patient_id", split.alias("split"))
