@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinlake.operators import analytics, cohorts, events, flatten, privacy, quality, rules, trajectories
-from clinlake.plans import catalog
+from clinlake.plans import catalog, ingest
 from clinlake.session import materialize, new_scratch_dir, require_utc
 from clinlake.sources import bundles as bundle_source
 from clinlake.sources import writers
@@ -350,3 +350,16 @@ def partition_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     writers.write_partitioned(embeddings(spark, data_dir), path, EMBEDDING_PARTITIONS)
     cols = [c.split()[0] for c in EMBEDDING_DDL.split(", ")]
     return spark.read.schema(EMBEDDING_DDL).parquet(path).select(*cols)
+
+
+# ---------------------------------------------------------------- loads
+def daily_ingest(spark: SparkSession, data_dir: str, landing_date: str = "2026-01-05") -> DataFrame:
+    return ingest.daily_ingest(warehouse(spark, data_dir), landing(spark, data_dir), landing_date)
+
+
+def ingest_retry(spark: SparkSession, data_dir: str, landing_date: str = "2026-01-05") -> DataFrame:
+    """Run the daily load twice on one warehouse; the second run's report."""
+    wh = warehouse(spark, data_dir)
+    first = ingest.daily_ingest(wh, landing(spark, data_dir), landing_date)
+    first.collect()
+    return ingest.daily_ingest(wh, landing(spark, data_dir), landing_date)
