@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinlake.operators import analytics, cohorts, events, flatten, privacy, quality, rules, trajectories
-from clinlake.plans import catalog, ingest
+from clinlake.operators import analytics, cohorts, events, flatten, models, privacy, quality, rules, trajectories
+from clinlake.plans import catalog, ingest, pretraining, release
 from clinlake.session import materialize, new_scratch_dir, require_utc
 from clinlake.sources import bundles as bundle_source
 from clinlake.sources import writers
@@ -363,3 +363,56 @@ def ingest_retry(spark: SparkSession, data_dir: str, landing_date: str = "2026-0
     first = ingest.daily_ingest(wh, landing(spark, data_dir), landing_date)
     first.collect()
     return ingest.daily_ingest(wh, landing(spark, data_dir), landing_date)
+
+
+# ---------------------------------------------------------------- releases
+def lineage_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a sliced release and record its lineage."""
+    root = new_scratch_dir(spark, "release")
+    release.write_release(slicing(spark, data_dir), f"{root}/data")
+    params = release.slicing_params(3, 10.0, privacy.SLICE_GROUPS)
+    return release.lineage_record(spark, f"{root}/data", params, f"{root}/lineage")
+
+
+def privacy_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_scratch_dir(spark, "release")
+    return release.privacy_release(_records(spark, data_dir), f"{root}/data", f"{root}/lineage")
+
+
+# ---------------------------------------------------------------- models
+def _pcs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(models.group_pca(embeddings(spark, data_dir)), "pcs")
+
+
+def group_pca(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.group_pca(embeddings(spark, data_dir)).select("patient_id", "grp", "pcs")
+
+
+def group_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.group_classifiers(_pcs(spark, data_dir))
+
+
+def resolution_routing(spark: SparkSession, data_dir: str) -> DataFrame:
+    pcs = _pcs(spark, data_dir)
+    return models.resolution_routing(pcs, models.group_classifiers(pcs), 0.7, "logistic")
+
+
+def multi_resolution_classify(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.multi_resolution_classify(_pcs(spark, data_dir))
+
+
+def cross_zone_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.cross_zone_query(spark, data_dir)
+
+
+def mondrian_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    lat = materialize(latest(spark, data_dir), "latest")
+    records = events.with_age_years(lat, events.analysis_records(lat))
+    return privacy.mondrian_buckets(records, k=10, l_value=3, max_depth=8)
+
+
+def order_pretraining_examples(spark: SparkSession, data_dir: str, seed: str = TEST_SEED) -> DataFrame:
+    ev = _events(spark, data_dir)
+    vocab = materialize(trajectories.code_vocabulary(ev), "vocabulary")
+    seqs = materialize(trajectories.patient_sequences(ev, vocab), "sequences")
+    return pretraining.order_pretraining_examples(seqs, vocab, knowledge(spark, data_dir), seed)

@@ -46,6 +46,24 @@ def taxonomy_closure(edges: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
     return found
 
 
+def order_rules(edges: DataFrame) -> DataFrame:
+    """Distinct ``requires`` rules: procedure, category and the largest weight."""
+    return edges.filter(F.col("relation") == "requires").groupBy(
+        F.col("src_code").alias("procedure"), F.col("dst_code").alias("category")).agg(F.max("weight").alias("weight"))
+
+
+def satisfying_codes(requires: DataFrame, closure: DataFrame) -> DataFrame:
+    """(code, category): diagnosis codes that satisfy each required category.
+
+    A code satisfies a category when it is the category or has it among its
+    ancestors.  Bounded by the hierarchy's size, not by patient data.
+    """
+    categories = requires.select("category").distinct()
+    below = closure.select("code", F.col("ancestor").alias("category"))
+    itself = categories.select(F.col("category").alias("code"), "category")
+    return broadcast_if_small(below.join(categories, "category").unionByName(itself).distinct())
+
+
 def rule_violations(events: DataFrame, edges: DataFrame, closure: DataFrame | None = None) -> DataFrame:
     """Patients whose timelines break an order or interaction rule, with the rule's weight.
 
@@ -55,21 +73,13 @@ def rule_violations(events: DataFrame, edges: DataFrame, closure: DataFrame | No
     """
     closure = taxonomy_closure(edges) if closure is None else closure
     timed = events.filter(F.col("ts").isNotNull())
-    requires = edges.filter(F.col("relation") == "requires").groupBy(
-        F.col("src_code").alias("procedure"), F.col("dst_code").alias("category")).agg(F.max("weight").alias("weight"))
-    requires = broadcast_if_small(requires)
+    requires = broadcast_if_small(order_rules(edges))
 
     first_proc = timed.filter(F.col("kind") == "procedure").groupBy("patient_id", F.col("code").alias("procedure")) \
         .agg(F.min("ts").alias("proc_ts"))
     diag_first = timed.filter(F.col("kind") == "diagnosis").groupBy("patient_id", "code").agg(F.min("ts").alias("ts"))
-    categories = requires.select("category").distinct()
-    # Codes under each required category (the category itself included).
-    under = closure.select("code", F.col("ancestor").alias("category")) \
-        .unionByName(closure.select(F.col("code"), F.col("code").alias("category"))) \
-        .unionByName(closure.select(F.col("ancestor").alias("code"), F.col("ancestor").alias("category"))) \
-        .unionByName(categories.select(F.col("category").alias("code"), "category")) \
-        .distinct().join(broadcast_if_small(categories), "category")
-    diag_cat = diag_first.join(broadcast_if_small(under), "code").groupBy("patient_id", "category") \
+    under = satisfying_codes(requires, closure)
+    diag_cat = diag_first.join(under, "code").groupBy("patient_id", "category") \
         .agg(F.min("ts").alias("diag_ts"))
     order_hits = first_proc.join(requires, "procedure").join(diag_cat, ["patient_id", "category"]) \
         .filter(F.col("proc_ts") < F.col("diag_ts")) \

@@ -67,3 +67,58 @@ def table_catalog(spark: SparkSession, data_dir: str, namespace: str = "clinlake
             rows.append((t, i + 1, c.name, c.dataType, bool(c.nullable)))
     return spark.createDataFrame(
         rows, "table_name string, position int, column_name string, data_type string, nullable boolean")
+
+
+CROSS_ZONE_SQL = """
+SELECT p.patient_id,
+       p.gender,
+       p.birth_date,
+       e.age_group,
+       e.diagnosis_category,
+       e.medication_class,
+       e.label_readmit_30d,
+       r.n_resources,
+       r.n_files,
+       size(e.embedding) AS embedding_dim
+FROM raw_landing.patients p
+JOIN embeddings.patient_embeddings e
+  ON e.patient_id = p.patient_id AND e.model_version = 'v1'
+LEFT JOIN (
+  SELECT resource_patient AS patient_id, count(*) AS n_resources, count(DISTINCT file_path) AS n_files
+  FROM raw_landing.landed_resources
+  GROUP BY resource_patient
+) r ON r.patient_id = p.patient_id
+"""
+
+
+def cross_zone_query(spark: SparkSession, data_dir: str, sql: str = CROSS_ZONE_SQL) -> DataFrame:
+    """Register raw and embedding zones as namespaces and query them in one statement.
+
+    ``raw_landing`` holds the visible warehouse tables and the landed
+    resources; ``embeddings`` the patient embeddings.  Every zone is an
+    external table or view over stored files; the statement is planned by
+    Catalyst like any other query.
+    """
+    from clinlake.sources import bundles as bundle_source
+
+    wh = Warehouse(spark, new_scratch_dir(spark, "zones"), base=data_dir)
+    for zone in ("raw_landing", "embeddings"):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {zone}")
+    spark.sql("DROP TABLE IF EXISTS embeddings.patient_embeddings")
+    spark.catalog.createTable("embeddings.patient_embeddings", path=f"{data_dir}/patient_embeddings.parquet",
+                              source="parquet")
+    visible = wh.current_visible()
+    patients_path = new_scratch_dir(spark, "zone-patients")
+    wh.current_rows("patients", visible).write.parquet(patients_path)
+    spark.sql("DROP TABLE IF EXISTS raw_landing.patients")
+    spark.catalog.createTable("raw_landing.patients", path=patients_path, source="parquet")
+    resources = bundle_source.bundle_resources(bundle_source.read_landing_table(spark, f"{data_dir}/bundles.parquet"))
+    subject = F.get_json_object("resource_json", "$.subject.reference")
+    landed = resources.select("file_path", "resource_type",
+                              F.when(F.col("resource_type") == "Patient", F.col("resource_id"))
+                              .otherwise(F.regexp_extract(subject, "^urn:uuid:(.*)$", 1)).alias("resource_patient"))
+    landed_path = new_scratch_dir(spark, "zone-resources")
+    landed.write.parquet(landed_path)
+    spark.sql("DROP TABLE IF EXISTS raw_landing.landed_resources")
+    spark.catalog.createTable("raw_landing.landed_resources", path=landed_path, source="parquet")
+    return spark.sql(sql)

@@ -20,11 +20,14 @@ One writer at a time is assumed, as for the daily load it serves.
 
 from __future__ import annotations
 
+import sys
+
 import datetime as dt
 import random
 import uuid
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +35,10 @@ from clinlake.functions.parsing import load_key_of_source
 from clinlake.sources.storage import path_exists
 from clinlake.spec import LOG_COLUMNS, LOG_DDL, LOG_TABLE, TABLE_NAMES, table_spec
 
+# The pandas functions below run in Python workers; pickling this module by
+# value lets executors run them without clinlake being installed there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 LOG_WITH_KEY_DDL = LOG_DDL + ", load_key string"
 VISIBLE_SCHEMA = "table_name string, snapshot_id bigint, load_key string"
 
