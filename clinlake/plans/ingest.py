@@ -80,8 +80,9 @@ def daily_ingest(wh: Warehouse, landing: DataFrame, landing_date: str) -> DataFr
     """Load one landing date into the warehouse; one report row per table."""
     spark = landing.sparkSession
     day = landing.filter(F.col("landing_date") == F.lit(landing_date).cast("date"))
-    unreadable = bundle_source.unreadable_bundles(day)
-    unreadable.write.mode("append").parquet(f"{wh.root}/ingest_unreadable")
+    # One partition per landing date, replaced on a rerun of that date.
+    unreadable = bundle_source.unreadable_bundles(day).drop("landing_date")
+    unreadable.write.mode("overwrite").parquet(f"{wh.root}/ingest_unreadable/landing_date={landing_date}")
     resources = materialize(bundle_source.bundle_resources(day), "ingest-resources")
     report = load_batch(wh, resources, landing_date, published_tables(wh, landing_date))
     return spark.createDataFrame(report, REPORT_DDL)
