@@ -4,9 +4,10 @@ For each of the five tables, in load order:
 
 1. If the table already shows a load of this date, report ``loaded`` and write
    nothing (a rerun never duplicates published rows).
-2. Write the flattened batch as an unpublished load.  The row count and every
-   check of the table's suite are computed by ``observe`` during that single
-   write, so the batch is evaluated once.
+2. Write the flattened batch as an unpublished load, then compute the row
+   count and every check of the table's suite in one aggregate over the
+   written files.  The batch is evaluated once, and the checks see exactly
+   the rows that would be published.
 3. An empty batch is ``skipped_empty``; a passing batch is published by its
    log row (``loaded``); the first failing batch stays invisible (``failed``)
    and later tables are ``not_run``.
@@ -20,12 +21,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinlake.operators import flatten, quality
 from clinlake.session import materialize
 from clinlake.sources import bundles as bundle_source
+from clinlake.sources.storage import path_exists
 from clinlake.sources.warehouse import Warehouse
 from clinlake.spec import TABLE_NAMES, table_spec
 
@@ -57,14 +59,16 @@ def load_batch(wh: Warehouse, resources: DataFrame, landing_date: str | None,
         if table in already:
             report.append((table, batch.count(), "loaded"))
             continue
-        obs = Observation(f"load_{table}_{uuid.uuid4().hex}")
-        checked = batch.observe(obs, *quality.suite_aggregates(spec.suite))
         key = f"{load_tag or landing_date or 'batch'}~{uuid.uuid4().hex}"
-        checked.withColumn("load_id", F.lit(key)).write.mode("append") \
+        batch.withColumn("load_id", F.lit(key)).write.mode("append") \
             .partitionBy("load_id").parquet(wh.table_dir(table))
-        metrics = obs.get
-        rows = int(metrics.get("_rows", 0))
-        failed = any(int(metrics.get(f"_c{i}", 0)) > 0 for i in range(len(spec.suite)))
+        written = f"{wh.table_dir(table)}/load_id={key}"
+        metrics = {}
+        if path_exists(batch.sparkSession, written):
+            metrics = batch.sparkSession.read.schema(spec.ddl).parquet(written) \
+                .agg(*quality.suite_aggregates(spec.suite)).first().asDict()
+        rows = int(metrics.get("_rows") or 0)
+        failed = any(int(metrics.get(f"_c{i}") or 0) > 0 for i in range(len(spec.suite)))
         if rows == 0:
             report.append((table, 0, "skipped_empty"))
         elif failed:

@@ -283,16 +283,9 @@ class Warehouse:
 
     def append(self, table: str, batch: DataFrame, landing_date: str | None) -> dict | None:
         """Append ``batch`` as a new published load; an empty batch writes nothing."""
-        from pyspark.sql import Observation
-
-        obs = Observation(f"append_{uuid.uuid4().hex}")
-        spec = table_spec(table)
-        key = f"{landing_date or 'batch'}~{uuid.uuid4().hex}"
-        out = (batch.select(*[F.col(c).cast(t).alias(c) for c, t in spec.columns])
-               .observe(obs, F.count(F.lit(1)).alias("rows"))
-               .withColumn("load_id", F.lit(key)))
-        out.write.mode("append").partitionBy("load_id").parquet(self.table_dir(table))
-        if int(obs.get.get("rows", 0)) == 0:
+        key, _ = self.write_load(table, batch, landing_date)
+        written = f"{self.table_dir(table)}/load_id={key}"
+        if not path_exists(self.spark, written) or self.spark.read.parquet(written).limit(1).count() == 0:
             return None
         return self.publish_load(table, key, landing_date)
 
