@@ -188,7 +188,8 @@ TEST_SEED = "clinlake-example-seed"
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis_records(spark, data_dir)
+    """Analysis records computed once and written out: privacy jobs read them several times."""
+    return materialize(analysis_records(spark, data_dir), "records")
 
 
 def interval_mask(spark: SparkSession, data_dir: str) -> DataFrame:

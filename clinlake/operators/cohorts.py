@@ -96,3 +96,15 @@ def dataset_split(manifest: DataFrame, seed: str, weights: tuple[float, float, f
     u = keyed_uniform(seed, "split", F.col("patient_id"))
     split = F.when(u < weights[0], "train").when(u < weights[0] + weights[1], "validation").otherwise("test")
     return manifest.select("patient_id").distinct().select("patient_id", split.alias("split"))
+
+
+def condition_search_sql(current_conditions_sql: str, term: str = RETINOPATHY_TERM) -> str:
+    """Reference SQL (DuckDB) for :func:`condition_search` over visible conditions."""
+    return f"SELECT * FROM ({current_conditions_sql}) c WHERE strpos(c.condition_text, '{term}') > 0"
+
+
+def condition_cohort_sql(current_conditions_sql: str, current_patients_sql: str, term: str = RETINOPATHY_TERM) -> str:
+    """Reference SQL (DuckDB) for :func:`condition_cohort`."""
+    return (f"SELECT c.patient_id, c.encounter_id, c.condition_text "
+            f"FROM ({condition_search_sql(current_conditions_sql, term)}) c "
+            f"JOIN ({current_patients_sql}) p ON p.patient_id = c.patient_id")

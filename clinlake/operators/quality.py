@@ -134,3 +134,48 @@ def validation_report(tables: Mapping[str, DataFrame]) -> DataFrame:
 def report_failed(report_rows) -> bool:
     """True when any row of a collected validation report failed."""
     return any(r["status"] != "PASSED" for r in report_rows)
+
+
+def expectation_sql(table: str, check: Check) -> str:
+    """Reference SQL (DuckDB) for one expectation over all stored rows of ``table``."""
+    c = check.column
+    if check.kind == "not_null":
+        counted, bad = "count(*)", f"count(*) FILTER (WHERE {c} IS NULL)"
+    elif check.kind == "in_set":
+        values = ", ".join(f"'{v}'" for v in check.values)
+        counted, bad = f"count({c})", f"count(*) FILTER (WHERE {c} IS NOT NULL AND {c} NOT IN ({values}))"
+    else:
+        counted = f"count({c})"
+        bad = f"count(*) FILTER (WHERE {c} IS NOT NULL AND length({c}) NOT BETWEEN {check.min_length} AND {check.max_length})"
+    return (f"SELECT '{table}' AS table_name, '{c}' AS column_name, {counted} AS element_count, "
+            f"{bad} AS unexpected_count, {bad} = 0 AS success FROM {table}")
+
+
+def validate_suite_sql() -> str:
+    """Reference SQL (DuckDB) for :func:`validate_suite` over all stored rows."""
+    parts = []
+    for spec in BY_NAME.values():
+        for chk in spec.suite:
+            one = expectation_sql(spec.name, chk)
+            parts.append(f"SELECT table_name, '{chk.kind}' AS \"check\", column_name, unexpected_count, success FROM ({one})")
+    return " UNION ALL ".join(parts)
+
+
+def validation_report_sql(current_rows_sql) -> str:
+    """Reference SQL (DuckDB) for :func:`validation_report` over visible rows.
+
+    ``current_rows_sql(table)`` gives the SQL of a table's visible rows.
+    """
+    parts = []
+    for spec in BY_NAME.values():
+        src = f"({current_rows_sql(spec.name)})"
+        fails = " + ".join(
+            f"CASE WHEN ({expectation_sql('t', chk).split(' AS unexpected_count')[0].split(' AS element_count, ')[1]}) > 0 THEN 1 ELSE 0 END"
+            for chk in spec.suite)
+        n = len(spec.suite)
+        parts.append(
+            f"SELECT '{spec.name}' AS table_name, count(*) AS row_count, {n} AS checks_evaluated, "
+            f"{n} - ({fails}) AS checks_passed, ({fails}) AS checks_failed, "
+            f"100.0 * ({n} - ({fails})) / {n} AS success_percent, "
+            f"CASE WHEN ({fails}) = 0 THEN 'PASSED' ELSE 'FAILED' END AS status FROM {src} t")
+    return " UNION ALL ".join(parts)

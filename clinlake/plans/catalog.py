@@ -122,3 +122,9 @@ def cross_zone_query(spark: SparkSession, data_dir: str, sql: str = CROSS_ZONE_S
     spark.sql("DROP TABLE IF EXISTS raw_landing.landed_resources")
     spark.catalog.createTable("raw_landing.landed_resources", path=landed_path, source="parquet")
     return spark.sql(sql)
+
+
+def table_counts_sql(current_rows_sql) -> str:
+    """Reference SQL (DuckDB) for :func:`table_counts`."""
+    return " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, count(*) AS row_count FROM ({current_rows_sql(t)})" for t in TABLE_NAMES)

@@ -87,6 +87,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.base = base.rstrip("/") if base else None
         self._log_rows: int | None = None
+        self._visible: DataFrame | None = None
 
     # ------------------------------------------------------------------ paths
     def table_dir(self, table: str) -> str:
@@ -190,8 +191,16 @@ class Warehouse:
         return self._rows_in(table, visible)
 
     def current_visible(self) -> DataFrame:
-        """Visible loads of every table's current snapshot."""
-        return self.visible_loads(self.current_snapshots())
+        """Visible loads of every table's current snapshot.
+
+        Written out once and reused until the next commit, since readers of
+        several tables consult it once per table.
+        """
+        if self._visible is None:
+            from clinlake.session import materialize
+
+            self._visible = materialize(self.visible_loads(self.current_snapshots()), "visible-loads")
+        return self._visible
 
     def read_as_of(self, table: str, snapshot_id: int) -> DataFrame:
         """Rows of ``table`` visible in snapshot ``snapshot_id`` of its log."""
@@ -259,6 +268,7 @@ class Warehouse:
         (self.spark.createDataFrame([tuple(row.values())], LOG_WITH_KEY_DDL)
          .coalesce(1).write.mode("append").parquet(self.log_dir))
         self._log_rows = None
+        self._visible = None
         return row
 
     def current_snapshot_id(self, table: str) -> int | None:
