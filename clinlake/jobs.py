@@ -14,16 +14,21 @@ from pyspark.sql import functions as F
 
 from clinlake.operators import analytics, cohorts, events, flatten, models, privacy, quality, rules, trajectories
 from clinlake.plans import catalog, ingest, pretraining, release
-from clinlake.session import materialize, new_scratch_dir, require_utc
+from clinlake.session import materialize, new_scratch_dir
 from clinlake.sources import bundles as bundle_source
 from clinlake.sources import writers
 from clinlake.sources.warehouse import Warehouse, snapshot_row_frame
 from clinlake.spec import GENDERS, TABLE_NAMES, table_spec
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Jobs define times without an offset as UTC; run them in a UTC session."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing zone: one row per landed bundle file."""
-    require_utc(spark)
+    use_utc(spark)
     return bundle_source.read_landing_table(spark, f"{data_dir}/bundles.parquet")
 
 
@@ -33,7 +38,7 @@ def resources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """The stored warehouse in ``data_dir``, with a fresh folder for anything written."""
-    require_utc(spark)
+    use_utc(spark)
     return Warehouse(spark, new_scratch_dir(spark, "warehouse"), base=data_dir)
 
 
