@@ -27,23 +27,28 @@ def taxonomy_closure(edges: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
     """
     isa = edges.filter(F.col("relation") == "is_a").select(
         F.col("src_code").alias("child"), F.col("dst_code").alias("parent")).distinct()
-    isa = materialize(isa, "closure-edges")
     step = broadcast_if_small(isa)
-    found = materialize(isa.filter(F.col("child") != F.col("parent"))
-                        .select(F.col("child").alias("code"), F.col("parent").alias("ancestor"),
-                                F.lit(1).alias("depth")), "closure")
-    frontier = found
+    frontier = materialize(isa.filter(F.col("child") != F.col("parent"))
+                           .select(F.col("child").alias("code"), F.col("parent").alias("ancestor"),
+                                   F.lit(1).alias("depth")), "closure")
+    levels = [frontier]
     for depth in range(2, max_depth + 1):
+        found = levels[0]
+        for part in levels[1:]:
+            found = found.unionByName(part)
         nxt = frontier.join(step, frontier["ancestor"] == step["child"]).select(
             frontier["code"], step["parent"].alias("ancestor"), F.lit(depth).alias("depth")) \
             .filter(F.col("code") != F.col("ancestor")).distinct() \
-            .join(found, ["code", "ancestor"], "left_anti")
+            .join(found.select("code", "ancestor"), ["code", "ancestor"], "left_anti")
         nxt = materialize(nxt, "closure")
         if nxt.limit(1).count() == 0:
             break
-        found = materialize(found.unionByName(nxt), "closure")
+        levels.append(nxt)
         frontier = nxt
-    return found
+    out = levels[0]
+    for part in levels[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def order_rules(edges: DataFrame) -> DataFrame:
