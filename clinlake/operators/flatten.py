@@ -163,3 +163,105 @@ def resource_routing(resources: DataFrame) -> DataFrame:
 
 
 __all__ = ["BY_RESOURCE", "FLATTENERS", "flatten_table", "resource_routing"]
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the landing-zone table ``bundles``.
+
+# Resources of every readable bundle, one row per entry.
+RESOURCES_CTE = r"""
+resources AS (
+  SELECT file_path, arrived_at, CAST(entry_index AS INTEGER) AS entry_index,
+         json_extract(entry, '$.resource') AS res
+  FROM (
+    SELECT file_path, arrived_at,
+           unnest(json_extract(content, '$.entry[*]')) AS entry,
+           generate_subscripts(json_extract(content, '$.entry[*]'), 1) - 1 AS entry_index
+    FROM bundles
+    WHERE CASE WHEN json_valid(content)
+               THEN json_type(content) = 'OBJECT' AND coalesce(json_type(content, '$.entry') = 'ARRAY', false)
+               ELSE false END
+  )
+)"""
+
+
+def sql_text(path: str) -> str:
+    return f"json_extract_string(res, '{path}')"
+
+
+def sql_ref(path: str) -> str:
+    v = sql_text(path)
+    return f"CASE WHEN starts_with({v}, 'urn:uuid:') THEN substr({v}, 10) END"
+
+
+def sql_date(path: str) -> str:
+    v = sql_text(path)
+    return (f"CASE WHEN regexp_full_match({v}, '\\d{{4}}') THEN try_cast({v} || '-01-01' AS DATE) "
+            f"WHEN regexp_full_match({v}, '\\d{{4}}-\\d{{2}}') THEN try_cast({v} || '-01' AS DATE) "
+            f"WHEN regexp_matches({v}, '^\\d{{4}}-\\d{{2}}-\\d{{2}}([T ].*)?$') THEN try_cast(substr({v}, 1, 10) AS DATE) END")
+
+
+def sql_instant(path: str) -> str:
+    v = sql_text(path)
+    return (f"CASE WHEN regexp_full_match({v}, '\\d{{4}}') THEN try_cast({v} || '-01-01' AS TIMESTAMPTZ) "
+            f"WHEN regexp_full_match({v}, '\\d{{4}}-\\d{{2}}') THEN try_cast({v} || '-01' AS TIMESTAMPTZ) "
+            f"ELSE try_cast({v} AS TIMESTAMPTZ) END")
+
+
+def _of_type(resource_type: str, select: str) -> str:
+    return (f"WITH {RESOURCES_CTE} SELECT {select} FROM resources "
+            f"WHERE json_extract_string(res, '$.resourceType') = '{resource_type}'")
+
+
+RESOURCE_ROUTING_SQL = f"""
+WITH {RESOURCES_CTE}
+SELECT json_extract_string(res, '$.resourceType') AS resource_type,
+       CASE json_extract_string(res, '$.resourceType')
+         WHEN 'Patient' THEN 'patients' WHEN 'Encounter' THEN 'encounters'
+         WHEN 'Condition' THEN 'conditions' WHEN 'Observation' THEN 'observations'
+         WHEN 'Procedure' THEN 'procedures' END AS table_name,
+       count(*) AS n_resources
+FROM resources GROUP BY 1, 2
+"""
+
+UNREADABLE_BUNDLES_SQL = """
+SELECT file_path, landing_date, arrived_at FROM bundles
+WHERE NOT CASE WHEN json_valid(content) THEN json_type(content) = 'OBJECT' ELSE false END
+"""
+
+FLATTEN_PATIENTS_SQL = _of_type("Patient", ", ".join([
+    f"{sql_text('$.id')} AS patient_id", f"{sql_date('$.birthDate')} AS birth_date",
+    f"{sql_date('$.deceasedDateTime')} AS death_date", f"{sql_text('$.name[0].given[0]')} AS first_name",
+    f"{sql_text('$.name[0].family')} AS last_name", f"{sql_text('$.gender')} AS gender",
+    f"{sql_text('$.address[0].city')} AS address_city", f"{sql_text('$.address[0].state')} AS address_state",
+    f"{sql_text('$.address[0].postalCode')} AS address_zip", f"{sql_text('$.maritalStatus.text')} AS marital_status",
+    f"{sql_text('$.identifier[0].value')} AS mrn", "file_path AS file_source"]))
+
+FLATTEN_ENCOUNTERS_SQL = _of_type("Encounter", ", ".join([
+    f"{sql_text('$.id')} AS encounter_id", f"{sql_ref('$.subject.reference')} AS patient_id",
+    f"{sql_text('$.status')} AS status", f"{sql_text('$.class.code')} AS class_code",
+    "CAST(NULL AS VARCHAR) AS class_display", f"{sql_instant('$.period.start')} AS period_start",
+    f"{sql_instant('$.period.end')} AS period_end", "file_path AS file_source"]))
+
+FLATTEN_CONDITIONS_SQL = _of_type("Condition", ", ".join([
+    f"{sql_text('$.id')} AS condition_id", f"{sql_ref('$.subject.reference')} AS patient_id",
+    f"{sql_ref('$.encounter.reference')} AS encounter_id",
+    f"{sql_text('$.clinicalStatus.coding[0].code')} AS clinical_status",
+    f"{sql_text('$.code.text')} AS condition_text", "file_path AS file_source"]))
+
+FLATTEN_OBSERVATIONS_SQL = _of_type("Observation", ", ".join([
+    f"{sql_text('$.id')} AS observation_id", f"{sql_ref('$.subject.reference')} AS patient_id",
+    f"{sql_ref('$.encounter.reference')} AS encounter_id", f"{sql_text('$.code.text')} AS observation_text",
+    f"coalesce({sql_text('$.valueQuantity.value')}, {sql_text('$.valueCodeableConcept.coding[0].code')}) AS value",
+    f"{sql_text('$.valueQuantity.unit')} AS value_unit", f"{sql_instant('$.effectiveDateTime')} AS effective_date",
+    "file_path AS file_source"]))
+
+FLATTEN_PROCEDURES_SQL = _of_type("Procedure", ", ".join([
+    f"{sql_text('$.id')} AS procedure_id", f"{sql_ref('$.subject.reference')} AS patient_id",
+    f"{sql_text('$.code.text')} AS procedure_text", f"{sql_instant('$.performedPeriod.start')} AS procedure_date",
+    "file_path AS file_source"]))
+
+FLATTEN_SQL = {
+    "patients": FLATTEN_PATIENTS_SQL, "encounters": FLATTEN_ENCOUNTERS_SQL, "conditions": FLATTEN_CONDITIONS_SQL,
+    "observations": FLATTEN_OBSERVATIONS_SQL, "procedures": FLATTEN_PROCEDURES_SQL,
+}
