@@ -150,26 +150,28 @@ def endpoint_labels(encounters: DataFrame, events: DataFrame, readmit_days: int
                     inpatient_class: str = "IMP") -> DataFrame:
     """Readmission, disease progression and prolonged-stay labels per patient.
 
-    ``encounters`` has one row per encounter (``patient_id, class_code,
-    period_start, period_end``).  A readmission is an inpatient stay starting
-    after an earlier stay's end and within ``readmit_days`` of it: for each
-    end, the first inpatient start strictly after it comes from one ordered
-    window over the patient's inpatient starts and ends.
+    ``encounters`` has one row per encounter (``encounter_id, patient_id,
+    class_code, period_start, period_end``).  A readmission is another
+    inpatient stay starting after a stay's end and within ``readmit_days`` of
+    it; it is found by one range-framed window over the patient's inpatient
+    starts and ends, never by pairing stays.
     """
     enc = encounters.filter(F.col("patient_id").isNotNull() & F.col("period_start").isNotNull())
     imp = enc.filter(F.col("class_code") == inpatient_class)
-    marks = imp.select("patient_id", F.col("period_start").alias("t"), F.lit(0).alias("kind"),
-                       F.lit(None).cast("timestamp").alias("end_t")) \
-        .unionByName(imp.filter(F.col("period_end").isNotNull())
-                     .select("patient_id", F.col("period_end").alias("t"), F.lit(1).alias("kind"),
-                             F.col("period_end").alias("end_t")))
-    w = Window.partitionBy("patient_id").orderBy("t", "kind").rowsBetween(1, Window.unboundedFollowing)
-    next_start = F.min(F.when(F.col("kind") == 0, F.col("t"))).over(w)
-    readmits = marks.withColumn("next_start", next_start).filter(F.col("kind") == 1) \
-        .select("patient_id", (F.col("next_start").isNotNull() & (F.col("next_start") > F.col("end_t"))
-                               & (F.col("next_start") <= F.col("end_t") + F.expr(f"INTERVAL {readmit_days} DAYS")))
-                .alias("hit")) \
-        .groupBy("patient_id").agg(F.max(F.col("hit").cast("int")).alias("readmit_30d"))
+    micros = F.unix_micros
+    window_us = readmit_days * 86400 * 1_000_000
+    # Starts and ends of inpatient stays on one time line per patient; for each
+    # end, a range frame counts the starts in (end, end + readmit_days].
+    marks = imp.select("patient_id", "encounter_id", micros("period_start").alias("t"), F.lit(1).alias("is_start"),
+                       F.lit(None).cast("bigint").alias("own_start")) \
+        .unionByName(imp.filter(F.col("period_end").isNotNull()).select(
+            "patient_id", "encounter_id", micros("period_end").alias("t"), F.lit(0).alias("is_start"),
+            micros("period_start").alias("own_start")))
+    frame = Window.partitionBy("patient_id").orderBy("t").rangeBetween(1, window_us)
+    ends = marks.withColumn("starts_after", F.sum("is_start").over(frame)).filter(F.col("is_start") == 0)
+    own = ((F.col("own_start") > F.col("t")) & (F.col("own_start") <= F.col("t") + F.lit(window_us))).cast("int")
+    readmits = ends.select("patient_id", ((F.col("starts_after") - own) > 0).cast("int").alias("hit")) \
+        .groupBy("patient_id").agg(F.max("hit").alias("readmit_30d"))
     long_stay = (F.col("period_end").cast("double") - F.col("period_start").cast("double")) > prolonged_days * 86400.0
     stays = enc.groupBy("patient_id").agg(
         F.max(F.when((F.col("class_code") == inpatient_class) & long_stay, 1).otherwise(0)).alias("prolonged_stay"))
@@ -199,3 +201,70 @@ def latest_encounters(latest: DataFrame) -> DataFrame:
         parse_instant(r["period"]["end"]).alias("period_end"),
     )
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over ``records`` and ``coded_events``.
+def mutual_information_select(attributes=MI_ATTRIBUTES) -> str:
+    parts = []
+    for a, b in combinations(attributes, 2):
+        parts.append(f"""
+SELECT '{a}' AS a, '{b}' AS b, greatest(coalesce(sum(c / n * ln(c * n / (cx * cy))), 0), 0) AS mi FROM (
+  SELECT c, sum(c) OVER (PARTITION BY x) AS cx, sum(c) OVER (PARTITION BY y) AS cy, sum(c) OVER () AS n
+  FROM (SELECT {a} AS x, {b} AS y, count(*) AS c FROM records GROUP BY ALL))""")
+    return " UNION ALL ".join(parts)
+
+
+def cooccurrence_select(domains=None) -> str:
+    domains = dict(DISEASE_DOMAINS if domains is None else domains)
+    flags = ", ".join(
+        f"max(CASE WHEN e.kind = 'diagnosis' AND starts_with(e.code, '{letter}') THEN 1 ELSE 0 END) AS {name}"
+        for name, letter in sorted(domains.items()))
+    parts = []
+    for a, b in combinations(sorted(domains), 2):
+        parts.append(f"""
+SELECT '{a}' AS a, '{b}' AS b, sum({a} * {b}) AS n_both,
+       CASE WHEN stddev_pop({a}) > 0 AND stddev_pop({b}) > 0 THEN corr({a}, {b}) END AS r FROM flags""")
+    return (f"flags AS (SELECT r.patient_id, {flags} FROM records r LEFT JOIN coded_events e USING (patient_id) GROUP BY r.patient_id)",
+            " UNION ALL ".join(parts))
+
+
+ENDPOINT_LABELS_BLOCK = """
+enc_latest AS (
+  SELECT resource_id AS encounter_id, {patient} AS patient_id, json_extract_string(res, '$.class.code') AS class_code,
+         {start} AS period_start, {end} AS period_end
+  FROM latest WHERE resource_type = 'Encounter'
+),
+enc_ok AS (SELECT * FROM enc_latest WHERE patient_id IS NOT NULL AND period_start IS NOT NULL),
+imp AS (SELECT * FROM enc_ok WHERE class_code = 'IMP'),
+readmit AS (
+  SELECT DISTINCT a.patient_id FROM imp a JOIN imp b
+    ON a.patient_id = b.patient_id AND a.encounter_id IS DISTINCT FROM b.encounter_id
+   AND a.period_end IS NOT NULL AND b.period_start > a.period_end AND b.period_start <= a.period_end + INTERVAL 30 DAYS
+),
+prog AS (
+  SELECT patient_id FROM coded_events WHERE kind = 'diagnosis' GROUP BY patient_id
+  HAVING max(CASE WHEN starts_with(code, 'E11.3') THEN ts END) > min(CASE WHEN starts_with(code, 'E11.9') THEN ts END)
+)"""
+
+ENDPOINT_LABELS_SELECT = """
+SELECT p.patient_id,
+       CASE WHEN p.patient_id IN (SELECT patient_id FROM readmit) THEN 1 ELSE 0 END AS readmit_30d,
+       CASE WHEN p.patient_id IN (SELECT patient_id FROM prog) THEN 1 ELSE 0 END AS progression,
+       max(CASE WHEN class_code = 'IMP' AND epoch(period_end) - epoch(period_start) > 7 * 86400 THEN 1 ELSE 0 END) AS prolonged_stay
+FROM enc_ok p GROUP BY p.patient_id"""
+
+EMBEDDING_ROLLUP_SQL = """
+WITH rows AS (SELECT DISTINCT * FROM patient_embeddings WHERE model_version = 'v1'),
+x AS (SELECT age_group, diagnosis_category, medication_class, unnest(embedding) AS v,
+             generate_subscripts(embedding, 1) AS pos FROM rows),
+g AS (
+  SELECT age_group, diagnosis_category, medication_class, pos,
+         3 - (grouping(age_group) + grouping(diagnosis_category) + grouping(medication_class)) AS level,
+         avg(CAST(v AS DOUBLE)) AS m, count(*) AS n
+  FROM x GROUP BY GROUPING SETS ((age_group, diagnosis_category, medication_class, pos),
+                                 (age_group, diagnosis_category, pos), (age_group, pos), (pos))
+)
+SELECT CAST(level AS INTEGER) AS level, age_group, diagnosis_category, medication_class, max(n) AS n,
+       list(m ORDER BY pos) AS mean_embedding
+FROM g GROUP BY level, age_group, diagnosis_category, medication_class"""

@@ -175,3 +175,91 @@ def with_age_years(latest: DataFrame, records: DataFrame, as_of: str = DEFAULT_A
     """``records`` plus ``age_years``, whole years from birth to ``as_of``."""
     ages = latest_patients(latest).select("patient_id", age_in_years(F.col("birth_date"), as_of).alias("age_years"))
     return records.join(ages, "patient_id", "left")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the landing-zone table ``bundles``.
+def _sql_blocks(as_of: str = DEFAULT_AS_OF) -> dict[str, str]:
+    from clinlake.operators.flatten import RESOURCES_CTE, sql_date, sql_instant, sql_instant_of, sql_ref, sql_text
+
+    types = ", ".join(f"'{t}'" for t in CLINICAL_TYPES)
+    latest = f"""
+latest AS (
+  SELECT resource_type, resource_id, arg_max(res, (arrived_at, file_path)) AS res
+  FROM (SELECT json_extract_string(res, '$.resourceType') AS resource_type,
+               json_extract_string(res, '$.id') AS resource_id, res, arrived_at, file_path FROM resources)
+  WHERE resource_type IN ({types})
+  GROUP BY resource_type, resource_id
+)"""
+    own_ts = sql_instant_of(
+        "CASE resource_type WHEN 'Condition' THEN json_extract_string(res, '$.onsetDateTime') "
+        "WHEN 'Procedure' THEN json_extract_string(res, '$.performedPeriod.start') "
+        "ELSE json_extract_string(res, '$.authoredOn') END")
+    coding = ("CASE WHEN resource_type = 'MedicationRequest' THEN json_extract_string(res, '$.medicationCodeableConcept.coding[0].{f}') "
+              "ELSE json_extract_string(res, '$.code.coding[0].{f}') END")
+    events = f"""
+ev AS (
+  SELECT {sql_ref('$.subject.reference')} AS patient_id, {sql_ref('$.encounter.reference')} AS encounter_id,
+         resource_id AS event_id,
+         CASE resource_type WHEN 'Condition' THEN 'diagnosis' WHEN 'Procedure' THEN 'procedure' ELSE 'medication' END AS kind,
+         {coding.format(f='system')} AS system, {coding.format(f='code')} AS code, {own_ts} AS own_ts
+  FROM latest WHERE resource_type IN ('Condition', 'Procedure', 'MedicationRequest')
+),
+enc AS (SELECT resource_id AS encounter_id, {sql_instant('$.period.start')} AS start FROM latest WHERE resource_type = 'Encounter'),
+coded_events AS (
+  SELECT ev.patient_id, ev.encounter_id, ev.event_id, ev.kind, ev.system, ev.code,
+         CASE WHEN ev.own_ts IS NOT NULL THEN ev.own_ts ELSE enc.start END AS ts
+  FROM ev LEFT JOIN enc ON ev.own_ts IS NULL AND enc.encounter_id = ev.encounter_id
+  WHERE ev.patient_id IS NOT NULL AND ev.code IS NOT NULL
+)"""
+    y, m, d = (int(x) for x in as_of.split("-"))
+    groups = " ".join(f"WHEN age BETWEEN {lo} AND {hi} THEN '{label}'" if hi is not None else f"WHEN age >= {lo} THEN '{label}'"
+                      for lo, hi, label in AGE_GROUPS)
+    records = f"""
+pat AS (
+  SELECT patient_id, gender,
+         CASE WHEN birth IS NOT NULL AND {y} - year(birth) - CASE WHEN month(birth) > {m} OR (month(birth) = {m} AND day(birth) > {d}) THEN 1 ELSE 0 END >= 0
+              THEN {y} - year(birth) - CASE WHEN month(birth) > {m} OR (month(birth) = {m} AND day(birth) > {d}) THEN 1 ELSE 0 END END AS age
+  FROM (SELECT resource_id AS patient_id, {sql_date('$.birthDate')} AS birth, json_extract_string(res, '$.gender') AS gender
+        FROM latest WHERE resource_type = 'Patient' AND resource_id IS NOT NULL)
+),
+obs AS (
+  SELECT {sql_ref('$.subject.reference')} AS patient_id, resource_id AS observation_id,
+         lower(trim(json_extract_string(res, '$.code.text'))) AS text, {sql_instant('$.effectiveDateTime')} AS t,
+         try_cast(json_extract_string(res, '$.valueQuantity.value') AS DOUBLE) AS v
+  FROM latest WHERE resource_type = 'Observation'
+),
+sbp AS (
+  SELECT patient_id, arg_max_null(v, (t, observation_id)) AS systolic_bp FROM obs
+  WHERE text = '{SYSTOLIC_TEXT}' AND t <= TIMESTAMPTZ '{as_of}' AND patient_id IS NOT NULL GROUP BY patient_id
+),
+codes AS (
+  SELECT patient_id,
+         arg_max(code, (ts, event_id)) FILTER (WHERE kind = 'diagnosis') AS primary_diagnosis_code,
+         arg_max(code, (ts, event_id)) FILTER (WHERE kind = 'medication') AS medication_code,
+         arg_max(code, (ts, event_id)) FILTER (WHERE kind = 'procedure') AS procedure_code
+  FROM coded_events WHERE ts <= TIMESTAMPTZ '{as_of}' GROUP BY patient_id
+),
+records AS (
+  SELECT pat.patient_id, CASE {groups} END AS age_group, pat.gender, sbp.systolic_bp,
+         codes.primary_diagnosis_code, codes.medication_code, codes.procedure_code
+  FROM pat LEFT JOIN sbp USING (patient_id) LEFT JOIN codes USING (patient_id)
+)"""
+    return {"resources": RESOURCES_CTE, "latest": latest, "events": events, "records": records}
+
+
+def with_clauses(*names: str) -> str:
+    """``WITH`` prefix holding the named reference-SQL blocks (in dependency order)."""
+    blocks = _sql_blocks()
+    order = ["resources", "latest", "events", "records"]
+    need = set(names)
+    if "records" in need:
+        need |= {"events"}
+    if need & {"events", "records"}:
+        need |= {"latest"}
+    need |= {"resources"}
+    return "WITH " + ",\n".join(blocks[n].strip() for n in order if n in need)
+
+
+CODED_EVENTS_SQL = with_clauses("events") + "\nSELECT * FROM coded_events"
+ANALYSIS_RECORDS_SQL = with_clauses("records") + "\nSELECT * FROM records"

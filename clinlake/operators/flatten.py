@@ -195,14 +195,20 @@ def sql_ref(path: str) -> str:
 
 
 def sql_date(path: str) -> str:
-    v = sql_text(path)
+    return sql_date_of(sql_text(path))
+
+
+def sql_date_of(v: str) -> str:
     return (f"CASE WHEN regexp_full_match({v}, '\\d{{4}}') THEN try_cast({v} || '-01-01' AS DATE) "
             f"WHEN regexp_full_match({v}, '\\d{{4}}-\\d{{2}}') THEN try_cast({v} || '-01' AS DATE) "
             f"WHEN regexp_matches({v}, '^\\d{{4}}-\\d{{2}}-\\d{{2}}([T ].*)?$') THEN try_cast(substr({v}, 1, 10) AS DATE) END")
 
 
 def sql_instant(path: str) -> str:
-    v = sql_text(path)
+    return sql_instant_of(sql_text(path))
+
+
+def sql_instant_of(v: str) -> str:
     return (f"CASE WHEN regexp_full_match({v}, '\\d{{4}}') THEN try_cast({v} || '-01-01' AS TIMESTAMPTZ) "
             f"WHEN regexp_full_match({v}, '\\d{{4}}-\\d{{2}}') THEN try_cast({v} || '-01' AS TIMESTAMPTZ) "
             f"ELSE try_cast({v} AS TIMESTAMPTZ) END")

@@ -279,3 +279,21 @@ def mondrian_buckets(records: DataFrame, quasi_ids: Sequence[str] = MONDRIAN_QUA
     out = done.unionByName(excluded)
     return out.select(key, "bucket_id", F.when(F.col("bucket_id") == EXCLUDED_BUCKET, -1)
                       .otherwise(F.length("bucket_id") - 1).cast("int").alias("depth"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect); ``records`` is the analysis-records relation.
+INTERVAL_MASK_SELECT = """
+SELECT patient_id, systolic_bp,
+       CASE WHEN systolic_bp IS NOT NULL THEN printf('%.1f-%.1f', floor(systolic_bp / 10) * 10.0, floor(systolic_bp / 10) * 10.0 + 10.0) END AS systolic_masked
+FROM records"""
+
+BUCKET_KEY_SQL = "coalesce(age_group, 'NULL') || '_' || coalesce(gender, 'NULL')"
+
+L_DIVERSITY_AUDIT_SELECT = f"""
+SELECT {BUCKET_KEY_SQL} AS bucket_id, count(*) AS n_rows, count(DISTINCT primary_diagnosis_code) AS distinct_s
+FROM records GROUP BY 1 HAVING count(DISTINCT primary_diagnosis_code) < 3"""
+
+BUCKET_FALLBACK_SELECT = f"""
+SELECT patient_id, CASE WHEN EXISTS ({L_DIVERSITY_AUDIT_SELECT}) THEN '{FALLBACK_BUCKET}' ELSE {BUCKET_KEY_SQL} END AS bucket_id
+FROM records"""

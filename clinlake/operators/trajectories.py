@@ -218,3 +218,9 @@ def swap_conditional_visits(sequences: DataFrame, stats: DataFrame | None = None
         .withColumn("_v2", F.expr("IF(best IS NOT NULL AND best.w > 0, best.v, 2)"))
     return _exchange_visits(df, "_v1", "_v2")
 
+
+
+# Reference SQL (DuckDB dialect) over ``coded_events``.
+CODE_VOCABULARY_SELECT = """
+SELECT system, code, CAST(row_number() OVER (ORDER BY n DESC, system ASC NULLS FIRST, code ASC NULLS FIRST) + 2 AS INTEGER) AS token_id, n
+FROM (SELECT system, code, count(*) AS n FROM coded_events GROUP BY system, code)"""

@@ -4,8 +4,8 @@ import os
 
 import pytest
 
-from clinlake import jobs
-from clinlake.operators import cohorts, quality
+from clinlake import jobs, reference_sql
+from clinlake.operators import cohorts, flatten, quality
 from clinlake.plans import catalog
 from clinlake.sources.warehouse import current_rows_sql
 from clinlake.spec import PATIENTS, Check
@@ -21,7 +21,11 @@ CASES = {
     "expect_length": (jobs.expect_length, lambda: quality.expectation_sql("patients", PATIENTS.suite[3])),
     "validate_suite": (jobs.validate_suite, quality.validate_suite_sql),
     "validation_report": (jobs.validation_report, lambda: quality.validation_report_sql(current_rows_sql)),
+    "resource_routing": (jobs.resource_routing, lambda: flatten.RESOURCE_ROUTING_SQL),
+    "unreadable_bundles": (jobs.unreadable_bundles, lambda: flatten.UNREADABLE_BUNDLES_SQL),
 }
+CASES.update({f"flatten_{t}": (getattr(jobs, f"flatten_{t}"), lambda t=t: flatten.FLATTEN_SQL[t]) for t in flatten.FLATTEN_SQL})
+CASES.update({name: (getattr(jobs, name), lambda name=name: reference_sql.BY_QUERY[name]) for name in reference_sql.BY_QUERY})
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
