@@ -102,3 +102,40 @@ def rule_violations(events: DataFrame, edges: DataFrame, closure: DataFrame | No
         "patient_id", F.lit("interaction").alias("rule_kind"), F.col("d1").alias("first_code"),
         F.col("d2").alias("second_code"), F.col("weight").cast("double").alias("weight"))
     return order_hits.unionByName(inter_hits)
+
+
+# Reference SQL (DuckDB dialect) over ``knowledge_edges``; depth-capped walk, then the shortest.
+TAXONOMY_CLOSURE_BLOCK = """
+isa AS (SELECT DISTINCT src_code AS child, dst_code AS parent FROM knowledge_edges WHERE relation = 'is_a'),
+walk(code, ancestor, depth) AS (
+  SELECT child, parent, 1 FROM isa WHERE child <> parent
+  UNION
+  SELECT w.code, isa.parent, w.depth + 1 FROM walk w JOIN isa ON isa.child = w.ancestor
+  WHERE w.depth < 64
+),
+closure AS (SELECT code, ancestor, CAST(min(depth) AS INTEGER) AS depth FROM walk WHERE code <> ancestor GROUP BY code, ancestor)"""
+
+TAXONOMY_CLOSURE_SQL = "WITH RECURSIVE " + TAXONOMY_CLOSURE_BLOCK.strip() + " SELECT * FROM closure"
+
+# Reference SQL over ``coded_events`` and ``knowledge_edges`` (with the closure block).
+RULE_VIOLATIONS_BLOCK = """
+timed AS (SELECT * FROM coded_events WHERE ts IS NOT NULL),
+req AS (SELECT src_code AS procedure, dst_code AS category, max(weight) AS weight
+        FROM knowledge_edges WHERE relation = 'requires' GROUP BY ALL),
+sat AS (SELECT code, ancestor AS category FROM closure WHERE ancestor IN (SELECT category FROM req)
+        UNION SELECT category, category FROM req),
+proc_first AS (SELECT patient_id, code AS procedure, min(ts) AS p_ts FROM timed WHERE kind = 'procedure' GROUP BY ALL),
+diag_first AS (SELECT t.patient_id, s.category, min(t.ts) AS d_ts FROM timed t JOIN sat s ON s.code = t.code
+               WHERE t.kind = 'diagnosis' GROUP BY ALL),
+order_hits AS (
+  SELECT p.patient_id, 'order' AS rule_kind, p.procedure AS first_code, r.category AS second_code, r.weight
+  FROM proc_first p JOIN req r USING (procedure) JOIN diag_first d ON d.patient_id = p.patient_id AND d.category = r.category
+  WHERE p.p_ts < d.d_ts
+),
+inter AS (SELECT least(src_code, dst_code) AS d1, greatest(src_code, dst_code) AS d2, max(weight) AS weight
+          FROM knowledge_edges WHERE relation = 'interacts_with' AND src_code <> dst_code GROUP BY ALL),
+meds AS (SELECT DISTINCT patient_id, code FROM timed WHERE kind = 'medication'),
+inter_hits AS (
+  SELECT a.patient_id, 'interaction' AS rule_kind, i.d1 AS first_code, i.d2 AS second_code, i.weight
+  FROM inter i JOIN meds a ON a.code = i.d1 JOIN meds b ON b.patient_id = a.patient_id AND b.code = i.d2
+)"""

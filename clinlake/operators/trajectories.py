@@ -224,3 +224,23 @@ def swap_conditional_visits(sequences: DataFrame, stats: DataFrame | None = None
 CODE_VOCABULARY_SELECT = """
 SELECT system, code, CAST(row_number() OVER (ORDER BY n DESC, system ASC NULLS FIRST, code ASC NULLS FIRST) + 2 AS INTEGER) AS token_id, n
 FROM (SELECT system, code, count(*) AS n FROM coded_events GROUP BY system, code)"""
+
+
+# Reference SQL over ``coded_events`` (with a ``vocab`` block from CODE_VOCABULARY_SELECT).
+PATIENT_SEQUENCES_SELECT = """
+kept AS (
+  SELECT e.*, v.token_id, row_number() OVER (PARTITION BY e.patient_id ORDER BY e.ts, e.event_id) AS pos
+  FROM coded_events e JOIN vocab v ON v.system = e.system AND v.code = e.code
+  WHERE e.ts IS NOT NULL AND e.patient_id IS NOT NULL
+  QUALIFY pos <= 511
+),
+vis AS (
+  SELECT *, min(pos) OVER (PARTITION BY patient_id, CASE WHEN encounter_id IS NOT NULL THEN 'e:' || encounter_id
+                                                        ELSE 'v:' || kind || ':' || event_id END) AS vfirst
+  FROM kept
+),
+num AS (SELECT *, dense_rank() OVER (PARTITION BY patient_id ORDER BY vfirst) AS visit FROM vis)
+SELECT patient_id, list_concat([1], list(CAST(token_id AS INTEGER) ORDER BY pos)) AS tokens,
+       list_concat([0], list(CAST(visit AS INTEGER) ORDER BY pos)) AS visits,
+       range(0, count(*) + 1) AS positions, CAST(count(*) + 1 AS INTEGER) AS n_tokens
+FROM num GROUP BY patient_id"""

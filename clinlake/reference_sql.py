@@ -7,7 +7,8 @@ Spark job returns.  The test suite compares the two.
 
 from __future__ import annotations
 
-from clinlake.operators import analytics, events, flatten, privacy, trajectories
+from clinlake.operators import analytics, events, flatten, privacy, rules, trajectories
+from clinlake.sources import warehouse
 
 _RECORDS = events.with_clauses("records")
 _EVENTS = events.with_clauses("events")
@@ -26,7 +27,25 @@ ENDPOINT_LABELS_SQL = _EVENTS + ",\n" + analytics.ENDPOINT_LABELS_BLOCK.format(
 EMBEDDING_ROLLUP_SQL = analytics.EMBEDDING_ROLLUP_SQL
 CODE_VOCABULARY_SQL = _EVENTS + trajectories.CODE_VOCABULARY_SELECT
 
+TAXONOMY_CLOSURE_SQL = rules.TAXONOMY_CLOSURE_SQL
+RULE_VIOLATIONS_SQL = ("WITH RECURSIVE " + _EVENTS.removeprefix("WITH ") + ",\n" + rules.TAXONOMY_CLOSURE_BLOCK.strip()
+                       + ",\n" + rules.RULE_VIOLATIONS_BLOCK.strip()
+                       + "\nSELECT * FROM order_hits UNION ALL SELECT * FROM inter_hits")
+PATIENT_SEQUENCES_SQL = (_EVENTS + ",\nvocab AS (" + trajectories.CODE_VOCABULARY_SELECT + "),\n"
+                         + trajectories.PATIENT_SEQUENCES_SELECT.strip())
+READ_AS_OF_SQL = warehouse.rows_as_of_append_sql("observations", "2025-10-28")
+DELETE_BY_SOURCE_SQL = warehouse.rows_after_delete_sql("conditions", "2025-03-14")
+_DAY_BUNDLES = "(SELECT * FROM bundles WHERE landing_date = DATE '2026-01-05')"
+APPEND_LOAD_SQL = (f"SELECT * FROM ({warehouse.current_rows_sql('patients')}) UNION ALL SELECT * FROM ("
+                   + flatten.FLATTEN_PATIENTS_SQL.replace("FROM bundles", f"FROM {_DAY_BUNDLES}") + ")")
+
 BY_QUERY = {
+    "taxonomy_closure": TAXONOMY_CLOSURE_SQL,
+    "rule_violations": RULE_VIOLATIONS_SQL,
+    "patient_sequences": PATIENT_SEQUENCES_SQL,
+    "read_as_of": READ_AS_OF_SQL,
+    "delete_by_source": DELETE_BY_SOURCE_SQL,
+    "append_load": APPEND_LOAD_SQL,
     "coded_events": CODED_EVENTS_SQL,
     "analysis_records": ANALYSIS_RECORDS_SQL,
     "interval_mask": INTERVAL_MASK_SQL,

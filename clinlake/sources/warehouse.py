@@ -360,3 +360,17 @@ FROM table_snapshots
 
 def current_rows_sql(table: str) -> str:
     return CURRENT_ROWS_SQL.format(table=table)
+
+
+def rows_as_of_append_sql(table: str, landing_date: str) -> str:
+    """Reference SQL for the rows visible at ``table``'s latest append of ``landing_date``."""
+    target = (f"SELECT snapshot_id FROM log WHERE operation = 'append' AND landing_date = DATE '{landing_date}' "
+              "ORDER BY committed_at DESC, snapshot_id DESC LIMIT 1")
+    return current_rows_sql(table).replace(
+        "SELECT snapshot_id FROM log ORDER BY committed_at DESC, snapshot_id DESC LIMIT 1", target)
+
+
+def rows_after_delete_sql(table: str, landing_date: str) -> str:
+    """Reference SQL for the visible rows once loads from files of ``landing_date`` are removed."""
+    return (f"SELECT * FROM ({current_rows_sql(table)}) "
+            f"WHERE NOT coalesce(strpos(file_source, '{landing_date}') > 0, false)")
