@@ -176,8 +176,14 @@ def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- clinical records
 def latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest copy of every clinical resource in the landing zone."""
-    return events.latest_resources(bundle_source.bundle_resources_with(landing(spark, data_dir), ("arrived_at",)))
+    """Latest copy of every clinical resource in the landing zone, parsed once and written out.
+
+    Every clinical job reads this frame in several branches (events,
+    encounters, patients, observations); writing it once means the bundle
+    JSON is parsed once per job and each branch scans only the columns it uses.
+    """
+    parsed = events.latest_resources(bundle_source.bundle_resources_with(landing(spark, data_dir), ("arrived_at",)))
+    return materialize(parsed, "latest")
 
 
 def coded_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,7 +256,7 @@ def attribute_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cooccurrence_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    lat = materialize(latest(spark, data_dir), "latest")
+    lat = latest(spark, data_dir)
     return analytics.cooccurrence_correlation(events.analysis_records(lat), events.coded_events(lat))
 
 
@@ -263,7 +269,7 @@ def embedding_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def endpoint_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    lat = materialize(latest(spark, data_dir), "latest")
+    lat = latest(spark, data_dir)
     return analytics.endpoint_labels(analytics.latest_encounters(lat), events.coded_events(lat))
 
 
@@ -412,7 +418,7 @@ def cross_zone_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mondrian_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    lat = materialize(latest(spark, data_dir), "latest")
+    lat = latest(spark, data_dir)
     records = events.with_age_years(lat, events.analysis_records(lat))
     return privacy.mondrian_buckets(records, k=10, l_value=3, max_depth=8)
 

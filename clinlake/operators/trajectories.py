@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from clinlake.operators.joins import broadcast_if_small
+from clinlake.operators.ranking import global_row_number
 
 PAD_TOKEN, SUMMARY_TOKEN, MASK_TOKEN = 0, 1, 2
 FIRST_CODE_TOKEN = 3
@@ -24,15 +25,14 @@ SEQUENCE_COLUMNS = ("patient_id", "tokens", "visits", "positions", "n_tokens")
 def code_vocabulary(events: DataFrame) -> DataFrame:
     """Dense token id per (system, code): 3, 4, ... by frequency, then system, then code.
 
-    Ids 0, 1 and 2 are padding, summary and mask.  The ranking runs over the
-    aggregated vocabulary, whose size is the number of distinct codes in the
-    code systems, not the number of events.
+    Ids 0, 1 and 2 are padding, summary and mask.  Counts are combined
+    map-side and the ranking is a distributed global sort, so neither step
+    depends on one task.
     """
     counts = events.groupBy("system", "code").agg(F.count(F.lit(1)).alias("n"))
-    order = Window.orderBy(F.desc("n"), F.col("system").asc_nulls_first(), F.col("code").asc_nulls_first())
-    return counts.select("system", "code",
-                         (F.row_number().over(order) + F.lit(FIRST_CODE_TOKEN - 1)).cast("int").alias("token_id"),
-                         "n")
+    order = [F.desc("n"), F.col("system").asc_nulls_first(), F.col("code").asc_nulls_first()]
+    ranked = global_row_number(counts, order, "_rank", start=FIRST_CODE_TOKEN)
+    return ranked.select("system", "code", F.col("_rank").cast("int").alias("token_id"), "n")
 
 
 def patient_sequences(events: DataFrame, vocab: DataFrame, max_len: int = MAX_LEN) -> DataFrame:
