@@ -154,21 +154,29 @@ def endpoint_labels(encounters: DataFrame, events: DataFrame, readmit_days: int
     class_code, period_start, period_end``).  A readmission is another
     inpatient stay starting after a stay's end and within ``readmit_days`` of
     it; it is found by one range-framed window over the patient's inpatient
-    starts and ends, never by pairing stays.
+    starts and ends, cut into window-length time buckets, never by pairing stays.
     """
     enc = encounters.filter(F.col("patient_id").isNotNull() & F.col("period_start").isNotNull())
     imp = enc.filter(F.col("class_code") == inpatient_class)
     micros = F.unix_micros
     window_us = readmit_days * 86400 * 1_000_000
-    # Starts and ends of inpatient stays on one time line per patient; for each
-    # end, a range frame counts the starts in (end, end + readmit_days].
-    marks = imp.select("patient_id", "encounter_id", micros("period_start").alias("t"), F.lit(1).alias("is_start"),
-                       F.lit(None).cast("bigint").alias("own_start")) \
-        .unionByName(imp.filter(F.col("period_end").isNotNull()).select(
-            "patient_id", "encounter_id", micros("period_end").alias("t"), F.lit(0).alias("is_start"),
-            micros("period_start").alias("own_start")))
-    frame = Window.partitionBy("patient_id").orderBy("t").rangeBetween(1, window_us)
-    ends = marks.withColumn("starts_after", F.sum("is_start").over(frame)).filter(F.col("is_start") == 0)
+    # Starts and ends of inpatient stays on one time line.  The line is cut
+    # into buckets as long as the readmission window: an end's window
+    # (end, end + readmit_days] lies in its own bucket or the next, so each
+    # start is also copied into the previous bucket and every window
+    # partition covers at most two buckets of one patient -- a patient with
+    # a very long history is split across many tasks.
+    starts = imp.select("patient_id", "encounter_id", micros("period_start").alias("t"), F.lit(1).alias("is_start"),
+                        F.lit(None).cast("bigint").alias("own_start"))
+    start_bucket = F.floor(F.col("t") / F.lit(window_us))
+    starts = starts.withColumn("_b", F.explode(F.array(start_bucket, start_bucket - 1)))
+    ends = imp.filter(F.col("period_end").isNotNull()).select(
+        "patient_id", "encounter_id", micros("period_end").alias("t"), F.lit(0).alias("is_start"),
+        micros("period_start").alias("own_start"))
+    ends = ends.withColumn("_b", F.floor(F.col("t") / F.lit(window_us)))
+    frame = Window.partitionBy("patient_id", "_b").orderBy("t").rangeBetween(1, window_us)
+    ends = starts.unionByName(ends).withColumn("starts_after", F.sum("is_start").over(frame)) \
+        .filter(F.col("is_start") == 0)
     own = ((F.col("own_start") > F.col("t")) & (F.col("own_start") <= F.col("t") + F.lit(window_us))).cast("int")
     readmits = ends.select("patient_id", ((F.col("starts_after") - own) > 0).cast("int").alias("hit")) \
         .groupBy("patient_id").agg(F.max("hit").alias("readmit_30d"))

@@ -76,3 +76,31 @@ def test_group_pca_matches_numpy(spark):
     # 40 rows is above the 32-row minimum, so the old group has its own basis too.
     assert np.allclose(got[("p100", "age=80+")], xf[100] @ basis(xf[80:]), atol=1e-6)
 
+
+
+def test_readmission_matches_pairwise_definition(spark):
+    import datetime as dt
+    import random
+
+    rng = random.Random(7)
+    base = dt.datetime(2020, 1, 1)
+    rows = []
+    for p in range(40):
+        for i in range(rng.randint(1, 12)):
+            start = base + dt.timedelta(days=rng.randint(0, 400), hours=rng.randint(0, 23))
+            # Some stays end before they start, as dirty feeds do; some have no end.
+            end = None if rng.random() < 0.1 else start + dt.timedelta(days=rng.choice([-1, 0, 2, 8, 29, 30, 31]))
+            rows.append((f"e{p}_{i}", f"p{p}", rng.choice(["IMP", "IMP", "AMB"]), start, end))
+    # An end and a start exactly 30 days apart, across a bucket boundary.
+    rows += [("x1", "edge", "IMP", base, base + dt.timedelta(days=29, hours=23)),
+             ("x2", "edge", "IMP", base + dt.timedelta(days=59, hours=23), base + dt.timedelta(days=60))]
+    enc = spark.createDataFrame(rows, "encounter_id string, patient_id string, class_code string, period_start timestamp, period_end timestamp")
+    ev = spark.createDataFrame([], "patient_id string, kind string, code string, ts timestamp")
+    got = {r.patient_id: (r.readmit_30d, r.prolonged_stay) for r in analytics.endpoint_labels(enc, ev).collect()}
+    for pid in {r[1] for r in rows}:
+        imp = [r for r in rows if r[1] == pid and r[2] == "IMP"]
+        readmit = any(a[4] is not None and a[0] != b[0] and a[4] < b[3] <= a[4] + dt.timedelta(days=30)
+                      for a in imp for b in imp)
+        prolonged = any(r[4] is not None and (r[4] - r[3]) > dt.timedelta(days=7) for r in imp)
+        assert got[pid] == (int(readmit), int(prolonged)), pid
+    assert got["edge"][0] == 1
