@@ -297,3 +297,16 @@ FROM records GROUP BY 1 HAVING count(DISTINCT primary_diagnosis_code) < 3"""
 BUCKET_FALLBACK_SELECT = f"""
 SELECT patient_id, CASE WHEN EXISTS ({L_DIVERSITY_AUDIT_SELECT}) THEN '{FALLBACK_BUCKET}' ELSE {BUCKET_KEY_SQL} END AS bucket_id
 FROM records"""
+
+SENSITIVITY_CLASSES_SELECT = """
+SELECT patient_id, group_size, z,
+       CASE WHEN group_size < 5 OR coalesce(z, 0) > 3 THEN 'high'
+            WHEN group_size < 20 OR coalesce(z, 0) > 2 THEN 'medium' ELSE 'low' END AS sensitivity_class
+FROM (
+  SELECT patient_id,
+         count(*) OVER (PARTITION BY age_group, gender) AS group_size,
+         CASE WHEN systolic_bp IS NOT NULL AND (SELECT stddev_pop(systolic_bp) FROM records) <> 0
+              THEN abs(systolic_bp - (SELECT avg(systolic_bp) FROM records)) / (SELECT stddev_pop(systolic_bp) FROM records)
+         END AS z
+  FROM records
+)"""

@@ -128,3 +128,9 @@ def table_counts_sql(current_rows_sql) -> str:
     """Reference SQL (DuckDB) for :func:`table_counts`."""
     return " UNION ALL ".join(
         f"SELECT '{t}' AS table_name, count(*) AS row_count FROM ({current_rows_sql(t)})" for t in TABLE_NAMES)
+
+
+def recover_tables_sql(current_rows_sql, latest_snapshot_sql: str) -> str:
+    """Reference SQL (DuckDB) for :func:`recover_tables`."""
+    return (f"SELECT l.table_name, l.snapshot_id, c.row_count FROM ({latest_snapshot_sql}) l "
+            f"JOIN ({table_counts_sql(current_rows_sql)}) c USING (table_name)")

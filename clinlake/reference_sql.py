@@ -8,6 +8,7 @@ Spark job returns.  The test suite compares the two.
 from __future__ import annotations
 
 from clinlake.operators import analytics, events, flatten, privacy, rules, trajectories
+from clinlake.plans import catalog
 from clinlake.sources import warehouse
 
 _RECORDS = events.with_clauses("records")
@@ -39,7 +40,12 @@ _DAY_BUNDLES = "(SELECT * FROM bundles WHERE landing_date = DATE '2026-01-05')"
 APPEND_LOAD_SQL = (f"SELECT * FROM ({warehouse.current_rows_sql('patients')}) UNION ALL SELECT * FROM ("
                    + flatten.FLATTEN_PATIENTS_SQL.replace("FROM bundles", f"FROM {_DAY_BUNDLES}") + ")")
 
+SENSITIVITY_CLASSES_SQL = _RECORDS + privacy.SENSITIVITY_CLASSES_SELECT
+RECOVER_TABLES_SQL = catalog.recover_tables_sql(warehouse.current_rows_sql, warehouse.LATEST_SNAPSHOT_SQL)
+
 BY_QUERY = {
+    "sensitivity_classes": SENSITIVITY_CLASSES_SQL,
+    "recover_tables": RECOVER_TABLES_SQL,
     "taxonomy_closure": TAXONOMY_CLOSURE_SQL,
     "rule_violations": RULE_VIOLATIONS_SQL,
     "patient_sequences": PATIENT_SEQUENCES_SQL,
