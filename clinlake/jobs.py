@@ -33,6 +33,7 @@ def landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every entry of every readable landed bundle, one row per resource."""
     return bundle_source.bundle_resources(landing(spark, data_dir))
 
 
@@ -44,65 +45,80 @@ def warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
 
 # ---------------------------------------------------------------- bundles
 def bundle_resources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per resource entry of every readable bundle: file, position, type, id and raw JSON."""
     return resources(spark, data_dir)
 
 
 def resource_routing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resources per type across all readable bundles, with the warehouse table each type loads into."""
     return flatten.resource_routing(resources(spark, data_dir))
 
 
 def unreadable_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed files whose content is not one valid JSON object."""
     return bundle_source.unreadable_bundles(landing(spark, data_dir))
 
 
 def flatten_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patient resources in the twelve-column patients layout."""
     return flatten.flatten_table(resources(spark, data_dir), "patients")
 
 
 def flatten_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encounter resources in the eight-column encounters layout."""
     return flatten.flatten_table(resources(spark, data_dir), "encounters")
 
 
 def flatten_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Condition resources in the six-column conditions layout."""
     return flatten.flatten_table(resources(spark, data_dir), "conditions")
 
 
 def flatten_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observation resources in the eight-column layout; numeric and coded values as text."""
     return flatten.flatten_table(resources(spark, data_dir), "observations")
 
 
 def flatten_procedures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Procedure resources in the five-column procedures layout."""
     return flatten.flatten_table(resources(spark, data_dir), "procedures")
 
 
 # ---------------------------------------------------------------- warehouse reads
 def current_rows(spark: SparkSession, data_dir: str, table: str = "encounters") -> DataFrame:
+    """Rows of ``table`` visible in its current snapshot, every stored copy kept."""
     return warehouse(spark, data_dir).current_rows(table)
 
 
 def condition_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visible conditions whose text contains 'diabetic retinopathy' (case-sensitive)."""
     return cohorts.condition_search(warehouse(spark, data_dir).current_rows("conditions"))
 
 
 def condition_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retinopathy conditions joined to their visible patients: patient, encounter, text."""
     wh = warehouse(spark, data_dir)
     return cohorts.condition_cohort(wh.current_rows("conditions"), wh.current_rows("patients"))
 
 
 def prompt_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each retinopathy cohort row with its image-generation prompt."""
     return cohorts.prompt_mapping(condition_cohort(spark, data_dir))
 
 
 # ---------------------------------------------------------------- load log
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each table's current snapshot id from the load log."""
     return warehouse(spark, data_dir).latest_snapshot()
 
 
 def snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every load-log row with its newest-first position and its table's snapshot count."""
     return warehouse(spark, data_dir).snapshot_history()
 
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visible rows of each warehouse table."""
     return catalog.table_counts(warehouse(spark, data_dir))
 
 
@@ -125,6 +141,7 @@ def delete_by_source(spark: SparkSession, data_dir: str, table: str = "condition
 
 def read_as_of(spark: SparkSession, data_dir: str, table: str = "observations",
                landing_date: str = "2025-10-28") -> DataFrame:
+    """Rows of ``table`` as they were at its latest append of ``landing_date``."""
     wh = warehouse(spark, data_dir)
     return wh.read_as_of(table, wh.snapshot_of_append(table, landing_date))
 
@@ -140,35 +157,42 @@ def append_load(spark: SparkSession, data_dir: str, table: str = "patients",
 
 
 def recover_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reopen the warehouse in a new session; current snapshot and visible rows per table."""
     return catalog.recover_tables(spark, data_dir)
 
 
 def table_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warehouse tables registered in one namespace, one row per column."""
     return catalog.table_catalog(spark, data_dir)
 
 
 # ---------------------------------------------------------------- quality
 def expect_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null check of observations.patient_id over all stored rows."""
     wh = warehouse(spark, data_dir)
     return quality.expect_not_null(wh.stored("observations"), "observations", "patient_id")
 
 
 def expect_in_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allowed-value check of patients.gender over all stored rows (nulls ignored)."""
     wh = warehouse(spark, data_dir)
     return quality.expect_in_set(wh.stored("patients"), "patients", "gender", GENDERS)
 
 
 def expect_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    """36-character check of patients.patient_id over all stored rows (nulls ignored)."""
     wh = warehouse(spark, data_dir)
     return quality.expect_length(wh.stored("patients"), "patients", "patient_id", 36, 36)
 
 
 def validate_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every table's quality suite over all stored rows, one row per check."""
     wh = warehouse(spark, data_dir)
     return quality.validate_suite({t: wh.stored(t) for t in TABLE_NAMES})
 
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-table summary of the quality suites over visible rows."""
     wh = warehouse(spark, data_dir)
     visible = wh.current_visible()
     return quality.validation_report({t: wh.current_rows(t, visible) for t in TABLE_NAMES})
@@ -187,10 +211,12 @@ def latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coded_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Diagnosis, procedure and medication codes of all patients on one timeline."""
     return events.coded_events(latest(spark, data_dir))
 
 
 def analysis_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One analysis record per patient: age group, gender, latest systolic pressure and codes."""
     return events.analysis_records(latest(spark, data_dir))
 
 
@@ -204,38 +230,46 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def interval_mask(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Systolic pressure with its width-10 interval text."""
     return privacy.interval_mask(_records(spark, data_dir)).select("patient_id", "systolic_bp", "systolic_masked")
 
 
 def l_diversity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Age-and-gender buckets with fewer than 3 distinct diagnosis codes."""
     return privacy.l_diversity_audit(_records(spark, data_dir), 3)
 
 
 def bucket_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's bucket, or the generic fallback bucket for all when any bucket fails."""
     return privacy.bucket_fallback(_records(spark, data_dir), 3).select("patient_id", "bucket_id")
 
 
 def slicing(spark: SparkSession, data_dir: str, seed: str | None = None) -> DataFrame:
+    """l-diverse release with the two column groups permuted against each other inside buckets."""
     records = privacy.bucket_fallback(privacy.interval_mask(_records(spark, data_dir)), 3)
     return privacy.slicing(records, 3, seed=seed)
 
 
 def dp_laplace(spark: SparkSession, data_dir: str, seed: str | None = None) -> DataFrame:
+    """Systolic pressure with Laplace noise (epsilon 1, sensitivity 1) under a fresh secret seed."""
     return privacy.dp_laplace(_records(spark, data_dir), "systolic_bp", 1.0, 1.0, seed=seed) \
         .select("patient_id", "systolic_bp", "systolic_bp_dp")
 
 
 def dp_gaussian(spark: SparkSession, data_dir: str, seed: str | None = None) -> DataFrame:
+    """Systolic pressure with Gaussian noise for (0.5, 1e-5) under a fresh secret seed."""
     return privacy.dp_gaussian(_records(spark, data_dir), "systolic_bp", 0.5, 1e-5, 1.0, seed=seed) \
         .select("patient_id", "systolic_bp", "systolic_bp_dp")
 
 
 def sensitivity_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """High, medium or low sensitivity per record from group size and outlier score."""
     return privacy.sensitivity_classes(_records(spark, data_dir)) \
         .select("patient_id", "group_size", "z", "sensitivity_class")
 
 
 def dp_budgeted(spark: SparkSession, data_dir: str, seed: str | None = None) -> DataFrame:
+    """Laplace noise with a per-class share of a global budget of 1."""
     classified = privacy.sensitivity_classes(_records(spark, data_dir))
     return privacy.dp_budgeted(classified, 1.0, seed=seed) \
         .select("patient_id", "sensitivity_class", "epsilon", "systolic_bp", "systolic_bp_dp")
@@ -243,6 +277,7 @@ def dp_budgeted(spark: SparkSession, data_dir: str, seed: str | None = None) ->
 
 # ---------------------------------------------------------------- analytics
 def mutual_information(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mutual information of every pair of the five categorical attributes."""
     return analytics.mutual_information(_records(spark, data_dir))
 
 
@@ -251,76 +286,93 @@ ATTRIBUTE_GROUP_COLUMNS = ("age_group", "gender", "primary_diagnosis_code", "med
 
 
 def attribute_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Slice group of each attribute by colouring the weak-dependence graph."""
     records = privacy.interval_mask(_records(spark, data_dir))
     return analytics.attribute_groups(records, ATTRIBUTE_GROUP_COLUMNS, 0.05)
 
 
 def cooccurrence_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of per-patient disease-domain flags for every domain pair."""
     lat = latest(spark, data_dir)
     return analytics.cooccurrence_correlation(events.analysis_records(lat), events.coded_events(lat))
 
 
 def embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored patient embeddings."""
     return spark.read.parquet(f"{data_dir}/patient_embeddings.parquet")
 
 
 def embedding_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and mean embedding at every level of the age, diagnosis, medication hierarchy."""
     return analytics.embedding_rollup(embeddings(spark, data_dir))
 
 
 def endpoint_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readmission, progression and prolonged-stay labels per patient."""
     lat = latest(spark, data_dir)
     return analytics.endpoint_labels(analytics.latest_encounters(lat), events.coded_events(lat))
 
 
 # ---------------------------------------------------------------- trajectories and rules
 def knowledge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored code hierarchy and clinical rules."""
     return spark.read.parquet(f"{data_dir}/knowledge_edges.parquet")
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coded events computed once and written out."""
     return materialize(coded_events(spark, data_dir), "events")
 
 
 def code_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense token id per medical code, after the reserved ids."""
     return trajectories.code_vocabulary(coded_events(spark, data_dir))
 
 
 def _sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patient sequences computed once and written out."""
     ev = _events(spark, data_dir)
     return materialize(trajectories.patient_sequences(ev, trajectories.code_vocabulary(ev)), "sequences")
 
 
 def patient_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per patient: chronological tokens, visit and position ids, at most 512 long."""
     ev = _events(spark, data_dir)
     return trajectories.patient_sequences(ev, trajectories.code_vocabulary(ev))
 
 
 def mlm_masking(spark: SparkSession, data_dir: str, seed: str = TEST_SEED) -> DataFrame:
+    """Sequences with 15% of code positions masked and the originals as targets."""
     return trajectories.mlm_masking(patient_sequences(spark, data_dir), 0.15, seed)
 
 
 def swap_random_codes(spark: SparkSession, data_dir: str, seed: str = TEST_SEED) -> DataFrame:
+    """Sequences with two random codes from different visits exchanged."""
     return trajectories.swap_random_codes(patient_sequences(spark, data_dir), seed)
 
 
 def swap_conditional_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sequences with the most one-sidedly ordered code pair exchanged."""
     return trajectories.swap_conditional_codes(_sequences(spark, data_dir))
 
 
 def swap_random_visits(spark: SparkSession, data_dir: str, seed: str = TEST_SEED) -> DataFrame:
+    """Sequences with two random visits exchanged as blocks."""
     return trajectories.swap_random_visits(patient_sequences(spark, data_dir), seed)
 
 
 def swap_conditional_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sequences with the most one-sidedly ordered visit pair exchanged."""
     return trajectories.swap_conditional_visits(_sequences(spark, data_dir))
 
 
 def taxonomy_closure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ancestor of every code in the hierarchy, with the fewest edges."""
     return rules.taxonomy_closure(knowledge(spark, data_dir))
 
 
 def rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients breaking an order or drug-interaction rule, with the rule's weight."""
     return rules.rule_violations(coded_events(spark, data_dir), knowledge(spark, data_dir))
 
 
@@ -338,6 +390,7 @@ MANIFEST_COLUMNS = ("image_id", "patient_id", "encounter_id", "diagnosis_code",
 
 
 def dataset_split(spark: SparkSession, data_dir: str, seed: str = TEST_SEED) -> DataFrame:
+    """Train, validation or test per image-manifest patient at 80/10/10."""
     return cohorts.dataset_split(cohorts.image_manifest(latest(spark, data_dir)), seed)
 
 
@@ -366,6 +419,7 @@ def partition_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- loads
 def daily_ingest(spark: SparkSession, data_dir: str, landing_date: str = "2026-01-05") -> DataFrame:
+    """Validated load of one landing date into the warehouse; one report row per table."""
     return ingest.daily_ingest(warehouse(spark, data_dir), landing(spark, data_dir), landing_date)
 
 
@@ -387,43 +441,52 @@ def lineage_record(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def privacy_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """End-to-end protected release written with its lineage; returns the lineage rows."""
     root = new_scratch_dir(spark, "release")
     return release.privacy_release(_records(spark, data_dir), f"{root}/data", f"{root}/lineage")
 
 
 # ---------------------------------------------------------------- models
 def _pcs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group PCA scores computed once and written out."""
     return materialize(models.group_pca(embeddings(spark, data_dir)), "pcs")
 
 
 def group_pca(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top four principal-component scores per patient, globally and per age group."""
     return models.group_pca(embeddings(spark, data_dir)).select("patient_id", "grp", "pcs")
 
 
 def group_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logistic regression and linear SVM per reduced group, with accuracy and AUC."""
     return models.group_classifiers(_pcs(spark, data_dir))
 
 
 def resolution_routing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each patient's model resolution: coarsest meeting 0.7 accuracy, else the best."""
     pcs = _pcs(spark, data_dir)
     return models.resolution_routing(pcs, models.group_classifiers(pcs), 0.7, "logistic")
 
 
 def multi_resolution_classify(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readmission prediction per patient from the model of its routed resolution."""
     return models.multi_resolution_classify(_pcs(spark, data_dir))
 
 
 def cross_zone_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One SQL statement over the raw and embedding zones."""
     return catalog.cross_zone_query(spark, data_dir)
 
 
 def mondrian_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mondrian k-anonymous, l-diverse buckets on age and systolic pressure."""
     lat = latest(spark, data_dir)
     records = events.with_age_years(lat, events.analysis_records(lat))
     return privacy.mondrian_buckets(records, k=10, l_value=3, max_depth=8)
 
 
 def order_pretraining_examples(spark: SparkSession, data_dir: str, seed: str = TEST_SEED) -> DataFrame:
+    """Masked and permuted pretraining examples with order labels and rule penalties."""
     ev = _events(spark, data_dir)
     vocab = materialize(trajectories.code_vocabulary(ev), "vocabulary")
     seqs = materialize(trajectories.patient_sequences(ev, vocab), "sequences")
