@@ -180,7 +180,7 @@ def with_age_years(latest: DataFrame, records: DataFrame, as_of: str = DEFAULT_A
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over the landing-zone table ``bundles``.
 def _sql_blocks(as_of: str = DEFAULT_AS_OF) -> dict[str, str]:
-    from clinlake.operators.flatten import RESOURCES_CTE, sql_date, sql_instant, sql_instant_of, sql_ref, sql_text
+    from clinlake.operators.flatten import RESOURCES_CTE, sql_date, sql_instant, sql_instant_of, sql_ref
 
     types = ", ".join(f"'{t}'" for t in CLINICAL_TYPES)
     latest = f"""

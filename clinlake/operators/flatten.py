@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinlake.functions.parsing import first_of, parse_calendar_date, parse_instant, ref_id
-from clinlake.spec import BY_RESOURCE, TABLES, table_spec
+from clinlake.spec import TABLES, table_spec
 
 REFERENCE = "struct<reference: string>"
 CODING = "array<struct<system: string, code: string>>"
@@ -162,7 +162,7 @@ def resource_routing(resources: DataFrame) -> DataFrame:
     return counts.select("resource_type", route.alias("table_name"), "n_resources")
 
 
-__all__ = ["BY_RESOURCE", "FLATTENERS", "flatten_table", "resource_routing"]
+__all__ = ["FLATTENERS", "flatten_table", "resource_routing"]
 
 
 # ---------------------------------------------------------------------------

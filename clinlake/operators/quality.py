@@ -130,12 +130,6 @@ def validation_report(tables: Mapping[str, DataFrame]) -> DataFrame:
         out = out.unionByName(p)
     return out
 
-
-def report_failed(report_rows) -> bool:
-    """True when any row of a collected validation report failed."""
-    return any(r["status"] != "PASSED" for r in report_rows)
-
-
 def expectation_sql(table: str, check: Check) -> str:
     """Reference SQL (DuckDB) for one expectation over all stored rows of ``table``."""
     c = check.column

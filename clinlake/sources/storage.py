@@ -14,25 +14,3 @@ def _fs_and_path(spark: SparkSession, path: str):
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs_and_path(spark, path)
     return bool(fs.exists(hpath))
-
-
-def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[tuple[str, int]]:
-    """(path, size) of the data files directly or recursively under ``folder``.
-
-    Hidden and marker files (names starting with ``_`` or ``.``) are skipped.
-    Only file names and sizes come back to the driver, never file contents.
-    """
-    fs, hpath = _fs_and_path(spark, folder)
-    if not fs.exists(hpath):
-        return []
-    it = fs.listFiles(hpath, True)
-    out = []
-    while it.hasNext():
-        status = it.next()
-        name = status.getPath().getName()
-        if name.startswith("_") or name.startswith("."):
-            continue
-        if suffix and not name.endswith(suffix):
-            continue
-        out.append((status.getPath().toString(), int(status.getLen())))
-    return out

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from clinlake.functions.parsing import load_key_of_source
 from clinlake.sources.storage import path_exists
-from clinlake.spec import LOG_COLUMNS, LOG_DDL, LOG_TABLE, TABLE_NAMES, table_spec
+from clinlake.spec import LOG_COLUMNS, LOG_DDL, LOG_TABLE, table_spec
 
 # The pandas functions below run in Python workers; pickling this module by
 # value lets executors run them without clinlake being installed there.
@@ -233,13 +233,6 @@ class Warehouse:
             raise ValueError(f"no append of {landing_date} in the log of {table}")
         return int(row["s"])
 
-    def published_dates(self, table: str) -> DataFrame:
-        """Landing dates whose load is visible in ``table``'s current snapshot."""
-        current = self.current_snapshots().filter(F.col("table_name") == table)
-        visible = self.visible_loads(current)
-        appends = self.log().filter(F.col("operation") == "append").select("load_key", "landing_date")
-        return visible.join(appends, "load_key").select("landing_date").distinct()
-
     def _require_snapshot(self, table: str, snapshot_id: int) -> None:
         n = self.log().filter((F.col("table_name") == table) & (F.col("snapshot_id") == int(snapshot_id))).count()
         if n == 0:
@@ -316,7 +309,7 @@ def snapshot_row_frame(spark: SparkSession, row: dict) -> DataFrame:
     return spark.createDataFrame([tuple(row[c] for c, _ in LOG_COLUMNS)], LOG_DDL)
 
 
-__all__ = ["Warehouse", "TABLE_NAMES", "snapshot_row_frame"]
+__all__ = ["Warehouse", "snapshot_row_frame"]
 
 
 # Reference SQL (DuckDB dialect) for the visible rows of one table: walk the

@@ -21,12 +21,6 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str], f
     df.repartition(*[F.col(c) for c in partition_cols], salt).write.mode(mode) \
         .partitionBy(*partition_cols).parquet(path)
 
-
-def read_partitioned(spark: SparkSession, path: str, schema: StructType | str, partition_cols: Sequence[str]) -> DataFrame:
-    """Read a partitioned folder with declared types, columns in the declared order."""
-    return spark.read.schema(schema).parquet(path)
-
-
 def month_of(column: str) -> F.Column:
     """``yyyy-MM`` of a timestamp column, in UTC."""
     return F.date_format(F.col(column), "yyyy-MM")

@@ -3,8 +3,6 @@
 import datetime as dt
 from collections import Counter
 
-from pyspark.sql import functions as F
-
 from clinlake.operators import rules, trajectories
 
 EVENTS_DDL = "patient_id string, encounter_id string, event_id string, kind string, system string, code string, ts timestamp"
