@@ -221,7 +221,9 @@ def analysis_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- privacy
-TEST_SEED = "clinlake-example-seed"
+# Seed for reproducible training-data preparation (masking, swaps, dataset
+# splits).  Privacy jobs never use it: they draw a fresh secret seed per run.
+PREPARATION_SEED = "clinlake-preparation"
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -341,12 +343,12 @@ def patient_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return trajectories.patient_sequences(ev, trajectories.code_vocabulary(ev))
 
 
-def mlm_masking(spark: SparkSession, data_dir: str, seed: str = TEST_SEED) -> DataFrame:
+def mlm_masking(spark: SparkSession, data_dir: str, seed: str = PREPARATION_SEED) -> DataFrame:
     """Sequences with 15% of code positions masked and the originals as targets."""
     return trajectories.mlm_masking(patient_sequences(spark, data_dir), 0.15, seed)
 
 
-def swap_random_codes(spark: SparkSession, data_dir: str, seed: str = TEST_SEED) -> DataFrame:
+def swap_random_codes(spark: SparkSession, data_dir: str, seed: str = PREPARATION_SEED) -> DataFrame:
     """Sequences with two random codes from different visits exchanged."""
     return trajectories.swap_random_codes(patient_sequences(spark, data_dir), seed)
 
@@ -356,7 +358,7 @@ def swap_conditional_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return trajectories.swap_conditional_codes(_sequences(spark, data_dir))
 
 
-def swap_random_visits(spark: SparkSession, data_dir: str, seed: str = TEST_SEED) -> DataFrame:
+def swap_random_visits(spark: SparkSession, data_dir: str, seed: str = PREPARATION_SEED) -> DataFrame:
     """Sequences with two random visits exchanged as blocks."""
     return trajectories.swap_random_visits(patient_sequences(spark, data_dir), seed)
 
@@ -389,7 +391,7 @@ MANIFEST_COLUMNS = ("image_id", "patient_id", "encounter_id", "diagnosis_code",
                     "modality", "image_path", "generated_at")
 
 
-def dataset_split(spark: SparkSession, data_dir: str, seed: str = TEST_SEED) -> DataFrame:
+def dataset_split(spark: SparkSession, data_dir: str, seed: str = PREPARATION_SEED) -> DataFrame:
     """Train, validation or test per image-manifest patient at 80/10/10."""
     return cohorts.dataset_split(cohorts.image_manifest(latest(spark, data_dir)), seed)
 
@@ -485,7 +487,7 @@ def mondrian_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     return privacy.mondrian_buckets(records, k=10, l_value=3, max_depth=8)
 
 
-def order_pretraining_examples(spark: SparkSession, data_dir: str, seed: str = TEST_SEED) -> DataFrame:
+def order_pretraining_examples(spark: SparkSession, data_dir: str, seed: str = PREPARATION_SEED) -> DataFrame:
     """Masked and permuted pretraining examples with order labels and rule penalties."""
     ev = _events(spark, data_dir)
     vocab = materialize(trajectories.code_vocabulary(ev), "vocabulary")

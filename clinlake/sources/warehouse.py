@@ -239,6 +239,25 @@ class Warehouse:
             raise ValueError(f"snapshot {snapshot_id} is not in the log of {table}")
 
     # ----------------------------------------------------------------- writes
+    def init_storage(self) -> "Warehouse":
+        """Create the five table folders and the load log under ``root`` if missing.
+
+        Each becomes an empty Parquet folder (tables partitioned by
+        ``load_id``); the warehouse always reads them with their declared
+        schemas, so every read works before the first load.  Existing
+        folders are left untouched.
+        """
+        from clinlake.spec import TABLES
+
+        for spec in TABLES:
+            path = self.table_dir(spec.name)
+            if not path_exists(self.spark, path):
+                self.spark.createDataFrame([], spec.ddl + ", load_id string").write \
+                    .partitionBy("load_id").parquet(path)
+        if not path_exists(self.spark, self.log_dir):
+            self.spark.createDataFrame([], LOG_WITH_KEY_DDL).write.parquet(self.log_dir)
+        return self
+
     def _next_commit(self) -> tuple[int, dt.datetime]:
         """A fresh snapshot id and a commit time later than every log row."""
         stats = self.log().agg(F.max("committed_at").alias("t")).first()

@@ -113,3 +113,17 @@ def test_quality_counts_injected_faults(spark):
     report = quality.validation_report({"patients": df, "encounters": spark.createDataFrame(
         [], "encounter_id string, patient_id string, period_start timestamp")}).collect()
     assert [(r.table_name, r.checks_failed, r.status) for r in report] == [("patients", 4, "FAILED"), ("encounters", 0, "PASSED")]
+
+
+def test_init_storage_creates_typed_empty_tables(spark):
+    root = new_scratch_dir(spark, "test-init")
+    wh = Warehouse(spark, root).init_storage()
+    for table in ("patients", "encounters", "conditions", "observations", "procedures"):
+        df = wh.current_rows(table)
+        assert df.count() == 0
+        assert df.schema == wh.stored(table).drop("load_key").schema
+    assert wh.log().count() == 0
+    s1 = wh.append("patients", _patients_batch(spark, "2026-03-01", 7), "2026-03-01")
+    assert s1["parent_id"] is None
+    Warehouse(spark, root).init_storage()
+    assert _ids(wh.current_rows("patients")) == [uid(7)]
