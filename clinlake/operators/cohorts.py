@@ -108,3 +108,10 @@ def condition_cohort_sql(current_conditions_sql: str, current_patients_sql: str,
     return (f"SELECT c.patient_id, c.encounter_id, c.condition_text "
             f"FROM ({condition_search_sql(current_conditions_sql, term)}) c "
             f"JOIN ({current_patients_sql}) p ON p.patient_id = c.patient_id")
+
+
+def prompt_mapping_sql(cohort_sql: str) -> str:
+    """Reference SQL (DuckDB) for :func:`prompt_mapping` over a cohort statement."""
+    cases = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in RETINOPATHY_PROMPTS.items())
+    return (f"SELECT patient_id, encounter_id, condition_text, "
+            f"CASE condition_text {cases} ELSE '{DEFAULT_PROMPT}' END AS prompt FROM ({cohort_sql})")

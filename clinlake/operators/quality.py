@@ -130,17 +130,22 @@ def validation_report(tables: Mapping[str, DataFrame]) -> DataFrame:
         out = out.unionByName(p)
     return out
 
-def expectation_sql(table: str, check: Check) -> str:
-    """Reference SQL (DuckDB) for one expectation over all stored rows of ``table``."""
+def violation_sql(check: Check) -> str:
+    """Reference SQL (DuckDB) predicate for rows that violate ``check``."""
     c = check.column
     if check.kind == "not_null":
-        counted, bad = "count(*)", f"count(*) FILTER (WHERE {c} IS NULL)"
-    elif check.kind == "in_set":
+        return f"{c} IS NULL"
+    if check.kind == "in_set":
         values = ", ".join(f"'{v}'" for v in check.values)
-        counted, bad = f"count({c})", f"count(*) FILTER (WHERE {c} IS NOT NULL AND {c} NOT IN ({values}))"
-    else:
-        counted = f"count({c})"
-        bad = f"count(*) FILTER (WHERE {c} IS NOT NULL AND length({c}) NOT BETWEEN {check.min_length} AND {check.max_length})"
+        return f"{c} IS NOT NULL AND {c} NOT IN ({values})"
+    return f"{c} IS NOT NULL AND length({c}) NOT BETWEEN {check.min_length} AND {check.max_length}"
+
+
+def expectation_sql(table: str, check: Check) -> str:
+    """Reference SQL (DuckDB) for one expectation over all stored rows of ``table``."""
+    c = check.column
+    counted = "count(*)" if check.kind == "not_null" else f"count({c})"
+    bad = f"count(*) FILTER (WHERE {violation_sql(check)})"
     return (f"SELECT '{table}' AS table_name, '{c}' AS column_name, {counted} AS element_count, "
             f"{bad} AS unexpected_count, {bad} = 0 AS success FROM {table}")
 
@@ -155,6 +160,11 @@ def validate_suite_sql() -> str:
     return " UNION ALL ".join(parts)
 
 
+def failed_checks_sql(checks) -> str:
+    """Reference SQL (DuckDB) expression: number of failed checks over the current group."""
+    return " + ".join(f"CASE WHEN count(*) FILTER (WHERE {violation_sql(chk)}) > 0 THEN 1 ELSE 0 END" for chk in checks)
+
+
 def validation_report_sql(current_rows_sql) -> str:
     """Reference SQL (DuckDB) for :func:`validation_report` over visible rows.
 
@@ -162,14 +172,11 @@ def validation_report_sql(current_rows_sql) -> str:
     """
     parts = []
     for spec in BY_NAME.values():
-        src = f"({current_rows_sql(spec.name)})"
-        fails = " + ".join(
-            f"CASE WHEN ({expectation_sql('t', chk).split(' AS unexpected_count')[0].split(' AS element_count, ')[1]}) > 0 THEN 1 ELSE 0 END"
-            for chk in spec.suite)
+        fails = failed_checks_sql(spec.suite)
         n = len(spec.suite)
         parts.append(
             f"SELECT '{spec.name}' AS table_name, count(*) AS row_count, {n} AS checks_evaluated, "
             f"{n} - ({fails}) AS checks_passed, ({fails}) AS checks_failed, "
             f"100.0 * ({n} - ({fails})) / {n} AS success_percent, "
-            f"CASE WHEN ({fails}) = 0 THEN 'PASSED' ELSE 'FAILED' END AS status FROM {src} t")
+            f"CASE WHEN ({fails}) = 0 THEN 'PASSED' ELSE 'FAILED' END AS status FROM ({current_rows_sql(spec.name)}) t")
     return " UNION ALL ".join(parts)

@@ -134,3 +134,15 @@ def recover_tables_sql(current_rows_sql, latest_snapshot_sql: str) -> str:
     """Reference SQL (DuckDB) for :func:`recover_tables`."""
     return (f"SELECT l.table_name, l.snapshot_id, c.row_count FROM ({latest_snapshot_sql}) l "
             f"JOIN ({table_counts_sql(current_rows_sql)}) c USING (table_name)")
+
+
+# Reference SQL (DuckDB) for :func:`table_catalog`: DuckDB types written as Spark simple strings.
+TABLE_CATALOG_SQL = """
+SELECT table_name, CAST(ordinal_position AS INTEGER) AS position, column_name,
+       CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'DATE' THEN 'date' WHEN 'BIGINT' THEN 'bigint'
+            WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' WHEN 'DOUBLE' THEN 'double' WHEN 'INTEGER' THEN 'int'
+            ELSE lower(data_type) END AS data_type,
+       true AS nullable
+FROM information_schema.columns
+WHERE table_name IN ('patients', 'encounters', 'conditions', 'observations', 'procedures', 'table_snapshots')
+"""

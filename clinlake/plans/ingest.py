@@ -117,3 +117,30 @@ def main(argv: list[str] | None = None) -> int:
 
 if __name__ == "__main__":
     raise SystemExit(main())
+
+
+def daily_ingest_sql(landing_date: str) -> str:
+    """Reference SQL (DuckDB) for the report of a first load of ``landing_date``.
+
+    Each table's batch is its flattened rows of that date's bundles; the
+    first non-empty batch with a failed check stops the load.  It equals the
+    report of a rerun, which finds the same tables loaded, failed and not run.
+    """
+    day = f"(SELECT * FROM bundles WHERE landing_date = DATE '{landing_date}')"
+    parts = []
+    for order, table in enumerate(TABLE_NAMES):
+        spec = table_spec(table)
+        batch = flatten.FLATTEN_SQL[table].replace("FROM bundles", f"FROM {day}")
+        parts.append(f"SELECT {order} AS ord, '{table}' AS table_name, count(*) AS batch_rows, "
+                     f"({quality.failed_checks_sql(spec.suite)}) > 0 AS failed FROM ({batch})")
+    steps = " UNION ALL ".join(parts)
+    return f"""
+WITH steps AS ({steps}),
+ordered AS (
+  SELECT *, coalesce(bool_or(failed AND batch_rows > 0) OVER (ORDER BY ord ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), false) AS stopped
+  FROM steps
+)
+SELECT table_name, CASE WHEN stopped THEN NULL ELSE batch_rows END AS batch_rows,
+       CASE WHEN stopped THEN 'not_run' WHEN batch_rows = 0 THEN 'skipped_empty'
+            WHEN failed THEN 'failed' ELSE 'loaded' END AS status
+FROM ordered"""

@@ -7,9 +7,9 @@ Spark job returns.  The test suite compares the two.
 
 from __future__ import annotations
 
-from clinlake.operators import analytics, events, flatten, privacy, rules, trajectories
-from clinlake.plans import catalog
-from clinlake.sources import warehouse
+from clinlake.operators import analytics, cohorts, events, flatten, privacy, rules, trajectories
+from clinlake.plans import catalog, ingest
+from clinlake.sources import warehouse, writers
 
 _RECORDS = events.with_clauses("records")
 _EVENTS = events.with_clauses("events")
@@ -43,7 +43,21 @@ APPEND_LOAD_SQL = (f"SELECT * FROM ({warehouse.current_rows_sql('patients')}) UN
 SENSITIVITY_CLASSES_SQL = _RECORDS + privacy.SENSITIVITY_CLASSES_SELECT
 RECOVER_TABLES_SQL = catalog.recover_tables_sql(warehouse.current_rows_sql, warehouse.LATEST_SNAPSHOT_SQL)
 
+PROMPT_MAPPING_SQL = cohorts.prompt_mapping_sql(
+    cohorts.condition_cohort_sql(warehouse.current_rows_sql("conditions"), warehouse.current_rows_sql("patients")))
+PARTITIONED_WRITE_SQL = writers.ENCOUNTERS_BY_MONTH_SQL
+PARTITION_EMBEDDINGS_SQL = writers.EMBEDDINGS_BY_GROUP_SQL
+TABLE_CATALOG_SQL = catalog.TABLE_CATALOG_SQL
+DAILY_INGEST_SQL = ingest.daily_ingest_sql("2026-01-05")
+INGEST_RETRY_SQL = DAILY_INGEST_SQL
+
 BY_QUERY = {
+    "prompt_mapping": PROMPT_MAPPING_SQL,
+    "partitioned_write": PARTITIONED_WRITE_SQL,
+    "partition_embeddings": PARTITION_EMBEDDINGS_SQL,
+    "table_catalog": TABLE_CATALOG_SQL,
+    "daily_ingest": DAILY_INGEST_SQL,
+    "ingest_retry": INGEST_RETRY_SQL,
     "sensitivity_classes": SENSITIVITY_CLASSES_SQL,
     "recover_tables": RECOVER_TABLES_SQL,
     "taxonomy_closure": TAXONOMY_CLOSURE_SQL,

@@ -51,3 +51,10 @@ def read_evolved(spark: SparkSession, paths: Sequence[str], schema: StructType,
         value = F.coalesce(*found) if len(found) > 1 else (found[0] if found else F.lit(None))
         cols.append(value.cast(field.dataType).alias(field.name))
     return merged.select(*cols)
+
+
+# Reference SQL (DuckDB) for the month-partitioned encounters read back.
+ENCOUNTERS_BY_MONTH_SQL = "SELECT *, strftime(period_start, '%Y-%m') AS start_month FROM encounters"
+
+# Reference SQL (DuckDB) for the group-partitioned embeddings read back.
+EMBEDDINGS_BY_GROUP_SQL = "SELECT * FROM patient_embeddings"
