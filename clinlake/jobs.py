@@ -226,9 +226,10 @@ def analysis_records(spark: SparkSession, data_dir: str) -> DataFrame:
 PREPARATION_SEED = "clinlake-preparation"
 
 
-def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Analysis records computed once and written out: privacy jobs read them several times."""
-    return materialize(analysis_records(spark, data_dir), "records")
+def _records(spark: SparkSession, data_dir: str, reused: bool = False) -> DataFrame:
+    """Analysis records; written out once when the job reads them in several branches."""
+    records = analysis_records(spark, data_dir)
+    return materialize(records, "records") if reused else records
 
 
 def interval_mask(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,7 +244,7 @@ def l_diversity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bucket_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's bucket, or the generic fallback bucket for all when any bucket fails."""
-    return privacy.bucket_fallback(_records(spark, data_dir), 3).select("patient_id", "bucket_id")
+    return privacy.bucket_fallback(_records(spark, data_dir, reused=True), 3).select("patient_id", "bucket_id")
 
 
 def slicing(spark: SparkSession, data_dir: str, seed: str | None = None) -> DataFrame:
@@ -266,13 +267,13 @@ def dp_gaussian(spark: SparkSession, data_dir: str, seed: str | None = None) ->
 
 def sensitivity_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """High, medium or low sensitivity per record from group size and outlier score."""
-    return privacy.sensitivity_classes(_records(spark, data_dir)) \
+    return privacy.sensitivity_classes(_records(spark, data_dir, reused=True)) \
         .select("patient_id", "group_size", "z", "sensitivity_class")
 
 
 def dp_budgeted(spark: SparkSession, data_dir: str, seed: str | None = None) -> DataFrame:
     """Laplace noise with a per-class share of a global budget of 1."""
-    classified = privacy.sensitivity_classes(_records(spark, data_dir))
+    classified = privacy.sensitivity_classes(_records(spark, data_dir, reused=True))
     return privacy.dp_budgeted(classified, 1.0, seed=seed) \
         .select("patient_id", "sensitivity_class", "epsilon", "systolic_bp", "systolic_bp_dp")
 
@@ -445,7 +446,7 @@ def lineage_record(spark: SparkSession, data_dir: str) -> DataFrame:
 def privacy_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """End-to-end protected release written with its lineage; returns the lineage rows."""
     root = new_scratch_dir(spark, "release")
-    return release.privacy_release(_records(spark, data_dir), f"{root}/data", f"{root}/lineage")
+    return release.privacy_release(_records(spark, data_dir, reused=True), f"{root}/data", f"{root}/lineage")
 
 
 # ---------------------------------------------------------------- models

@@ -287,8 +287,8 @@ class Warehouse:
         row = self.current_snapshots().filter(F.col("table_name") == table).first()
         return int(row["snapshot_id"]) if row else None
 
-    def write_load(self, table: str, batch: DataFrame, landing_date: str | None, *observe) -> tuple[str, DataFrame]:
-        """Write ``batch`` as an unpublished load; returns its key and the written frame.
+    def write_load(self, table: str, batch: DataFrame, landing_date: str | None) -> str:
+        """Write ``batch`` as an unpublished load and return its key.
 
         The files are invisible until :meth:`publish_load` adds the log row.
         """
@@ -296,7 +296,7 @@ class Warehouse:
         key = f"{landing_date or 'batch'}~{uuid.uuid4().hex}"
         out = batch.select(*[F.col(c).cast(t).alias(c) for c, t in spec.columns]).withColumn("load_id", F.lit(key))
         out.write.mode("append").partitionBy("load_id").parquet(self.table_dir(table))
-        return key, out
+        return key
 
     def publish_load(self, table: str, load_key: str, landing_date: str | None) -> dict:
         """Make a written load visible by appending its log row."""
@@ -305,7 +305,7 @@ class Warehouse:
 
     def append(self, table: str, batch: DataFrame, landing_date: str | None) -> dict | None:
         """Append ``batch`` as a new published load; an empty batch writes nothing."""
-        key, _ = self.write_load(table, batch, landing_date)
+        key = self.write_load(table, batch, landing_date)
         written = f"{self.table_dir(table)}/load_id={key}"
         if not path_exists(self.spark, written) or self.spark.read.parquet(written).limit(1).count() == 0:
             return None
