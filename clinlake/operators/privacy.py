@@ -310,3 +310,40 @@ FROM (
          END AS z
   FROM records
 )"""
+
+
+def mondrian_sql(k: int = 10, l_value: int = 3, max_depth: int = 8) -> str:
+    """Reference SQL (DuckDB) body for :func:`mondrian_buckets` over ``records_aged``.
+
+    ``records_aged`` has ``patient_id, age_years, systolic_bp,
+    primary_diagnosis_code``.  The fixed number of rounds is unrolled into one
+    block of CTEs per level.
+    """
+    blocks = [f"""
+incl AS (SELECT patient_id, CAST(age_years AS DOUBLE) AS a, systolic_bp AS s, primary_diagnosis_code AS c FROM records_aged
+         WHERE age_years IS NOT NULL AND systolic_bp IS NOT NULL AND primary_diagnosis_code IS NOT NULL),
+spans AS (SELECT max(a) - min(a) AS sa, max(s) - min(s) AS ss FROM incl),
+lvl0 AS (SELECT patient_id, a, s, c, 'R' AS bucket, true AS open FROM incl)"""]
+    for i in range(max_depth):
+        blocks.append(f"""
+st{i} AS (SELECT bucket, count(*) AS n, max(a) - min(a) AS ra, max(s) - min(s) AS rs FROM lvl{i} WHERE open GROUP BY bucket),
+ch{i} AS (SELECT bucket, n, CASE WHEN (CASE WHEN sa > 0 THEN ra / sa ELSE 0 END) >= (CASE WHEN ss > 0 THEN rs / ss ELSE 0 END)
+                               THEN 1 ELSE 2 END AS dim FROM st{i}, spans),
+va{i} AS (SELECT r.patient_id, r.a, r.s, r.c, r.bucket, ch.n, CASE ch.dim WHEN 1 THEN r.a ELSE r.s END AS v
+          FROM lvl{i} r JOIN ch{i} ch USING (bucket) WHERE r.open),
+me{i} AS (SELECT bucket, min(v) AS m FROM (
+            SELECT bucket, v, n, sum(cnt) OVER (PARTITION BY bucket ORDER BY v) AS cum
+            FROM (SELECT bucket, v, n, count(*) AS cnt FROM va{i} GROUP BY ALL)) WHERE cum >= ceil(n / 2.0) GROUP BY bucket),
+sd{i} AS (SELECT x.*, CASE WHEN x.v <= me.m THEN 'L' ELSE 'R' END AS side FROM va{i} x JOIN me{i} me USING (bucket)),
+ok{i} AS (SELECT bucket, count(*) = 2 AND min(hn) >= {k} AND min(hs) >= {l_value} AS split
+          FROM (SELECT bucket, side, count(*) AS hn, count(DISTINCT c) AS hs FROM sd{i} GROUP BY ALL) GROUP BY bucket),
+lvl{i + 1} AS (SELECT patient_id, a, s, c, bucket, false AS open FROM lvl{i} WHERE NOT open
+           UNION ALL
+           SELECT patient_id, a, s, c, CASE WHEN ok.split THEN bucket || side ELSE bucket END, ok.split
+           FROM sd{i} JOIN ok{i} ok USING (bucket))""")
+    final = f"""
+SELECT patient_id, bucket AS bucket_id, CAST(length(bucket) - 1 AS INTEGER) AS depth FROM lvl{max_depth}
+UNION ALL
+SELECT patient_id, '{EXCLUDED_BUCKET}', -1 FROM records_aged
+WHERE age_years IS NULL OR systolic_bp IS NULL OR primary_diagnosis_code IS NULL"""
+    return ",".join(blocks) + final

@@ -51,7 +51,13 @@ TABLE_CATALOG_SQL = catalog.TABLE_CATALOG_SQL
 DAILY_INGEST_SQL = ingest.daily_ingest_sql("2026-01-05")
 INGEST_RETRY_SQL = DAILY_INGEST_SQL
 
+MONDRIAN_BUCKETS_SQL = (_RECORDS + f""",
+records_aged AS (
+  SELECT r.*, pat.age AS age_years FROM records r JOIN pat USING (patient_id)
+),""" + privacy.mondrian_sql(10, 3, 8))
+
 BY_QUERY = {
+    "mondrian_buckets": MONDRIAN_BUCKETS_SQL,
     "prompt_mapping": PROMPT_MAPPING_SQL,
     "partitioned_write": PARTITIONED_WRITE_SQL,
     "partition_embeddings": PARTITION_EMBEDDINGS_SQL,

@@ -67,6 +67,7 @@ def test_daily_ingest_gate_and_retry(spark):
            "period": {"start": "2026-02-01T10:00:00Z"}}
     bad_cond = {"resourceType": "Condition", "id": uid(20), "subject": ref(uid(1))}  # no text: fails its suite
     land = landing(spark, [(f"s3a://landing-zone/incoming/{day}/a.json", bundle(good, enc, bad_cond)),
+                           # A truncated file, made up for the test.
                            (f"s3a://landing-zone/incoming/{day}/b.json", '{"entry": [')])
     first = {r.table_name: (r.batch_rows, r.status) for r in ingest.daily_ingest(wh, land, day).collect()}
     assert first == {"patients": (1, "loaded"), "encounters": (1, "loaded"), "conditions": (1, "failed"),
