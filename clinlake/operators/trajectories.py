@@ -17,6 +17,7 @@ from clinlake.operators.joins import broadcast_if_small
 from clinlake.operators.ranking import global_row_number
 
 PAD_TOKEN, SUMMARY_TOKEN, MASK_TOKEN = 0, 1, 2
+WEIGHT_DECIMALS = 9
 FIRST_CODE_TOKEN = 3
 MAX_LEN = 512
 SEQUENCE_COLUMNS = ("patient_id", "tokens", "visits", "positions", "n_tokens")
@@ -203,13 +204,14 @@ def swap_conditional_visits(sequences: DataFrame, stats: DataFrame | None = None
     """Exchange the visit pair with the largest summed one-sided order strength.
 
     Ties (including all-zero weights) go to the smallest first visit, then the
-    smallest second visit.
+    smallest second visit; weights are compared at 9 decimals.
     """
     stats = pair_order_stats(sequences) if stats is None else stats
     scored = _with_scores(_position_pairs(sequences), stats)
-    weights = scored.groupBy("patient_id", "vi", "vj").agg(F.sum("score").alias("w")) \
-        .select("patient_id", F.least("vi", "vj").alias("u"), F.greatest("vi", "vj").alias("v"), "w") \
-        .groupBy("patient_id", "u", "v").agg(F.sum("w").alias("w"))
+    # Weights are rounded to 9 decimals: sums of the same scores taken in a
+    # different order differ in the last bits, which must not break true ties.
+    weights = scored.groupBy("patient_id", F.least("vi", "vj").alias("u"), F.greatest("vi", "vj").alias("v")) \
+        .agg(F.round(F.sum("score"), WEIGHT_DECIMALS).alias("w"))
     best = weights.groupBy("patient_id").agg(
         F.max_by(F.struct("u", "v", "w"), F.struct("w", -F.col("u"), -F.col("v"))).alias("best"))
     df = sequences.withColumn("_nv", F.expr("aggregate(visits, 0, (a, v) -> greatest(a, v))")) \
@@ -226,8 +228,9 @@ SELECT system, code, CAST(row_number() OVER (ORDER BY n DESC, system ASC NULLS F
 FROM (SELECT system, code, count(*) AS n FROM coded_events GROUP BY system, code)"""
 
 
-# Reference SQL over ``coded_events`` (with a ``vocab`` block from CODE_VOCABULARY_SELECT).
-PATIENT_SEQUENCES_SELECT = """
+# Reference SQL over ``coded_events`` (with a ``vocab`` block from CODE_VOCABULARY_SELECT);
+# defines ``seqs``, the patient sequences.
+PATIENT_SEQUENCES_BLOCK = """
 kept AS (
   SELECT e.*, v.token_id, row_number() OVER (PARTITION BY e.patient_id ORDER BY e.ts, e.event_id) AS pos
   FROM coded_events e JOIN vocab v ON v.system = e.system AND v.code = e.code
@@ -239,8 +242,53 @@ vis AS (
                                                         ELSE 'v:' || kind || ':' || event_id END) AS vfirst
   FROM kept
 ),
-num AS (SELECT *, dense_rank() OVER (PARTITION BY patient_id ORDER BY vfirst) AS visit FROM vis)
-SELECT patient_id, list_concat([1], list(CAST(token_id AS INTEGER) ORDER BY pos)) AS tokens,
-       list_concat([0], list(CAST(visit AS INTEGER) ORDER BY pos)) AS visits,
-       range(0, count(*) + 1) AS positions, CAST(count(*) + 1 AS INTEGER) AS n_tokens
-FROM num GROUP BY patient_id"""
+num AS (SELECT *, dense_rank() OVER (PARTITION BY patient_id ORDER BY vfirst) AS visit FROM vis),
+seqs AS (
+  SELECT patient_id, list_concat([1], list(CAST(token_id AS INTEGER) ORDER BY pos)) AS tokens,
+         list_concat([0], list(CAST(visit AS INTEGER) ORDER BY pos)) AS visits,
+         range(0, count(*) + 1) AS positions, CAST(count(*) + 1 AS INTEGER) AS n_tokens
+  FROM num GROUP BY patient_id
+)"""
+
+# Reference SQL over ``seqs``: corpus order statistics and eligible position pairs.
+PAIR_SCORES_BLOCK = """
+pos AS (SELECT patient_id, unnest(tokens) AS tok, unnest(visits) AS visit, generate_subscripts(tokens, 1) - 1 AS p FROM seqs),
+firsts AS (SELECT patient_id, tok, min(p) AS f FROM pos WHERE p >= 1 GROUP BY ALL),
+pair_counts AS (
+  SELECT x.tok AS a, y.tok AS b, sum(CASE WHEN x.f < y.f THEN 1 ELSE 0 END) AS c_ab, sum(CASE WHEN x.f < y.f THEN 0 ELSE 1 END) AS c_ba
+  FROM firsts x JOIN firsts y ON x.patient_id = y.patient_id AND x.tok < y.tok GROUP BY ALL
+),
+stats AS (SELECT a, b, abs(c_ab - c_ba) / (c_ab + c_ba) AS one_sided FROM pair_counts),
+scored AS (
+  SELECT x.patient_id, x.p AS i, y.p AS j, x.visit AS vi, y.visit AS vj, coalesce(s.one_sided, 0) AS score
+  FROM pos x JOIN pos y ON x.patient_id = y.patient_id AND x.p >= 1 AND x.p < y.p AND x.visit <> y.visit AND x.tok <> y.tok
+  LEFT JOIN stats s ON s.a = least(x.tok, y.tok) AND s.b = greatest(x.tok, y.tok)
+)"""
+
+SWAP_CONDITIONAL_CODES_SELECT = """
+, best AS (SELECT patient_id, arg_max(i, (score, -i, -j)) AS bi, arg_max(j, (score, -i, -j)) AS bj FROM scored GROUP BY patient_id)
+SELECT s.patient_id,
+       CASE WHEN b.bi IS NULL THEN s.tokens
+            ELSE list_transform(s.tokens, lambda t, k: CASE WHEN k - 1 = b.bi THEN s.tokens[b.bj + 1]
+                                                         WHEN k - 1 = b.bj THEN s.tokens[b.bi + 1] ELSE t END) END AS tokens,
+       s.visits, CASE WHEN b.bi IS NULL THEN 0 ELSE 1 END AS label
+FROM seqs s LEFT JOIN best b USING (patient_id)"""
+
+SWAP_CONDITIONAL_VISITS_SELECT = """
+, weights AS (SELECT patient_id, least(vi, vj) AS u, greatest(vi, vj) AS v, round(sum(score), 9) AS w FROM scored GROUP BY ALL),
+best AS (SELECT patient_id, arg_max(u, (w, -u, -v)) AS bu, arg_max(v, (w, -u, -v)) AS bv, max(w) AS bw FROM weights GROUP BY patient_id),
+chosen AS (
+  SELECT s.*, list_max(s.visits) AS nv,
+         CASE WHEN b.bw > 0 THEN b.bu ELSE 1 END AS v1, CASE WHEN b.bw > 0 THEN b.bv ELSE 2 END AS v2
+  FROM seqs s LEFT JOIN best b USING (patient_id)
+),
+moved AS (
+  SELECT *, flatten(list_transform(list_transform(range(1, nv + 1), lambda x: CASE WHEN x = v1 THEN v2 WHEN x = v2 THEN v1 ELSE x END),
+                                   lambda x: list_filter(range(2, len(tokens) + 1), lambda q: visits[q] = x))) AS idx
+  FROM chosen
+)
+SELECT patient_id,
+       CASE WHEN nv >= 2 THEN list_concat([1], list_transform(idx, lambda q: tokens[q])) ELSE tokens END AS new_tokens,
+       CASE WHEN nv >= 2 THEN list_concat([0], list_transform(idx, lambda q: visits[q])) ELSE visits END AS new_visits,
+       CASE WHEN nv >= 2 AND list_concat([1], list_transform(idx, lambda q: tokens[q])) <> tokens THEN 1 ELSE 0 END AS label
+FROM moved"""

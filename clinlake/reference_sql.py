@@ -32,8 +32,11 @@ TAXONOMY_CLOSURE_SQL = rules.TAXONOMY_CLOSURE_SQL
 RULE_VIOLATIONS_SQL = ("WITH RECURSIVE " + _EVENTS.removeprefix("WITH ") + ",\n" + rules.TAXONOMY_CLOSURE_BLOCK.strip()
                        + ",\n" + rules.RULE_VIOLATIONS_BLOCK.strip()
                        + "\nSELECT * FROM order_hits UNION ALL SELECT * FROM inter_hits")
-PATIENT_SEQUENCES_SQL = (_EVENTS + ",\nvocab AS (" + trajectories.CODE_VOCABULARY_SELECT + "),\n"
-                         + trajectories.PATIENT_SEQUENCES_SELECT.strip())
+_SEQS = _EVENTS + ",\nvocab AS (" + trajectories.CODE_VOCABULARY_SELECT + "),\n" + trajectories.PATIENT_SEQUENCES_BLOCK.strip()
+PATIENT_SEQUENCES_SQL = _SEQS + "\nSELECT * FROM seqs"
+_SCORED = _SEQS + ",\n" + trajectories.PAIR_SCORES_BLOCK.strip()
+SWAP_CONDITIONAL_CODES_SQL = _SCORED + trajectories.SWAP_CONDITIONAL_CODES_SELECT
+SWAP_CONDITIONAL_VISITS_SQL = _SCORED + trajectories.SWAP_CONDITIONAL_VISITS_SELECT
 READ_AS_OF_SQL = warehouse.rows_as_of_append_sql("observations", "2025-10-28")
 DELETE_BY_SOURCE_SQL = warehouse.rows_after_delete_sql("conditions", "2025-03-14")
 _DAY_BUNDLES = "(SELECT * FROM bundles WHERE landing_date = DATE '2026-01-05')"
@@ -57,6 +60,8 @@ records_aged AS (
 ),""" + privacy.mondrian_sql(10, 3, 8))
 
 BY_QUERY = {
+    "swap_conditional_codes": SWAP_CONDITIONAL_CODES_SQL,
+    "swap_conditional_visits": SWAP_CONDITIONAL_VISITS_SQL,
     "mondrian_buckets": MONDRIAN_BUCKETS_SQL,
     "prompt_mapping": PROMPT_MAPPING_SQL,
     "partitioned_write": PARTITIONED_WRITE_SQL,

@@ -114,8 +114,8 @@ def test_conditional_visit_swap_matches_definition(spark):
             continue
         weight = {}
         for u, v in combinations(range(1, nv + 1), 2):
-            weight[(u, v)] = sum(score(tokens[p], tokens[q]) for p in range(1, len(tokens)) for q in range(1, len(tokens))
-                                 if visits[p] == u and visits[q] == v and tokens[p] != tokens[q])
+            weight[(u, v)] = round(sum(score(tokens[p], tokens[q]) for p in range(1, len(tokens)) for q in range(1, len(tokens))
+                                       if visits[p] == u and visits[q] == v and tokens[p] != tokens[q]), 9)
         u, v = max(weight, key=lambda uv: (weight[uv], -uv[0], -uv[1]))
         order = [v if x == u else u if x == v else x for x in range(1, nv + 1)]
         body = [(t, vis) for x in order for t, vis in zip(tokens[1:], visits[1:]) if vis == x]
