@@ -26,3 +26,9 @@ def keyed_bits(seed: str | int, purpose: str, *keys: Column | str) -> Column:
 def keyed_uniform(seed: str | int, purpose: str, *keys: Column | str) -> Column:
     """A uniform double in (0, 1) fixed by seed, purpose and row keys."""
     return (keyed_bits(seed, purpose, *keys).cast("double") + F.lit(0.5)) / F.lit(TWO_POW_52)
+
+
+def keyed_uniform_sql(seed: str, purpose: str, *parts: str) -> str:
+    """Reference SQL (DuckDB) for :func:`keyed_uniform` over SQL expressions ``parts``."""
+    args = ", ".join([f"'{seed}'", f"'{purpose}'", *[f"coalesce(CAST({p} AS VARCHAR), chr(0))" for p in parts]])
+    return f"((CAST(('0x' || substr(md5(concat_ws(chr(31), {args})), 1, 13)) AS BIGINT) + 0.5) / 4503599627370496.0)"

@@ -276,3 +276,20 @@ g AS (
 SELECT CAST(level AS INTEGER) AS level, age_group, diagnosis_category, medication_class, max(n) AS n,
        list(m ORDER BY pos) AS mean_embedding
 FROM g GROUP BY level, age_group, diagnosis_category, medication_class"""
+
+
+def attribute_groups_select(attributes, threshold: float, mi_sql: str) -> str:
+    """Reference SQL (DuckDB): greedy colouring in list order, unrolled over ``attributes``."""
+    pivot = ", ".join(f"max(CASE WHEN a = '{a}' AND b = '{b}' THEN mi END) AS \"{a}|{b}\""
+                      for a, b in combinations(attributes, 2))
+    cols = []
+    for k, attr in enumerate(attributes):
+        conflicts = []
+        for g in range(len(attributes)):
+            clash = " OR ".join(f"(\"{attributes[j]}|{attr}\" < {threshold} AND g{j} = {g})" for j in range(k)) or "false"
+            conflicts.append((g, clash))
+        expr = "CASE " + " ".join(f"WHEN NOT ({clash}) THEN {g}" for g, clash in conflicts) + " END"
+        cols.append(f"{expr} AS g{k}")
+    unpivot = " UNION ALL ".join(f"SELECT '{a}' AS attribute, CAST(g{k} AS INTEGER) AS \"group\" FROM colours"
+                                 for k, a in enumerate(attributes))
+    return f", mi AS ({mi_sql}), mi_wide AS (SELECT {pivot} FROM mi), colours AS (SELECT *, {', '.join(cols)} FROM mi_wide) {unpivot}"

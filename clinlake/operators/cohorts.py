@@ -115,3 +115,18 @@ def prompt_mapping_sql(cohort_sql: str) -> str:
     cases = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in RETINOPATHY_PROMPTS.items())
     return (f"SELECT patient_id, encounter_id, condition_text, "
             f"CASE condition_text {cases} ELSE '{DEFAULT_PROMPT}' END AS prompt FROM ({cohort_sql})")
+
+
+def dataset_split_select(seed: str, weights=(0.8, 0.1, 0.1), term: str = RETINOPATHY_TERM) -> str:
+    """Reference SQL (DuckDB) over ``latest``: manifest patients and their keyed split."""
+    from clinlake.functions.hashing import keyed_uniform_sql
+    from clinlake.operators.flatten import sql_ref
+
+    u = keyed_uniform_sql(seed, "split", "patient_id")
+    return f"""
+SELECT patient_id, CASE WHEN {u} < {weights[0]} THEN 'train' WHEN {u} < {weights[0] + weights[1]} THEN 'validation'
+                        ELSE 'test' END AS split
+FROM (SELECT DISTINCT {sql_ref('$.subject.reference')} AS patient_id FROM latest
+      WHERE resource_type = 'Condition' AND resource_id IS NOT NULL
+        AND strpos(json_extract_string(res, '$.code.text'), '{term}') > 0)
+WHERE patient_id IN (SELECT resource_id FROM latest WHERE resource_type = 'Patient')"""

@@ -292,3 +292,35 @@ SELECT patient_id,
        CASE WHEN nv >= 2 THEN list_concat([0], list_transform(idx, lambda q: visits[q])) ELSE visits END AS new_visits,
        CASE WHEN nv >= 2 AND list_concat([1], list_transform(idx, lambda q: tokens[q])) <> tokens THEN 1 ELSE 0 END AS label
 FROM moved"""
+
+
+def mlm_masking_select(seed: str, rate: float = 0.15) -> str:
+    """Reference SQL (DuckDB) over ``seqs`` for :func:`mlm_masking`."""
+    from clinlake.functions.hashing import keyed_uniform_sql
+
+    u = keyed_uniform_sql(seed, "mlm", "patient_id", "k - 1")
+    return f"""
+SELECT patient_id,
+       list_transform(tokens, lambda t, k: CASE WHEN k > 1 AND {u} < {rate} THEN {MASK_TOKEN} ELSE t END) AS masked_tokens,
+       list_transform(tokens, lambda t, k: CASE WHEN k > 1 AND {u} < {rate} THEN t ELSE {PAD_TOKEN} END) AS targets
+FROM seqs"""
+
+
+def swap_random_visits_select(seed: str) -> str:
+    """Reference SQL (DuckDB) over ``seqs`` for :func:`swap_random_visits`."""
+    from clinlake.functions.hashing import keyed_uniform_sql
+
+    u1 = keyed_uniform_sql(seed, "visit_1", "patient_id")
+    u2 = keyed_uniform_sql(seed, "visit_2", "patient_id")
+    return f"""
+SELECT patient_id,
+       CASE WHEN nv >= 2 THEN list_concat([1], list_transform(idx, lambda q: tokens[q])) ELSE tokens END AS tokens,
+       CASE WHEN nv >= 2 THEN list_concat([0], list_transform(idx, lambda q: visits[q])) ELSE visits END AS visits,
+       CASE WHEN nv >= 2 AND list_concat([1], list_transform(idx, lambda q: tokens[q])) <> tokens THEN 1 ELSE 0 END AS label
+FROM (
+  SELECT *, flatten(list_transform(list_transform(range(1, nv + 1), lambda x: CASE WHEN x = v1 THEN v2 WHEN x = v2 THEN v1 ELSE x END),
+                                   lambda x: list_filter(range(2, len(tokens) + 1), lambda q: visits[q] = x))) AS idx
+  FROM (
+    SELECT *, CASE WHEN kk < v1 THEN kk ELSE kk + 1 END AS v2
+    FROM (SELECT *, CAST(floor({u1} * nv) AS INTEGER) + 1 AS v1, CAST(floor({u2} * (nv - 1)) AS INTEGER) + 1 AS kk
+          FROM (SELECT *, list_max(visits) AS nv FROM seqs))))"""

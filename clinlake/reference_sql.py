@@ -59,7 +59,24 @@ records_aged AS (
   SELECT r.*, pat.age AS age_years FROM records r JOIN pat USING (patient_id)
 ),""" + privacy.mondrian_sql(10, 3, 8))
 
+# The jobs' fixed preparation seed (clinlake.jobs.PREPARATION_SEED).
+_SEED = "clinlake-preparation"
+ATTRIBUTE_GROUPS_SQL = (_RECORDS + ",\nmasked AS (" + privacy.INTERVAL_MASK_SELECT + ")"
+                        + analytics.attribute_groups_select(
+                            ("age_group", "gender", "primary_diagnosis_code", "medication_code", "procedure_code",
+                             "systolic_masked"), 0.05,
+                            analytics.mutual_information_select(
+                                ("age_group", "gender", "primary_diagnosis_code", "medication_code", "procedure_code",
+                                 "systolic_masked")).replace("FROM records", "FROM records JOIN (SELECT patient_id, systolic_masked FROM masked) USING (patient_id)")))
+DATASET_SPLIT_SQL = events.with_clauses("latest") + cohorts.dataset_split_select(_SEED)
+MLM_MASKING_SQL = _SEQS + trajectories.mlm_masking_select(_SEED)
+SWAP_RANDOM_VISITS_SQL = _SEQS + trajectories.swap_random_visits_select(_SEED)
+
 BY_QUERY = {
+    "attribute_groups": ATTRIBUTE_GROUPS_SQL,
+    "dataset_split": DATASET_SPLIT_SQL,
+    "mlm_masking": MLM_MASKING_SQL,
+    "swap_random_visits": SWAP_RANDOM_VISITS_SQL,
     "swap_conditional_codes": SWAP_CONDITIONAL_CODES_SQL,
     "swap_conditional_visits": SWAP_CONDITIONAL_VISITS_SQL,
     "mondrian_buckets": MONDRIAN_BUCKETS_SQL,
