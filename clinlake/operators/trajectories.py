@@ -324,3 +324,33 @@ FROM (
     SELECT *, CASE WHEN kk < v1 THEN kk ELSE kk + 1 END AS v2
     FROM (SELECT *, CAST(floor({u1} * nv) AS INTEGER) + 1 AS v1, CAST(floor({u2} * (nv - 1)) AS INTEGER) + 1 AS kk
           FROM (SELECT *, list_max(visits) AS nv FROM seqs))))"""
+
+
+def swap_random_codes_select(seed: str) -> str:
+    """Reference SQL (DuckDB) over ``seqs`` for :func:`swap_random_codes` (positions 0-based)."""
+    from clinlake.functions.hashing import keyed_uniform_sql
+
+    u1 = keyed_uniform_sql(seed, "code_i", "patient_id")
+    u2 = keyed_uniform_sql(seed, "code_j", "patient_id")
+    partners = ("list_filter(range(1, n), lambda j: j > {i} AND visits[j + 1] <> visits[{i} + 1] "
+                "AND tokens[j + 1] <> tokens[{i} + 1])")
+    return f"""
+SELECT patient_id,
+       CASE WHEN total > 0 THEN list_transform(tokens, lambda t, k: CASE WHEN k - 1 = pi THEN tokens[pj + 1]
+                                                                      WHEN k - 1 = pj THEN tokens[pi + 1] ELSE t END)
+            ELSE tokens END AS tokens,
+       visits, CASE WHEN total > 0 THEN 1 ELSE 0 END AS label
+FROM (
+  SELECT *, CASE WHEN total > 0 THEN js[CAST(floor({u2} * len(js)) AS INTEGER) + 1] END AS pj
+  FROM (
+    SELECT *, CASE WHEN total > 0 THEN {partners.format(i="pi")} END AS js
+    FROM (
+      SELECT *, list_position(list_transform(cnt, lambda c, k: list_sum(cnt[1:k]) > r), true) - 1 AS pi
+      FROM (
+        SELECT *, CAST(floor({u1} * total) AS BIGINT) AS r
+        FROM (
+          SELECT *, coalesce(list_sum(cnt), 0) AS total
+          FROM (
+            SELECT *, CASE WHEN n < 3 THEN [] ELSE
+                   list_transform(range(0, n), lambda i: CASE WHEN i = 0 THEN 0 ELSE len({partners.format(i="i")}) END) END AS cnt
+            FROM (SELECT *, len(tokens) AS n FROM seqs)))))))"""

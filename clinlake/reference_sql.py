@@ -71,12 +71,14 @@ ATTRIBUTE_GROUPS_SQL = (_RECORDS + ",\nmasked AS (" + privacy.INTERVAL_MASK_SELE
 DATASET_SPLIT_SQL = events.with_clauses("latest") + cohorts.dataset_split_select(_SEED)
 MLM_MASKING_SQL = _SEQS + trajectories.mlm_masking_select(_SEED)
 SWAP_RANDOM_VISITS_SQL = _SEQS + trajectories.swap_random_visits_select(_SEED)
+SWAP_RANDOM_CODES_SQL = _SEQS + trajectories.swap_random_codes_select(_SEED)
 
 BY_QUERY = {
     "attribute_groups": ATTRIBUTE_GROUPS_SQL,
     "dataset_split": DATASET_SPLIT_SQL,
     "mlm_masking": MLM_MASKING_SQL,
     "swap_random_visits": SWAP_RANDOM_VISITS_SQL,
+    "swap_random_codes": SWAP_RANDOM_CODES_SQL,
     "swap_conditional_codes": SWAP_CONDITIONAL_CODES_SQL,
     "swap_conditional_visits": SWAP_CONDITIONAL_VISITS_SQL,
     "mondrian_buckets": MONDRIAN_BUCKETS_SQL,
