@@ -14,16 +14,15 @@ from pyspark.sql import functions as F
 from clinlake.operators.joins import broadcast_if_small
 from clinlake.session import materialize
 
-MAX_DEPTH = 64
-
-
-def taxonomy_closure(edges: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
+def taxonomy_closure(edges: DataFrame, max_depth: int | None = None) -> DataFrame:
     """All (code, ancestor, depth) pairs of the ``is_a`` hierarchy, depth = fewest edges.
 
     Breadth-first: each round extends the newest pairs by one edge and keeps
     only pairs not seen before, so loops in the hierarchy end the search
-    instead of repeating it, and a code is never its own ancestor.  Each
-    round's result is written out, keeping plans short.
+    instead of repeating it, and a code is never its own ancestor.  The search
+    ends when a round finds no new pair, which always happens because pairs
+    are finite; ``max_depth`` optionally stops earlier.  Each round's new
+    pairs are written out, keeping plans short.
     """
     isa = edges.filter(F.col("relation") == "is_a").select(
         F.col("src_code").alias("child"), F.col("dst_code").alias("parent")).distinct()
@@ -32,7 +31,9 @@ def taxonomy_closure(edges: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
                            .select(F.col("child").alias("code"), F.col("parent").alias("ancestor"),
                                    F.lit(1).alias("depth")), "closure")
     levels = [frontier]
-    for depth in range(2, max_depth + 1):
+    depth = 1
+    while max_depth is None or depth < max_depth:
+        depth += 1
         found = levels[0]
         for part in levels[1:]:
             found = found.unionByName(part)
