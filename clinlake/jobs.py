@@ -323,8 +323,8 @@ def knowledge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Coded events computed once and written out."""
-    return materialize(coded_events(spark, data_dir), "events")
+    """Coded events; cheap to re-derive, since the parsed resources are already written out."""
+    return coded_events(spark, data_dir)
 
 
 def code_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
