@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clinlake.operators import analytics, cohorts, events, flatten, models, privacy, quality, rules, trajectories
 from clinlake.plans import catalog, ingest, pretraining, release
-from clinlake.session import materialize, new_scratch_dir
+from clinlake.session import materialize, materialize_if_large, new_scratch_dir
 from clinlake.sources import bundles as bundle_source
 from clinlake.sources import writers
 from clinlake.sources.warehouse import Warehouse, snapshot_row_frame
@@ -200,14 +200,15 @@ def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- clinical records
 def latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest copy of every clinical resource in the landing zone, parsed once and written out.
+    """Latest copy of every clinical resource in the landing zone.
 
     Every clinical job reads this frame in several branches (events,
-    encounters, patients, observations); writing it once means the bundle
-    JSON is parsed once per job and each branch scans only the columns it uses.
+    encounters, patients, observations).  For a large landing zone it is
+    written out once, so the bundle JSON is parsed once per job and each
+    branch scans only the columns it uses; a small one is simply recomputed.
     """
     parsed = events.latest_resources(bundle_source.bundle_resources_with(landing(spark, data_dir), ("arrived_at",)))
-    return materialize(parsed, "latest")
+    return materialize_if_large(parsed, "latest", f"{data_dir}/bundles.parquet")
 
 
 def coded_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,9 +228,9 @@ PREPARATION_SEED = "clinlake-preparation"
 
 
 def _records(spark: SparkSession, data_dir: str, reused: bool = False) -> DataFrame:
-    """Analysis records; written out once when the job reads them in several branches."""
+    """Analysis records; written out once when a job over a large landing zone reads them several times."""
     records = analysis_records(spark, data_dir)
-    return materialize(records, "records") if reused else records
+    return materialize_if_large(records, "records", f"{data_dir}/bundles.parquet") if reused else records
 
 
 def interval_mask(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -125,3 +125,16 @@ def test_classifier_laws_and_routing(spark, sf001):
 @pytest.fixture(scope="module")
 def sf01(data_root):
     return os.path.join(data_root, "sf0.1")
+
+
+def test_materialize_if_large_switches_on_source_size(spark, sf001):
+    from clinlake.session import materialize_if_large, source_bytes
+
+    df = spark.range(10).withColumnRenamed("id", "x")
+    source = f"{sf001}/bundles.parquet"
+    assert source_bytes(spark, source) > 0
+    kept = materialize_if_large(df, "test", source)
+    assert kept is df
+    written = materialize_if_large(df, "test", source, min_bytes=0)
+    assert written is not df and sorted(r.x for r in written.collect()) == list(range(10))
+    assert "parquet" in written._jdf.queryExecution().executedPlan().toString().lower()
