@@ -38,3 +38,18 @@ def test_matches_reference_sql(spark, data_root, name, folder):
     got = normalize_rows(run(spark, data_dir).collect())
     exp = normalize_rows(duckdb_rows(data_dir, sql()))
     assert got == exp, diff_summary(exp, got)
+
+
+def test_bundle_resources_keep_each_resource_as_written(spark, data_root):
+    import json
+
+    sf = os.path.join(data_root, "sf0.01")
+    sql = ("WITH " + flatten.RESOURCES_CTE.strip() +
+           " SELECT file_path, entry_index, json_extract_string(res, '$.resourceType'), "
+           "json_extract_string(res, '$.id'), CAST(res AS VARCHAR) FROM resources")
+    expected = {(r[0], r[1]): (r[2], r[3], json.loads(r[4]) if r[4] is not None else None) for r in duckdb_rows(sf, sql)}
+    got = {(r.file_path, r.entry_index): (r.resource_type, r.resource_id,
+                                          json.loads(r.resource_json) if r.resource_json is not None else None)
+           for r in jobs.bundle_resources(spark, sf).collect()}
+    assert got.keys() == expected.keys()
+    assert all(got[k] == expected[k] for k in got)
