@@ -130,3 +130,17 @@ def test_flatten_matches_stored_layout(spark, sf0001):
         stored = spark.read.parquet(f"{sf0001}/{table}.parquet")
         assert df.columns == stored.columns
         assert [f.dataType for f in df.schema.fields] == [f.dataType for f in stored.schema.fields]
+
+
+def test_read_landing_files_from_a_folder(spark, tmp_path):
+    day = tmp_path / "incoming" / "2026-01-15"
+    day.mkdir(parents=True)
+    (day / "a.json").write_text(bundle(PATIENT_1, ENCOUNTER), encoding="utf-8")
+    (day / "b.json").write_text(bundle(CONDITION), encoding="utf-8")
+    (day / "notes.txt").write_text("not a bundle", encoding="utf-8")
+    land = bundles.read_landing_files(spark, str(tmp_path))
+    rows = sorted(land.collect(), key=lambda r: r.file_path)
+    assert [r.file_path.split("/")[-1] for r in rows] == ["a.json", "b.json"]
+    assert {r.landing_date for r in rows} == {dt.date(2026, 1, 15)}
+    res = bundles.bundle_resources(land)
+    assert sorted(r.resource_type for r in res.collect()) == ["Condition", "Encounter", "Patient"]

@@ -138,3 +138,11 @@ def test_materialize_if_large_switches_on_source_size(spark, sf001):
     written = materialize_if_large(df, "test", source, min_bytes=0)
     assert written is not df and sorted(r.x for r in written.collect()) == list(range(10))
     assert "parquet" in written._jdf.queryExecution().executedPlan().toString().lower()
+
+
+def test_cross_zone_query_joins_the_zones(spark, sf001):
+    out = jobs.cross_zone_query(spark, sf001)
+    rows = out.collect()
+    assert "embedding_dim" in out.columns and all(r.embedding_dim == 32 for r in rows)
+    visible = {r.patient_id for r in jobs.current_rows(spark, sf001, "patients").collect()}
+    assert rows and all(r.patient_id in visible for r in rows)
