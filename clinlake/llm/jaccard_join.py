@@ -6,9 +6,10 @@ similar sets differs in one shingle at most, and each group into three parts.  E
 three parts make a signature: similar sets share one for certain.  Sets that share a signature
 are then compared exactly, so the result has every link and no other.
 
-Two parts may be empty in a set.  Such a signature says nothing and would gather unrelated sets,
-so it is combined with each signature of a second, independent partition, where similar sets
-share one as well.
+Two parts may be empty in a set.  Such a signature says nothing and would gather unrelated sets.
+Bands with many groups get spare ones, so that a set may leave out its emptiest groups.  An empty
+signature that remains is combined with each signature of a second, independent partition, where
+similar sets share one as well.
 """
 
 from __future__ import annotations
@@ -63,6 +64,8 @@ def signatures(values: np.ndarray, rows: np.ndarray, n_rows: int, percent: int,
     differ = 2 * limits[entry_band] * (100 - percent) // (100 + percent)
     entry_row, entry_band, differ = (x[differ > 0] for x in (entry_row, entry_band, differ))
     groups = differ // 2 + 1
+    spare = groups // 16  # each of two sets may leave out that many: one common group is still left
+    groups += 2 * spare
     base = np.cumsum(groups) - groups
     sums = np.zeros(int(groups.sum()) * 3, np.uint64)
     counts = np.zeros(len(sums), np.int64)
@@ -82,6 +85,9 @@ def signatures(values: np.ndarray, rows: np.ndarray, n_rows: int, percent: int,
     sums, counts = sums.sum(1, keepdims=True) - sums, counts.sum(1, keepdims=True) - counts
     owner = np.repeat(np.arange(len(entry_row)), groups)
     number = np.arange(len(owner)) - base[owner]
+    emptiest = np.lexsort((counts.min(1), owner))
+    kept = np.sort(emptiest[number >= spare[owner]])
+    owner, number, sums, counts = owner[kept], number[kept], sums[kept], counts[kept]
     where = (entry_band[owner] * (1 << 32) + number).astype(np.uint64)[:, None] * np.uint64(6) \
         + np.arange(3, dtype=np.uint64) + np.uint64(3 * seed)
     found = mix(sums + mix(where)).ravel()
@@ -173,13 +179,12 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     copies = materialize(keys.join(firsts.filter("n > 1"), ["key1", "key2"]).select("id", "node"), "copies")
 
     found = map_arrow(docs, _signature_rows, "signature long, id long",
-                      words=words, percent=percent).repartition("signature")
+                      words=words, percent=percent).filter("signature is not null").repartition("signature")
     shared = (found.groupBy("signature")
               .agg(F.min("id").alias("lo"), F.max("id").alias("hi"), F.bit_xor(F.xxhash64("id")).alias("who"))
               .filter("lo < hi").groupBy("lo", "hi", "who").agg(F.min("signature").alias("signature")))
-    members = found.join(shared.select("signature"), "signature", "left_semi")
-    members = materialize(
-        members.join(copies, "id", "left").select("signature", F.coalesce("node", "id").alias("node")).distinct(),
+    members = materialize(  # an inner join, which reads the shuffled signatures again instead of making them anew
+        found.join(shared.select("signature"), "signature").join(copies, "id", "left").select("signature", F.coalesce("node", "id").alias("node")).distinct(),
         "signature-members")
 
     # Most members are similar to their group's smallest node; compare with that one first.

@@ -115,7 +115,8 @@ def _runs(words: np.ndarray, starts: np.ndarray, n: int) -> np.ndarray:
 def distinct_per_row(values: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct (row, value) pairs, sorted by row and value."""
     order = np.argsort(values)
-    order = order[np.argsort(rows[order], kind="stable")]
+    small = rows.astype(np.uint16) if len(rows) and rows.max() < 1 << 16 else rows  # sorted much faster
+    order = order[np.argsort(small[order], kind="stable")]
     values, rows = values[order], rows[order]
     new = np.ones(len(values), bool)
     new[1:] = (values[1:] != values[:-1]) | (rows[1:] != rows[:-1])
