@@ -28,6 +28,7 @@ from clinlake.session import materialize
 
 WORDS = 5
 PERCENT = 80
+_BLOCK = 1000  # documents that are held together when looking for more links
 _SEEN = 1 << 18  # set keys that a task remembers, to emit the signatures of copies once
 
 
@@ -154,6 +155,50 @@ def _similar_pairs(batches: Iterator[pa.RecordBatch], words: int, percent: int)
                 [part.column("a"), part.column("b"), pa.array(similar)], ["a", "b", "similar"])
 
 
+def _count_rows(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    """How many of a text's shingles fall in each of 256 parts of the domain, up to 255."""
+    for part in text_slices(batches, "text"):
+        values, rows = _sets(part, words)
+        counts = np.zeros((part.num_rows, 256), np.int64)
+        np.add.at(counts, (rows, (mix(values) >> np.uint64(56)).astype(np.int64)), 1)
+        sizes, counts = counts.sum(1), np.minimum(counts, 255).astype(np.uint8)
+        yield pa.RecordBatch.from_arrays(
+            [part.column("id"), pa.array(sizes), pa.array([bytes(x) for x in counts], pa.binary())],
+            ["node", "size", "counts"])
+
+
+def _possible_pairs(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Pairs of one block, in different components, that may be similar by their counts.
+
+    The counts of two sets differ by no more than the sets do, so no similar pair is left out.
+    """
+    def of_block(rows: pa.Table) -> pa.RecordBatch:
+        own, lo, hi, node, component, size = (
+            rows.column(c).to_numpy() for c in ("own", "lo", "hi", "node", "component", "size"))
+        counts = np.frombuffer(b"".join(rows.column("counts").to_pylist()), np.uint8).reshape(-1, 256).astype(np.int16)
+        pairs = [np.zeros((0, 2), np.int64)]
+        for i in np.flatnonzero(own == lo):
+            other = np.flatnonzero((own == hi) & (component != component[i]) & ((lo != hi) | (node > node[i])))
+            total = size[other] + size[i]
+            apart = np.abs(counts[other] - counts[i]).sum(1, dtype=np.int64)
+            fits = other[apart * (100 + percent) <= total * (100 - percent)]
+            pairs.append(np.sort(np.stack([np.full(len(fits), node[i]), node[fits]], 1), axis=1))
+        found = np.concatenate(pairs)
+        return pa.RecordBatch.from_arrays([pa.array(found[:, 0].copy()), pa.array(found[:, 1].copy())], ["a", "b"])
+
+    waiting: list[pa.Table] = []
+    for batch in batches:
+        rows = pa.concat_tables([*waiting, pa.Table.from_batches([batch])])
+        keys = np.stack([rows.column(c).to_numpy() for c in ("a", "lo", "hi")], 1)
+        cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1
+        for start, end in zip([0, *cuts[:-1]], cuts):
+            yield of_block(rows.slice(start, end - start))
+        waiting = [rows.slice(cuts[-1] if len(cuts) else 0)]
+    for rows in waiting:
+        if rows.num_rows:
+            yield of_block(rows)
+
+
 def compare(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Rows (a, b, similar): the exact answer for each pair of ids."""
     left = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
@@ -197,15 +242,21 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     first = materialize(compare(first_pairs, texts, words, percent), "compared")
     reached = graph.components(first.filter("similar"))
 
-    # Members of one signature that are still apart: compare each such pair.
-    known = materialize(members.join(reached.select("node", "component"), "node", "left")
-                        .select("signature", "node", F.coalesce("component", "node").alias("component")), "labelled")
-    apart = known.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y")
-    known = known.join(apart.select("signature"), "signature", "left_semi")
-    other = known.select("signature", F.col("node").alias("b"), F.col("component").alias("other"))
-    rest = (known.withColumnRenamed("node", "a").join(other, "signature").filter("a < b and component != other")
-            .select("a", "b").distinct().join(first_pairs, ["a", "b"], "left_anti"))
-    second = compare(rest, texts, words, percent)
+    # Two other members of a signature both met its smallest node: look for links among those.
+    met = first_pairs.union(first_pairs.select("a", "a").distinct()).toDF("a", "node")
+    met = materialize(met.join(reached, "node", "left")
+                      .select("a", "node", F.coalesce("component", "node").alias("component")), "labelled")
+    apart = (met.groupBy("a").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n"))
+             .filter("x < y").select("a", F.ceil(F.col("n") / _BLOCK).alias("blocks")))
+    counts = map_arrow(texts, _count_rows, "node long, size long, counts binary", words=words)
+    own = F.pmod(F.xxhash64("node"), "blocks")
+    blocks = (met.join(apart, "a").withColumn("own", own)
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+              .select("a", F.least("own", "other").alias("lo"), F.greatest("own", "other").alias("hi"),
+                      "own", "node", "component")
+              .join(counts, "node").repartition("a", "lo", "hi").sortWithinPartitions("a", "lo", "hi"))
+    rest = map_arrow(blocks, _possible_pairs, "a long, b long", percent=percent).distinct()
+    second = compare(rest.join(first_pairs, ["a", "b"], "left_anti"), texts, words, percent)
     links = first.filter("similar").select("a", "b").union(second.filter("similar").select("a", "b"))
     reached = graph.components(links)
 
