@@ -6,8 +6,17 @@ Every job takes ``(spark, data_dir)``, reads whole tables and returns a DataFram
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clinlake.llm import jaccard_join
+from clinlake.llm import exact_dedup, jaccard_join, line_dedup, sharding
+from clinlake.session import materialize
+
+EXACT_COPIES_SQL = """
+WITH d AS (SELECT doc_id, sha256(coalesce(text, '')) AS text_sha256 FROM documents)
+SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
+       doc_id = max(doc_id) OVER same AS kept, text_sha256
+FROM d WINDOW same AS (PARTITION BY text_sha256)
+"""
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -17,3 +26,27 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents share at least 85% of their four-word shingles, directly or over others."""
     return jaccard_join.similar_groups(_table(spark, data_dir, "documents"), words=4, percent=85)
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document the one that stays of all documents with the same text."""
+    digests = _table(spark, data_dir, "documents").select(
+        "doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"))
+    marked = exact_dedup.mark_copies(materialize(digests, "digests"), "text_sha256", "doc_id")
+    return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deal all documents into 40 shards of near equal bytes that hold similar documents."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 16
+    rows = materialize(_table(spark, data_dir, "documents").select(
+        "doc_id", "source", "lang", size.alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32")), "sizes")
+    axes = sharding.metadata_dimensions(F.col("source"), F.col("lang"), F.col("size"))
+    dealt = sharding.shard_by_metadata(rows, axes, F.col("size"), F.col("doc_id"), 40)
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
+                        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def boilerplate_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the lines that five or more sources share."""
+    return line_dedup.remove_boilerplate(_table(spark, data_dir, "documents")).select("doc_id", "text", "removed_lines")
