@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinlake.llm import exact_dedup, jaccard_join, line_dedup, sharding
+from clinlake.llm import decontamination, exact_dedup, jaccard_join, line_dedup, lm_scoring, packing, sharding
 from clinlake.session import materialize
 
 EXACT_COPIES_SQL = """
@@ -50,3 +50,21 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def boilerplate_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without the lines that five or more sources share."""
     return line_dedup.remove_boilerplate(_table(spark, data_dir, "documents")).select("doc_id", "text", "removed_lines")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents hold which benchmark items, how similar and where."""
+    return decontamination.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every training sequence of all documents, with a checksum of its token ids."""
+    sequences = packing.pack(_table(spark, data_dir, "documents"))
+    return sequences.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens",
+                            "sequence_id", F.lit(0).cast("long").alias("offset"))
+
+
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to a language model of six sevenths of them."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7 == 2
+    return lm_scoring.score_documents(_table(spark, data_dir, "documents"), held_out)

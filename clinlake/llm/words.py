@@ -60,15 +60,21 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str,
 
 def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of a string column, and where each row's words start (rows + 1 values)."""
+    hashes, starts, _ = words_with_endings(column)
+    return hashes, starts
+
+
+def words_with_endings(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As :func:`word_hashes`, and a number from 0 to 255 for the last two bytes of each word."""
     column = pc.fill_null(column.cast(pa.large_string()), "")
     if not len(column):
-        return np.zeros(0, np.uint64), np.zeros(1, np.int64)
+        return np.zeros(0, np.uint64), np.zeros(1, np.int64), np.zeros(0, np.int64)
     _, offsets, data = column.buffers()
     offsets = np.frombuffer(offsets, np.int64)[column.offset:column.offset + len(column) + 1]
     data = np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]] if data else np.zeros(0, np.uint8)
     offsets = offsets - offsets[0]
     if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64), np.zeros(0, np.int64)
     inside = ~_SPACE[data]
     first = np.zeros(len(data) + 1, bool)  # a row's first byte also starts a word
     first[offsets] = True
@@ -88,7 +94,8 @@ def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         a, b = starts[done:upto] - at, ends[done:upto] - at
         hashes[done:upto] = mix((total[b] - total[a]) * inverses[a] + (b - a).astype(np.uint64))
         done = upto
-    return hashes, np.searchsorted(starts, offsets)
+    last = _CODES[data[ends - 1]] * _BASE + np.where(ends - starts > 1, _CODES[data[ends - 2]], np.uint64(0))
+    return hashes, np.searchsorted(starts, offsets), (mix(last) >> np.uint64(56)).astype(np.int64)
 
 
 def shingle_hashes(words: np.ndarray, rows: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
