@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinlake.llm import decontamination, exact_dedup, jaccard_join, line_dedup, lm_scoring, packing, sharding
+from clinlake.llm import decontamination, exact_dedup, jaccard_join, line_dedup, lm_scoring, packing, quality_classifier, sharding
 from clinlake.session import materialize
 
 EXACT_COPIES_SQL = """
@@ -68,3 +68,9 @@ def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to a language model of six sevenths of them."""
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7 == 2
     return lm_scoring.score_documents(_table(spark, data_dir, "documents"), held_out)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be clean, and whether it passes."""
+    docs = _table(spark, data_dir, "documents")
+    return quality_classifier.score(docs, quality_classifier.fit(docs, _table(spark, data_dir, "labels")))
