@@ -263,3 +263,16 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     nodes = keys.select("id", "n_shingles", "key1", "key2").join(firsts, ["key1", "key2"], "left")
     return (nodes.withColumn("node", F.coalesce("node", "id")).join(reached, "node", "left")
             .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "node").alias("component_id")))
+
+
+def without_similar(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
+                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents, with all their columns, without those linked to one of a smaller id.
+
+    Only rows that may have to go are joined with the list of those that do.
+    """
+    groups = similar_groups(docs, words, percent, id_col, text_col)
+    gone = materialize(groups.filter(F.col("component_id") != F.col(id_col)).select(id_col).distinct(), "similar")
+    flagged = bitfilter.with_possible(docs, F.xxhash64(F.col(id_col).cast("long")), bitfilter.key_filter(gone, id_col), "_possible")
+    stays = flagged.filter("_possible").join(gone, id_col, "left_anti")
+    return flagged.filter("not _possible").unionByName(stays).select(*[f"`{c}`" for c in docs.columns])

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinlake.llm import decontamination, exact_dedup, jaccard_join, line_dedup, lm_scoring, packing, quality_classifier, sharding
+from clinlake.llm import decontamination, exact_dedup, jaccard_join, line_dedup, lm_scoring, packing, quality_classifier, sharding, warc_archives
 from clinlake.session import materialize
 
 EXACT_COPIES_SQL = """
@@ -74,3 +74,15 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be clean, and whether it passes."""
     docs = _table(spark, data_dir, "documents")
     return quality_classifier.score(docs, quality_classifier.fit(docs, _table(spark, data_dir, "labels")))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all web pages as WARC packages and list the records that are read back.
+
+    Digests and sizes of responses are taken from the payloads themselves.
+    """
+    records, stored = warc_archives.round_trip(spark, _table(spark, data_dir, "pages")), F.col("payload").isNotNull()
+    return records.select(
+        "page_id", F.when(stored, F.octet_length("payload")).otherwise(F.col("payload_bytes")).cast("long").alias("payload_bytes"),
+        F.when(stored, F.sha2("payload", 256)).otherwise(F.col("payload_digest")).alias("payload_digest"),
+        "record_type", "refers_to")
