@@ -7,7 +7,7 @@ import os
 import numpy as np
 from tokenizers import Tokenizer
 
-_KNOWN_WORDS = 400_000  # words whose ids a Python worker remembers before it starts anew
+_KNOWN_WORDS = 1_200_000  # words whose ids a Python worker remembers before it starts anew
 _encoders: dict[str, WordEncoder] = {}
 
 
@@ -18,7 +18,7 @@ def word_tokenizer_path() -> str:
 class WordEncoder(dict):
     """Encodes a text as its space-separated pieces and remembers the ids of each piece.
 
-    Right for tokenizers whose tokens never span white space and that drop it.
+    Right for tokenizers that drop white space and never join letters with punctuation.
     """
 
     def __init__(self, definition: str):
@@ -26,7 +26,10 @@ class WordEncoder(dict):
         self.tokenizer = Tokenizer.from_str(definition)
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+        if piece[-1:] in (".", ",") and piece[:-1].isalpha():
+            ids = self[piece[:-1]] + self[piece[-1]]
+        else:
+            ids = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
         self[piece] = ids
         return ids
 
