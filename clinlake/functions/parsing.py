@@ -13,6 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_DATE = r"\d{4}(-\d{2}(-\d{2})?)?"
+_TIME = r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?"
+_OFFSET = r"(Z|[+-]\d{2}:?\d{2})"
+
 REFERENCE_PREFIX = "urn:uuid:"
 
 # First path segment shaped YYYY-MM-DD in a bundle path: the landing date.
@@ -31,16 +35,17 @@ def ref_id(reference: Column | str) -> Column:
 
 def parse_instant(text: Column | str) -> Column:
     """ISO text to a UTC timestamp; unparseable text gives null (never raises)."""
-    return _try_cast(_col(text), "timestamp")
+    return _try_cast(_col(text), f"^({_DATE}|{_TIME}{_OFFSET})$", "timestamp")
 
 
 def parse_calendar_date(text: Column | str) -> Column:
     """ISO text to the written calendar date; unparseable text gives null."""
-    return _try_cast(_col(text), "date")
+    return _try_cast(_col(text), f"^({_DATE}|{_TIME}{_OFFSET}?)$", "date")
 
 
-def _try_cast(c: Column, to: str) -> Column:
-    return c.try_cast(to)
+def _try_cast(c: Column, form: str, to: str) -> Column:
+    # The cast alone would also take a time without a day or text after a date.
+    return F.when(c.rlike(form), c).try_cast(to)
 
 
 def first_of(array: Column | str) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clinlake.operators import analytics, cohorts, events, flatten, models, privacy, quality, rules, trajectories
 from clinlake.plans import catalog, ingest, pretraining, release
-from clinlake.session import materialize, materialize_if_large, new_scratch_dir
+from clinlake.session import materialize, new_scratch_dir
 from clinlake.sources import bundles as bundle_source
 from clinlake.sources import writers
 from clinlake.sources.warehouse import Warehouse, snapshot_row_frame
@@ -203,12 +203,12 @@ def latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest copy of every clinical resource in the landing zone.
 
     Every clinical job reads this frame in several branches (events,
-    encounters, patients, observations).  For a large landing zone it is
-    written out once, so the bundle JSON is parsed once per job and each
-    branch scans only the columns it uses; a small one is simply recomputed.
+    encounters, patients, observations).  It is written out once, so the
+    bundle JSON is parsed once per job and each branch scans only the columns
+    it uses.
     """
     parsed = events.latest_resources(bundle_source.bundle_resources_with(landing(spark, data_dir), ("arrived_at",)))
-    return materialize_if_large(parsed, "latest", f"{data_dir}/bundles.parquet")
+    return materialize(parsed, "latest")
 
 
 def coded_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,9 +228,9 @@ PREPARATION_SEED = "clinlake-preparation"
 
 
 def _records(spark: SparkSession, data_dir: str, reused: bool = False) -> DataFrame:
-    """Analysis records; written out once when a job over a large landing zone reads them several times."""
+    """Analysis records; written out once when a job reads them several times."""
     records = analysis_records(spark, data_dir)
-    return materialize_if_large(records, "records", f"{data_dir}/bundles.parquet") if reused else records
+    return materialize(records, "records") if reused else records
 
 
 def interval_mask(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -478,8 +478,9 @@ def multi_resolution_classify(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_zone_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One SQL statement over the raw and embedding zones."""
-    return catalog.cross_zone_query(spark, data_dir)
+    """One SQL statement over the raw, the protected and the embedding zone."""
+    buckets = bucket_fallback(spark, data_dir)
+    return catalog.cross_zone_query(spark, data_dir, slicing(spark, data_dir), buckets)
 
 
 def mondrian_buckets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ def mutual_information(records: DataFrame, attributes: Sequence[str] = MI_ATTRIB
         F.sum("c").over(Window.partitionBy("a", "b", "y")).alias("cy"),
         F.sum("c").over(pair_w).alias("n"),
     )
-    term = (F.col("c") / F.col("n")) * F.log(F.col("c") * F.col("n") / (F.col("cx") * F.col("cy")))
+    term = (F.col("c") / F.col("n")) * F.log(F.col("c") / F.col("cx") * (F.col("n") / F.col("cy")))
     mi = with_marg.groupBy("a", "b").agg(F.sum(term).alias("mi"))
     return mi.select("a", "b", F.greatest(F.col("mi"), F.lit(0.0)).alias("mi"))
 

@@ -27,7 +27,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinlake.operators.joins import broadcast_if_small
 
 # The pandas functions below run in Python workers; pickling this module by
 # value lets executors run them without clinlake being installed there.
@@ -87,7 +86,6 @@ def pca_bases(rows: DataFrame, k: int = 4, min_rows: int = 33) -> DataFrame:
     """Per group: row count and the basis used (the population basis when n < min_rows)."""
     partial = rows.select("grp", "x").mapInPandas(_partial_gram, GRAM_SCHEMA)
     bases = partial.groupBy("grp").applyInPandas(_basis(k), BASIS_SCHEMA)
-    bases = broadcast_if_small(bases)
     overall = bases.filter(F.col("grp") == ALL).select(F.col("w").alias("w_all"))
     return bases.join(overall, how="left").select(
         "grp", "n", F.when(F.col("n") >= min_rows, F.col("w")).otherwise(F.col("w_all")).alias("w"))
@@ -95,7 +93,7 @@ def pca_bases(rows: DataFrame, k: int = 4, min_rows: int = 33) -> DataFrame:
 
 def project(rows: DataFrame, bases: DataFrame, k: int = 4, dim_col: str = "x") -> DataFrame:
     """``pcs = x . W`` per row, without centring, as a JVM-side array expression."""
-    joined = rows.join(broadcast_if_small(bases.select("grp", "w")), "grp")
+    joined = rows.join(bases.select("grp", "w"), "grp")
     d = F.size(dim_col)
     pcs = F.transform(F.sequence(F.lit(0), F.lit(k - 1)), lambda j: F.aggregate(
         F.zip_with(F.col(dim_col), F.slice("w", j * d + 1, d), lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v))
@@ -166,7 +164,7 @@ def group_classifiers(pcs: DataFrame, min_rows: int = 50) -> DataFrame:
 
 def resolution_routing(pcs: DataFrame, metrics: DataFrame, target: float = 0.7, model: str = "logistic") -> DataFrame:
     """Coarsest level ('all', then the patient's age group) meeting ``target``, else the most accurate."""
-    acc = broadcast_if_small(metrics.filter(F.col("model") == model).select("grp", "accuracy"))
+    acc = metrics.filter(F.col("model") == model).select("grp", "accuracy")
     own = pcs.filter(F.col("grp") != ALL).select("patient_id", F.col("grp").alias("own"))
     people = pcs.select("patient_id").distinct().join(own, "patient_id", "left")
     routed = people.join(acc.filter(F.col("grp") == ALL).select(F.col("accuracy").alias("acc_all")), how="left") \

@@ -26,7 +26,6 @@ from pyspark.sql.window import Window
 
 from clinlake.functions.hashing import keyed_bits, keyed_uniform
 from clinlake.functions.noise import gaussian_noise, gaussian_sigma, laplace_noise
-from clinlake.operators.joins import broadcast_if_small
 from clinlake.session import materialize
 
 FALLBACK_BUCKET = "generic_fallback_bucket"
@@ -100,7 +99,7 @@ def rank_in_bucket(df: DataFrame, bucket: str, order: Column, tiebreak: str, nam
     sizes = salted.groupBy(bucket, "_salt").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.withColumn("_offset", F.sum("_n").over(
         Window.partitionBy(bucket).orderBy("_salt").rowsBetween(Window.unboundedPreceding, -1)))
-    offsets = broadcast_if_small(offsets.select(bucket, "_salt", F.coalesce("_offset", F.lit(0)).alias("_offset")))
+    offsets = offsets.select(bucket, "_salt", F.coalesce("_offset", F.lit(0)).alias("_offset"))
     return local.join(offsets, [bucket, "_salt"]).withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint")) \
         .drop("_ord", "_salt", "_local", "_offset")
 
@@ -117,10 +116,12 @@ def slicing(records: DataFrame, l_value: int = 3, groups: Sequence[Sequence[str]
     sensitive values.
     """
     seed = fresh_seed() if seed is None else seed
-    records = materialize(records.select("bucket_id", key, *{c for cols in groups for c in cols}), "slicing")
     bad = failing_buckets(records, l_value, sensitive).limit(1).count()
     if bad:
         raise ValueError(f"refusing release: a bucket has fewer than {l_value} distinct {sensitive} values")
+    columns = sorted({c for cols in groups for c in cols} - {key})
+    hidden = F.sha2(F.concat(F.lit(seed), F.coalesce(F.col(key).cast("string"), F.lit(""))), 256)
+    records = materialize(records.select("bucket_id", hidden.alias(key), *columns), "slicing")
     out = None
     for g, cols in enumerate(groups):
         part = records.select("bucket_id", key, *cols)
@@ -175,7 +176,7 @@ def sensitivity_classes(records: DataFrame, quasi_ids: Sequence[str] = QUASI_IDE
     """
     keyed = records.withColumn("_qkey", bucket_key(quasi_ids)) \
         .withColumn("_qnull", F.concat_ws("", *[F.when(F.col(c).isNull(), "1").otherwise("0") for c in quasi_ids]))
-    sizes = broadcast_if_small(keyed.groupBy("_qkey", "_qnull").agg(F.count(F.lit(1)).alias("group_size")))
+    sizes = keyed.groupBy("_qkey", "_qnull").agg(F.count(F.lit(1)).alias("group_size"))
     stats = records.agg(F.avg(column).alias("mu"), F.stddev_pop(column).alias("sigma"))
     mu = stats.select("mu").scalar()
     sigma = stats.select("sigma").scalar()

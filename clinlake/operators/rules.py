@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinlake.operators.joins import broadcast_if_small
 from clinlake.session import materialize
 
 def taxonomy_closure(edges: DataFrame, max_depth: int | None = None) -> DataFrame:
@@ -26,7 +25,7 @@ def taxonomy_closure(edges: DataFrame, max_depth: int | None = None) -> DataFram
     """
     isa = edges.filter(F.col("relation") == "is_a").select(
         F.col("src_code").alias("child"), F.col("dst_code").alias("parent")).distinct()
-    step = broadcast_if_small(isa)
+    step = isa
     frontier = materialize(isa.filter(F.col("child") != F.col("parent"))
                            .select(F.col("child").alias("code"), F.col("parent").alias("ancestor"),
                                    F.lit(1).alias("depth")), "closure")
@@ -67,7 +66,7 @@ def satisfying_codes(requires: DataFrame, closure: DataFrame) -> DataFrame:
     categories = requires.select("category").distinct()
     below = closure.select("code", F.col("ancestor").alias("category"))
     itself = categories.select(F.col("category").alias("code"), "category")
-    return broadcast_if_small(below.join(categories, "category").unionByName(itself).distinct())
+    return below.join(categories, "category").unionByName(itself).distinct()
 
 
 def rule_violations(events: DataFrame, edges: DataFrame, closure: DataFrame | None = None) -> DataFrame:
@@ -79,7 +78,7 @@ def rule_violations(events: DataFrame, edges: DataFrame, closure: DataFrame | No
     """
     closure = taxonomy_closure(edges) if closure is None else closure
     timed = events.filter(F.col("ts").isNotNull())
-    requires = broadcast_if_small(order_rules(edges))
+    requires = order_rules(edges)
 
     first_proc = timed.filter(F.col("kind") == "procedure").groupBy("patient_id", F.col("code").alias("procedure")) \
         .agg(F.min("ts").alias("proc_ts"))
@@ -95,7 +94,6 @@ def rule_violations(events: DataFrame, edges: DataFrame, closure: DataFrame | No
     inter = edges.filter(F.col("relation") == "interacts_with").select(
         F.least("src_code", "dst_code").alias("d1"), F.greatest("src_code", "dst_code").alias("d2"), "weight") \
         .filter(F.col("d1") != F.col("d2")).groupBy("d1", "d2").agg(F.max("weight").alias("weight"))
-    inter = broadcast_if_small(inter)
     meds = timed.filter(F.col("kind") == "medication").select("patient_id", F.col("code").alias("drug")).distinct()
     m1 = meds.withColumnRenamed("drug", "d1")
     m2 = meds.withColumnRenamed("drug", "d2")

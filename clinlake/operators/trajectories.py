@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from clinlake.operators.joins import broadcast_if_small
 from clinlake.operators.ranking import global_row_number
 
 PAD_TOKEN, SUMMARY_TOKEN, MASK_TOKEN = 0, 1, 2
@@ -46,8 +45,8 @@ def patient_sequences(events: DataFrame, vocab: DataFrame, max_len: int = MAX_LE
     visits are numbered by their first kept event.
     """
     timed = events.filter(F.col("ts").isNotNull() & F.col("patient_id").isNotNull())
-    tokens = timed.join(broadcast_if_small(vocab.select("system", "code", "token_id")),
-                        ["system", "code"])
+    known = vocab.select(F.col("system").alias("_system"), F.col("code").alias("_code"), "token_id")
+    tokens = timed.join(known, F.col("system").eqNullSafe(F.col("_system")) & F.col("code").eqNullSafe(F.col("_code")))
     w = Window.partitionBy("patient_id").orderBy("ts", "event_id")
     kept = tokens.withColumn("pos", F.row_number().over(w)).filter(F.col("pos") <= max_len - 1)
     visit_key = F.when(F.col("encounter_id").isNotNull(), F.concat(F.lit("e:"), F.col("encounter_id"))) \
@@ -233,7 +232,7 @@ FROM (SELECT system, code, count(*) AS n FROM coded_events GROUP BY system, code
 PATIENT_SEQUENCES_BLOCK = """
 kept AS (
   SELECT e.*, v.token_id, row_number() OVER (PARTITION BY e.patient_id ORDER BY e.ts, e.event_id) AS pos
-  FROM coded_events e JOIN vocab v ON v.system = e.system AND v.code = e.code
+  FROM coded_events e JOIN vocab v ON v.system IS NOT DISTINCT FROM e.system AND v.code IS NOT DISTINCT FROM e.code
   WHERE e.ts IS NOT NULL AND e.patient_id IS NOT NULL
   QUALIFY pos <= 511
 ),

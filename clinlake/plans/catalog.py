@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinlake.functions.parsing import ref_id
 from clinlake.session import new_scratch_dir
 from clinlake.sources.storage import path_exists
 from clinlake.sources.warehouse import Warehouse
@@ -49,22 +52,25 @@ def recover_tables(spark: SparkSession, data_dir: str, root: str | None = None)
     return current.join(counts, "table_name").select("table_name", "snapshot_id", "row_count")
 
 
-def table_catalog(spark: SparkSession, data_dir: str, namespace: str = "clinlake_warehouse") -> DataFrame:
-    """Register the warehouse tables and load log in one namespace and describe them.
+def table_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the warehouse tables and load log in a namespace of their own and describe them.
 
     Tables are registered as external Parquet tables over their stored paths;
-    the result comes from the catalog, as ``DESCRIBE`` reports it.
+    the result comes from the catalog, as ``DESCRIBE`` reports it.  The new
+    namespace is dropped afterwards; no existing table is touched.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
+    namespace = f"clinlake_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {namespace}")
     rows = []
     for t in (*TABLE_NAMES, LOG_TABLE):
         path = f"{data_dir.rstrip('/')}/{t}.parquet"
         if not path_exists(spark, path):
             continue
-        spark.sql(f"DROP TABLE IF EXISTS {namespace}.{t}")
         spark.catalog.createTable(f"{namespace}.{t}", path=path, source="parquet")
         for i, c in enumerate(spark.catalog.listColumns(f"{namespace}.{t}")):
             rows.append((t, i + 1, c.name, c.dataType, bool(c.nullable)))
+        spark.sql(f"DROP TABLE {namespace}.{t}")  # external: its files stay
+    spark.sql(f"DROP DATABASE {namespace}")
     return spark.createDataFrame(
         rows, "table_name string, position int, column_name string, data_type string, nullable boolean")
 
@@ -77,51 +83,46 @@ SELECT p.patient_id,
        e.diagnosis_category,
        e.medication_class,
        e.label_readmit_30d,
+       size(e.embedding) AS embedding_dim,
        r.n_resources,
        r.n_files,
-       size(e.embedding) AS embedding_dim
-FROM raw_landing.patients p
-JOIN embeddings.patient_embeddings e
-  ON e.patient_id = p.patient_id AND e.model_version = 'v1'
+       b.bucket_id,
+       s.n_released,
+       s.n_diagnoses
+FROM {patients} p
+JOIN {embeddings} e ON e.patient_id = p.patient_id AND e.model_version = 'v1'
 LEFT JOIN (
-  SELECT resource_patient AS patient_id, count(*) AS n_resources, count(DISTINCT file_path) AS n_files
-  FROM raw_landing.landed_resources
-  GROUP BY resource_patient
+  SELECT patient_id, count(*) AS n_resources, count(DISTINCT file_path) AS n_files
+  FROM {resources} GROUP BY patient_id
 ) r ON r.patient_id = p.patient_id
+LEFT JOIN {buckets} b ON b.patient_id = p.patient_id
+LEFT JOIN (
+  SELECT bucket_id, count(*) AS n_released, count(DISTINCT primary_diagnosis_code) AS n_diagnoses
+  FROM {released} GROUP BY bucket_id
+) s ON s.bucket_id = b.bucket_id
 """
 
 
-def cross_zone_query(spark: SparkSession, data_dir: str, sql: str = CROSS_ZONE_SQL) -> DataFrame:
-    """Register raw and embedding zones as namespaces and query them in one statement.
+def cross_zone_query(spark: SparkSession, data_dir: str, released: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Query the raw, the privacy-protected and the embedding zone in one statement.
 
-    ``raw_landing`` holds the visible warehouse tables and the landed
-    resources; ``embeddings`` the patient embeddings.  Every zone is an
-    external table or view over stored files; the statement is planned by
-    Catalyst like any other query.
+    The raw zone has the visible patients and the landed resources, the protected
+    zone the sliced release and each patient's bucket.  Zones are passed to the
+    statement by name, so nothing is registered in the catalog.  A patient who was
+    loaded several times with different values keeps one row, and copies of an
+    embedding count once.
     """
     from clinlake.sources import bundles as bundle_source
 
     wh = Warehouse(spark, new_scratch_dir(spark, "zones"), base=data_dir)
-    for zone in ("raw_landing", "embeddings"):
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {zone}")
-    spark.sql("DROP TABLE IF EXISTS embeddings.patient_embeddings")
-    spark.catalog.createTable("embeddings.patient_embeddings", path=f"{data_dir}/patient_embeddings.parquet",
-                              source="parquet")
-    visible = wh.current_visible()
-    patients_path = new_scratch_dir(spark, "zone-patients")
-    wh.current_rows("patients", visible).write.parquet(patients_path)
-    spark.sql("DROP TABLE IF EXISTS raw_landing.patients")
-    spark.catalog.createTable("raw_landing.patients", path=patients_path, source="parquet")
+    patients = wh.current_rows("patients", wh.current_visible()).groupBy("patient_id").agg(
+        F.max(F.struct("file_source", "gender", "birth_date")).alias("p")).select("patient_id", "p.gender", "p.birth_date")
     resources = bundle_source.bundle_resources(bundle_source.read_landing_table(spark, f"{data_dir}/bundles.parquet"))
     subject = F.get_json_object("resource_json", "$.subject.reference")
-    landed = resources.select("file_path", "resource_type",
-                              F.when(F.col("resource_type") == "Patient", F.col("resource_id"))
-                              .otherwise(F.regexp_extract(subject, "^urn:uuid:(.*)$", 1)).alias("resource_patient"))
-    landed_path = new_scratch_dir(spark, "zone-resources")
-    landed.write.parquet(landed_path)
-    spark.sql("DROP TABLE IF EXISTS raw_landing.landed_resources")
-    spark.catalog.createTable("raw_landing.landed_resources", path=landed_path, source="parquet")
-    return spark.sql(sql)
+    owner = F.when(F.col("resource_type") == "Patient", F.col("resource_id")).otherwise(ref_id(subject))
+    return spark.sql(CROSS_ZONE_SQL, patients=patients, released=released, buckets=buckets,
+                     embeddings=spark.read.parquet(f"{data_dir}/patient_embeddings.parquet").drop("generated_at").distinct(),
+                     resources=resources.select("file_path", owner.alias("patient_id")))
 
 
 def table_counts_sql(current_rows_sql) -> str:

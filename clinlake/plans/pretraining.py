@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinlake.operators import rules, trajectories
-from clinlake.operators.joins import broadcast_if_small
 from clinlake.session import materialize
 
 EXAMPLE_DDL = ("patient_id string, kind string, tokens array<int>, visits array<int>, "
@@ -23,9 +22,9 @@ EXAMPLE_DDL = ("patient_id string, kind string, tokens array<int>, visits array<
 
 def order_penalty(examples: DataFrame, vocab: DataFrame, edges: DataFrame, closure: DataFrame) -> DataFrame:
     """Summed weight of order rules broken by each (patient_id, kind) token sequence."""
-    requires = broadcast_if_small(rules.order_rules(edges))
+    requires = rules.order_rules(edges)
     under = rules.satisfying_codes(requires, closure)
-    codes = broadcast_if_small(vocab.select(F.col("token_id").alias("token"), "code"))
+    codes = vocab.select(F.col("token_id").alias("token"), "code")
     firsts = examples.select("patient_id", "kind", F.posexplode("tokens").alias("pos", "token")) \
         .filter(F.col("pos") >= 1).join(codes, "token") \
         .groupBy("patient_id", "kind", "code").agg(F.min("pos").alias("first"))

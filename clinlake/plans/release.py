@@ -76,12 +76,11 @@ def lineage_record(spark: SparkSession, folder: str, params: Mapping[str, str],
     n_rows = release.count()
     digest = row_digest(release)
     rid = release_id or uuid.uuid4().hex
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     param_map = F.create_map(*[F.lit(x) for kv in sorted(params.items()) for x in (kv[0], str(kv[1]))])
     record = file_hashes(spark, folder).select(
         F.lit(rid).alias("release_id"), "file_name", "n_bytes", "sha256",
         F.lit(n_rows).cast("bigint").alias("n_rows"), F.lit(digest).alias("row_digest"),
-        param_map.alias("params"), F.lit(now).cast("timestamp").alias("recorded_at"),
+        param_map.alias("params"), F.current_timestamp().alias("recorded_at"),
     )
     if lineage_table:
         record.write.mode("append").parquet(lineage_table)

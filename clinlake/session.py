@@ -78,24 +78,3 @@ def materialize(df, purpose: str):
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
-
-# Below this many stored (compressed) source bytes, recomputing an
-# intermediate result in each branch is cheaper than writing it out and
-# reading it back.  Landed JSON compresses about tenfold, so 64 MB of
-# Parquet is roughly 0.6 GB of bundle text.
-MATERIALIZE_MIN_BYTES = 64 * 1024 * 1024
-
-
-def source_bytes(spark: SparkSession, path: str) -> int:
-    """Total size of the files under ``path``, from file-system metadata only."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(hpath).getLength()) if fs.exists(hpath) else 0
-
-
-def materialize_if_large(df, purpose: str, source_path: str, min_bytes: int = MATERIALIZE_MIN_BYTES):
-    """:func:`materialize` ``df`` when its source holds at least ``min_bytes``, else return it as is."""
-    if source_bytes(df.sparkSession, source_path) >= min_bytes:
-        return materialize(df, purpose)
-    return df

@@ -25,8 +25,9 @@ LANDING_SCHEMA = "file_path string, landing_date date, arrived_at timestamp, con
 
 # Bundle envelope.  `_corrupt` receives the text of documents the JSON reader
 # could not map onto the envelope (truncated files, arrays, bare scalars).
-ENVELOPE_SCHEMA = "entry array<struct<resource: string>>, _corrupt string"
-ENVELOPE_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}
+# The document is wrapped in an array, so that text after it is an error too.
+ENVELOPE_SCHEMA = "documents array<struct<entry: array<struct<resource: string>>>>, _corrupt string"
+ENVELOPE_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 RESOURCE_HEAD_SCHEMA = "resourceType string, id string"
 
 RESOURCE_COLUMNS = ("file_path", "entry_index", "resource_type", "resource_id", "resource_json")
@@ -57,12 +58,14 @@ def read_landing_files(spark: SparkSession, folder: str, recursive: bool = True)
 
 
 def _envelope(content: Column) -> Column:
-    return F.from_json(content, ENVELOPE_SCHEMA, ENVELOPE_OPTIONS)
+    return F.from_json(F.concat(F.lit('{"documents":['), content, F.lit("]}")), ENVELOPE_SCHEMA, ENVELOPE_OPTIONS)
 
 
 def _is_json_object(content: Column) -> Column:
     """True when the text is one valid JSON object (slow path, variant parse)."""
-    return F.try_parse_json(content).isNotNull() & F.ltrim(content).startswith("{")
+    alone = F.try_parse_json(F.concat(F.lit("["), content, F.lit("]")))
+    return F.try_variant_get(alone, "$[0]", "variant").isNotNull() & F.try_variant_get(alone, "$[1]", "variant").isNull() \
+        & content.rlike(r"^\s*\{")
 
 
 def with_envelope(bundles: DataFrame) -> DataFrame:
@@ -75,14 +78,16 @@ def with_envelope(bundles: DataFrame) -> DataFrame:
     """
     env = _envelope(F.col("content"))
     parsed = bundles.withColumn("_env", env)
-    corrupt = F.col("_env._corrupt").isNotNull() | F.col("content").isNull()
+    document = F.get(F.col("_env.documents"), 0)
+    corrupt = (F.col("_env._corrupt").isNotNull() | F.col("content").isNull() | document.isNull()
+               | (F.size(F.col("_env.documents")) != 1))
     readable = F.when(~corrupt, F.lit(True)).otherwise(
         F.coalesce(_is_json_object(F.col("content")), F.lit(False)))
     slow_entries = F.transform(
         F.try_variant_get(F.try_parse_json(F.col("content")), "$.entry", "array<variant>"),
         lambda e: F.to_json(F.try_variant_get(e, "$.resource", "variant")),
     )
-    entries = F.when(~corrupt, F.transform(F.col("_env.entry"), lambda e: e["resource"])) \
+    entries = F.when(~corrupt, F.transform(document["entry"], lambda e: e["resource"])) \
         .when(readable, slow_entries)
     return parsed.withColumn("readable", readable).withColumn("entries", entries).drop("_env")
 

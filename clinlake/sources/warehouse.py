@@ -42,9 +42,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 LOG_WITH_KEY_DDL = LOG_DDL + ", load_key string"
 VISIBLE_SCHEMA = "table_name string, snapshot_id bigint, load_key string"
 
-# The visible-load set of a snapshot has at most one entry per append in the
-# log.  Below this many log rows it is broadcast to the table scan.
-BROADCAST_LOG_ROWS = 2_000_000
 
 
 def _resolve_states(log: pd.DataFrame) -> pd.DataFrame:
@@ -86,7 +83,6 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = base.rstrip("/") if base else None
-        self._log_rows: int | None = None
         self._visible: DataFrame | None = None
 
     # ------------------------------------------------------------------ paths
@@ -143,11 +139,6 @@ class Warehouse:
             out = out.unionByName(p)
         return out
 
-    def log_rows(self) -> int:
-        if self._log_rows is None:
-            self._log_rows = self.log().count()
-        return self._log_rows
-
     def current_snapshots(self) -> DataFrame:
         """``table_name, snapshot_id`` of each table's current snapshot."""
         return self.log().groupBy("table_name").agg(
@@ -173,8 +164,6 @@ class Warehouse:
 
     def _rows_in(self, table: str, visible: DataFrame) -> DataFrame:
         keys = visible.filter(F.col("table_name") == table).select("load_key").distinct()
-        if self.log_rows() <= BROADCAST_LOG_ROWS:
-            keys = F.broadcast(keys)
         spec = table_spec(table)
         return self.stored(table).join(keys, "load_key", "left_semi").select(*spec.column_names)
 
@@ -261,11 +250,10 @@ class Warehouse:
     def _next_commit(self) -> tuple[int, dt.datetime]:
         """A fresh snapshot id and a commit time later than every log row."""
         stats = self.log().agg(F.max("committed_at").alias("t")).first()
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        now = dt.datetime.now(dt.timezone.utc)
         last = stats["t"]
         if last is not None:
-            last = last.replace(tzinfo=None) if last.tzinfo is None else last.astimezone(dt.timezone.utc).replace(tzinfo=None)
-            now = max(now, last + dt.timedelta(milliseconds=1))
+            now = max(now, last.astimezone(dt.timezone.utc) + dt.timedelta(milliseconds=1))
         while True:
             sid = random.SystemRandom().getrandbits(62) + 1
             taken = self.log().filter(F.col("snapshot_id") == sid).limit(1).count()
@@ -279,7 +267,6 @@ class Warehouse:
                    operation=operation, landing_date=landing_date, load_key=load_key)
         (self.spark.createDataFrame([tuple(row.values())], LOG_WITH_KEY_DDL)
          .coalesce(1).write.mode("append").parquet(self.log_dir))
-        self._log_rows = None
         self._visible = None
         return row
 

@@ -9,27 +9,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str], files_per_partition: int = 8,
-                      mode: str = "errorifexists") -> None:
+def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str], mode: str = "errorifexists") -> None:
     """Write ``df`` partitioned by ``partition_cols``.
 
-    Rows are first spread over (partition values, hash bucket) so each
-    partition directory gets at most ``files_per_partition`` files and no
-    single task has to write a whole large partition.
+    Rows of one partition are brought together, and adaptive execution splits
+    large partitions, so files get an even size whatever the share of a value.
     """
-    salt = F.pmod(F.xxhash64(*df.columns), F.lit(files_per_partition))
-    df.repartition(*[F.col(c) for c in partition_cols], salt).write.mode(mode) \
-        .partitionBy(*partition_cols).parquet(path)
+    df.hint("rebalance", *partition_cols).write.mode(mode).partitionBy(*partition_cols).parquet(path)
+
 
 def month_of(column: str) -> F.Column:
     """``yyyy-MM`` of a timestamp column, in UTC."""
     return F.date_format(F.col(column), "yyyy-MM")
 
 
-def write_by_month(df: DataFrame, path: str, time_column: str, out: str = "start_month",
-                   files_per_partition: int = 8) -> None:
+def write_by_month(df: DataFrame, path: str, time_column: str, out: str = "start_month") -> None:
     """Write ``df`` partitioned by the month of ``time_column`` (null times in a null partition)."""
-    write_partitioned(df.withColumn(out, month_of(time_column)), path, [out], files_per_partition)
+    write_partitioned(df.withColumn(out, month_of(time_column)), path, [out])
 
 
 def read_evolved(spark: SparkSession, paths: Sequence[str], schema: StructType,

@@ -5,6 +5,7 @@ All bundles here are made up for the tests; names, ids and places are invented.
 
 import datetime as dt
 
+from clinlake.functions.parsing import parse_calendar_date, parse_instant
 from clinlake.operators import flatten
 from clinlake.sources import bundles
 from helpers import bundle, landing, ref
@@ -12,33 +13,23 @@ from helpers import bundle, landing, ref
 PATH = "s3a://landing-zone/incoming/2026-01-15/test.json"
 
 PATIENT_1 = {
-    "resourceType": "Patient", "id": "p123", "birthDate": "1985-03-15", "gender": "male",
-    "maritalStatus": {"text": "Married"},
-    "name": [{"use": "official", "family": "Smith", "given": ["John", "M"], "prefix": ["Mr."]}],
-    "address": [{"city": "Boston", "state": "MA", "postalCode": "02108"}],
-    "identifier": [{"value": "MRN-001"}],
+    "resourceType": "Patient", "id": "lighthouse-7", "birthDate": "1961-11-02", "gender": "female",
+    "identifier": [{"value": "K-90417"}, {"value": "old-3"}], "maritalStatus": {"text": "Never married"},
+    "name": [{"use": "maiden", "family": "Orvälä", "given": ["Tuuli"]}, {"family": "Later", "given": ["Other"]}],
+    "address": [{"line": ["9 Quay"], "city": "Port Ember", "state": "QX", "postalCode": "77-410"}],
 }
-PATIENT_2 = {
-    "resourceType": "Patient", "id": "p456", "birthDate": "1920-07-01", "deceasedDateTime": "2020-12-31",
-    "gender": "female", "maritalStatus": {"text": "Widowed"},
-    "name": [{"family": "Doe", "given": ["Jane"]}],
-    "address": [{"city": "NYC", "state": "NY", "postalCode": "10001"}],
-    "identifier": [{"value": "MRN-002"}],
-}
-ENCOUNTER = {"resourceType": "Encounter", "id": "e001", "status": "finished", "class": {"code": "AMB"},
-             "subject": ref("p123"), "period": {"start": "2026-01-15T10:00:00Z", "end": "2026-01-15T10:30:00Z"}}
-CONDITION = {"resourceType": "Condition", "id": "c001", "subject": ref("p123"), "encounter": ref("e001"),
-             "clinicalStatus": {"coding": [{"code": "active"}]},
-             "code": {"text": "Diabetes Type 2", "coding": [{"system": "http://snomed.info/sct", "code": "44054006"}]}}
-OBS_QTY = {"resourceType": "Observation", "id": "obs001", "subject": ref("p123"), "encounter": ref("e001"),
-           "code": {"text": "Blood Pressure"}, "valueQuantity": {"value": 120, "unit": "mmHg"},
-           "valueCodeableConcept": {"coding": []}, "effectiveDateTime": "2026-01-15T10:05:00Z"}
-OBS_CODED = {"resourceType": "Observation", "id": "obs002", "subject": ref("p123"), "encounter": ref("e001"),
-             "code": {"text": "Smoking Status"}, "valueCodeableConcept": {"coding": [{"code": "LA15920-4"}]},
-             "effectiveDateTime": "2026-01-15T10:06:00Z"}
-PROCEDURE = {"resourceType": "Procedure", "id": "pr001", "subject": ref("p123"),
-             "code": {"text": "Appendectomy"}, "performedPeriod": {"start": "2026-01-15T11:00:00Z"}}
-ORGANIZATION = {"resourceType": "Organization", "id": "o1", "name": "General Hospital"}
+PATIENT_2 = {"resourceType": "Patient", "id": "harbour-2", "birthDate": "1934-02", "deceasedDateTime": "2019-05-06T07:08:09Z"}
+ENCOUNTER = {"resourceType": "Encounter", "id": "visit-31", "status": "in-progress", "class": {"code": "IMP"},
+             "subject": ref("lighthouse-7"), "period": {"start": "2025-09-03T22:15:00+02:00", "end": "2025-09-05"}}
+CONDITION = {"resourceType": "Condition", "id": "finding-8", "subject": ref("lighthouse-7"), "encounter": ref("visit-31"),
+             "clinicalStatus": {"coding": [{"code": "remission"}]}, "code": {"text": "Sea legs"}}
+MEASURED = {"resourceType": "Observation", "id": "reading-1", "subject": ref("lighthouse-7"), "code": {"text": "Grip strength"},
+            "valueQuantity": {"value": 31.5, "unit": "kgf"}, "effectiveDateTime": "2025-09-04"}
+CODED = {"resourceType": "Observation", "id": "reading-2", "subject": ref("lighthouse-7"), "encounter": ref("visit-31"),
+         "code": {"text": "Eye colour"}, "valueCodeableConcept": {"coding": [{"code": "EC-4"}, {"code": "EC-5"}]}}
+PROCEDURE = {"resourceType": "Procedure", "id": "act-12", "subject": ref("harbour-2"), "code": {"text": "Splinting"},
+             "performedPeriod": {"start": "2025-12"}}
+ORGANIZATION = {"resourceType": "Organization", "id": "org-5", "name": "Tidewater Clinic"}
 
 
 def _resources(spark, *res, extra=()):
@@ -46,29 +37,30 @@ def _resources(spark, *res, extra=()):
     return bundles.bundle_resources(land)
 
 
-def test_patients_parity(spark):
-    rows = {r.patient_id: r for r in flatten.flatten_table(_resources(spark, PATIENT_1, PATIENT_2, ORGANIZATION), "patients").collect()}
-    p = rows["p123"]
-    assert (p.birth_date, p.death_date, p.first_name, p.last_name, p.gender) == (dt.date(1985, 3, 15), None, "John", "Smith", "male")
-    assert (p.address_city, p.address_state, p.address_zip, p.marital_status, p.mrn) == ("Boston", "MA", "02108", "Married", "MRN-001")
-    assert p.file_source == PATH
-    assert rows["p456"].death_date == dt.date(2020, 12, 31)
+def _only_row(spark, table, *resources):
+    row, = flatten.flatten_table(_resources(spark, ORGANIZATION, *resources), table).collect()
+    return tuple(row)
 
 
-def test_other_tables_parity(spark):
-    res = _resources(spark, ENCOUNTER, CONDITION, OBS_QTY, OBS_CODED, PROCEDURE)
-    e = flatten.flatten_table(res, "encounters").first()
-    assert (e.encounter_id, e.patient_id, e.status, e.class_code, e.class_display) == ("e001", "p123", "finished", "AMB", None)
-    assert e.period_start == dt.datetime(2026, 1, 15, 10, 0) and e.period_end == dt.datetime(2026, 1, 15, 10, 30)
-    c = flatten.flatten_table(res, "conditions").first()
-    assert (c.condition_id, c.patient_id, c.encounter_id, c.clinical_status, c.condition_text) == ("c001", "p123", "e001", "active", "Diabetes Type 2")
-    obs = {r.observation_id: r for r in flatten.flatten_table(res, "observations").collect()}
-    assert (obs["obs001"].value, obs["obs001"].value_unit) == ("120", "mmHg")
-    assert obs["obs001"].effective_date is not None
-    assert obs["obs002"].value == "LA15920-4"
-    p = flatten.flatten_table(res, "procedures").first()
-    assert (p.procedure_id, p.patient_id, p.procedure_text) == ("pr001", "p123", "Appendectomy")
-    assert p.procedure_date == dt.datetime(2026, 1, 15, 11, 0)
+def test_every_table_takes_its_fields(spark):
+    assert _only_row(spark, "patients", PATIENT_1, ENCOUNTER) == (
+        "lighthouse-7", dt.date(1961, 11, 2), None, "Tuuli", "Orvälä", "female", "Port Ember", "QX", "77-410",
+        "Never married", "K-90417", PATH)
+    assert _only_row(spark, "patients", PATIENT_2)[:3] == ("harbour-2", dt.date(1934, 2, 1), dt.date(2019, 5, 6))
+    assert _only_row(spark, "encounters", ENCOUNTER) == (
+        "visit-31", "lighthouse-7", "in-progress", "IMP", None, dt.datetime(2025, 9, 3, 20, 15), dt.datetime(2025, 9, 5), PATH)
+    assert _only_row(spark, "conditions", CONDITION) == ("finding-8", "lighthouse-7", "visit-31", "remission", "Sea legs", PATH)
+    assert _only_row(spark, "observations", MEASURED) == (
+        "reading-1", "lighthouse-7", None, "Grip strength", "31.5", "kgf", dt.datetime(2025, 9, 4), PATH)
+    assert _only_row(spark, "observations", CODED)[4:7] == ("EC-4", None, None)
+    assert _only_row(spark, "procedures", PROCEDURE) == ("act-12", "harbour-2", "Splinting", dt.datetime(2025, 12, 1), PATH)
+
+
+def test_other_texts_are_no_times(spark):
+    texts = ["12:30", "2020-1-1", "2020-01-01 garbage", "2020-01-01T10:00:00", "2020-01-01T10:00:00Z", "2020-13", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_instant("t"), parse_calendar_date("t")).collect()
+    assert [r[0] for r in rows] == [None] * 4 + [dt.datetime(2020, 1, 1, 10)] + [None] * 2
+    assert [r[1] for r in rows] == [None] * 3 + [dt.date(2020, 1, 1)] * 2 + [None] * 2
 
 
 def test_dirty_values(spark):
@@ -99,12 +91,17 @@ def test_unreadable_and_empty_bundles(spark):
         ("s3a://landing-zone/incoming/2026-01-15/no_entry.json", '{"resourceType": "Bundle"}'),
         ("s3a://landing-zone/incoming/2026-01-15/truncated.json", '{"resourceType": "Bundle", "entry": [{"resource": {"id"'),
         ("s3a://landing-zone/incoming/2026-01-15/array.json", "[1, 2]"),
+        ("s3a://landing-zone/incoming/2026-01-15/more.json", '{"entry": []} trailing'),
+        ("s3a://landing-zone/incoming/2026-01-15/pair.json", '{"entry": []} {"entry": []}'),
+        ("s3a://landing-zone/incoming/2026-01-15/quotes.json", "{'entry': []}"),
+        ("s3a://landing-zone/incoming/2026-01-15/nothing.json", ""),
+        ("s3a://landing-zone/incoming/2026-01-15/odd.json", '{"entry": 5}'),
     ]
     land = landing(spark, files)
     res = bundles.bundle_resources(land).collect()
-    assert [(r.file_path.split("/")[-1], r.entry_index, r.resource_type, r.resource_id) for r in res] == [("good.json", 0, "Patient", "p123")]
+    assert [(r.file_path.split("/")[-1], r.entry_index, r.resource_type, r.resource_id) for r in res] == [("good.json", 0, "Patient", "lighthouse-7")]
     bad = sorted(r.file_path.split("/")[-1] for r in bundles.unreadable_bundles(land).collect())
-    assert bad == ["array.json", "truncated.json"]
+    assert bad == ["array.json", "more.json", "nothing.json", "pair.json", "quotes.json", "truncated.json"]
 
 
 def test_each_row_keeps_its_own_file(spark):

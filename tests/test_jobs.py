@@ -127,22 +127,18 @@ def sf01(data_root):
     return os.path.join(data_root, "sf0.1")
 
 
-def test_materialize_if_large_switches_on_source_size(spark, sf001):
-    from clinlake.session import materialize_if_large, source_bytes
-
-    df = spark.range(10).withColumnRenamed("id", "x")
-    source = f"{sf001}/bundles.parquet"
-    assert source_bytes(spark, source) > 0
-    kept = materialize_if_large(df, "test", source)
-    assert kept is df
-    written = materialize_if_large(df, "test", source, min_bytes=0)
-    assert written is not df and sorted(r.x for r in written.collect()) == list(range(10))
-    assert "parquet" in written._jdf.queryExecution().executedPlan().toString().lower()
-
-
 def test_cross_zone_query_joins_the_zones(spark, sf001):
     out = jobs.cross_zone_query(spark, sf001)
     rows = out.collect()
     assert "embedding_dim" in out.columns and all(r.embedding_dim == 32 for r in rows)
     visible = {r.patient_id for r in jobs.current_rows(spark, sf001, "patients").collect()}
     assert rows and all(r.patient_id in visible for r in rows)
+    assert len({r.patient_id for r in rows}) == len(rows)
+
+
+def test_catalog_jobs_leave_existing_tables_alone(spark, sf0001, tmp_path):
+    spark.sql("CREATE DATABASE IF NOT EXISTS embeddings")
+    spark.range(3).write.mode("overwrite").option("path", str(tmp_path / "own")).saveAsTable("embeddings.patient_embeddings")
+    jobs.table_catalog(spark, sf0001).collect()
+    jobs.cross_zone_query(spark, sf0001).collect()
+    assert spark.table("embeddings.patient_embeddings").count() == 3

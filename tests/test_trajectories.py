@@ -96,3 +96,13 @@ def test_rule_violations(spark):
         ("d", None, "7", "medication", "rx", "D1", t)], EVENTS_DDL)
     got = sorted(tuple(r) for r in rules.rule_violations(ev, edges).collect())
     assert got == [("a", "order", "PROC1", "E11", 3.0), ("c", "interaction", "D1", "D2", 2.5)]
+
+
+def test_events_without_a_code_system_are_kept(spark):
+    from clinlake.operators.trajectories import code_vocabulary, patient_sequences
+
+    rows = [("only", "c", "x1", None, None, "A"), ("both", "c", "x2", None, "s", "A"), ("both", "c", "x3", None, None, "B")]
+    events = spark.createDataFrame(rows, "patient_id string, kind string, event_id string, encounter_id string, system string, code string") \
+        .selectExpr("*", "timestamp'2025-01-01 00:00:00' AS ts")
+    found = {r.patient_id: r for r in patient_sequences(events, code_vocabulary(events)).collect()}
+    assert set(found) == {"only", "both"} and len(found["both"][1]) == len(found["only"][1]) + 1
