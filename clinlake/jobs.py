@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinlake.operators import analytics, cohorts, events, flatten, models, privacy, quality, rules, trajectories
+from clinlake.operators import analytics, cohorts, events, flatten, models, privacy, profiles, quality, rules, trajectories
 from clinlake.plans import catalog, ingest, pretraining, release
 from clinlake.session import materialize, new_scratch_dir
 from clinlake.sources import bundles as bundle_source
@@ -496,3 +496,14 @@ def order_pretraining_examples(spark: SparkSession, data_dir: str, seed: str = P
     vocab = materialize(trajectories.code_vocabulary(ev), "vocabulary")
     seqs = materialize(trajectories.patient_sequences(ev, vocab), "sequences")
     return pretraining.order_pretraining_examples(seqs, vocab, knowledge(spark, data_dir), seed)
+
+
+# ---------------------------------------------------------------- profiles
+def encounter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each patient's visible encounters by class: how many, how long and when."""
+    return profiles.encounter_summary(current_rows(spark, data_dir, "encounters"))
+
+
+def observation_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each patient's latest visible value of every kind of observation."""
+    return profiles.observation_latest(current_rows(spark, data_dir, "observations"))
