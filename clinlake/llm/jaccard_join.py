@@ -28,6 +28,7 @@ from clinlake.session import materialize
 
 WORDS = 5
 PERCENT = 80
+_PARTS = 3  # of a group; similar sets agree in all but one
 _BLOCK = 1000  # documents that are held together when looking for more links
 _SEEN = 1 << 18  # set keys that a task remembers, to emit the signatures of copies once
 
@@ -36,7 +37,7 @@ def size_bands(largest: int, percent: int) -> np.ndarray:
     """Upper size limits of the bands: similar sets lie in one band or in adjacent ones."""
     limits = [0]
     while limits[-1] < largest:
-        limits.append(max(limits[-1] + 1, (limits[-1] + 1) * 10_000 // percent**2))
+        limits.append(max(limits[-1] + 1, (limits[-1] + 1) * 100 // percent))
     return np.array(limits[1:])
 
 
@@ -55,20 +56,20 @@ def signatures(values: np.ndarray, rows: np.ndarray, n_rows: int, percent: int,
     Sets so small that similar means equal get none: :func:`set_keys` joins them.
     """
     sizes = np.bincount(rows, minlength=n_rows)
-    limits = size_bands(int(sizes.max(initial=0)) * 100 // percent + 1, percent)
+    limits = size_bands(int(sizes.max(initial=0)), percent)
     band = np.searchsorted(limits, sizes)
-    # A set near the upper end of its band also enters the next one.
-    near = (sizes * 100 >= (limits[band] + 1) * percent) & (sizes > 0)
-    entry_row = np.concatenate([np.flatnonzero(sizes), np.flatnonzero(near)])
-    entry_band = np.concatenate([band[sizes > 0], band[near] + 1])
-    limits = size_bands(int(limits[-1]) + 1, percent)
-    differ = 2 * limits[entry_band] * (100 - percent) // (100 + percent)
+    # Sets meet in the band of the smaller one, so each also enters the band below its own.
+    larger = (band > 0) & (sizes * percent <= limits[np.maximum(band, 1) - 1] * 100)
+    entry_row = np.concatenate([np.flatnonzero(sizes), np.flatnonzero(larger)])
+    entry_band = np.concatenate([band[sizes > 0], band[larger] - 1])
+    both = limits[entry_band] + limits[entry_band] * 100 // percent
+    differ = both * (100 - percent) // (100 + percent)
     entry_row, entry_band, differ = (x[differ > 0] for x in (entry_row, entry_band, differ))
     groups = differ // 2 + 1
-    spare = groups // 16  # each of two sets may leave out that many: one common group is still left
+    spare = groups // 8  # each of two sets may leave out that many: one common group is still left
     groups += 2 * spare
     base = np.cumsum(groups) - groups
-    sums = np.zeros(int(groups.sum()) * 3, np.uint64)
+    sums = np.zeros(int(groups.sum()) * _PARTS, np.uint64)
     counts = np.zeros(len(sums), np.int64)
     # Elements of each entry: the row's slice of ``values``.
     first = np.cumsum(sizes) - sizes
@@ -78,21 +79,21 @@ def signatures(values: np.ndarray, rows: np.ndarray, n_rows: int, percent: int,
                      + np.repeat(first[entry_row], lengths)]
     place = mix(element + np.uint64(0xD1B54A32D192ED03 * (seed * 2 + 1) % (1 << 64)))
     group = (place >> np.uint64(34)).astype(np.int64) * groups[entry] >> 30
-    part = (place & np.uint64(0xFFFFFFF)).astype(np.int64) % 3
-    slot = (base[entry] + group) * 3 + part
+    part = (place & np.uint64(0xFFFFFFF)).astype(np.int64) % _PARTS
+    slot = (base[entry] + group) * _PARTS + part
     np.add.at(sums, slot, mix(element))
     np.add.at(counts, slot, 1)
-    sums, counts = sums.reshape(-1, 3), counts.reshape(-1, 3)
+    sums, counts = sums.reshape(-1, _PARTS), counts.reshape(-1, _PARTS)
     sums, counts = sums.sum(1, keepdims=True) - sums, counts.sum(1, keepdims=True) - counts
     owner = np.repeat(np.arange(len(entry_row)), groups)
     number = np.arange(len(owner)) - base[owner]
     emptiest = np.lexsort((counts.min(1), owner))
     kept = np.sort(emptiest[number >= spare[owner]])
     owner, number, sums, counts = owner[kept], number[kept], sums[kept], counts[kept]
-    where = (entry_band[owner] * (1 << 32) + number).astype(np.uint64)[:, None] * np.uint64(6) \
-        + np.arange(3, dtype=np.uint64) + np.uint64(3 * seed)
+    where = (entry_band[owner] * (1 << 32) + number).astype(np.uint64)[:, None] * np.uint64(2 * _PARTS) \
+        + np.arange(_PARTS, dtype=np.uint64) + np.uint64(_PARTS * seed)
     found = mix(sums + mix(where)).ravel()
-    of_row, empty = np.repeat(entry_row[owner], 3), counts.ravel() == 0
+    of_row, empty = np.repeat(entry_row[owner], _PARTS), counts.ravel() == 0
     if seed or not empty.any():
         return found, of_row
     weak, weak_row = found[empty], of_row[empty]
