@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -119,30 +121,17 @@ def embedding_rollup(embeddings: DataFrame, dims: Sequence[str] = ROLLUP_DIMS, m
     """Count and element-wise mean embedding at every level of the dimension hierarchy.
 
     Level 0 is all rows, level ``i`` groups by the first ``i`` dimensions.
-    Exact repeated rows count once.  Vectors are exploded to (position,
-    value) so the means are ordinary grouped averages over grouping sets; the
-    per-group vector is reassembled from at most one value per position.
+    Exact repeated rows count once.  Vectors are averaged whole within the finest
+    groups; the coarser levels combine those few means, weighted by their counts.
     """
     rows = embeddings.filter(F.col("model_version") == model_version).distinct()
-    exploded = rows.select(*dims, F.posexplode("embedding").alias("pos", "v"))
-    exploded.createOrReplaceTempView("_clinlake_rollup_input")
-    dims_sql = ", ".join(dims)
-    sets = ", ".join("(" + ", ".join([*dims[:i], "pos"]) + ")" for i in range(len(dims), -1, -1))
-    spark = rows.sparkSession
-    agg = spark.sql(f"""
-        SELECT {dims_sql}, pos, {len(dims)} - ({" + ".join(f"grouping({d})" for d in dims)}) AS level,
-               avg(CAST(v AS DOUBLE)) AS mean_v, count(*) AS n
-        FROM _clinlake_rollup_input
-        GROUP BY GROUPING SETS ({sets})
-    """)
-    per_group = agg.groupBy("level", *dims).agg(
-        F.array_sort(F.collect_list(F.struct("pos", "mean_v"))).alias("vals"),
-        F.max("n").alias("n"),
-    )
-    return per_group.select(
-        F.col("level").cast("int").alias("level"), *dims, F.col("n").cast("bigint").alias("n"),
-        F.transform("vals", lambda e: e["mean_v"]).alias("mean_embedding"),
-    )
+    vector = array_to_vector(F.col("embedding").cast("array<double>"))
+    finest = rows.groupBy(*dims).agg(F.count(F.lit(1)).alias("n"), Summarizer.mean(vector).alias("mean"))
+    levels = finest.rollup(*dims).agg(
+        (F.lit(len(dims)) - sum(F.grouping(d).cast("int") for d in dims)).alias("level"),
+        F.sum("n").alias("n"), Summarizer.mean(F.col("mean"), F.col("n").cast("double")).alias("mean"))
+    return levels.select(F.col("level").cast("int").alias("level"), *dims, "n",
+                         vector_to_array("mean").alias("mean_embedding"))
 
 
 def endpoint_labels(encounters: DataFrame, events: DataFrame, readmit_days: int = 30,

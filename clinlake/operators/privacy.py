@@ -228,23 +228,19 @@ def mondrian_buckets(records: DataFrame, quasi_ids: Sequence[str] = MONDRIAN_QUA
     whole population (ties to the earlier one), splits at its
     ``ceil(n/2)``-th smallest value into ``L`` (<= median) and ``R``, and keeps
     the split only when both halves have at least ``k`` rows and ``l`` distinct
-    sensitive values.  Medians come from per-bucket value counts, so no bucket
-    is ever sorted in one task; every round is written out to keep plans short.
+    sensitive values.  Records with equal values share a bucket, so only the
+    distinct combinations and their counts are split; the records themselves are
+    joined with their combination's bucket once, at the end.
     """
-    from pyspark.sql.window import Window
-
-    complete = F.lit(True)
-    for c in (*quasi_ids, sensitive):
-        complete = complete & F.col(c).isNotNull()
-    base = records.select(key, *quasi_ids, sensitive, complete.alias("_in"))
-    included = base.filter("_in")
-    spans = included.agg(*[(F.max(c) - F.min(c)).cast("double").alias(f"_span{i}") for i, c in enumerate(quasi_ids)]).first()
+    values = [*quasi_ids, sensitive]
+    base = records.select(key, *values)
+    state = materialize(base.dropna(subset=values).groupBy(*values).agg(F.count(F.lit(1)).alias("_w"))
+                        .select("*", F.lit("R").alias("bucket"), F.lit(True).alias("_open")), "mondrian")
+    spans = state.agg(*[(F.max(c) - F.min(c)).cast("double").alias(f"_span{i}") for i, c in enumerate(quasi_ids)]).first()
     spans = [spans[f"_span{i}"] or 0.0 for i in range(len(quasi_ids))]
-    state = materialize(included.select(key, *quasi_ids, sensitive, F.lit("R").alias("bucket"),
-                                        F.lit(True).alias("_open")), "mondrian")
     for _ in range(max_depth):
         open_rows = state.filter("_open")
-        stats = open_rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("_n"), *[
+        stats = open_rows.groupBy("bucket").agg(F.sum("_w").alias("_n"), *[
             (F.max(c) - F.min(c)).cast("double").alias(f"_r{i}") for i, c in enumerate(quasi_ids)])
         norm = [F.when(F.lit(spans[i]) > 0, F.col(f"_r{i}") / F.lit(spans[i])).otherwise(F.lit(0.0))
                 for i in range(len(quasi_ids))]
@@ -259,25 +255,24 @@ def mondrian_buckets(records: DataFrame, quasi_ids: Sequence[str] = MONDRIAN_QUA
         for i, c in enumerate(quasi_ids):
             value = F.when(F.col("_dim") == i, F.col(c).cast("double")).otherwise(value)
         rows = open_rows.join(stats, "bucket").withColumn("_v", value)
-        counts = rows.groupBy("bucket", "_n", "_v").agg(F.count(F.lit(1)).alias("_c"))
+        counts = rows.groupBy("bucket", "_n", "_v").agg(F.sum("_w").alias("_c"))
         cum = counts.withColumn("_cum", F.sum("_c").over(
             Window.partitionBy("bucket").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)))
         medians = cum.filter(F.col("_cum") >= F.ceil(F.col("_n") / 2)).groupBy("bucket").agg(F.min("_v").alias("_m"))
         sided = rows.join(medians, "bucket").withColumn("_side", F.when(F.col("_v") <= F.col("_m"), "L").otherwise("R"))
-        halves = sided.groupBy("bucket", "_side").agg(F.count(F.lit(1)).alias("_hn"),
+        halves = sided.groupBy("bucket", "_side").agg(F.sum("_w").alias("_hn"),
                                                        F.count_distinct(sensitive).alias("_hs"))
         ok = halves.groupBy("bucket").agg(
             (F.count(F.lit(1)) == 2) & F.min(F.col("_hn") >= k) & F.min(F.col("_hs") >= l_value)).toDF("bucket", "_split")
-        decided = sided.join(ok, "bucket")
-        reopened = decided.select(key, *quasi_ids, sensitive,
-                                  F.when(F.col("_split"), F.concat("bucket", "_side")).otherwise(F.col("bucket")).alias("bucket"),
-                                  F.col("_split").alias("_open"))
+        reopened = sided.join(ok, "bucket").select(
+            *values, "_w", F.when(F.col("_split"), F.concat("bucket", "_side")).otherwise(F.col("bucket")).alias("bucket"),
+            F.col("_split").alias("_open"))
         state = materialize(state.filter(~F.col("_open")).unionByName(reopened), "mondrian")
-        if state.filter("_open").limit(1).count() == 0:
+        if state.filter("_open").isEmpty():
             break
-    done = state.select(key, F.col("bucket").alias("bucket_id"))
-    excluded = base.filter(~F.col("_in")).select(key, F.lit(EXCLUDED_BUCKET).alias("bucket_id"))
-    out = done.unionByName(excluded)
+    # A record that lacks a value matches no combination.
+    out = base.join(state.select(*values, "bucket"), values, "left") \
+        .select(key, F.coalesce("bucket", F.lit(EXCLUDED_BUCKET)).alias("bucket_id"))
     return out.select(key, "bucket_id", F.when(F.col("bucket_id") == EXCLUDED_BUCKET, -1)
                       .otherwise(F.length("bucket_id") - 1).cast("int").alias("depth"))
 

@@ -3,8 +3,9 @@
 Coded events become per-patient token sequences (at most 512 positions, the
 first a summary token), which are then masked for masked-code prediction or
 permuted for order-change detection.  Every random choice is a keyed hash of
-(seed, patient, position), so reruns agree on any partitioning, and all
-per-sequence work runs as SQL higher-order functions inside the JVM.
+(seed, patient, position), so reruns agree on any partitioning.  Work on single
+positions runs as SQL higher-order functions inside the JVM, work on pairs of
+positions in NumPy (:mod:`clinlake.functions.pairs`).
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from clinlake.functions import pairs
 from clinlake.operators.ranking import global_row_number
 
 PAD_TOKEN, SUMMARY_TOKEN, MASK_TOKEN = 0, 1, 2
@@ -100,79 +102,46 @@ def swap_random_codes(sequences: DataFrame, seed: str = "swap") -> DataFrame:
 
     Position ``i`` is drawn with weight equal to its number of eligible
     partners ``j > i``, then ``j`` uniformly among them, which makes every
-    eligible pair equally likely without listing all pairs.
+    eligible pair equally likely.
     """
     seed = _check_seed(seed)
-    n = "size(tokens)"
-    partners = f"filter(sequence(1, {n} - 1), j -> j > i AND visits[j] != visits[i] AND tokens[j] != tokens[i])"
-    df = sequences.withColumn("_cnt", F.expr(
-        f"IF({n} < 3, array(), transform(sequence(0, {n} - 1), i -> IF(i = 0, 0, size({partners}))))"))
-    df = df.withColumn("_total", F.expr("aggregate(_cnt, 0L, (acc, c) -> acc + c)"))
-    u1 = _uniform_sql(seed, "code_i", "patient_id")
-    u2 = _uniform_sql(seed, "code_j", "patient_id")
-    df = df.withColumn("_r", F.expr(f"CAST(floor({u1} * _total) AS BIGINT)"))
-    df = df.withColumn("_i", F.expr(
-        "array_position(transform(_cnt, (c, k) -> aggregate(slice(_cnt, 1, k + 1), 0L, (a, x) -> a + x) > _r), true) - 1"))
-    i_partners = partners.replace("i AND", "_i AND").replace("[i]", "[_i]")
-    df = df.withColumn("_js", F.expr(f"IF(_total > 0, {i_partners}, array())"))
-    df = df.withColumn("_j", F.expr(f"IF(_total > 0, element_at(_js, CAST(floor({u2} * size(_js)) AS INT) + 1), -1)"))
-    swapped = F.expr(f"IF(_total > 0, {_swap('tokens', '_i', '_j')}, tokens)")
-    return df.select("patient_id", swapped.alias("tokens"), "visits",
-                     F.when(F.col("_total") > 0, 1).otherwise(0).alias("label"))
-
-
-def first_positions(sequences: DataFrame) -> DataFrame:
-    """(patient_id, token, first position >= 1) for every distinct code token."""
-    exploded = sequences.select("patient_id", F.posexplode("tokens").alias("pos", "token")).filter(F.col("pos") >= 1)
-    return exploded.groupBy("patient_id", "token").agg(F.min("pos").alias("first"))
+    u1 = F.expr(_uniform_sql(seed, "code_i", "patient_id"))
+    u2 = F.expr(_uniform_sql(seed, "code_j", "patient_id"))
+    draw = F.pandas_udf(pairs.drawn_pairs, "i int, j int")
+    return _exchange_codes(sequences.withColumn("best", draw("tokens", "visits", u1, u2)))
+
+
+def _exchange_codes(df: DataFrame) -> DataFrame:
+    """Exchange the tokens at ``best.i`` and ``best.j``, where there are such positions."""
+    found = F.col("best.i").isNotNull()
+    swapped = F.expr(f"IF(best.i IS NULL, tokens, {_swap('tokens', 'best.i', 'best.j')})")
+    return df.select("patient_id", swapped.alias("tokens"), "visits", F.when(found, 1).otherwise(0).alias("label"))
 
 
 def pair_order_stats(sequences: DataFrame) -> DataFrame:
     """``a < b`` token pairs with ``one_sided`` order strength across patients.
 
     ``c(a, b)`` counts patients whose first ``a`` precedes their first ``b``.
-    Sequences are capped at 512 positions, so each patient contributes at most
-    C(511, 2) pairs; counts are combined map-side before the shuffle.
+    Tasks count the pairs of their own sequences before the shuffle.
     """
-    fp = first_positions(sequences)
-    x = fp.alias("x")
-    y = fp.alias("y")
-    pairs = x.join(y, (F.col("x.patient_id") == F.col("y.patient_id")) & (F.col("x.token") < F.col("y.token"))) \
-        .select(F.col("x.token").alias("a"), F.col("y.token").alias("b"),
-                (F.col("x.first") < F.col("y.first")).cast("int").alias("ab"))
-    stats = pairs.groupBy("a", "b").agg(F.sum("ab").alias("c_ab"), F.sum(1 - F.col("ab")).alias("c_ba"))
+    counts = sequences.select("tokens").mapInPandas(pairs.order_counts, pairs.ORDER_DDL)
+    stats = counts.groupBy("a", "b").agg(F.sum("c_ab").alias("c_ab"), F.sum("c_ba").alias("c_ba"))
     return stats.select("a", "b", (F.abs(F.col("c_ab") - F.col("c_ba")) / (F.col("c_ab") + F.col("c_ba")))
                         .cast("double").alias("one_sided"))
 
 
-def _position_pairs(sequences: DataFrame) -> DataFrame:
-    """Eligible position pairs i < j (different visits and tokens) with their tokens."""
-    exploded = sequences.select("patient_id", F.posexplode(F.arrays_zip("tokens", "visits")).alias("pos", "e")) \
-        .filter(F.col("pos") >= 1).select("patient_id", "pos", F.col("e.tokens").alias("tok"), F.col("e.visits").alias("visit"))
-    x = exploded.alias("x")
-    y = exploded.alias("y")
-    return x.join(y, (F.col("x.patient_id") == F.col("y.patient_id")) & (F.col("x.pos") < F.col("y.pos"))
-                  & (F.col("x.visit") != F.col("y.visit")) & (F.col("x.tok") != F.col("y.tok"))) \
-        .select(F.col("x.patient_id").alias("patient_id"), F.col("x.pos").alias("i"), F.col("y.pos").alias("j"),
-                F.col("x.tok").alias("ti"), F.col("y.tok").alias("tj"),
-                F.col("x.visit").alias("vi"), F.col("y.visit").alias("vj"))
-
-
-def _with_scores(pairs: DataFrame, stats: DataFrame) -> DataFrame:
-    keyed = pairs.withColumn("a", F.least("ti", "tj")).withColumn("b", F.greatest("ti", "tj"))
-    return keyed.join(stats, ["a", "b"], "left").withColumn("score", F.coalesce("one_sided", F.lit(0.0)))
+def _scored(sequences: DataFrame, stats: DataFrame, make, ddl: str) -> DataFrame:
+    """The token pairs that ``make`` finds in each sequence, with their order strength."""
+    found = sequences.select("patient_id", "tokens", "visits").mapInPandas(make, ddl)
+    return found.join(stats, ["a", "b"], "left").withColumn("score", F.coalesce("one_sided", F.lit(0.0)))
 
 
 def swap_conditional_codes(sequences: DataFrame, stats: DataFrame | None = None) -> DataFrame:
     """Swap the eligible code pair with the most one-sided corpus order (ties: smallest i, j)."""
     stats = pair_order_stats(sequences) if stats is None else stats
-    scored = _with_scores(_position_pairs(sequences), stats)
-    best = scored.groupBy("patient_id").agg(
+    best = _scored(sequences, stats, pairs.code_pairs, pairs.CODE_DDL).groupBy("patient_id").agg(
         F.max_by(F.struct("i", "j"), F.struct("score", -F.col("i"), -F.col("j"))).alias("best"))
-    joined = sequences.join(best, "patient_id", "left")
-    swapped = F.expr(f"IF(best IS NULL, tokens, {_swap('tokens', 'best.i', 'best.j')})")
-    return joined.select("patient_id", swapped.alias("tokens"), "visits",
-                         F.when(F.col("best").isNotNull(), 1).otherwise(0).alias("label"))
+    return _exchange_codes(sequences.join(best, "patient_id", "left"))
 
 
 def _exchange_visits(df: DataFrame, v1: str, v2: str) -> DataFrame:
@@ -206,11 +175,11 @@ def swap_conditional_visits(sequences: DataFrame, stats: DataFrame | None = None
     smallest second visit; weights are compared at 9 decimals.
     """
     stats = pair_order_stats(sequences) if stats is None else stats
-    scored = _with_scores(_position_pairs(sequences), stats)
+    scored = _scored(sequences, stats, pairs.visit_pairs, pairs.VISIT_DDL)
     # Weights are rounded to 9 decimals: sums of the same scores taken in a
     # different order differ in the last bits, which must not break true ties.
-    weights = scored.groupBy("patient_id", F.least("vi", "vj").alias("u"), F.greatest("vi", "vj").alias("v")) \
-        .agg(F.round(F.sum("score"), WEIGHT_DECIMALS).alias("w"))
+    weights = scored.groupBy("patient_id", "u", "v") \
+        .agg(F.round(F.sum(F.col("n") * F.col("score")), WEIGHT_DECIMALS).alias("w"))
     best = weights.groupBy("patient_id").agg(
         F.max_by(F.struct("u", "v", "w"), F.struct("w", -F.col("u"), -F.col("v"))).alias("best"))
     df = sequences.withColumn("_nv", F.expr("aggregate(visits, 0, (a, v) -> greatest(a, v))")) \
