@@ -198,6 +198,13 @@ def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.validation_report({t: wh.current_rows(t, visible) for t in TABLE_NAMES})
 
 
+def warehouse_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated ids and references to missing rows across the visible warehouse."""
+    wh = warehouse(spark, data_dir)
+    visible = wh.current_visible()
+    return quality.warehouse_integrity({t: wh.current_rows(t, visible) for t in TABLE_NAMES})
+
+
 # ---------------------------------------------------------------- clinical records
 def latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest copy of every clinical resource in the landing zone.
@@ -317,6 +324,11 @@ def endpoint_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.endpoint_labels(analytics.latest_encounters(lat), events.coded_events(lat))
 
 
+def progression_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of diabetes patients still free of retinopathy, by month since their diagnosis."""
+    return analytics.progression_curve(coded_events(spark, data_dir))
+
+
 # ---------------------------------------------------------------- trajectories and rules
 def knowledge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored code hierarchy and clinical rules."""
@@ -418,7 +430,7 @@ def partition_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_scratch_dir(spark, "embeddings-by-group")
     writers.write_partitioned(embeddings(spark, data_dir), path, EMBEDDING_PARTITIONS)
     cols = [c.split()[0] for c in EMBEDDING_DDL.split(", ")]
-    return spark.read.schema(EMBEDDING_DDL).parquet(path).select(*cols)
+    return writers.read_partitioned(spark, path, EMBEDDING_DDL, EMBEDDING_PARTITIONS).select(*cols)
 
 
 # ---------------------------------------------------------------- loads

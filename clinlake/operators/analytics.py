@@ -185,6 +185,28 @@ def endpoint_labels(encounters: DataFrame, events: DataFrame, readmit_days: int
     )
 
 
+def progression_curve(events: DataFrame, early_prefix: str = "E11.9", late_prefix: str = "E11.3") -> DataFrame:
+    """Kaplan-Meier estimate of staying free of a later diagnosis, by 30-day month since the earlier one.
+
+    Patients whose record ends without the later diagnosis count as censored at their last event.
+    Patients are reduced to counts per month first; only those few rows are accumulated in order.
+    """
+    def first(prefix: str) -> Column:
+        return F.min(F.when((F.col("kind") == "diagnosis") & F.col("code").startswith(prefix), F.col("ts")))
+
+    people = events.filter(F.col("ts").isNotNull() & F.col("patient_id").isNotNull()).groupBy("patient_id").agg(
+        first(early_prefix).alias("start"), first(late_prefix).alias("late"), F.max("ts").alias("last"))
+    cohort = people.filter(F.col("start").isNotNull() & (F.col("late").isNull() | (F.col("late") > F.col("start"))))
+    stayed = F.unix_micros(F.coalesce("late", "last")) - F.unix_micros("start")
+    months = cohort.groupBy(F.floor(stayed / F.lit(30 * 86400 * 1_000_000)).cast("int").alias("month")).agg(
+        F.count("late").alias("n_events"), F.count_if(F.col("late").isNull()).alias("n_censored"))
+    later = Window.orderBy("month").rowsBetween(0, Window.unboundedFollowing)
+    so_far = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return months.withColumn("at_risk", F.sum(F.col("n_events") + F.col("n_censored")).over(later)).select(
+        "month", "at_risk", "n_events", "n_censored",
+        F.product(1 - F.col("n_events") / F.col("at_risk")).over(so_far).alias("event_free"))
+
+
 def latest_encounters(latest: DataFrame) -> DataFrame:
     """Encounters from the latest-copy resource frame of :mod:`clinlake.operators.events`."""
     from clinlake.functions.parsing import parse_instant, ref_id
@@ -251,6 +273,21 @@ SELECT p.patient_id,
        max(CASE WHEN class_code = 'IMP' AND epoch(period_end) - epoch(period_start) > 7 * 86400 THEN 1 ELSE 0 END) AS prolonged_stay
 FROM enc_ok p GROUP BY p.patient_id"""
 
+PROGRESSION_CURVE_SELECT = """
+, people AS (
+  SELECT min(ts) FILTER (WHERE kind = 'diagnosis' AND starts_with(code, 'E11.9')) AS s,
+         min(ts) FILTER (WHERE kind = 'diagnosis' AND starts_with(code, 'E11.3')) AS e, max(ts) AS l
+  FROM coded_events WHERE ts IS NOT NULL AND patient_id IS NOT NULL GROUP BY patient_id
+),
+stays AS (SELECT CAST(floor((epoch_us(coalesce(e, l)) - epoch_us(s)) / 2592000000000) AS INTEGER) AS month, e
+          FROM people WHERE s IS NOT NULL AND (e IS NULL OR e > s)),
+months AS (
+  SELECT month, (SELECT count(*) FROM stays x WHERE x.month >= y.month) AS at_risk,
+         count(e) AS n_events, count(*) - count(e) AS n_censored
+  FROM stays y GROUP BY month
+)
+SELECT *, (SELECT product(1 - x.n_events / x.at_risk) FROM months x WHERE x.month <= m.month) AS event_free FROM months m"""
+
 EMBEDDING_ROLLUP_SQL = """
 WITH rows AS (SELECT DISTINCT * FROM patient_embeddings WHERE model_version = 'v1'),
 x AS (SELECT age_group, diagnosis_category, medication_class, unnest(embedding) AS v,

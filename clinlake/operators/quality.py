@@ -10,6 +10,7 @@ offending row fails a check.  ``in_set`` and ``length`` ignore nulls;
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -130,6 +131,51 @@ def validation_report(tables: Mapping[str, DataFrame]) -> DataFrame:
         out = out.unionByName(p)
     return out
 
+
+UNIQUE_IDS = {"patients": "patient_id", "encounters": "encounter_id", "conditions": "condition_id",
+              "observations": "observation_id", "procedures": "procedure_id"}
+REFERENCES = (("encounters", "patient_id", "patients"), ("conditions", "patient_id", "patients"),
+              ("observations", "patient_id", "patients"), ("procedures", "patient_id", "patients"),
+              ("conditions", "encounter_id", "encounters"), ("observations", "encounter_id", "encounters"))
+
+
+def warehouse_integrity(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per check: ids that occur more than once, references whose row is missing.
+
+    Nulls are ignored.  Rows are counted per value first, so a value that most rows share
+    costs no more than any other in the join with the referenced ids.
+    """
+    def counted(table: str, column: str) -> DataFrame:
+        return tables[table].filter(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(F.count("*").alias("n"))
+
+    def result(values: DataFrame, table: str, check: str, column: str) -> DataFrame:
+        rows = F.coalesce(F.sum(F.when(F.col("bad"), F.col("n"))), F.lit(0))
+        return values.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("element_count"), rows.alias("unexpected_count"),
+                          F.count_if("bad").alias("unexpected_values")).select(
+            F.lit(table).alias("table_name"), F.lit(check).alias("check"), F.lit(column).alias("column_name"),
+            "element_count", "unexpected_count", "unexpected_values", (F.col("unexpected_count") == 0).alias("success"))
+
+    parts = [result(counted(t, c).withColumn("bad", F.col("n") > 1), t, "unique", c) for t, c in UNIQUE_IDS.items()]
+    for table, column, target in REFERENCES:
+        known = counted(target, UNIQUE_IDS[target]).select("value", F.lit(True).alias("known"))
+        values = counted(table, column).join(known, "value", "left").withColumn("bad", F.col("known").isNull())
+        parts.append(result(values, table, "reference", column))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def warehouse_integrity_sql(current_rows_sql) -> str:
+    """Reference SQL (DuckDB) for :func:`warehouse_integrity` over visible rows."""
+    def one(table: str, check: str, column: str, bad: str) -> str:
+        return (f"SELECT '{table}' AS table_name, '{check}' AS \"check\", '{column}' AS column_name, count(*) AS element_count, "
+                f"count(*) FILTER (WHERE {bad}) AS unexpected_count, count(DISTINCT {column}) FILTER (WHERE {bad}) AS unexpected_values, "
+                f"count(*) FILTER (WHERE {bad}) = 0 AS success FROM v_{table} WHERE {column} IS NOT NULL")
+
+    views = ", ".join(f"v_{t} AS ({current_rows_sql(t)})" for t in UNIQUE_IDS)
+    parts = [one(t, "unique", c, f"{c} IN (SELECT {c} FROM v_{t} GROUP BY {c} HAVING count(*) > 1)") for t, c in UNIQUE_IDS.items()]
+    parts += [one(t, "reference", c, f"{c} NOT IN (SELECT {c} FROM v_{to} WHERE {c} IS NOT NULL)") for t, c, to in REFERENCES]
+    return f"WITH {views} " + " UNION ALL ".join(parts)
+
+
 def violation_sql(check: Check) -> str:
     """Reference SQL (DuckDB) predicate for rows that violate ``check``."""
     c = check.column

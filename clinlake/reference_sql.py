@@ -7,7 +7,7 @@ Spark job returns.  The test suite compares the two.
 
 from __future__ import annotations
 
-from clinlake.operators import analytics, cohorts, events, flatten, privacy, rules, trajectories
+from clinlake.operators import analytics, cohorts, events, flatten, privacy, quality, rules, trajectories
 from clinlake.plans import catalog, ingest
 from clinlake.sources import warehouse, writers
 
@@ -25,6 +25,8 @@ COOCCURRENCE_CORRELATION_SQL = _RECORDS + ",\n" + _FLAGS + _PAIRS
 ENDPOINT_LABELS_SQL = _EVENTS + ",\n" + analytics.ENDPOINT_LABELS_BLOCK.format(
     patient=flatten.sql_ref("$.subject.reference"), start=flatten.sql_instant("$.period.start"),
     end=flatten.sql_instant("$.period.end")) + analytics.ENDPOINT_LABELS_SELECT
+PROGRESSION_CURVE_SQL = _EVENTS + analytics.PROGRESSION_CURVE_SELECT
+WAREHOUSE_INTEGRITY_SQL = quality.warehouse_integrity_sql(warehouse.current_rows_sql)
 EMBEDDING_ROLLUP_SQL = analytics.EMBEDDING_ROLLUP_SQL
 CODE_VOCABULARY_SQL = _EVENTS + trajectories.CODE_VOCABULARY_SELECT
 
@@ -104,6 +106,8 @@ BY_QUERY = {
     "mutual_information": MUTUAL_INFORMATION_SQL,
     "cooccurrence_correlation": COOCCURRENCE_CORRELATION_SQL,
     "endpoint_labels": ENDPOINT_LABELS_SQL,
+    "progression_curve": PROGRESSION_CURVE_SQL,
+    "warehouse_integrity": WAREHOUSE_INTEGRITY_SQL,
     "embedding_rollup": EMBEDDING_ROLLUP_SQL,
     "code_vocabulary": CODE_VOCABULARY_SQL,
 }

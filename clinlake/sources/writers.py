@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str], mode: str = "errorifexists") -> None:
@@ -14,10 +14,22 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str], m
 
     Rows of one partition are brought together, and adaptive execution splits
     large partitions, so files get an even size whatever the share of a value.
+    Folder names cannot tell empty text from null, so empty text is written as ``~`` and
+    text that starts with ``~`` gets one more; :func:`read_partitioned` undoes this.
     """
+    texts = {c: F.when((F.col(c) == "") | F.col(c).startswith("~"), F.concat(F.lit("~"), c)).otherwise(F.col(c))
+             for c in partition_cols if df.schema[c].dataType == StringType()}
+    df = df.withColumns(texts)
     df.hint("rebalance", *partition_cols).write.mode(mode).partitionBy(*partition_cols).parquet(path)
 
 
+def read_partitioned(spark: SparkSession, path: str, schema: str, partition_cols: Sequence[str]) -> DataFrame:
+    """Read what :func:`write_partitioned` wrote under text columns; filters on them still prune folders."""
+    stored = spark.read.schema(schema).parquet(path)
+    texts = {c: F.when(F.col(c).startswith("~"), F.substring(c, 2, 1 << 30)).otherwise(F.col(c)) for c in partition_cols}
+    return stored.withColumns(texts)
+
+
 def month_of(column: str) -> F.Column:
     """``yyyy-MM`` of a timestamp column, in UTC."""
     return F.date_format(F.col(column), "yyyy-MM")

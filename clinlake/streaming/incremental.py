@@ -1,8 +1,9 @@
 """Incremental ingest: load each newly landed bundle file exactly once.
 
-The landing folder is a Structured Streaming file source (one whole JSON
-document per file, declared schema), so Spark's checkpoint records which file
-paths were processed; a re-uploaded copy under another path is a new file.
+Bundles arrive as JSON files (:func:`landing_files_stream`) or as files of a
+landing table (:func:`landing_table_stream`).  Either is a Structured Streaming
+file source with a declared schema, so Spark's checkpoint records which paths
+were processed; a re-uploaded copy under another path is a new file.
 Each micro-batch goes through the same validation gate as the daily load,
 with the micro-batch as the load.  A re-executed micro-batch (after a crash
 between the write and the checkpoint commit) is recognised by its batch id
@@ -24,8 +25,14 @@ from clinlake.sources.warehouse import Warehouse
 INVENTORY_DDL = "file_path string, landing_date date, readable boolean, n_resources int"
 
 
-def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None,
-                   logical_root: str | None = None) -> DataFrame:
+def landing_table_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1000) -> DataFrame:
+    """Stream of the bundles in a growing landing table of Parquet files."""
+    return spark.readStream.schema(bundle_source.LANDING_SCHEMA) \
+        .option("maxFilesPerTrigger", str(max_files_per_trigger)).parquet(folder)
+
+
+def landing_files_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None,
+                         logical_root: str | None = None) -> DataFrame:
     """Stream of landed bundle files with the landing-zone columns.
 
     Files are taken oldest first by modification time.  ``logical_root``, when
@@ -66,11 +73,9 @@ def ingest_batch(wh: Warehouse, inventory_dir: str, tag: str):
     return run
 
 
-def run_incremental_ingest(spark: SparkSession, landing_dir: str, wh: Warehouse, checkpoint_dir: str,
-                           inventory_dir: str, max_files_per_trigger: int | None = None,
-                           logical_root: str | None = None, tag: str = "stream") -> None:
-    """Process every file not yet seen, then stop (``availableNow`` trigger)."""
-    stream = landing_stream(spark, landing_dir, max_files_per_trigger, logical_root)
+def run_incremental_ingest(stream: DataFrame, wh: Warehouse, checkpoint_dir: str, inventory_dir: str,
+                           tag: str = "stream") -> None:
+    """Process every file of the stream not yet seen, then stop (``availableNow`` trigger)."""
     query = stream.writeStream.foreachBatch(ingest_batch(wh, inventory_dir, tag)) \
         .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
     query.awaitTermination()
