@@ -462,6 +462,12 @@ def privacy_release(spark: SparkSession, data_dir: str) -> DataFrame:
     return release.privacy_release(_records(spark, data_dir, reused=True), f"{root}/data", f"{root}/lineage")
 
 
+def release_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release the visible warehouse; one row per source table says what the release rests on."""
+    root = new_scratch_dir(spark, "release")
+    return release.release_provenance(warehouse(spark, data_dir), f"{root}/data", f"{root}/lineage")
+
+
 # ---------------------------------------------------------------- models
 def _pcs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group PCA scores computed once and written out."""
@@ -502,6 +508,32 @@ def mondrian_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     return privacy.mondrian_buckets(records, k=10, l_value=3, max_depth=8)
 
 
+def _releasable(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[tuple[str, int]]]:
+    """Masked records in Mondrian buckets that may be released, and each attribute's column group."""
+    lat = latest(spark, data_dir)
+    records = privacy.interval_mask(events.with_age_years(lat, events.analysis_records(lat)))
+    records = materialize(records, "records")
+    groups = analytics.attribute_groups(records, ATTRIBUTE_GROUP_COLUMNS, 0.05).collect()  # one row per attribute
+    buckets = privacy.mondrian_buckets(records, k=10, l_value=3, max_depth=8).select("patient_id", "bucket_id")
+    return privacy.withhold_failing(records.join(buckets, "patient_id"), 10, 3), [tuple(r) for r in groups]
+
+
+def mondrian_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records released in Mondrian buckets, with groups of correlated columns permuted against each other."""
+    records, groups = _releasable(spark, data_dir)
+    columns = [[a for a, g in groups if g == group] for group in sorted({g for _, g in groups})]
+    folder = new_scratch_dir(spark, "mondrian-release")
+    release.write_release(privacy.slicing(records, 3, columns), folder)
+    return spark.read.parquet(folder).select("bucket_id", "age_group", "gender", "systolic_masked",
+                                             "primary_diagnosis_code", "medication_code", "procedure_code")
+
+
+def release_utility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the dependence between attributes survives the Mondrian release, pair by pair."""
+    records, groups = _releasable(spark, data_dir)
+    return analytics.release_utility(materialize(records, "releasable"), groups)
+
+
 def order_pretraining_examples(spark: SparkSession, data_dir: str, seed: str = PREPARATION_SEED) -> DataFrame:
     """Masked and permuted pretraining examples with order labels and rule penalties."""
     ev = _events(spark, data_dir)

@@ -24,8 +24,7 @@ def mutual_information(records: DataFrame, attributes: Sequence[str] = MI_ATTRIB
     """Mutual information (nats) of every attribute pair, null a category of its own.
 
     Each record is expanded into one row per attribute pair; a single
-    aggregation (combined map-side) counts value pairs, and marginals are
-    window sums over those counts, which hold one row per observed value pair.
+    aggregation (combined map-side) counts value pairs.
     """
     pairs = list(combinations(attributes, 2))
     expanded = records.select(F.explode(F.array(*[
@@ -34,16 +33,22 @@ def mutual_information(records: DataFrame, attributes: Sequence[str] = MI_ATTRIB
         for a, b in pairs
     ])).alias("p")).select("p.*")
     joint = expanded.groupBy("a", "b", "x", "y").agg(F.count(F.lit(1)).alias("c"))
-    pair_w = Window.partitionBy("a", "b")
-    with_marg = joint.select(
-        "a", "b", "c",
-        F.sum("c").over(Window.partitionBy("a", "b", "x")).alias("cx"),
-        F.sum("c").over(Window.partitionBy("a", "b", "y")).alias("cy"),
-        F.sum("c").over(pair_w).alias("n"),
-    )
-    term = (F.col("c") / F.col("n")) * F.log(F.col("c") / F.col("cx") * (F.col("n") / F.col("cy")))
-    mi = with_marg.groupBy("a", "b").agg(F.sum(term).alias("mi"))
-    return mi.select("a", "b", F.greatest(F.col("mi"), F.lit(0.0)).alias("mi"))
+    return _information(joint)
+
+
+def _information(joint: DataFrame) -> DataFrame:
+    """Mutual information of ``a`` and ``b`` from weights ``c`` of their value pairs ``(x, y)``.
+
+    It is the entropy of ``x`` plus that of ``y`` less that of both; each is a sum that
+    combines map-side, so no attribute pair is gathered in one task.
+    """
+    def spread(name: str, *values: str) -> DataFrame:
+        weights = joint.groupBy("a", "b", *values).agg(F.sum("c").cast("double").alias("c"))
+        return weights.groupBy("a", "b").agg(F.sum(F.col("c") * F.log("c")).alias(name), F.sum("c").alias(f"n_{name}"))
+
+    sums = spread("xy", "x", "y").join(spread("x", "x"), ["a", "b"]).join(spread("y", "y"), ["a", "b"])
+    mi = (F.col("xy") - F.col("x") - F.col("y")) / F.col("n_xy") + F.log("n_xy")
+    return sums.select("a", "b", F.greatest(mi, F.lit(0.0)).alias("mi"))
 
 
 def colour_attributes(attributes: Sequence[str], mi: dict[tuple[str, str], float], threshold: float) -> list[tuple[str, int]]:
@@ -75,6 +80,38 @@ def attribute_groups(records: DataFrame, attributes: Sequence[str], threshold: f
     return spark.createDataFrame(colour_attributes(attributes, mi, threshold), "attribute string, group int")
 
 
+def release_utility(records: DataFrame, groups: Sequence[tuple[str, int]]) -> DataFrame:
+    """How much dependence between attributes survives slicing, pair by pair.
+
+    ``records`` carry the ``bucket_id`` they are released in; ``groups`` names each
+    attribute's column group.  ``mi_before`` is the mutual information in the records,
+    ``mi_after`` that of the release averaged over all permutations: inside a bucket,
+    columns of different groups are independent.  Values below 1e-9 are given as 0;
+    both are null without records.  The average has a row per pair of values that meet
+    in a bucket, so it grows with the code lists, not with the records.
+    """
+    group_of = dict(groups)
+    pairs = [(a, b, group_of[a] == group_of[b]) for a, b in combinations(group_of, 2)]
+    listed = records.sparkSession.createDataFrame(pairs, "a string, b string, same_group boolean")
+    values = records.select("bucket_id", F.explode(F.array(*[
+        F.struct(F.lit(a).alias("attribute"), F.col(a).cast("string").alias("value")) for a in group_of])).alias("v"))
+    counts = values.groupBy("bucket_id", "v.attribute", "v.value").agg(F.count(F.lit(1)).alias("n"))
+    sizes = records.groupBy("bucket_id").agg(F.count(F.lit(1)).alias("size"))
+    left = counts.join(sizes, "bucket_id").withColumnRenamed("attribute", "a").join(listed.filter("not same_group"), "a") \
+        .select("bucket_id", "a", "b", F.col("value").alias("x"), (F.col("n") / F.col("size")).alias("share"))
+    right = counts.select("bucket_id", F.col("attribute").alias("b"), F.col("value").alias("y"), "n")
+    joint = left.join(right, ["bucket_id", "b"]).groupBy("a", "b", "x", "y").agg(F.sum(F.col("share") * F.col("n")).alias("c"))
+    before = mutual_information(records, list(group_of)).withColumnRenamed("mi", "before")
+    after = _information(joint).withColumnRenamed("mi", "after")
+
+    def tidy(mi: Column) -> Column:
+        return F.when(mi < 1e-9, 0.0).otherwise(mi)
+
+    return listed.join(before, ["a", "b"], "left").join(after, ["a", "b"], "left").select(
+        "a", "b", "same_group", tidy(F.col("before")).alias("mi_before"),
+        tidy(F.when(F.col("same_group"), F.col("before")).otherwise(F.col("after"))).alias("mi_after"))
+
+
 def cooccurrence_correlation(records: DataFrame, events: DataFrame,
                              domains: dict[str, str] | None = None) -> DataFrame:
     """Pearson correlation of per-patient disease-domain flags for every domain pair.

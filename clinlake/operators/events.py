@@ -14,6 +14,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -171,6 +172,31 @@ def analysis_records(latest: DataFrame, events: DataFrame | None = None, as_of:
     )
 
 
+def warehouse_records(tables: Mapping[str, DataFrame], as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """One analysis record per patient from rows of the five warehouse tables.
+
+    The tables hold texts instead of codes: ``condition_text`` is that of the latest
+    condition, dated by its encounter, and ``procedure_text`` that of the latest procedure.
+    Of rows that repeat an id, the one of the last source file counts.
+    """
+    limit = F.lit(as_of).cast("timestamp")
+
+    def last(rows: DataFrame, time: str, row_id: str, value: Column, name: str) -> DataFrame:
+        newest = F.max(F.struct(F.col(time), F.col(row_id), F.col("file_source"), value.alias("value")))["value"]
+        return rows.filter((F.col(time) <= limit) & F.col("patient_id").isNotNull()).groupBy("patient_id").agg(newest.alias(name))
+
+    people = tables["patients"].filter(F.col("patient_id").isNotNull()).groupBy("patient_id").agg(
+        F.max(F.struct("file_source", "birth_date", "gender")).alias("p"))
+    starts = tables["encounters"].groupBy("encounter_id").agg(
+        F.max(F.struct("file_source", "period_start"))["period_start"].alias("started"))
+    systolic = tables["observations"].filter(F.lower(F.trim("observation_text")) == SYSTOLIC_TEXT)
+    out = people.join(last(systolic, "effective_date", "observation_id", F.col("value").try_cast("double"), "systolic_bp"), "patient_id", "left") \
+        .join(last(tables["conditions"].join(starts, "encounter_id"), "started", "condition_id", F.col("condition_text"), "condition_text"), "patient_id", "left") \
+        .join(last(tables["procedures"], "procedure_date", "procedure_id", F.col("procedure_text"), "procedure_text"), "patient_id", "left")
+    return out.select("patient_id", age_group(age_in_years(F.col("p.birth_date"), as_of)).alias("age_group"),
+                      F.col("p.gender").alias("gender"), "systolic_bp", "condition_text", "procedure_text")
+
+
 def with_age_years(latest: DataFrame, records: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """``records`` plus ``age_years``, whole years from birth to ``as_of``."""
     ages = latest_patients(latest).select("patient_id", age_in_years(F.col("birth_date"), as_of).alias("age_years"))

@@ -85,6 +85,14 @@ def failing_buckets(records: DataFrame, l_value: int, sensitive: str = SENSITIVE
         .filter(F.col("distinct_s") < l_value)
 
 
+def withhold_failing(records: DataFrame, k: int = 10, l_value: int = 3, sensitive: str = SENSITIVE) -> DataFrame:
+    """``records`` without buckets of fewer than ``k`` rows or ``l`` distinct non-null sensitive values."""
+    sound = records.groupBy("bucket_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_distinct(F.col(sensitive)).alias("distinct_s")) \
+        .filter((F.col("n") >= k) & (F.col("distinct_s") >= l_value))
+    return records.join(sound.select("bucket_id"), "bucket_id", "left_semi")
+
+
 def rank_in_bucket(df: DataFrame, bucket: str, order: Column, tiebreak: str, name: str) -> DataFrame:
     """Add ``name``: 1-based rank of each row inside its bucket by (order, tiebreak).
 

@@ -19,29 +19,39 @@ warehouse's ``ingest_unreadable`` table.
 
 from __future__ import annotations
 
+import datetime as dt
+import logging
 import uuid
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clinlake.functions.parsing import load_key_of_source
 from clinlake.operators import flatten, quality
 from clinlake.session import materialize
 from clinlake.sources import bundles as bundle_source
 from clinlake.sources.storage import path_exists
 from clinlake.sources.warehouse import Warehouse
-from clinlake.spec import TABLE_NAMES, table_spec
+from clinlake.spec import TABLE_NAMES, Check, table_spec
+
+log = logging.getLogger(__name__)
 
 REPORT_DDL = "table_name string, batch_rows bigint, status string"
+BACKFILL_DDL = f"landing_date date, {REPORT_DDL}, failed_checks array<string>, bad_rows bigint"
+
+
+def published_loads(wh: Warehouse) -> set[tuple[str, str]]:
+    """Tables and landing dates whose load the table's current snapshot shows."""
+    appends = wh.log().filter("operation = 'append' and landing_date is not null") \
+        .select("table_name", "load_key", F.date_format("landing_date", "yyyy-MM-dd").alias("day"))
+    rows = wh.current_visible().join(appends, ["table_name", "load_key"]).select("table_name", "day").distinct().collect()
+    return {(r["table_name"], r["day"]) for r in rows}
 
 
-def published_tables(wh: Warehouse, load_date: str) -> set[str]:
-    """Tables whose current snapshot shows a load of ``load_date``."""
-    visible = wh.current_visible()
-    appends = wh.log().filter((F.col("operation") == "append")
-                              & (F.col("landing_date") == F.lit(load_date).cast("date"))) \
-        .select("table_name", "load_key")
-    rows = visible.join(appends, ["table_name", "load_key"]).select("table_name").distinct().collect()
-    return {r["table_name"] for r in rows}
+def failed_checks(suite: Sequence[Check], metrics: Mapping[str, int]) -> list[str]:
+    """Check and column of each check with offending rows in ``metrics`` (from ``suite_aggregates``)."""
+    return sorted(f"{check.kind} {check.column}" for i, check in enumerate(suite) if metrics.get(f"_c{i}"))
 
 
 def load_batch(wh: Warehouse, resources: DataFrame, landing_date: str | None,
@@ -68,10 +78,11 @@ def load_batch(wh: Warehouse, resources: DataFrame, landing_date: str | None,
             metrics = batch.sparkSession.read.schema(spec.ddl).parquet(written) \
                 .agg(*quality.suite_aggregates(spec.suite)).first().asDict()
         rows = int(metrics.get("_rows") or 0)
-        failed = any(int(metrics.get(f"_c{i}") or 0) > 0 for i in range(len(spec.suite)))
+        failed = failed_checks(spec.suite, metrics)
         if rows == 0:
             report.append((table, 0, "skipped_empty"))
         elif failed:
+            log.error("%s was not loaded; failed checks: %s", table, ", ".join(failed))
             report.append((table, rows, "failed"))
             stopped = True
         else:
@@ -88,29 +99,78 @@ def daily_ingest(wh: Warehouse, landing: DataFrame, landing_date: str) -> DataFr
     unreadable = bundle_source.unreadable_bundles(day).drop("landing_date")
     unreadable.write.mode("overwrite").parquet(f"{wh.root}/ingest_unreadable/landing_date={landing_date}")
     resources = materialize(bundle_source.bundle_resources(day), "ingest-resources")
-    report = load_batch(wh, resources, landing_date, published_tables(wh, landing_date))
+    report = load_batch(wh, resources, landing_date, {t for t, day in published_loads(wh) if day == landing_date})
     return spark.createDataFrame(report, REPORT_DDL)
 
 
+def landing_backfill(wh: Warehouse, landing: DataFrame) -> DataFrame:
+    """Load every landing date as :func:`daily_ingest` would; one report row per date and table.
+
+    A failed date stops its own later tables, never another date.  So each table takes all dates
+    together: one pass checks them, one write stores those that pass, and the log gets a row for
+    each in the order of the dates.  Files must lie in a folder named by their date.  The report
+    names the failed checks and counts the rows that break any.
+    """
+    spark = landing.sparkSession
+    landing = materialize(landing, "landing")
+    days = [r[0] for r in landing.select(F.date_format("landing_date", "yyyy-MM-dd")).distinct().collect()]
+    bundle_source.unreadable_bundles(landing).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("landing_date").parquet(f"{wh.root}/ingest_unreadable")
+    resources = materialize(bundle_source.bundle_resources(landing), "ingest-resources")
+    published, run, stopped, report = published_loads(wh), uuid.uuid4().hex, set(), []
+    for table in TABLE_NAMES:
+        suite = table_spec(table).suite
+        batch = flatten.flatten_table(resources, table).withColumn("_day", load_key_of_source("file_source"))
+        broken = F.greatest(F.lit(False), *[quality.unexpected(c) for c in suite])
+        found = {r["_day"]: r.asDict() for r in batch.groupBy("_day").agg(
+            *quality.suite_aggregates(suite), F.count_if(broken).alias("_bad")).collect()}
+        passed = {}
+        for day in days:
+            metrics = found.get(day, {"_rows": 0})
+            failed, bad, rows = [], 0, metrics["_rows"]
+            if day in stopped:
+                status, rows = "not_run", None
+            elif (table, day) in published:
+                status = "loaded"
+            elif not rows:
+                status = "skipped_empty"
+            elif failed := failed_checks(suite, metrics):
+                status, bad = "failed", metrics["_bad"]
+                stopped.add(day)
+            else:
+                status, passed[day] = "loaded", f"{day}~{run}"
+            report.append((dt.date.fromisoformat(day), table, rows, status, failed, bad))
+        if passed:
+            batch.filter(F.col("_day").isin(list(passed))).withColumn("load_id", F.concat("_day", F.lit(f"~{run}"))) \
+                .drop("_day").write.mode("append").partitionBy("load_id").parquet(wh.table_dir(table))
+            wh.publish_loads(table, passed)
+    return spark.createDataFrame(report, BACKFILL_DDL)
+
+
 def any_failed(report: DataFrame) -> bool:
     return report.filter(F.col("status") == "failed").limit(1).count() > 0
 
 
 def main(argv: list[str] | None = None) -> int:
-    """Command line: ``python -m clinlake.plans.ingest --data DIR --warehouse DIR --date YYYY-MM-DD``."""
+    """Command line: ``python -m clinlake.plans.ingest --landing PATH --warehouse DIR --date YYYY-MM-DD``."""
     import argparse
 
     from clinlake.session import build_session
 
     parser = argparse.ArgumentParser(description="Load one landing date into the warehouse.")
-    parser.add_argument("--landing", required=True, help="landing-zone table (Parquet)")
+    parser.add_argument("--landing", required=True, help="landing-zone table (Parquet), or with --json a folder")
+    parser.add_argument("--json", action="store_true", help="the landing zone has a folder of JSON files per date")
     parser.add_argument("--warehouse", required=True, help="warehouse folder")
     parser.add_argument("--base", default=None, help="folder of earlier stored tables, if any")
-    parser.add_argument("--date", required=True)
+    parser.add_argument("--date", help="landing date; without it all dates are loaded")
     args = parser.parse_args(argv)
     spark = build_session(app_name="clinlake-daily-ingest")
     wh = Warehouse(spark, args.warehouse, base=args.base)
-    report = daily_ingest(wh, bundle_source.read_landing_table(spark, args.landing), args.date)
+    if args.json:
+        landing = bundle_source.read_landing_files(spark, f"{args.landing}/{args.date}" if args.date else args.landing)
+    else:
+        landing = bundle_source.read_landing_table(spark, args.landing)
+    report = daily_ingest(wh, landing, args.date) if args.date else landing_backfill(wh, landing)
     report.show(truncate=False)
     return 1 if any_failed(report) else 0
 

@@ -17,7 +17,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinlake.operators import privacy
+from clinlake.operators import events, privacy
+from clinlake.plans import catalog
+from clinlake.session import materialize
+from clinlake.sources.warehouse import Warehouse
+from clinlake.spec import TABLE_NAMES
 
 LINEAGE_DDL = ("release_id string, file_name string, n_bytes bigint, sha256 string, n_rows bigint, "
                "row_digest string, params map<string,string>, recorded_at timestamp")
@@ -25,9 +29,12 @@ VERIFY_DDL = "file_name string, status string, recorded_sha256 string, actual_sh
 
 
 def write_release(df: DataFrame, folder: str, n_files: int | None = None) -> None:
-    """Write the release rows as Parquet; ``n_files`` fixes the number of files."""
+    """Write the release rows as Parquet; ``n_files`` fixes the number of files.
+
+    Files are kept small enough to be hashed whole by one task.
+    """
     out = df.repartition(n_files) if n_files else df
-    out.write.parquet(folder)
+    out.write.option("maxRecordsPerFile", 5_000_000).parquet(folder)
 
 
 def file_hashes(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,6 +114,46 @@ def slicing_params(l_value: int, width: float, groups: Sequence[Sequence[str]])
     }
 
 
+def _protected(records: DataFrame, l_value: int, epsilon_global: float, weights: Mapping[str, float] | None,
+               width: float, groups: Sequence[Sequence[str]], sensitive: str = privacy.SENSITIVE) -> DataFrame:
+    """Records with budgeted noise, masked to intervals, and sliced inside l-diverse buckets."""
+    noisy = privacy.dp_budgeted(privacy.sensitivity_classes(records), epsilon_global, weights)
+    masked = privacy.interval_mask(noisy, "systolic_bp_dp", width)
+    bucketed = privacy.bucket_fallback(masked, l_value, sensitive=sensitive)
+    return privacy.slicing(bucketed, l_value, groups, sensitive=sensitive)
+
+
+WAREHOUSE_GROUPS = (("systolic_masked", "condition_text"), ("procedure_text",))
+PROVENANCE_DDL = ("release_id string, table_name string, snapshot_id bigint, schema_version string, source_rows bigint, "
+                  "released_rows bigint, params map<string,string>, output_sha256 string, recorded_at timestamp")
+
+
+def release_provenance(wh: Warehouse, folder: str, lineage_table: str, l_value: int = 3, width: float = 10.0,
+                       weights: Mapping[str, float] = privacy.DEFAULT_WEIGHTS,
+                       groups: Sequence[Sequence[str]] = WAREHOUSE_GROUPS) -> DataFrame:
+    """Release the visible warehouse and record what the release rests on.
+
+    One row per source table: its snapshot, schema and visible rows, with the release's
+    parameters, row count and a hash over the hashes of its files.  The rows are appended
+    to ``lineage_table``.  ``weights`` are the privacy budgets of the sensitivity classes.
+    """
+    spark, visible = wh.spark, wh.current_visible()
+    records = materialize(events.warehouse_records({t: wh.current_rows(t, visible) for t in TABLE_NAMES}), "records")
+    write_release(_protected(records, l_value, 1.0, weights, width, groups, "condition_text"), folder)
+    digest = file_hashes(spark, folder).agg(
+        F.sha2(F.array_join(F.sort_array(F.collect_list("sha256")), "\n"), 256)).first()[0]
+    params = {**slicing_params(l_value, width, groups), "epsilon": ",".join(f"{k}={v}" for k, v in weights.items())}
+    schemas = spark.createDataFrame([(t, wh.schema_version(t)) for t in TABLE_NAMES], "table_name string, schema_version string")
+    release_id = uuid.uuid4().hex
+    rows = catalog.table_counts(wh).join(wh.latest_snapshot(), "table_name", "left").join(schemas, "table_name").select(
+        F.lit(release_id).alias("release_id"), "table_name", "snapshot_id", "schema_version",
+        F.col("row_count").alias("source_rows"), F.lit(spark.read.parquet(folder).count()).cast("bigint").alias("released_rows"),
+        F.create_map(*[F.lit(x) for item in params.items() for x in item]).alias("params"),
+        F.lit(digest).alias("output_sha256"), F.current_timestamp().alias("recorded_at"))
+    rows.write.mode("append").parquet(lineage_table)
+    return spark.read.schema(PROVENANCE_DDL).parquet(lineage_table).filter(F.col("release_id") == release_id)
+
+
 def privacy_release(records: DataFrame, folder: str, lineage_table: str, l_value: int = 3,
                     epsilon_global: float = 1.0, weights: Mapping[str, float] | None = None,
                     width: float = 10.0, groups: Sequence[Sequence[str]] = privacy.SLICE_GROUPS,
@@ -120,12 +167,7 @@ def privacy_release(records: DataFrame, folder: str, lineage_table: str, l_value
     not recorded.  Returns the lineage rows of the written release.
     """
     spark = records.sparkSession
-    classified = privacy.sensitivity_classes(records)
-    noisy = privacy.dp_budgeted(classified, epsilon_global, weights)
-    masked = privacy.interval_mask(noisy, "systolic_bp_dp", width)
-    bucketed = privacy.bucket_fallback(masked, l_value)
-    released = privacy.slicing(bucketed, l_value, groups)
-    write_release(released, folder, n_files)
+    write_release(_protected(records, l_value, epsilon_global, weights, width, groups), folder, n_files)
     params = slicing_params(l_value, width, groups)
     params.update({"epsilon_global": str(epsilon_global), "noise": "laplace",
                    "weights": ",".join(f"{k}:{v}" for k, v in sorted((weights or privacy.DEFAULT_WEIGHTS).items()))})

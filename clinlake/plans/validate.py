@@ -19,7 +19,7 @@ def main(argv: list[str] | None = None) -> int:
     rows = jobs.validation_report(build_session(), args.data).collect()
     for row in rows:
         print("  ".join(f"{k}={v}" for k, v in row.asDict().items()))
-    return int(not all(row["success"] for row in rows))
+    return int(not all(row["status"] == "PASSED" for row in rows))
 
 
 if __name__ == "__main__":

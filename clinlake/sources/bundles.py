@@ -38,14 +38,14 @@ def read_landing_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LANDING_SCHEMA).parquet(path)
 
 
-def read_landing_files(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:
-    """Read every ``*.json`` bundle file under ``folder`` as one document per row.
+def read_landing_files(spark: SparkSession, folder: str, recursive: bool = True, pattern: str = "*.json") -> DataFrame:
+    """Read every bundle file whose name fits ``pattern`` under ``folder`` as one document per row.
 
     ``landing_date`` comes from the file's ``YYYY-MM-DD`` path segment and
     ``arrived_at`` from the file's modification time.  Each file is one task
     input; parallelism comes from the file count.
     """
-    reader = spark.read.format("text").option("wholetext", "true").option("pathGlobFilter", "*.json")
+    reader = spark.read.format("text").option("wholetext", "true").option("pathGlobFilter", pattern)
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     df = reader.load(folder)

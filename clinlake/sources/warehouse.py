@@ -247,28 +247,42 @@ class Warehouse:
             self.spark.createDataFrame([], LOG_WITH_KEY_DDL).write.parquet(self.log_dir)
         return self
 
-    def _next_commit(self) -> tuple[int, dt.datetime]:
-        """A fresh snapshot id and a commit time later than every log row."""
+    def schema_version(self, table: str) -> str:
+        """The stored columns of ``table`` in order, as ``name type, name type``."""
+        base = self._base_path(table)
+        return ", ".join(f"{c} {t}" for c, t in self.spark.read.parquet(base).dtypes) if base else table_spec(table).ddl
+
+    def _next_commits(self, n: int) -> tuple[list[int], dt.datetime]:
+        """Fresh snapshot ids and a commit time later than every log row."""
         stats = self.log().agg(F.max("committed_at").alias("t")).first()
         now = dt.datetime.now(dt.timezone.utc)
         last = stats["t"]
         if last is not None:
             now = max(now, last.astimezone(dt.timezone.utc) + dt.timedelta(milliseconds=1))
         while True:
-            sid = random.SystemRandom().getrandbits(62) + 1
-            taken = self.log().filter(F.col("snapshot_id") == sid).limit(1).count()
-            if not taken:
-                return sid, now
+            ids = [random.SystemRandom().getrandbits(62) + 1 for _ in range(n)]
+            taken = self.log().filter(F.col("snapshot_id").isin(ids)).limit(1).count()
+            if not taken and len(set(ids)) == n:
+                return ids, now
 
     def _commit(self, table: str, parent: int | None, operation: str,
                 landing_date: dt.date | None, load_key: str | None) -> dict:
-        sid, when = self._next_commit()
-        row = dict(snapshot_id=sid, table_name=table, parent_id=parent, committed_at=when,
-                   operation=operation, landing_date=landing_date, load_key=load_key)
-        (self.spark.createDataFrame([tuple(row.values())], LOG_WITH_KEY_DDL)
+        return self._commit_all(table, parent, operation, [(landing_date, load_key)])[0]
+
+    def _commit_all(self, table: str, parent: int | None, operation: str,
+                    loads: list[tuple[dt.date | None, str | None]]) -> list[dict]:
+        """One log row per load, each the parent of the next, written together."""
+        ids, when = self._next_commits(len(loads))
+        rows = []
+        for i, (landing_date, load_key) in enumerate(loads):
+            rows.append(dict(snapshot_id=ids[i], table_name=table, parent_id=parent,
+                             committed_at=when + dt.timedelta(milliseconds=i), operation=operation,
+                             landing_date=landing_date, load_key=load_key))
+            parent = ids[i]
+        (self.spark.createDataFrame([tuple(r.values()) for r in rows], LOG_WITH_KEY_DDL)
          .coalesce(1).write.mode("append").parquet(self.log_dir))
         self._visible = None
-        return row
+        return rows
 
     def current_snapshot_id(self, table: str) -> int | None:
         row = self.current_snapshots().filter(F.col("table_name") == table).first()
@@ -290,6 +304,11 @@ class Warehouse:
         d = dt.date.fromisoformat(landing_date) if landing_date else None
         return self._commit(table, self.current_snapshot_id(table), "append", d, load_key)
 
+    def publish_loads(self, table: str, loads: dict[str, str]) -> None:
+        """Make written loads visible, given as landing date and load key, in the order of their dates."""
+        self._commit_all(table, self.current_snapshot_id(table), "append",
+                         [(dt.date.fromisoformat(day), loads[day]) for day in sorted(loads)])
+
     def append(self, table: str, batch: DataFrame, landing_date: str | None) -> dict | None:
         """Append ``batch`` as a new published load; an empty batch writes nothing."""
         key = self.write_load(table, batch, landing_date)
