@@ -1,16 +1,14 @@
-"""Find benchmark items inside documents, by SimHash fingerprints of item-sized windows.
+"""Find benchmark items inside documents, by their rarest shingles and exact window similarity.
 
-Items are put into bands by length.  Every window of a band's length gets a 64-bit fingerprint
-of its word pairs, and so do the first and the last words of each item.  Fingerprints are looked
-up by four 16-bit blocks: two that differ in at most seven bits agree in one block but for one
-bit, so a table with those neighbours finds all of them.  At each hit, the item's shingles are
-compared exactly with those of as many words of the document, weighted by how often they occur.
+A window that reaches the required similarity lacks at most a fifth of an item's shingles, so it
+holds at least one of any larger share of them.  Each item is looked up by such a share, taken
+from the shingles that the fewest items have; no match can be missed.  Around each hit, the item
+is compared with every window of as many words, weighted by how often shingles occur.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from itertools import islice
 
 import numpy as np
@@ -23,128 +21,99 @@ from clinlake.llm.words import shingle_hashes, text_slices, word_hashes
 
 WORDS = 5
 SIMILARITY = 0.8
-RADIUS = 7
 ITEMS_PER_PASS = 20_000  # so many items are sent to the tasks at once
-_BAND = 1.5
-_LONGEST = 250  # words of a window; longer items are looked up by their first and last words
-_SPREAD = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64).ravel()
-_NEAR = np.array([0, *(1 << k for k in range(16))], np.uint16)
+_FILTER_BITS = np.uint64(22)
 _indexes: dict[tuple, ItemIndex] = {}
 
 
-def _byte_sums(words: np.ndarray) -> np.ndarray:
-    """Running sums of the 64 bits of each word pair, eight bits to a row and a byte to a bit."""
-    pairs = shingle_hashes(words, np.array([0, len(words)]), 2)[0]
-    total = np.zeros((8, len(pairs) + 1), np.uint64)
-    for k, byte in enumerate(pairs.view(np.uint8).reshape(-1, 8).T):
-        np.cumsum(_SPREAD[byte], out=total[k, 1:])
-    return total
-
-
-def _fingerprints(total: np.ndarray, length: int) -> np.ndarray:
-    """SimHash of each window of ``length`` words: the bits that most of its word pairs have.
-
-    A window has less than 256 pairs, so the difference of two sums never carries between bytes.
-    """
-    count = length - 1
-    out = np.zeros(total.shape[1] - count, np.uint64)
-    more = np.uint64(0x0101010101010101 * (127 - count // 2))  # lifts a majority to 128
-    for start in range(0, len(out), 1 << 13):
-        some = out[start:start + (1 << 13)]
-        for k, sums in enumerate(total):
-            bits = sums[start + count:start + count + len(some)] - sums[start:start + len(some)]
-            bits += more
-            bits >>= np.uint64(7)
-            bits &= np.uint64(0x0101010101010101)
-            bits *= np.uint64(0x0102040810204080)
-            bits >>= np.uint64(56)
-            some |= bits << np.uint64(8 * k)
-    return out
-
-
-def fingerprints(words: np.ndarray, length: int) -> np.ndarray:
-    return _fingerprints(_byte_sums(words), length)
-
-
-@dataclass
-class Band:
-    """Fingerprints of one window length: ``item`` and the window's place in it, by block value."""
-
-    length: int
-    prints: np.ndarray
-    item: np.ndarray
-    shift: np.ndarray
-    lookup: list[tuple[np.ndarray, np.ndarray]]  # per block: where a value's fingerprints start, and those
-
-    def near(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All (window, fingerprint) numbers that differ in ``RADIUS`` bits at most; some repeat."""
-        found = []
-        for block, (first, order) in zip(windows.view(np.uint16).reshape(-1, 4).T, self.lookup):
-            at = np.flatnonzero((first[1:] > first[:-1])[block])
-            start = first[block[at]]
-            times = first[block[at].astype(np.int64) + 1] - start
-            at, place = np.repeat(at, times), np.arange(times.sum()) + np.repeat(start - np.cumsum(times) + times, times)
-            close = np.bitwise_count(windows[at] ^ self.prints[order[place]]) <= RADIUS
-            found.append((at[close], order[place[close]]))
-        return tuple(np.concatenate(x) for x in zip(*found))
-
-
 class ItemIndex:
     """Benchmark items of at least ``WORDS`` words, ready to be found in documents."""
 
     def __init__(self, texts: tuple[str | None, ...]):
-        hashes, starts = word_hashes(pa.array(texts, pa.large_string()))
-        self.words = [hashes[a:b] for a, b in zip(starts[:-1], starts[1:])]
-        self.shingles = [_shingles(words) for words in self.words]
-        sizes, self.bands = np.diff(starts), []
-        for size in np.unique(sizes[sizes >= WORDS]).tolist():
-            if self.bands and size <= self.bands[-1].length * _BAND:
-                continue
-            size, limit = (size, size * _BAND) if size <= _LONGEST else (_LONGEST, np.inf)
-            item, shift, prints = [], [], []
-            for k in np.flatnonzero((sizes >= size) & (sizes <= limit)).tolist():
-                own = fingerprints(self.words[k], size)
-                for at in {0, len(own) - 1}:
-                    item.append(k), shift.append(at), prints.append(own[at])
-            prints, lookup = np.array(prints), []
-            for block in prints.view(np.uint16).reshape(-1, 4).T:
-                near = (block[:, None] ^ _NEAR).ravel()
-                first = np.concatenate([[0], np.cumsum(np.bincount(near, minlength=1 << 16))])
-                lookup.append((first, np.argsort(near, kind="stable") // len(_NEAR)))
-            self.bands.append(Band(size, prints, np.array(item), np.array(shift), lookup))
-            if limit == np.inf:
-                break
+        words, starts = word_hashes(pa.array(texts, pa.large_string()))
+        values, sizes = _shingles(words, starts)
+        item = np.repeat(np.arange(len(sizes)), sizes)
+        # How many items have each shingle, so that common phrases are looked up last.
+        order = np.lexsort((item, values))
+        new_value = _changes(values[order])
+        new_pair = new_value | _changes(item[order])
+        spread = np.empty(len(values), np.int64)
+        spread[order] = np.add.reduceat(new_pair.astype(np.int64), np.flatnonzero(new_value))[np.cumsum(new_value) - 1] if len(values) else 0
+        first = np.cumsum(sizes) - sizes
+        self.shingles = [np.unique(values[a:a + n], return_counts=True) for a, n in zip(first, sizes)]
+        self.sizes = sizes
+
+        order = np.lexsort((values, spread, item))
+        share = sizes - np.ceil(SIMILARITY * sizes - 1e-9).astype(np.int64) + 1
+        keys = order[np.arange(len(order)) - first[item] < share[item]]
+        order = np.lexsort((item[keys], values[keys]))
+        self.keys, self.items = values[keys][order], item[keys][order]
+        distinct = _changes(self.keys) | _changes(self.items)
+        self.keys, self.items = self.keys[distinct], self.items[distinct]
+        self.filter = np.zeros(1 << int(_FILTER_BITS), bool)
+        self.filter[self.keys >> (np.uint64(64) - _FILTER_BITS)] = True
 
     def find(self, texts: pa.Array) -> dict[tuple[int, int], tuple[float, int]]:
-        """By (row, item): the best similarity and, negative, the word where it is."""
-        words, starts = word_hashes(texts)
-        hits, total = set(), _byte_sums(words) if len(words) else None
-        for band in self.bands:
-            if len(words) >= band.length:
-                at, found = band.near(_fingerprints(total, band.length))
-                row = np.searchsorted(starts, at, "right") - 1
-                inside = at + band.length <= starts[row + 1]
-                at, found, row = at[inside], found[inside], row[inside]
-                hits.update(zip(row.tolist(), band.item[found].tolist(), (at - band.shift[found]).tolist()))
+        """By (row, item): the best similarity and the first word where it is reached."""
+        values, sizes = _shingles(*word_hashes(texts))
+        starts = np.concatenate([[0], np.cumsum(sizes)])
+        at = np.flatnonzero(self.filter[values >> (np.uint64(64) - _FILTER_BITS)])
+        first = np.searchsorted(self.keys, values[at])
+        times = np.searchsorted(self.keys, values[at], "right") - first
+        item = self.items[np.arange(times.sum()) + np.repeat(first - np.cumsum(times) + times, times)]
+        at = np.repeat(at, times)
+        row = np.searchsorted(starts, at, "right") - 1
+        order = np.lexsort((at, item, row))
+        row, item, at = row[order], item[order], at[order]
+        # Hits further apart than an item is long share no window.
+        new = _changes(row) | _changes(item)
+        new[1:] |= np.diff(at) >= self.sizes[item[1:]]
+        groups = np.flatnonzero(new)
         best: dict[tuple[int, int], tuple[float, int]] = {}
-        for row, k, at in hits:
-            first, end = int(starts[row]), int(starts[row + 1])
-            at = min(max(at, first), max(first, end - len(self.words[k])))
-            similarity = weighted_similarity(self.shingles[k], _shingles(words[at:min(end, at + len(self.words[k]))]))
-            if similarity >= SIMILARITY:
-                best[row, k] = max(best.get((row, k), (0.0, 0)), (similarity, first - at))
+        for a, b in zip(groups.tolist(), [*groups[1:].tolist(), len(at)]):
+            r, k = int(row[a]), int(item[a])
+            begin = max(int(starts[r]), int(at[a] - self.sizes[k]) + 1)
+            end = min(int(starts[r + 1]), int(at[b - 1] + self.sizes[k]))
+            similarity = window_similarities(*self.shingles[k], values[begin:end])
+            place = int(np.argmax(similarity))
+            if similarity[place] >= SIMILARITY and similarity[place] > best.get((r, k), (0.0, 0))[0]:
+                best[r, k] = float(similarity[place]), begin - int(starts[r]) + place
         return best
 
 
-def _shingles(words: np.ndarray) -> np.ndarray:
-    return shingle_hashes(words, np.array([0, len(words)]), WORDS)[0]
+def _changes(x: np.ndarray) -> np.ndarray:
+    """Where a value differs from the one before it; the first one does."""
+    return np.concatenate([np.ones(min(1, len(x)), bool), x[1:] != x[:-1]])
+
+
+def _shingles(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles of ``WORDS`` words in the order of the text, and how many each row has."""
+    sizes = np.maximum(np.diff(starts) - WORDS + 1, 0)
+    return shingle_hashes(words, starts, WORDS)[0][:sizes.sum()], sizes
 
 
-def weighted_similarity(a: np.ndarray, b: np.ndarray) -> float:
-    """Weighted Jaccard similarity of two lists of shingles, with their counts as weights."""
-    values, place = np.unique(np.concatenate([a, b]), return_inverse=True)
-    counts = [np.bincount(x, minlength=len(values)) for x in np.split(place, [len(a)])]
-    return float(np.minimum(*counts).sum() / max(1, np.maximum(*counts).sum()))
+def window_similarities(item: np.ndarray, counts: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Weighted Jaccard similarity of an item with each window of as many shingles of a text.
+
+    ``item`` has the item's distinct shingles in order, ``counts`` how often each occurs.  A text
+    with fewer shingles is one window.
+    """
+    size = int(counts.sum())
+    width = min(size, len(text))
+    windows = len(text) - width + 1
+    place = np.minimum(np.searchsorted(item, text), len(item) - 1)
+    at = np.flatnonzero(item[place] == text)
+    order = np.argsort(place[at], kind="stable")
+    at, place = at[order], place[at][order]
+    # An occurrence counts in windows that hold it, but not yet ``counts`` earlier ones.
+    earlier = np.arange(len(at)) - counts[place]
+    full = (earlier >= 0) & (place[earlier] == place)
+    first = np.maximum(np.where(full, at[earlier] + 1, 0), np.maximum(at - width + 1, 0))
+    last = np.minimum(at, windows - 1)
+    counted = first <= last
+    shared = np.cumsum(np.bincount(first[counted], minlength=windows + 1)
+                       - np.bincount(last[counted] + 1, minlength=windows + 1))[:windows]
+    return shared / (size + width - shared)
 
 
 def _index(texts: tuple[str | None, ...]) -> ItemIndex:
@@ -157,7 +126,7 @@ def _index(texts: tuple[str | None, ...]) -> ItemIndex:
 def _leaks(batches: Iterator[pa.RecordBatch], ids: tuple, texts: tuple) -> Iterator[pa.RecordBatch]:
     for part in text_slices(batches, "text"):
         docs = part.column("doc_id").to_pylist()
-        rows = [(docs[row], ids[k], similarity, -at)
+        rows = [(docs[row], ids[k], similarity, at)
                 for (row, k), (similarity, at) in sorted(_index(texts).find(part.column("text")).items())]
         yield pa.RecordBatch.from_arrays(
             [pa.array([x[i] for x in rows], t) for i, t in enumerate([pa.int64(), pa.int64(), pa.float64(), pa.int64()])],

@@ -136,14 +136,29 @@ def test_benchmark_leaks(spark, docs, empty):
     assert decontamination.find_leaks(empty, benchmark).count() == 0
 
 
-def test_fingerprints_are_majorities():
-    words = word_hashes(pa.array([prose(random.Random(1), 90)]))[0]
-    pairs = decontamination.shingle_hashes(words, np.array([0, len(words)]), 2)[0]
-    bits = np.unpackbits(pairs.view(np.uint8).reshape(-1, 8), axis=1)
-    for length in (14, 51, 90):
-        prints = decontamination.fingerprints(words, length)
-        ones = [int(bits[k:k + length - 1].sum(0).__gt__((length - 1) // 2).sum()) for k in range(len(prints))]
-        assert np.bitwise_count(prints).tolist() == ones
+def test_edited_items_match_all_windows():
+    """Every window of every text is compared with every item, also where phrases repeat."""
+    rng = random.Random(4)
+    items = [prose(rng, n) for n in [5, 9, 14, *range(45, 60), 90, 320]] + [" ".join(["to be or not"] * 15), "too short"]
+    texts = [f"{prose(rng, rng.randrange(30))} {edited(rng, item, changes)} {prose(rng, rng.randrange(30))}"
+             for item in items for changes in (0, 1, 1, 1, 2, 4, 6)]
+    texts += [f"{edited(rng, items[8], 1)} {prose(rng, 200)} {items[8]}", items[9].rsplit(" ", 6)[0], "to be or not " * 40, None, ""]
+
+    def shingles(text):
+        w = words_of(text)
+        return [tuple(w[k:k + 5]) for k in range(len(w) - 4)]
+
+    expected = {}
+    for k, item in enumerate(map(shingles, items)):
+        for row, text in enumerate(map(shingles, texts)):
+            if not set(item) & set(text):
+                continue
+            windows = [Counter(text[at:at + len(item)]) for at in range(max(1, len(text) - len(item) + 1))]
+            found = [(w & Counter(item)).total() / (w | Counter(item)).total() for w in windows]
+            if max(found) >= 0.8:
+                expected[row, k] = max(found), found.index(max(found))
+    assert sum(0.8 <= s < 0.85 for s, _ in expected.values()) > 10
+    assert decontamination.ItemIndex(tuple(items)).find(pa.array(texts)) == expected
 
 
 def test_packed_sequences_restore_the_tokens(docs, empty):
