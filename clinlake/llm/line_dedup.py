@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from clinlake.session import materialize
 
 MIN_SITES = 5
-MIN_CHARS = 40
 _LOG_REGISTERS = 10
 _ERROR = 4 * 1.04 / 2 ** (_LOG_REGISTERS / 2)  # four standard errors of an estimate
 
@@ -40,24 +39,24 @@ def boilerplate_lines(lines: DataFrame, min_sites: int) -> DataFrame:
 
 
 def remove_boilerplate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", site_col: str = "source",
-                       min_sites: int = MIN_SITES, min_chars: int = MIN_CHARS) -> DataFrame:
-    """Cut lines of at least ``min_chars`` characters that ``min_sites`` or more sites share.
+                       min_sites: int = MIN_SITES) -> DataFrame:
+    """Cut lines that ``min_sites`` or more sites share, however short they are.
 
-    Lines are compared without surrounding spaces.  Every document is returned with all its
+    Lines are compared without surrounding spaces; blank lines stay.  Every document is returned with all its
     columns, the remaining text, and ``removed_lines``; null texts stay null.  Rows without a site
     don't count towards a line's spread, but lose boilerplate as well.  Rows that repeat an id have
     the lines of all of them checked.
     """
     text, key = F.col(f"`{text_col}`"), F.col(f"`{id_col}`")
 
-    def is_long(line: Column) -> Column:
-        return F.length(F.trim(line)) >= min_chars
+    def is_filled(line: Column) -> Column:
+        return F.btrim(line, F.lit(" \t\r")) != ""
 
     def stays(line: Column) -> Column:
-        return ~(is_long(line) & F.array_contains("_cut", _line_key(line)))
+        return ~(is_filled(line) & F.array_contains("_cut", _line_key(line)))
 
     found = docs.select(key.alias("_id"), F.col(f"`{site_col}`").cast("string").alias("site"),
-                        F.explode(F.array_distinct(F.transform(F.filter(_lines(text), is_long), _line_key))).alias("line"))
+                        F.explode(F.array_distinct(F.transform(F.filter(_lines(text), is_filled), _line_key))).alias("line"))
     bad = materialize(boilerplate_lines(found.filter("site is not null").select("line", "site"), min_sites), "boilerplate")
     cut = found.join(bad, "line").groupBy("_id").agg(F.collect_set("line").alias("_cut"))
     marked = docs.withColumn("_id", key).join(cut, "_id", "left")

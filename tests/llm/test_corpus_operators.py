@@ -114,10 +114,11 @@ def test_shards_are_even_and_gapless(docs, empty):
 
 def test_boilerplate_lines_are_cut(spark, empty):
     shared, rare = "a footer that many distinct sites repeat word by word", "a sentence that only four distinct sites have in common"
-    rows = [(i, f"own {i}\n{shared} \nshort\n" + (rare if i < 4 else ""), f"s{i % 9}", None, None) for i in range(50)]
-    rows += [(50, None, "s0", None, None), (51, shared, None, None, None), (52, "", "s1", None, None)]
+    rows = [(i, f"own {i}\n{shared} \nAll rights reserved.\n\t\n" + (f"{rare}\nIt rained." if i < 4 else ""), f"s{i % 9}", None, None) for i in range(50)]
+    rows += [(50, None, "s0", None, None), (51, shared, None, None, None), (52, "", "s1", None, None), (53, "MIT License\nIt rained.", "s0", None, None)]
     found = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.remove_boilerplate(spark.createDataFrame(rows, DOCS)).collect()}
-    assert found == {**{i: (f"own {i}\nshort\n" + (rare if i < 4 else ""), 1) for i in range(50)}, 50: (None, 0), 51: ("", 1), 52: ("", 0)}
+    assert found == {**{i: (f"own {i}\n\t\n" + (f"{rare}\nIt rained." if i < 4 else ""), 2) for i in range(50)},
+                     50: (None, 0), 51: ("", 1), 52: ("", 0), 53: ("MIT License\nIt rained.", 0)}
     assert line_dedup.remove_boilerplate(empty).count() == 0
 
 
