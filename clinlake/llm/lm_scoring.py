@@ -1,10 +1,11 @@
 """Score texts with a class-based bigram model whose classes come from exchange clustering.
 
 The probability of a token is that of its class after the class before it, times that of the word
-in its class.  The most frequent words are clustered as themselves and all others by their ending,
-so every word has a class, seen or not.  The clustering needs the bigram counts of these kinds,
-which is a table of fixed size; word counts cover the whole vocabulary.  Frequent words are scored
-where the text is; the rest are joined with the word counts.
+in its class.  Every word seen at least ``MIN_COUNT`` times is clustered as itself.  Rarer and
+unseen words are clustered by their ending, so every word has a class.  The most frequent words are
+clustered first, one at a time.  Then all others move in parallel rounds, each to the class that
+suits the classes around it best, for as long as the training text gets more likely.  These words
+are scored where the text is; the rest are joined with the word counts.
 """
 
 from __future__ import annotations
@@ -21,13 +22,14 @@ from clinlake.llm.words import text_slices, words_with_endings
 from clinlake.session import materialize
 
 CLASSES = 64
-KIND_WORDS = 500  # words that are clustered as themselves
-HEAD_WORDS = 1 << 18  # words whose counts are sent to every task
+MIN_COUNT = 10  # words seen less often are clustered by their ending
+FIRST_WORDS = 500  # words that are clustered one at a time, before the others
 ROUNDS = 4
 DISCOUNT = 0.3  # added to each word count within a class
 PRIOR = 50.0  # weight of a class's overall share against its share after another class
 _END, _ENDINGS = np.uint64(1), 256
 _HELD_COUNTS = 1 << 20
+_HELD_TOKENS = 1 << 21
 
 
 def _tokens(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -64,26 +66,124 @@ def _kinds(words: np.ndarray, endings: np.ndarray, own: np.ndarray) -> np.ndarra
     return np.where(own[place] == words, _ENDINGS + 1 + place, endings) if len(own) else endings
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch], own: np.ndarray) -> Iterator[pa.RecordBatch]:
-    size = _ENDINGS + 1 + len(own)
-    total = np.zeros(size * size, np.int64)
+def _encode(batches: Iterator[pa.RecordBatch], own: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The kinds of each text's tokens, as 32-bit integers."""
     for part in text_slices(batches, "text"):
         words, endings, starts = _tokens(part)
-        kinds = _kinds(words, endings, own)
-        before = np.concatenate([[_ENDINGS], kinds[:-1]])
-        total += np.bincount(before * size + kinds, minlength=size * size)
+        kinds = _kinds(words, endings, own).astype(np.int32)
+        offsets = (4 * starts).astype(np.int32)
+        yield pa.RecordBatch.from_arrays([pa.Array.from_buffers(
+            pa.binary(), part.num_rows, [None, pa.py_buffer(offsets), pa.py_buffer(kinds)])], ["kinds"])
+
+
+def _encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    for part in text_slices(batches, "kinds"):
+        yield np.frombuffer(b"".join(part.column("kinds").to_pylist()), np.int32)
+
+
+def _count_pairs(batches: Iterator[pa.RecordBatch], of: np.ndarray, size: int) -> Iterator[pa.RecordBatch]:
+    """How often a token of group j follows one of group i; ``of`` has the group of each kind."""
+    total = np.zeros(size * size, np.int64)
+    for kinds in _encoded(batches):
+        groups = of[kinds].astype(np.int64)
+        before = np.concatenate([[of[_ENDINGS]], groups[:-1]])
+        total += np.bincount(before * size + groups, minlength=size * size)
     seen = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["pair", "n"])
 
 
+def _pairs(encoded: DataFrame, of: np.ndarray, size: int) -> np.ndarray:
+    summed = map_arrow(encoded, _count_pairs, "pair long, n long", of=of, size=size).groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    pairs = np.zeros(size * size, np.int64)
+    pairs[summed.pair] = summed.n
+    return pairs.reshape(size, size)
+
+
+def _contexts(batches: Iterator[pa.RecordBatch], of: np.ndarray, moves: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """How often each kind that may move is before a class, or (``CLASSES`` higher) after one."""
+    def summed() -> pa.RecordBatch:
+        keys, n = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(keys // (2 * CLASSES)), pa.array(keys % (2 * CLASSES)), pa.array(n)],
+                                          ["kind", "context", "n"])
+
+    held: list[np.ndarray] = []
+    for kinds in _encoded(batches):
+        classes, at = of[kinds].astype(np.int64), np.flatnonzero(moves[kinds])
+        key = kinds[at].astype(np.int64) * (2 * CLASSES)
+        before = np.where(at > 0, classes[at - 1], of[_ENDINGS])
+        held += [key + classes[at + 1], key + CLASSES + before]  # an end of text follows every word
+        if sum(map(len, held)) > _HELD_TOKENS:
+            yield summed()
+            held = []
+    if held:
+        yield summed()
+
+
+def _times_log(x: np.ndarray) -> np.ndarray:
+    return x * np.log(np.maximum(x, 1))
+
+
+def best_classes(kind: np.ndarray, context: np.ndarray, n: np.ndarray, of: np.ndarray,
+                 between: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct kinds, and for each the class that makes its bigrams most likely if it alone moves.
+
+    Takes the rows of :func:`_contexts` and the bigram counts of classes.
+    """
+    order = np.argsort(kind * (2 * CLASSES) + context)
+    kind, context, n = kind[order], context[order], n[order]
+    first = np.flatnonzero(np.diff(kind * (2 * CLASSES) + context, prepend=-1))
+    kind, context, n = kind[first], context[first], np.add.reduceat(n, first).astype(float) if len(n) else n
+    starts = np.flatnonzero(np.diff(kind, prepend=-1))
+    found, ends = np.zeros(len(starts), np.int64), np.append(starts, len(kind))
+    beside = np.concatenate([between.T, between]).astype(float)
+
+    def gains(counts: np.ndarray, own: np.ndarray, more: np.ndarray) -> np.ndarray:
+        counts[np.arange(len(own)), own] -= more  # without the word itself
+        counts = np.maximum(counts, 0)
+        return _times_log(counts + more[:, None]) - _times_log(counts)
+
+    for k in range(0, len(starts), 256):
+        some = slice(starts[k], ends[min(k + 256, len(starts))])
+        at = starts[k:k + 256] - starts[k]
+        own, times = of[kind[some]].astype(np.int64), np.add.reduceat(n[some], at) / 2
+        gain = np.add.reduceat(gains(beside[context[some]], own, n[some]), at)
+        for total in (between.sum(1), between.sum(0)):
+            gain -= gains(np.tile(total.astype(float), (len(at), 1)), own[at], times)
+        gain[:, 0] = -np.inf  # the class of the end of text
+        found[k:k + 256] = np.argmax(gain, 1)
+    return kind[starts], found
+
+
+def _move(batches: Iterator[pa.RecordBatch], of: np.ndarray, between: np.ndarray) -> Iterator[pa.RecordBatch]:
+    parts = [[x.to_numpy() for x in part.columns] for part in batches]
+    if parts:
+        found = best_classes(*map(np.concatenate, zip(*parts)), of=of, between=between)
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["kind", "class"])
+
+
+def _cluster(encoded: DataFrame, of: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Classes of all kinds after the parallel rounds, from those in ``of``, and their bigram counts."""
+    best, reached = (of, _pairs(encoded, of, CLASSES)), -np.inf
+    for left in reversed(range(ROUNDS + 1)):
+        between = _pairs(encoded, of, CLASSES) if of is not best[0] else best[1]
+        likely = _times_log(between).sum() - _times_log(between.sum(0)).sum() - _times_log(between.sum(1)).sum()
+        if likely <= reached:
+            break
+        best, reached = (of, between), likely
+        if left:
+            contexts = map_arrow(encoded, _contexts, "kind long, context long, n long", of=of, moves=moves)
+            moved = map_arrow(contexts.repartition("kind"), _move, "kind long, class long", of=of, between=between).toPandas()
+            of = of.copy()
+            of[moved["kind"]] = moved["class"]
+    return best
+
+
 def exchange_classes(pairs: np.ndarray, classes: int, rounds: int = ROUNDS) -> np.ndarray:
     """Move one kind at a time to the class that makes the bigrams most likely.
 
     ``pairs[i, j]`` counts kind j after kind i.  The end of text keeps class 0 to itself.
     """
-    def g(x: np.ndarray) -> np.ndarray:
-        return x * np.log(np.maximum(x, 1))
-
+    g = _times_log
     order = [k for k in np.argsort(-pairs.sum(0), kind="stable") if k != _ENDINGS]
     of = np.zeros(len(pairs), np.int64)
     of[order] = 1 + np.arange(len(order)) % (classes - 1)
@@ -152,35 +252,34 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
     train = docs.filter(~F.col("held_out")).select("text")
     counts = materialize(map_arrow(train, _count_words, "word long, ending long, n long")
                          .groupBy("word").agg(F.min("ending").alias("ending"), F.sum("n").alias("n")), "word-counts")
+    common = (F.col("n") >= MIN_COUNT) & (F.col("word") != int(_END))
     by_ending = np.zeros((_ENDINGS + 1, 2))
-    for ending, total, distinct in counts.groupBy("ending").agg(F.sum("n"), F.count("*")).collect():
+    for ending, total, distinct in counts.filter(~common).groupBy("ending").agg(F.sum("n"), F.count("*")).collect():
         by_ending[ending] = total, distinct
-    tokens, vocabulary = by_ending.sum(0).astype(np.int64).tolist()
-    head = counts.orderBy(F.desc("n"), "word").limit(HEAD_WORDS).toPandas()
-    top = head[head.word != int(_END)][:KIND_WORDS]
-    own = np.sort(top.word.to_numpy(np.int64).view(np.uint64))
+    known = counts.filter(common).toPandas()
+    known = known.assign(key=known.word.to_numpy(np.int64).view(np.uint64)).sort_values("key")
+    own, times = known.key.to_numpy(), known.n.to_numpy(np.int64)
+    tokens, vocabulary = (by_ending.sum(0).astype(np.int64) + [times.sum(), len(own)]).tolist()
+    encoded = materialize(map_arrow(train, _encode, "kinds binary", own=own), "word-kinds")
 
-    size = _ENDINGS + 1 + len(own)
-    pairs = np.zeros(size * size, np.int64)
-    summed = map_arrow(train, _count_pairs, "pair long, n long", own=own).groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
-    pairs[summed.pair] = summed.n
-    pairs = pairs.reshape(size, size)
-    classes = exchange_classes(pairs, CLASSES)
+    first = _ENDINGS + 1 + np.argsort(-times, kind="stable")[:FIRST_WORDS]
+    rough = np.concatenate([np.arange(_ENDINGS + 1), known.ending.to_numpy(np.int64)])
+    rough[first] = _ENDINGS + 1 + np.arange(len(first))
+    moves = np.ones(len(rough), bool)
+    moves[first] = moves[_ENDINGS] = False
+    start = exchange_classes(_pairs(encoded, rough, _ENDINGS + 1 + len(first)), CLASSES)[rough]
+    classes, between = _cluster(encoded, start.astype(np.uint8), moves)
 
     # Of each class: tokens, distinct words, and the probability of the step to it.
-    place = _ENDINGS + 1 + np.searchsorted(own, top.word.to_numpy(np.int64).view(np.uint64))
-    by_kind = np.concatenate([by_ending, np.zeros((len(own), 2))])
-    by_kind[place] = np.stack([top.n, np.ones(len(top))], 1)
-    np.subtract.at(by_kind, top.ending.to_numpy(np.int64), by_kind[place])
-    inside = np.eye(CLASSES)[classes].T @ by_kind
-    between = np.eye(CLASSES)[classes].T @ pairs @ np.eye(CLASSES)[classes]
+    by_kind = np.concatenate([by_ending, np.stack([times, np.ones(len(times))], 1)])
+    inside = np.stack([np.bincount(classes, x, CLASSES) for x in by_kind.T], 1)
     share = (between.sum(0) + 1) / (between.sum() + CLASSES)
     steps = np.log10((between + PRIOR * share) / (between.sum(1, keepdims=True) + PRIOR))
     steps -= np.log10(inside[:, 0] + DISCOUNT * (inside[:, 1] + 1))
 
-    head = head.assign(key=head.word.to_numpy(np.int64).view(np.uint64)).sort_values("key")
+    end = np.searchsorted(own, _END)
     scored = map_arrow(docs, _score, "id long, held_out boolean, n_tokens long, n_known long, base double, score double, rest array<long>",
-                       own=own, classes=classes, steps=steps, head=head.key.to_numpy(), counts=head.n.to_numpy(np.float64))
+                       own=own, classes=classes, steps=steps, head=np.insert(own, end, _END), counts=np.insert(times, end, by_ending[_ENDINGS, 0]).astype(float))
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
     n = F.coalesce("n", F.lit(0))
     rest = (scored.select("row", F.explode("rest").alias("word")).groupBy("row", "word").agg(F.count("*").alias("times"))

@@ -199,6 +199,18 @@ def test_exchange_finds_planted_classes():
     assert len({tuple(found[k::4]) for k in range(4)}) == 4 and all(len(set(found[k::4])) == 1 for k in range(4))
 
 
+def test_infrequent_words_are_clustered_as_words(spark):
+    """Two kinds of words take turns; only as words, not by ending or frequency, can they be told apart."""
+    rng = random.Random(6)
+    odd, even = ([f"{side}{k}xy" for k in range(600)] for side in "pq")
+    texts = [" ".join(rng.choice((odd, even)[k % 2]) for k in range(40)) for _ in range(900)]
+    texts += [" ".join(rng.choice((odd, even)[k % 2]) for k in range(40)) for _ in range(50)]
+    texts += [" ".join(rng.choice(odd) for _ in range(40)) for _ in range(50)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = lm_scoring.score_documents(rows, F.col("doc_id") >= 900).toPandas().set_index("doc_id").score
+    assert found.loc[range(900, 950)].min() > found.loc[range(950, 1000)].max()
+
+
 def test_archived_pages(spark):
     long = "<p>é page that is long enough to be referred to from its copies, which then need no payload of their own</p>"
     rows = [(5, "http://a/ b\n", long), (3, None, long), (9, "u", long), (1, "u", None), (2, "u", ""), (4, "u", "x" * 99), (6, "u", "x" * 99)]
