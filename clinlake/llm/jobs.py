@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinlake.llm import decontamination, exact_dedup, jaccard_join, line_dedup, lm_scoring, packing, quality_classifier, sharding, warc_archives
+from clinlake.llm import (centroids, decontamination, exact_dedup, jaccard_join, line_dedup, lm_scoring, packing, periodic_runs,
+                          quality_classifier, sharding, token_counts, warc_archives)
 from clinlake.session import materialize
 
 EXACT_COPIES_SQL = """
@@ -86,3 +87,29 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         "page_id", F.when(stored, F.octet_length("payload")).otherwise(F.col("payload_bytes")).cast("long").alias("payload_bytes"),
         F.when(stored, F.sha2("payload", 256)).otherwise(F.col("payload_digest")).alias("payload_digest"),
         "record_type", "refers_to")
+
+
+def document_tokens(spark: SparkSession, data_dir: str, limit: int = 512) -> DataFrame:
+    """How many tokens each document has, whether they exceed ``limit``, and how many characters don't."""
+    counts = token_counts.count_tokens(_table(spark, data_dir, "documents"), limit)
+    return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"), "n_fitting")
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's cluster of 16, started from vectors picked by a hash of their ids."""
+    order = F.sha2(F.concat(F.lit("1:"), F.col("vec_id").cast("string")), 256)
+    clusters = centroids.cluster(_table(spark, data_dir, "embeddings"), order)
+    return clusters.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                           F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
+
+
+def repeated_phrases(docs: DataFrame) -> DataFrame:
+    """Runs of repeated words per document: how many, the longest one, and digests of all and of the text without them."""
+    found = periodic_runs.find_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("place"), (-r["period"]).alias("step"))))
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.place")).alias("start"), "longest.length",
+        (-F.col("longest.step")).alias("period"), F.expr("1000 * longest.length div -longest.step").alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
