@@ -8,12 +8,19 @@ every task.  With very many rows it fills up and more of them are grouped; resul
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinlake.llm import bitfilter
 
 
+def _with_possible(rows: DataFrame, hashed: Column, bits: int) -> DataFrame:
+    """Add ``_possible``: false where no other row has the same hash."""
+    repeated = (rows.select(bitfilter.block_of(hashed, bits).alias("block"), F.explode(bitfilter.bits_of(hashed)).alias("bit"))
+                .groupBy("block", "bit").count().filter("count > 1").select("block", "bit"))
+    return bitfilter.with_possible(rows, hashed, bitfilter.bitmaps(repeated), "_possible", bits)
+
+
 def mark_copies(rows: DataFrame, digest_col: str, id_col: str, bits: int = bitfilter.FILTER_BITS) -> DataFrame:
     """Add ``keep_id``, ``group_size`` and ``kept`` to every row.
 
@@ -24,10 +31,7 @@ def mark_copies(rows: DataFrame, digest_col: str, id_col: str, bits: int = bitfi
     """
     rows = rows.drop("keep_id", "group_size", "kept")
     digest, key = F.col(f"`{digest_col}`"), F.col(f"`{id_col}`")
-    hashed = F.xxhash64(digest)
-    repeated = (rows.select(bitfilter.block_of(hashed, bits).alias("block"), F.explode(bitfilter.bits_of(hashed)).alias("bit"))
-                .groupBy("block", "bit").count().filter("count > 1").select("block", "bit"))
-    flagged = bitfilter.with_possible(rows, hashed, bitfilter.bitmaps(repeated), "_possible", bits)
+    flagged = _with_possible(rows, F.xxhash64(digest), bits)
     alone = flagged.filter(~F.col("_possible")).withColumns(
         {"keep_id": key, "group_size": F.lit(1).cast("long"), "kept": F.lit(True)})
     maybe = flagged.filter("_possible")
@@ -37,11 +41,16 @@ def mark_copies(rows: DataFrame, digest_col: str, id_col: str, bits: int = bitfi
     return alone.unionByName(grouped).drop("_possible")
 
 
-def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that stay when of equal texts only the one with the largest id is kept.
+def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                   bits: int = bitfilter.FILTER_BITS) -> DataFrame:
+    """One document of each text, that with the largest id, with all its columns as they are.
 
-    Null counts as the empty text.  All columns are kept.
+    Null counts as the empty text.  Of rows that share text and id, or have no id, any one stays.
     """
-    columns = docs.columns
-    keyed = docs.withColumn("_text_sha256", F.sha2(F.coalesce(F.col(f"`{text_col}`"), F.lit("")), 256))
-    return mark_copies(keyed, "_text_sha256", id_col).filter("kept").select(*[f"`{c}`" for c in columns])
+    text, key = F.col(f"`{text_col}`"), F.col(f"`{id_col}`")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.struct(key.alias("id")).alias("place"),
+                       F.sha2(F.coalesce(text, F.lit("")), 256).alias("digest"))
+    flagged = _with_possible(rows, F.xxhash64("digest"), bits)
+    alone = flagged.filter(~F.col("_possible")).select("row")
+    chosen = flagged.filter("_possible").groupBy("digest").agg(F.max_by("row", "place").alias("row")).select("row")
+    return alone.unionByName(chosen).select("row.*")

@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinlake.llm import bitfilter, graph
@@ -30,6 +30,7 @@ WORDS = 5
 PERCENT = 80
 _PARTS = 3  # of a group; similar sets agree in all but one
 _BLOCK = 1000  # documents that are held together when looking for more links
+_BLOCK_SHINGLES = 4_000_000  # and shingles
 _SEEN = 1 << 18  # set keys that a task remembers, to emit the signatures of copies once
 
 
@@ -156,48 +157,123 @@ def _similar_pairs(batches: Iterator[pa.RecordBatch], words: int, percent: int)
                 [part.column("a"), part.column("b"), pa.array(similar)], ["a", "b", "similar"])
 
 
-def _count_rows(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    """How many of a text's shingles fall in each of 256 parts of the domain, up to 255."""
+def _profile(values: np.ndarray, rows: np.ndarray, n_rows: int) -> np.ndarray:
+    """How many of each row's shingles fall in each of 256 parts of the domain, up to 255."""
+    counts = np.zeros((n_rows, 256), np.int64)
+    np.add.at(counts, (rows, (mix(values) >> np.uint64(56)).astype(np.int64)), 1)
+    return np.minimum(counts, 255)
+
+
+def _set_rows(batches: Iterator[pa.RecordBatch], words: int, whole: bool) -> Iterator[pa.RecordBatch]:
+    """Size of each text's shingle set, with its sorted hashes or only their profile."""
     for part in text_slices(batches, "text"):
         values, rows = _sets(part, words)
-        counts = np.zeros((part.num_rows, 256), np.int64)
-        np.add.at(counts, (rows, (mix(values) >> np.uint64(56)).astype(np.int64)), 1)
-        sizes, counts = counts.sum(1), np.minimum(counts, 255).astype(np.uint8)
-        yield pa.RecordBatch.from_arrays(
-            [part.column("id"), pa.array(sizes), pa.array([bytes(x) for x in counts], pa.binary())],
-            ["node", "size", "counts"])
+        sizes = np.bincount(rows, minlength=part.num_rows)
+        if whole:
+            content = [x.tobytes() for x in np.split(values, np.cumsum(sizes)[:-1])]
+        else:
+            content = [x.tobytes() for x in _profile(values, rows, part.num_rows).astype(np.uint8)]
+        yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(sizes), pa.array(content, pa.binary())],
+                                         ["node", "size", "content"])
 
 
-def _possible_pairs(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Pairs of one block, in different components, that may be similar by their counts.
+def _deal(members: DataFrame) -> DataFrame:
+    """Deal the members of each group (a, node, component, size) to blocks in which all pairs meet.
 
-    The counts of two sets differ by no more than the sets do, so no similar pair is left out.
+    Only pairs from different components count.  So each pair has a side outside the group's main
+    component: those members, often few, go to every block, the others to one.  A block is small
+    in rows and in shingles, and groups with a single component are left out.
     """
-    def of_block(rows: pa.Table) -> pa.RecordBatch:
-        own, lo, hi, node, component, size = (
-            rows.column(c).to_numpy() for c in ("own", "lo", "hi", "node", "component", "size"))
-        counts = np.frombuffer(b"".join(rows.column("counts").to_pylist()), np.uint8).reshape(-1, 256).astype(np.int16)
-        pairs = [np.zeros((0, 2), np.int64)]
-        for i in np.flatnonzero(own == lo):
-            other = np.flatnonzero((own == hi) & (component != component[i]) & ((lo != hi) | (node > node[i])))
-            total = size[other] + size[i]
-            apart = np.abs(counts[other] - counts[i]).sum(1, dtype=np.int64)
-            fits = other[apart * (100 + percent) <= total * (100 - percent)]
-            pairs.append(np.sort(np.stack([np.full(len(fits), node[i]), node[fits]], 1), axis=1))
-        found = np.concatenate(pairs)
-        return pa.RecordBatch.from_arrays([pa.array(found[:, 0].copy()), pa.array(found[:, 1].copy())], ["a", "b"])
-
+    parts = members.groupBy("a", "component").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+    groups = parts.groupBy("a").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts"),
+                                    F.sum("n").alias("n"), F.sum("size").alias("size"), F.max("n").alias("most"),
+                                    F.max_by("size", F.struct("n", "component")).alias("most_size")).filter("parts > 1")
+
+    def blocks(n: str, size: str) -> Column:
+        return F.ceil(F.greatest(F.expr(n) / _BLOCK, F.expr(size) / _BLOCK_SHINGLES, F.lit(1))).cast("int")
+
+    groups = groups.select("a", "main", blocks("n", "size").alias("all"), blocks("n - most", "size - most_size").alias("few"))
+    own, apart = F.xxhash64("node"), F.col("component") != F.col("main")
+    left = F.transform(F.sequence(F.lit(0), F.col("few") - 1), lambda k: F.struct(
+        F.lit(True).alias("left"), F.pmod(own, "all").cast("int").alias("lo"), k.alias("hi")))
+    right = F.transform(F.sequence(F.lit(0), F.col("all") - 1), lambda k: F.struct(
+        F.lit(False).alias("left"), k.alias("lo"), F.pmod(own, "few").cast("int").alias("hi")))
+    return (members.drop("size").join(groups, "a").withColumn("apart", apart)
+            .withColumn("to", F.explode(F.when(apart, F.concat(left, right)).otherwise(left)))
+            .select("a", "to.lo", "to.hi", "to.left", "apart", "node", "component"))
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each block in turn, from batches sorted by block."""
     waiting: list[pa.Table] = []
     for batch in batches:
         rows = pa.concat_tables([*waiting, pa.Table.from_batches([batch])])
         keys = np.stack([rows.column(c).to_numpy() for c in ("a", "lo", "hi")], 1)
         cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1
         for start, end in zip([0, *cuts[:-1]], cuts):
-            yield of_block(rows.slice(start, end - start))
+            yield rows.slice(start, end - start)
         waiting = [rows.slice(cuts[-1] if len(cuts) else 0)]
-    for rows in waiting:
-        if rows.num_rows:
-            yield of_block(rows)
+    yield from (rows for rows in waiting if rows.num_rows)
+
+
+def _candidates(rows: pa.Table, profiles: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For rows of one side those of the other, in another component, that may be similar.
+
+    The profiles of two sets differ by no more than the sets do, so no similar pair is left out.
+    """
+    left, apart, node, component, size = (
+        rows.column(c).to_numpy(zero_copy_only=False) for c in ("left", "apart", "node", "component", "size"))
+    right, profiles = np.flatnonzero(~left), profiles.astype(np.int16)
+    others, other_node, other_component, other_size = profiles[right], node[right], component[right], size[right]
+    for i in np.flatnonzero(left):
+        total = other_size + size[i]
+        fits = (other_component != component[i]) & (np.abs(other_size - size[i]) * (100 + percent) <= total * (100 - percent))
+        if apart[i]:
+            fits &= other_node > node[i]  # two of the few meet twice
+        at = np.flatnonzero(fits)
+        differ = np.abs(others[at] - profiles[i]).sum(1, dtype=np.int64)
+        at = at[differ * (100 + percent) <= total[at] * (100 - percent)]
+        if len(at):
+            yield int(i), right[at]
+
+
+def _possible_members(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Members of a block that may be similar to one of another component."""
+    for rows in _blocks(batches):
+        profiles = np.frombuffer(b"".join(rows.column("content").to_pylist()), np.uint8).reshape(-1, 256)
+        found = np.zeros(rows.num_rows, bool)
+        for i, others in _candidates(rows, profiles, percent):
+            found[i] = found[others] = True
+        kept = rows.select(["a", "node", "component", "size"]).filter(pa.array(found))
+        yield from kept.combine_chunks().to_batches()
+
+
+def _block_links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Links between components of a block: one fewer than components that they join, at most."""
+    for rows in _blocks(batches):
+        sets = [np.frombuffer(x, np.uint64) for x in rows.column("content").to_pylist()]
+        sizes = np.array([len(x) for x in sets])
+        profiles = _profile(np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes), len(sets))
+        node, component = rows.column("node").to_numpy(), rows.column("component").to_pylist()
+        joined = {c: c for c in component}
+
+        def root(c: int) -> int:
+            while joined[c] != c:
+                joined[c] = c = joined[joined[c]]
+            return c
+
+        links = []
+        for i, others in _candidates(rows, profiles, percent):
+            for j in others:
+                x, y = root(component[i]), root(component[j])
+                if x != y:
+                    both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                    if 100 * both >= percent * (len(sets[i]) + len(sets[j]) - both):
+                        joined[x] = y
+                        links.append((node[i], node[j]))
+        if links:
+            a, b = np.array(links, np.int64).T
+            yield pa.RecordBatch.from_arrays([pa.array(a.copy()), pa.array(b.copy())], ["a", "b"])
 
 
 def compare(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -226,9 +302,13 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
 
     found = map_arrow(docs, _signature_rows, "signature long, id long",
                       words=words, percent=percent).filter("signature is not null").repartition("signature")
+    # Signatures with equal members are one.  Sums of half hashes can't overflow, and unlike an
+    # exclusive or they don't lose an id that is there twice.
+    hashed = F.xxhash64("id")
+    who = [F.sum(half).alias(f"who{k}") for k, half in enumerate((hashed.bitwiseAND(0xFFFFFFFF), F.shiftrightunsigned(hashed, 32)))]
     shared = (found.groupBy("signature")
-              .agg(F.min("id").alias("lo"), F.max("id").alias("hi"), F.bit_xor(F.xxhash64("id")).alias("who"))
-              .filter("lo < hi").groupBy("lo", "hi", "who").agg(F.min("signature").alias("signature")))
+              .agg(F.min("id").alias("lo"), F.max("id").alias("hi"), *who)
+              .filter("lo < hi").groupBy("lo", "hi", "who0", "who1").agg(F.min("signature").alias("signature")))
     members = materialize(  # an inner join, which reads the shuffled signatures again instead of making them anew
         found.join(shared.select("signature"), "signature").join(copies, "id", "left").select("signature", F.coalesce("node", "id").alias("node")).distinct(),
         "signature-members")
@@ -244,21 +324,19 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     reached = graph.components(first.filter("similar"))
 
     # Two other members of a signature both met its smallest node: look for links among those.
+    # Profiles of the sets tell who may have one; only their whole sets are then compared.
     met = first_pairs.union(first_pairs.select("a", "a").distinct()).toDF("a", "node")
-    met = materialize(met.join(reached, "node", "left")
-                      .select("a", "node", F.coalesce("component", "node").alias("component")), "labelled")
-    apart = (met.groupBy("a").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n"))
-             .filter("x < y").select("a", F.ceil(F.col("n") / _BLOCK).alias("blocks")))
-    counts = map_arrow(texts, _count_rows, "node long, size long, counts binary", words=words)
-    own = F.pmod(F.xxhash64("node"), "blocks")
-    blocks = (met.join(apart, "a").withColumn("own", own)
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select("a", F.least("own", "other").alias("lo"), F.greatest("own", "other").alias("hi"),
-                      "own", "node", "component")
-              .join(counts, "node").repartition("a", "lo", "hi").sortWithinPartitions("a", "lo", "hi"))
-    rest = map_arrow(blocks, _possible_pairs, "a long, b long", percent=percent).distinct()
-    second = compare(rest.join(first_pairs, ["a", "b"], "left_anti"), texts, words, percent)
-    links = first.filter("similar").select("a", "b").union(second.filter("similar").select("a", "b"))
+    met = materialize(met.join(reached, "node", "left").select(
+        "a", "node", F.coalesce("component", "node").alias("component"), F.lit(0).cast("long").alias("size")), "labelled")
+
+    def in_blocks(members: DataFrame, whole: bool) -> DataFrame:
+        sets = map_arrow(texts, _set_rows, "node long, size long, content binary", words=words, whole=whole)
+        return (_deal(members).join(sets, "node").repartition("a", "lo", "hi").sortWithinPartitions("a", "lo", "hi"))
+
+    possible = materialize(map_arrow(in_blocks(met, False), _possible_members, "a long, node long, component long, size long",
+                                     percent=percent).distinct(), "possible")
+    second = map_arrow(in_blocks(possible, True), _block_links, "a long, b long", percent=percent)
+    links = first.filter("similar").select("a", "b").union(second)
     reached = graph.components(links)
 
     nodes = keys.select("id", "n_shingles", "key1", "key2").join(firsts, ["key1", "key2"], "left")

@@ -267,3 +267,42 @@ def test_word_hashes_split_and_fold():
     assert starts.tolist() == [0, 3, 3, 3, 6, 7, 8]
     assert hashes[0] == hashes[3] == hashes[6] and hashes[1] == hashes[4] == hashes[7] and hashes[2] != hashes[5]
     assert zlib.crc32(b"") == 0 and len(set(hashes.tolist())) == 4
+
+
+def test_similar_groups_find_links_inside_a_large_family(spark, monkeypatch):
+    """Versions drift away from the first one, so most links are between others; some ids repeat."""
+    monkeypatch.setattr(jaccard_join, "_BLOCK", 20)
+    rng = random.Random(11)
+    start, rows = prose(rng, 60), []
+    for line in range(6):
+        text = edited(rng, start, 3)
+        for _ in range(25):
+            text = edited(rng, text, 1)
+            rows.append((rng.randrange(10**6), text))
+    rows += rows[::9]
+    sets = {}
+    for i, text in rows:
+        w = words_of(text)
+        sets[i] = {tuple(w[k:k + 5]) for k in range(len(w) - 4)}
+    root = {i: i for i in sets}
+    for i in sorted(sets):
+        for j in sets:
+            if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]) and root[i] != root[j]:
+                low, high = sorted((root[i], root[j]))
+                root = {k: low if v == high else v for k, v in root.items()}
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    found = jaccard_join.similar_groups(df).collect()
+    assert len(found) == len(rows) and 1 < len(set(root.values())) < len(sets)
+    assert {r.doc_id: r.component_id for r in found} == root
+
+
+def test_one_row_stays_of_each_text(spark):
+    """Also of a document that was loaded twice; columns named like those of the marks stay as they are."""
+    rows = [(1, "a", "own"), (2, "a", "own2"), (2, "a", "own2"), (3, "b", "x"), (None, "c", "y"), (None, "c", "y"),
+            (4, None, "n"), (5, "", "e"), (6, "d", None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, keep_id string").repartition(3)
+    found = exact_dedup.without_copies(df)
+    assert found.columns == df.columns
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(
+        [(2, "a", "own2"), (3, "b", "x"), (None, "c", "y"), (5, "", "e"), (6, "d", None)], key=str)
+    assert exact_dedup.without_copies(df.filter("doc_id > 9")).count() == 0
