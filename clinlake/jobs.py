@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinlake.operators import analytics, cohorts, events, flatten, models, privacy, profiles, quality, rules, trajectories
+from clinlake.operators import analytics, cohorts, events, flatten, hierarchy, models, privacy, profiles, quality, rules, trajectories
 from clinlake.plans import catalog, ingest, pretraining, release
 from clinlake.session import materialize, new_scratch_dir
 from clinlake.sources import bundles as bundle_source
@@ -484,6 +484,11 @@ def group_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.group_classifiers(_pcs(spark, data_dir))
 
 
+def hierarchy_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well local models predict readmission at every level of the age, diagnosis, medication hierarchy."""
+    return hierarchy.hierarchy_classifiers(embeddings(spark, data_dir))
+
+
 def resolution_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's model resolution: coarsest meeting 0.7 accuracy, else the best."""
     pcs = _pcs(spark, data_dir)

@@ -62,30 +62,37 @@ def _partial_gram(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         })
 
 
-def _basis(k: int):
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        n = int(pdf["n"].sum())
-        s = np.sum(np.vstack(pdf["s"].to_numpy()), axis=0)
-        d = len(s)
-        g = np.sum(np.vstack(pdf["g"].to_numpy()), axis=0).reshape(d, d)
-        if n < 2:
-            return pd.DataFrame({"grp": [pdf["grp"].iloc[0]], "n": [n], "w": [None]})
-        mu = s / n
-        cov = (g - n * np.outer(mu, mu)) / (n - 1)
-        vals, vecs = np.linalg.eigh((cov + cov.T) / 2)
-        top = vecs[:, np.argsort(vals)[::-1][:k]]
-        for j in range(top.shape[1]):
-            if top[np.argmax(np.abs(top[:, j])), j] < 0:
-                top[:, j] = -top[:, j]
-        # Stored column by column: component j is w[j*d:(j+1)*d].
-        return pd.DataFrame({"grp": [pdf["grp"].iloc[0]], "n": [n], "w": [top.T.ravel().tolist()]})
+def _bases(k: int):
+    def solve(groups: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Top ``k`` components of each group from its count, sums and sums of products."""
+        for pdf in groups:
+            bases = []
+            for n, sums in zip(pdf["n"], pdf["sums"]):
+                if n < 2:
+                    bases.append(None)
+                    continue
+                d = int((np.sqrt(1 + 4 * len(sums)) - 1) / 2)
+                mu, g = sums[:d] / n, np.reshape(sums[d:], (d, d))
+                cov = (g - n * np.outer(mu, mu)) / (n - 1)
+                vals, vecs = np.linalg.eigh((cov + cov.T) / 2)
+                top = vecs[:, np.argsort(vals)[::-1][:k]]
+                largest = top[np.argmax(np.abs(top), axis=0), np.arange(top.shape[1])]
+                # Stored column by column: component j is w[j*d:(j+1)*d].
+                bases.append((top * np.where(largest < 0, -1.0, 1.0)).T.ravel().tolist())
+            yield pd.DataFrame({"grp": pdf["grp"], "n": pdf["n"], "w": bases})
     return solve
 
 
 def pca_bases(rows: DataFrame, k: int = 4, min_rows: int = 33) -> DataFrame:
-    """Per group: row count and the basis used (the population basis when n < min_rows)."""
+    """Per group: row count and the basis used (the population basis when n < min_rows).
+
+    The sums of tasks are added up by group and position, so none of it grows with their number.
+    """
     partial = rows.select("grp", "x").mapInPandas(_partial_gram, GRAM_SCHEMA)
-    bases = partial.groupBy("grp").applyInPandas(_basis(k), BASIS_SCHEMA)
+    counts = partial.groupBy("grp").agg(F.sum("n").alias("n"))
+    sums = partial.select("grp", F.posexplode(F.concat("s", "g")).alias("at", "v")).groupBy("grp", "at").agg(F.sum("v").alias("v")) \
+        .groupBy("grp").agg(F.array_sort(F.collect_list(F.struct("at", "v"))).alias("sums"))
+    bases = counts.join(sums, "grp").select("grp", "n", F.col("sums.v").alias("sums")).mapInPandas(_bases(k), BASIS_SCHEMA)
     overall = bases.filter(F.col("grp") == ALL).select(F.col("w").alias("w_all"))
     return bases.join(overall, how="left").select(
         "grp", "n", F.when(F.col("n") >= min_rows, F.col("w")).otherwise(F.col("w_all")).alias("w"))

@@ -3,7 +3,8 @@
 For each of the five tables, in load order:
 
 1. If the table already shows a load of this date, report ``loaded`` and write
-   nothing (a rerun never duplicates published rows).
+   nothing (a rerun never duplicates published rows).  Files that the
+   incremental ingest has loaded already are left out as well.
 2. Write the flattened batch as an unpublished load, then compute the row
    count and every check of the table's suite in one aggregate over the
    written files.  The batch is evaluated once, and the checks see exactly
@@ -43,10 +44,8 @@ BACKFILL_DDL = f"landing_date date, {REPORT_DDL}, failed_checks array<string>, b
 
 def published_loads(wh: Warehouse) -> set[tuple[str, str]]:
     """Tables and landing dates whose load the table's current snapshot shows."""
-    appends = wh.log().filter("operation = 'append' and landing_date is not null") \
-        .select("table_name", "load_key", F.date_format("landing_date", "yyyy-MM-dd").alias("day"))
-    rows = wh.current_visible().join(appends, ["table_name", "load_key"]).select("table_name", "day").distinct().collect()
-    return {(r["table_name"], r["day"]) for r in rows}
+    rows = wh.current_visible().filter("load_date is not null").select("table_name", "load_date").distinct().collect()
+    return {(r["table_name"], r["load_date"]) for r in rows}
 
 
 def failed_checks(suite: Sequence[Check], metrics: Mapping[str, int]) -> list[str]:
@@ -54,9 +53,13 @@ def failed_checks(suite: Sequence[Check], metrics: Mapping[str, int]) -> list[st
     return sorted(f"{check.kind} {check.column}" for i, check in enumerate(suite) if metrics.get(f"_c{i}"))
 
 
-def load_batch(wh: Warehouse, resources: DataFrame, landing_date: str | None,
-               already: set[str] | None = None, load_tag: str | None = None) -> list[tuple[str, int | None, str]]:
-    """Validate and publish one batch of resources into the five tables, in order."""
+def load_batch(wh: Warehouse, resources: DataFrame, landing_date: str | None, already: set[str] | None = None,
+               load_tag: str | None = None, dates: Sequence[str] = ()) -> list[tuple[str, int | None, str]]:
+    """Validate and publish one batch of resources into the five tables, in order.
+
+    Rows of files that a table already shows are neither checked nor written again.  ``dates`` are
+    the landing dates of the files, where the batch isn't a single ``landing_date``.
+    """
     already = already or set()
     report: list[tuple[str, int | None, str]] = []
     stopped = False
@@ -69,6 +72,9 @@ def load_batch(wh: Warehouse, resources: DataFrame, landing_date: str | None,
         if table in already:
             report.append((table, batch.count(), "loaded"))
             continue
+        fresh = wh.without_loaded_files(table, batch, dates or [landing_date])
+        shown = 0 if fresh is None else batch.count() - fresh.count()
+        batch = batch if fresh is None else fresh
         key = f"{load_tag or landing_date or 'batch'}~{uuid.uuid4().hex}"
         batch.withColumn("load_id", F.lit(key)).write.mode("append") \
             .partitionBy("load_id").parquet(wh.table_dir(table))
@@ -80,14 +86,14 @@ def load_batch(wh: Warehouse, resources: DataFrame, landing_date: str | None,
         rows = int(metrics.get("_rows") or 0)
         failed = failed_checks(spec.suite, metrics)
         if rows == 0:
-            report.append((table, 0, "skipped_empty"))
+            report.append((table, shown, "loaded" if shown else "skipped_empty"))
         elif failed:
             log.error("%s was not loaded; failed checks: %s", table, ", ".join(failed))
-            report.append((table, rows, "failed"))
+            report.append((table, shown + rows, "failed"))
             stopped = True
         else:
             wh.publish_load(table, key, landing_date)
-            report.append((table, rows, "loaded"))
+            report.append((table, shown + rows, "loaded"))
     return report
 
 
@@ -141,7 +147,9 @@ def landing_backfill(wh: Warehouse, landing: DataFrame) -> DataFrame:
                 status, passed[day] = "loaded", f"{day}~{run}"
             report.append((dt.date.fromisoformat(day), table, rows, status, failed, bad))
         if passed:
-            batch.filter(F.col("_day").isin(list(passed))).withColumn("load_id", F.concat("_day", F.lit(f"~{run}"))) \
+            batch = batch.filter(F.col("_day").isin(list(passed)))
+            fresh = wh.without_loaded_files(table, batch, list(passed))
+            (batch if fresh is None else fresh).withColumn("load_id", F.concat("_day", F.lit(f"~{run}"))) \
                 .drop("_day").write.mode("append").partitionBy("load_id").parquet(wh.table_dir(table))
             wh.publish_loads(table, passed)
     return spark.createDataFrame(report, BACKFILL_DDL)

@@ -15,6 +15,10 @@ their key; rows appended through this class are written under
 a failed or interrupted attempt can never become visible.  The log row is the
 commit: data is written first, and published only by adding the log row.
 
+Rows are removed without touching files: the loads that hold some of them are
+copied without those rows, and the log row that removes them also says which
+copy replaces which load.  Older snapshots still show the loads as they were.
+
 One writer at a time is assumed, as for the daily load it serves.
 """
 
@@ -23,8 +27,10 @@ from __future__ import annotations
 import sys
 
 import datetime as dt
+import json
 import random
 import uuid
+from collections.abc import Iterable
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -39,13 +45,12 @@ from clinlake.spec import LOG_COLUMNS, LOG_DDL, LOG_TABLE, table_spec
 # value lets executors run them without clinlake being installed there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-LOG_WITH_KEY_DDL = LOG_DDL + ", load_key string"
-VISIBLE_SCHEMA = "table_name string, snapshot_id bigint, load_key string"
-
+LOG_WITH_KEY_DDL = LOG_DDL + ", load_key string, replaces map<string, string>"
+VISIBLE_SCHEMA = "table_name string, snapshot_id bigint, load_key string, load_date string"
 
 
 def _resolve_states(log: pd.DataFrame) -> pd.DataFrame:
-    """Visible load keys of the target snapshots of one table's log.
+    """Visible load keys of the target snapshots of one table's log, with the loads' dates.
 
     Runs per table inside one task; the input is that table's load log (one
     row per commit), never table data.
@@ -66,9 +71,12 @@ def _resolve_states(log: pd.DataFrame) -> pd.DataFrame:
                 state[r.load_key] = r.load_date
             elif r.operation == "delete" and isinstance(r.load_date, str):
                 state = {k: d for k, d in state.items() if d != r.load_date}
+            if isinstance(r.replaces, str):
+                copies = json.loads(r.replaces)
+                state = {copies.get(k, k): d for k, d in state.items()}
         table = chain[0].table_name if chain else None
-        out += [(table, int(target), k) for k in state]
-    return pd.DataFrame(out, columns=["table_name", "snapshot_id", "load_key"])
+        out += [(table, int(target), k, d) for k, d in state.items()]
+    return pd.DataFrame(out, columns=["table_name", "snapshot_id", "load_key", "load_date"])
 
 
 class Warehouse:
@@ -129,7 +137,8 @@ class Warehouse:
                 *[F.col(c).cast(t).alias(c) for c, t in LOG_COLUMNS])
             parts.append(df.withColumn(
                 "load_key", F.when(F.col("operation") == "append",
-                                   F.date_format("landing_date", "yyyy-MM-dd"))))
+                                   F.date_format("landing_date", "yyyy-MM-dd")))
+                         .withColumn("replaces", F.lit(None).cast("map<string, string>")))
         if path_exists(self.spark, self.log_dir):
             parts.append(self.spark.read.schema(LOG_WITH_KEY_DDL).parquet(self.log_dir))
         if not parts:
@@ -158,6 +167,7 @@ class Warehouse:
             "table_name", F.col("snapshot_id").cast("string").alias("snapshot_id"),
             F.col("parent_id").cast("string").alias("parent_id"), "operation",
             F.date_format("landing_date", "yyyy-MM-dd").alias("load_date"), "load_key",
+            F.to_json("replaces").alias("replaces"),
             F.coalesce("is_target", F.lit(False)).alias("is_target"),
         )
         return flagged.groupBy("table_name").applyInPandas(_resolve_states, VISIBLE_SCHEMA)
@@ -265,19 +275,19 @@ class Warehouse:
             if not taken and len(set(ids)) == n:
                 return ids, now
 
-    def _commit(self, table: str, parent: int | None, operation: str,
-                landing_date: dt.date | None, load_key: str | None) -> dict:
-        return self._commit_all(table, parent, operation, [(landing_date, load_key)])[0]
+    def _commit(self, table: str, parent: int | None, operation: str, landing_date: dt.date | None,
+                load_key: str | None, replaces: dict[str, str] | None = None) -> dict:
+        return self._commit_all(table, parent, operation, [(landing_date, load_key)], replaces)[0]
 
     def _commit_all(self, table: str, parent: int | None, operation: str,
-                    loads: list[tuple[dt.date | None, str | None]]) -> list[dict]:
+                    loads: list[tuple[dt.date | None, str | None]], replaces: dict[str, str] | None = None) -> list[dict]:
         """One log row per load, each the parent of the next, written together."""
         ids, when = self._next_commits(len(loads))
         rows = []
         for i, (landing_date, load_key) in enumerate(loads):
             rows.append(dict(snapshot_id=ids[i], table_name=table, parent_id=parent,
                              committed_at=when + dt.timedelta(milliseconds=i), operation=operation,
-                             landing_date=landing_date, load_key=load_key))
+                             landing_date=landing_date, load_key=load_key, replaces=replaces))
             parent = ids[i]
         (self.spark.createDataFrame([tuple(r.values()) for r in rows], LOG_WITH_KEY_DDL)
          .coalesce(1).write.mode("append").parquet(self.log_dir))
@@ -323,10 +333,37 @@ class Warehouse:
         return self._commit(table, int(snapshot_id), "rollback", None, None)
 
     def delete_date(self, table: str, landing_date: str) -> dict:
-        """Hide every load of ``landing_date``; older snapshots still show it."""
-        table_spec(table)
-        return self._commit(table, self.current_snapshot_id(table), "delete",
-                            dt.date.fromisoformat(landing_date), None)
+        """Hide every row whose source path contains ``landing_date``; older snapshots still show it.
+
+        Loads of that date go as a whole.  Any other visible load with such rows, for example one
+        that took files of several dates, is replaced by a copy without them.
+        """
+        spec, date = table_spec(table), F.lit(landing_date)
+        visible = self.current_visible().filter(F.col("table_name") == table).select("load_key", "load_date")
+        others = visible.filter(~F.col("load_date").eqNullSafe(date)).select("load_key")
+        rows = self.stored(table).join(others, "load_key", "left_semi")
+        doomed = F.coalesce(F.col("file_source").contains(landing_date), F.lit(False))
+        mixed = [r["load_key"] for r in rows.filter(doomed).select("load_key").distinct().collect()]  # a key per load
+        attempt = uuid.uuid4().hex
+        if mixed:
+            kept = rows.filter(F.col("load_key").isin(mixed) & ~doomed)
+            kept.select(*spec.column_names, F.concat("load_key", F.lit(f"~{attempt}")).alias("load_id")) \
+                .write.mode("append").partitionBy("load_id").parquet(self.table_dir(table))
+        return self._commit(table, self.current_snapshot_id(table), "delete", dt.date.fromisoformat(landing_date), None,
+                            {key: f"{key}~{attempt}" for key in mixed} or None)
+
+    def without_loaded_files(self, table: str, batch: DataFrame, dates: Iterable[str]) -> DataFrame | None:
+        """``batch`` less the rows of files that ``table`` already shows, or None when it shows none of theirs.
+
+        ``dates`` are the landing dates of the batch.  Files may have come with a load of one of
+        these dates or with one that took whatever had arrived; only such loads are searched.
+        """
+        loads = self.current_visible().filter((F.col("table_name") == table) & (
+            F.col("load_date").isNull() | F.col("load_date").isin(list(dates)))).select("load_key")
+        if loads.isEmpty():
+            return None
+        files = self.stored(table).join(loads, "load_key", "left_semi").select("file_source").distinct()
+        return batch.join(files, "file_source", "left_anti").select(*batch.columns)
 
 
 def snapshot_row_frame(spark: SparkSession, row: dict) -> DataFrame:

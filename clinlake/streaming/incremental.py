@@ -2,8 +2,10 @@
 
 Bundles arrive as JSON files (:func:`landing_files_stream`) or as files of a
 landing table (:func:`landing_table_stream`).  Either is a Structured Streaming
-file source with a declared schema, so Spark's checkpoint records which paths
-were processed; a re-uploaded copy under another path is a new file.
+file source with a declared schema, so Spark's checkpoint records which of them
+were processed.  Bundles are known by their ``file_path``: a path that an earlier
+micro-batch took, or that comes twice in one, is taken once, and rows of files that
+a daily load has published aren't loaded again.  A copy under another path is a new file.
 Each micro-batch goes through the same validation gate as the daily load,
 with the micro-batch as the load.  A re-executed micro-batch (after a crash
 between the write and the checkpoint commit) is recognised by its batch id
@@ -20,6 +22,7 @@ from clinlake.functions.parsing import LOAD_DATE_SEGMENT
 from clinlake.plans.ingest import load_batch
 from clinlake.session import materialize
 from clinlake.sources import bundles as bundle_source
+from clinlake.sources.storage import path_exists
 from clinlake.sources.warehouse import Warehouse
 
 INVENTORY_DDL = "file_path string, landing_date date, readable boolean, n_resources int"
@@ -62,13 +65,19 @@ def ingest_batch(wh: Warehouse, inventory_dir: str, tag: str):
     """``foreachBatch`` function: inventory, validate and load one micro-batch."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        landed = materialize(batch, "stream-batch")
+        spark = batch.sparkSession
+        if path_exists(spark, inventory_dir):
+            known = spark.read.schema(INVENTORY_DDL + ", batch_id bigint").parquet(inventory_dir) \
+                .filter(F.col("batch_id") != batch_id).select("file_path")
+            batch = batch.join(known, "file_path", "left_anti")
+        landed = materialize(batch.dropDuplicates(["file_path"]), "stream-batch")
         bundle_source.bundle_inventory(landed).write.mode("overwrite") \
             .parquet(f"{inventory_dir}/batch_id={batch_id}")
         load_tag = f"{tag}-{batch_id}"
         done = wh.log().filter(F.col("load_key").startswith(load_tag + "~")).select("table_name").distinct().collect()
         resources = materialize(bundle_source.bundle_resources(landed), "stream-resources")
-        load_batch(wh, resources, None, {r["table_name"] for r in done}, load_tag=load_tag)
+        dates = [r[0] for r in landed.select(F.date_format("landing_date", "yyyy-MM-dd")).distinct().collect() if r[0]]
+        load_batch(wh, resources, None, {r["table_name"] for r in done}, load_tag=load_tag, dates=dates)
 
     return run
 
