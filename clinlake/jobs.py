@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinlake.operators import analytics, cohorts, events, flatten, hierarchy, models, privacy, profiles, quality, rules, trajectories
-from clinlake.plans import catalog, ingest, pretraining, release
+from clinlake.operators import (analytics, cohorts, events, flatten, hierarchy, linkage, models, patterns, privacy, profiles,
+                                quality, rules, trajectories, treatments)
+from clinlake.plans import catalog, ingest, ledger, pretraining, release
 from clinlake.session import materialize, new_scratch_dir
 from clinlake.sources import bundles as bundle_source
 from clinlake.sources import writers
@@ -286,6 +287,31 @@ def dp_budgeted(spark: SparkSession, data_dir: str, seed: str | None = None) ->
         .select("patient_id", "sensitivity_class", "epsilon", "systolic_bp", "systolic_bp_dp")
 
 
+def repeated_release(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """Each year's systolic pressures with noise, as far as one budget per patient allows.
+
+    ``ledger_dir`` keeps what releases have cost; without it a new ledger is started.
+    """
+    lat = latest(spark, data_dir)
+    records = materialize(events.analysis_records(lat), "records")
+    classes = privacy.sensitivity_classes(records).select(
+        "patient_id", "sensitivity_class", privacy.class_epsilon(1.0, privacy.DEFAULT_WEIGHTS).alias("epsilon"))
+    yearly = events.latest_systolic(lat, by_year=True).filter("systolic_bp is not null")
+    requests = materialize(yearly.join(classes, "patient_id").select(
+        "patient_id", "sensitivity_class", "epsilon", F.col("year").alias("release"), F.col("systolic_bp").alias("value")), "requests")
+    released = ledger.release_within_budget(requests, ledger_dir or new_scratch_dir(spark, "budget-ledger"))
+    return released.join(requests.select("patient_id", "release", "sensitivity_class"), ["patient_id", "release"]).select(
+        "patient_id", F.col("release").alias("year"), "sensitivity_class", F.col("epsilon").cast("double").alias("epsilon"),
+        "status", F.col("spent").cast("double").alias("spent"), F.col("noisy").alias("systolic_bp_dp"))
+
+
+def linkage_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smallest attribute combinations that single each patient record out."""
+    lat = latest(spark, data_dir)
+    people = events.latest_patients(lat).select("patient_id", "address_city", "marital_status")
+    return linkage.linkage_risk(privacy.interval_mask(events.analysis_records(lat)).join(people, "patient_id"))
+
+
 # ---------------------------------------------------------------- analytics
 def mutual_information(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mutual information of every pair of the five categorical attributes."""
@@ -329,6 +355,28 @@ def progression_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.progression_curve(coded_events(spark, data_dir))
 
 
+def treatment_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each patient's drug treatment as episodes: when, which drugs, and how long it paused."""
+    return treatments.treatment_episodes(coded_events(spark, data_dir))
+
+
+def treatment_labs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each lab value moved along each treatment episode."""
+    lat = latest(spark, data_dir)
+    episodes = materialize(treatments.treatment_episodes(events.coded_events(lat)), "episodes")
+    return treatments.treatment_labs(episodes, treatments.lab_readings(lat))
+
+
+def disease_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which diseases many patients have together, and how far beyond chance."""
+    return patterns.disease_combinations(coded_events(spark, data_dir))
+
+
+def care_pathways(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which diagnoses, procedures and drugs follow one another in many patients."""
+    return patterns.care_pathways(coded_events(spark, data_dir))
+
+
 # ---------------------------------------------------------------- trajectories and rules
 def knowledge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored code hierarchy and clinical rules."""

@@ -31,8 +31,8 @@ CLINICAL_FIELDS = (
     f"id string, gender string, birthDate string, subject {REFERENCE}, encounter {REFERENCE}, "
     f"code {CODEABLE}, medicationCodeableConcept {CODEABLE}, onsetDateTime string, "
     "performedPeriod struct<start: string>, authoredOn string, effectiveDateTime string, "
-    "valueQuantity struct<value: string>, period struct<start: string, end: string>, "
-    "class struct<code: string>"
+    "valueQuantity struct<value: string, unit: string>, period struct<start: string, end: string>, "
+    "class struct<code: string>, address array<struct<city: string>>, maritalStatus struct<text: string>"
 )
 CLINICAL_TYPES = ("Patient", "Encounter", "Observation", "Condition", "Procedure", "MedicationRequest")
 
@@ -122,11 +122,16 @@ def latest_patients(latest: DataFrame) -> DataFrame:
         F.col("resource_id").alias("patient_id"),
         parse_calendar_date(r["birthDate"]).alias("birth_date"),
         r["gender"].alias("gender"),
+        first_of(r["address"])["city"].alias("address_city"),
+        r["maritalStatus"]["text"].alias("marital_status"),
     ).filter(F.col("patient_id").isNotNull())
 
 
-def latest_systolic(latest: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Per patient, the value of the latest systolic-pressure observation up to ``as_of``."""
+def latest_systolic(latest: DataFrame, as_of: str = DEFAULT_AS_OF, by_year: bool = False) -> DataFrame:
+    """Per patient, the value of the latest systolic-pressure observation up to ``as_of``.
+
+    With ``by_year``, per patient and calendar ``year`` of the observations.
+    """
     r = F.col("r")
     limit = F.lit(as_of).cast("timestamp")
     obs = latest.filter(F.col("resource_type") == "Observation").select(
@@ -136,7 +141,7 @@ def latest_systolic(latest: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
         parse_instant(r["effectiveDateTime"]).alias("t"),
         r["valueQuantity"]["value"].try_cast("double").alias("v"),
     ).filter((F.col("text") == SYSTOLIC_TEXT) & (F.col("t") <= limit) & F.col("patient_id").isNotNull())
-    return obs.groupBy("patient_id").agg(
+    return obs.groupBy("patient_id", *([F.year("t").alias("year")] if by_year else [])).agg(
         F.max_by("v", F.struct("t", "observation_id")).alias("systolic_bp"))
 
 

@@ -199,6 +199,12 @@ def sensitivity_classes(records: DataFrame, quasi_ids: Sequence[str] = QUASI_IDE
 DEFAULT_WEIGHTS = {"high": 0.2, "medium": 0.3, "low": 0.5}
 
 
+def class_epsilon(epsilon_global: float, weights: Mapping[str, float]) -> Column:
+    """Each record's share of the global budget, by its sensitivity class."""
+    shares = F.create_map(*[x for k, w in weights.items() for x in (F.lit(k), F.lit(float(w) * epsilon_global))])
+    return F.try_element_at(shares, F.col("sensitivity_class"))
+
+
 def dp_budgeted(classified: DataFrame, epsilon_global: float = 1.0, weights: Mapping[str, float] | None = None,
                 column: str = "systolic_bp", sensitivity: float = 1.0, seed: str | None = None,
                 key: str = "patient_id") -> DataFrame:
@@ -214,8 +220,7 @@ def dp_budgeted(classified: DataFrame, epsilon_global: float = 1.0, weights: Map
     if sum(weights.values()) > 1.0 + 1e-12:
         raise ValueError(f"class weights sum to {sum(weights.values())}, above 1")
     seed = fresh_seed() if seed is None else seed
-    eps_map = F.create_map(*[x for k, w in weights.items() for x in (F.lit(k), F.lit(float(w) * epsilon_global))])
-    eps = F.try_element_at(eps_map, F.col("sensitivity_class"))
+    eps = class_epsilon(epsilon_global, weights)
     u = keyed_uniform(seed, f"budgeted:{column}", F.col(key))
     noisy = F.col(column) + laplace_noise(u, F.lit(float(sensitivity)) / eps)
     return classified.withColumn("epsilon", eps.cast("double")) \
