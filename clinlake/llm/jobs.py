@@ -49,8 +49,9 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def boilerplate_removed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents without the lines that five or more sources share."""
-    return line_dedup.remove_boilerplate(_table(spark, data_dir, "documents")).select("doc_id", "text", "removed_lines")
+    """All documents without the lines that five or more sources share; short ones only where they sit in a template."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", "source")
+    return line_dedup.remove_boilerplate(docs).drop("source")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

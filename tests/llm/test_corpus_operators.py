@@ -122,6 +122,31 @@ def test_boilerplate_lines_are_cut(spark, empty):
     assert line_dedup.remove_boilerplate(empty).count() == 0
 
 
+@pytest.mark.parametrize("sites", [20, 20_000])
+def test_short_sentences_stay_and_short_licences_go(spark, sites):
+    """Sentences that anyone may write stand anywhere; a licence line has its place."""
+    rng = random.Random(6)
+    common, licence, menu = ["It rained.", "Why not?", "The end"], "MIT License", ["Home", "About us", "Log in"]
+    quote = "a long sentence that a few sites quote from one another"
+    rows, expected = [], {}
+    for i in range(2 * sites):
+        own = [f"{prose(rng, 4)} {i}" for _ in range(rng.randrange(2, 7))]
+        for line in rng.sample(common, rng.randrange(3)):
+            own.insert(rng.randrange(len(own) + 1), line)
+        quoted = [quote] if i < 6 else []
+        at = rng.randrange(len(own) + 1)
+        text = own[:at] + (menu if i % 3 == 0 else []) + own[at:] + quoted + ([licence] if i % 2 else [])
+        rows.append((i if i % 50 else None, "\n".join(text), f"s{i % sites}", f"k{i}", "x"))
+        expected[f"k{i}"] = "\n".join(own + (quoted if sites > 6000 else []))
+    copied = "\n".join(["first of a copied text", "So be it.", "last of a copied text"])
+    rows += [(None, copied, f"s{k}", f"c{k}", "x") for k in range(4)]
+    expected |= {f"c{k}": copied for k in range(4)}
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, place string, removed_lines string")
+    cleaned = line_dedup.remove_boilerplate(docs)
+    assert cleaned.columns == docs.columns
+    assert {r.place: r.text for r in cleaned.collect()} == expected
+
+
 def test_benchmark_leaks(spark, docs, empty):
     rng = random.Random(8)
     items = [prose(rng, n) for n in (14, 20, 33, 60, 300)] + ["too short", None]
