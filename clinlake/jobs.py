@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinlake.operators import (analytics, cohorts, events, flatten, hierarchy, linkage, models, patterns, privacy, profiles,
+from clinlake.operators import (analytics, cohorts, events, flatten, hazards, hierarchy, linkage, models, patterns, privacy, profiles,
                                 quality, rules, trajectories, treatments)
 from clinlake.plans import catalog, ingest, ledger, pretraining, release
 from clinlake.session import materialize, new_scratch_dir
@@ -355,6 +355,14 @@ def progression_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.progression_curve(coded_events(spark, data_dir))
 
 
+def progression_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How age, sex, other diseases and drugs change the hazard of retinopathy in diabetes."""
+    lat = latest(spark, data_dir)
+    coded = events.coded_events(lat)
+    return hazards.proportional_hazards(
+        hazards.progression_factors(analytics.progression_times(coded), coded, events.latest_patients(lat)))
+
+
 def treatment_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's drug treatment as episodes: when, which drugs, and how long it paused."""
     return treatments.treatment_episodes(coded_events(spark, data_dir))

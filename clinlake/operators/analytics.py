@@ -222,18 +222,26 @@ def endpoint_labels(encounters: DataFrame, events: DataFrame, readmit_days: int
     )
 
 
-def progression_curve(events: DataFrame, early_prefix: str = "E11.9", late_prefix: str = "E11.3") -> DataFrame:
-    """Kaplan-Meier estimate of staying free of a later diagnosis, by 30-day month since the earlier one.
+def progression_times(events: DataFrame, early_prefix: str = "E11.9", late_prefix: str = "E11.3") -> DataFrame:
+    """Patients with the earlier diagnosis: its time ``start``, that of the later one ``late``, and their ``last`` event.
 
-    Patients whose record ends without the later diagnosis count as censored at their last event.
-    Patients are reduced to counts per month first; only those few rows are accumulated in order.
+    Those who have the later diagnosis from the start on are left out.
     """
     def first(prefix: str) -> Column:
         return F.min(F.when((F.col("kind") == "diagnosis") & F.col("code").startswith(prefix), F.col("ts")))
 
     people = events.filter(F.col("ts").isNotNull() & F.col("patient_id").isNotNull()).groupBy("patient_id").agg(
         first(early_prefix).alias("start"), first(late_prefix).alias("late"), F.max("ts").alias("last"))
-    cohort = people.filter(F.col("start").isNotNull() & (F.col("late").isNull() | (F.col("late") > F.col("start"))))
+    return people.filter(F.col("start").isNotNull() & (F.col("late").isNull() | (F.col("late") > F.col("start"))))
+
+
+def progression_curve(events: DataFrame, early_prefix: str = "E11.9", late_prefix: str = "E11.3") -> DataFrame:
+    """Kaplan-Meier estimate of staying free of a later diagnosis, by 30-day month since the earlier one.
+
+    Patients whose record ends without the later diagnosis count as censored at their last event.
+    Patients are reduced to counts per month first; only those few rows are accumulated in order.
+    """
+    cohort = progression_times(events, early_prefix, late_prefix)
     stayed = F.unix_micros(F.coalesce("late", "last")) - F.unix_micros("start")
     months = cohort.groupBy(F.floor(stayed / F.lit(30 * 86400 * 1_000_000)).cast("int").alias("month")).agg(
         F.count("late").alias("n_events"), F.count_if(F.col("late").isNull()).alias("n_censored"))
