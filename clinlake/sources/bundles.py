@@ -26,7 +26,7 @@ LANDING_SCHEMA = "file_path string, landing_date date, arrived_at timestamp, con
 # Bundle envelope.  `_corrupt` receives the text of documents the JSON reader
 # could not map onto the envelope (truncated files, arrays, bare scalars).
 # The document is wrapped in an array, so that text after it is an error too.
-ENVELOPE_SCHEMA = "documents array<struct<entry: array<struct<resource: string>>>>, _corrupt string"
+ENVELOPE_SCHEMA = "documents array<struct<entry: array<struct<resource: string>>>>, seal long, _corrupt string"
 ENVELOPE_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 RESOURCE_HEAD_SCHEMA = "resourceType string, id string"
 
@@ -57,15 +57,20 @@ def read_landing_files(spark: SparkSession, folder: str, recursive: bool = True,
     )
 
 
+def _seal(content: Column) -> Column:
+    """A number to follow the text in its wrapper: it goes unread if the text closes the wrapper itself."""
+    return F.xxhash64(content)
+
+
 def _envelope(content: Column) -> Column:
-    return F.from_json(F.concat(F.lit('{"documents":['), content, F.lit("]}")), ENVELOPE_SCHEMA, ENVELOPE_OPTIONS)
+    wrapped = F.concat(F.lit('{"documents":['), content, F.lit('],"seal":'), _seal(content).cast("string"), F.lit("}"))
+    return F.from_json(wrapped, ENVELOPE_SCHEMA, ENVELOPE_OPTIONS)
 
 
 def _is_json_object(content: Column) -> Column:
     """True when the text is one valid JSON object (slow path, variant parse)."""
-    alone = F.try_parse_json(F.concat(F.lit("["), content, F.lit("]")))
-    return F.try_variant_get(alone, "$[0]", "variant").isNotNull() & F.try_variant_get(alone, "$[1]", "variant").isNull() \
-        & content.rlike(r"^\s*\{")
+    alone = F.try_parse_json(F.concat(F.lit("["), content, F.lit(","), _seal(content).cast("string"), F.lit("]")))
+    return F.try_variant_get(alone, "$[1]", "long").eqNullSafe(_seal(content)) & content.rlike(r"^\s*\{")
 
 
 def with_envelope(bundles: DataFrame) -> DataFrame:
@@ -80,6 +85,7 @@ def with_envelope(bundles: DataFrame) -> DataFrame:
     parsed = bundles.withColumn("_env", env)
     document = F.get(F.col("_env.documents"), 0)
     corrupt = (F.col("_env._corrupt").isNotNull() | F.col("content").isNull() | document.isNull()
+               | ~F.col("_env.seal").eqNullSafe(_seal(F.col("content")))
                | (F.size(F.col("_env.documents")) != 1))
     readable = F.when(~corrupt, F.lit(True)).otherwise(
         F.coalesce(_is_json_object(F.col("content")), F.lit(False)))

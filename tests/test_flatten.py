@@ -92,6 +92,9 @@ def test_unreadable_and_empty_bundles(spark):
         ("s3a://landing-zone/incoming/2026-01-15/truncated.json", '{"resourceType": "Bundle", "entry": [{"resource": {"id"'),
         ("s3a://landing-zone/incoming/2026-01-15/array.json", "[1, 2]"),
         ("s3a://landing-zone/incoming/2026-01-15/more.json", '{"entry": []} trailing'),
+        ("s3a://landing-zone/incoming/2026-01-15/closed.json", '{"entry": []}]} trailing'),
+        ("s3a://landing-zone/incoming/2026-01-15/sealed.json", '{"entry": []}],"seal":1} trailing'),
+        ("s3a://landing-zone/incoming/2026-01-15/listed.json", '{"entry": 1}] trailing'),
         ("s3a://landing-zone/incoming/2026-01-15/pair.json", '{"entry": []} {"entry": []}'),
         ("s3a://landing-zone/incoming/2026-01-15/quotes.json", "{'entry': []}"),
         ("s3a://landing-zone/incoming/2026-01-15/nothing.json", ""),
@@ -101,7 +104,8 @@ def test_unreadable_and_empty_bundles(spark):
     res = bundles.bundle_resources(land).collect()
     assert [(r.file_path.split("/")[-1], r.entry_index, r.resource_type, r.resource_id) for r in res] == [("good.json", 0, "Patient", "lighthouse-7")]
     bad = sorted(r.file_path.split("/")[-1] for r in bundles.unreadable_bundles(land).collect())
-    assert bad == ["array.json", "more.json", "nothing.json", "pair.json", "quotes.json", "truncated.json"]
+    assert bad == ["array.json", "closed.json", "listed.json", "more.json", "nothing.json", "pair.json", "quotes.json",
+                   "sealed.json", "truncated.json"]
 
 
 def test_each_row_keeps_its_own_file(spark):
