@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clinlake.operators import (analytics, cohorts, events, flatten, hazards, hierarchy, linkage, models, patterns, privacy, profiles,
                                 quality, rules, trajectories, treatments)
-from clinlake.plans import catalog, ingest, ledger, pretraining, release
+from clinlake.plans import catalog, ingest, ledger, pretraining, release, repair
 from clinlake.session import materialize, new_scratch_dir
 from clinlake.sources import bundles as bundle_source
 from clinlake.sources import writers
@@ -375,6 +375,14 @@ def treatment_labs(spark: SparkSession, data_dir: str) -> DataFrame:
     return treatments.treatment_labs(episodes, treatments.lab_readings(lat))
 
 
+def treatment_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether patients given a drug in hospital are readmitted less often than similar patients without it."""
+    lat = latest(spark, data_dir)
+    coded = events.coded_events(lat)
+    return treatments.treatment_comparison(analytics.readmitted_stays(analytics.latest_encounters(lat)), coded,
+                                           events.analysis_records(lat, coded))
+
+
 def disease_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which diseases many patients have together, and how far beyond chance."""
     return patterns.disease_combinations(coded_events(spark, data_dir))
@@ -503,6 +511,16 @@ def ingest_retry(spark: SparkSession, data_dir: str, landing_date: str = "2026-0
     return ingest.daily_ingest(wh, landing(spark, data_dir), landing_date)
 
 
+def landing_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the landing zone into the warehouse: what became of each landed record, and why."""
+    return repair.landing_merge(warehouse(spark, data_dir), landing(spark, data_dir))
+
+
+def warehouse_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leave one visible row per id and none without its patient; how many rows each table lost."""
+    return repair.warehouse_repair(warehouse(spark, data_dir))
+
+
 # ---------------------------------------------------------------- releases
 def lineage_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a sliced release and record its lineage."""

@@ -171,19 +171,15 @@ def embedding_rollup(embeddings: DataFrame, dims: Sequence[str] = ROLLUP_DIMS, m
                          vector_to_array("mean").alias("mean_embedding"))
 
 
-def endpoint_labels(encounters: DataFrame, events: DataFrame, readmit_days: int = 30,
-                    prolonged_days: int = 7, early_prefix: str = "E11.9", late_prefix: str = "E11.3",
-                    inpatient_class: str = "IMP") -> DataFrame:
-    """Readmission, disease progression and prolonged-stay labels per patient.
+def readmitted_stays(encounters: DataFrame, readmit_days: int = 30, inpatient_class: str = "IMP") -> DataFrame:
+    """Every inpatient stay that has ended, and whether the patient was readmitted after it.
 
-    ``encounters`` has one row per encounter (``encounter_id, patient_id,
-    class_code, period_start, period_end``).  A readmission is another
-    inpatient stay starting after a stay's end and within ``readmit_days`` of
-    it; it is found by one range-framed window over the patient's inpatient
+    A readmission is another inpatient stay starting after a stay's end and within
+    ``readmit_days`` of it; it is found by one range-framed window over the patient's inpatient
     starts and ends, cut into window-length time buckets, never by pairing stays.
     """
-    enc = encounters.filter(F.col("patient_id").isNotNull() & F.col("period_start").isNotNull())
-    imp = enc.filter(F.col("class_code") == inpatient_class)
+    imp = encounters.filter((F.col("class_code") == inpatient_class) & F.col("patient_id").isNotNull()
+                            & F.col("period_start").isNotNull())
     micros = F.unix_micros
     window_us = readmit_days * 86400 * 1_000_000
     # Starts and ends of inpatient stays on one time line.  The line is cut
@@ -204,8 +200,20 @@ def endpoint_labels(encounters: DataFrame, events: DataFrame, readmit_days: int
     ends = starts.unionByName(ends).withColumn("starts_after", F.sum("is_start").over(frame)) \
         .filter(F.col("is_start") == 0)
     own = ((F.col("own_start") > F.col("t")) & (F.col("own_start") <= F.col("t") + F.lit(window_us))).cast("int")
-    readmits = ends.select("patient_id", ((F.col("starts_after") - own) > 0).cast("int").alias("hit")) \
-        .groupBy("patient_id").agg(F.max("hit").alias("readmit_30d"))
+    return ends.select("patient_id", "encounter_id", (F.coalesce("starts_after", F.lit(0)) > F.coalesce(own, F.lit(0))).alias("readmitted"))
+
+
+def endpoint_labels(encounters: DataFrame, events: DataFrame, readmit_days: int = 30,
+                    prolonged_days: int = 7, early_prefix: str = "E11.9", late_prefix: str = "E11.3",
+                    inpatient_class: str = "IMP") -> DataFrame:
+    """Readmission, disease progression and prolonged-stay labels per patient.
+
+    ``encounters`` has one row per encounter (``encounter_id, patient_id,
+    class_code, period_start, period_end``).  For readmissions see :func:`readmitted_stays`.
+    """
+    enc = encounters.filter(F.col("patient_id").isNotNull() & F.col("period_start").isNotNull())
+    readmits = readmitted_stays(enc, readmit_days, inpatient_class) \
+        .groupBy("patient_id").agg(F.max(F.col("readmitted").cast("int")).alias("readmit_30d"))
     long_stay = (F.col("period_end").cast("double") - F.col("period_start").cast("double")) > prolonged_days * 86400.0
     stays = enc.groupBy("patient_id").agg(
         F.max(F.when((F.col("class_code") == inpatient_class) & long_stay, 1).otherwise(0)).alias("prolonged_stay"))

@@ -70,3 +70,51 @@ def treatment_labs(episodes: DataFrame, readings: DataFrame) -> DataFrame:
         "patient_id", "episode", "observation_text", "value_unit", F.col("before.last").alias("baseline"),
         F.coalesce("during.n", F.lit(0)).cast("long").alias("n_values"), "during.lowest", "during.highest",
         F.col("during.last").alias("last_value"), (F.col("during.last") - F.col("before.last")).alias("change"))
+
+
+def treatment_comparison(stays: DataFrame, events: DataFrame, records: DataFrame) -> DataFrame:
+    """Readmissions after hospital stays with each drug against those after all other stays.
+
+    ``stays`` come from :func:`clinlake.operators.analytics.readmitted_stays`.  The risk ratio is that
+    of Mantel and Haenszel over strata of equal age group and gender, null when its divisor is 0.
+    Controls are what the treated stays leave of each stratum, so they are counted once for all drugs.
+    """
+    stratum = F.struct("age_group", "gender").alias("stratum")
+    stays = stays.join(records.select("patient_id", stratum), "patient_id").select("encounter_id", "stratum", F.col("readmitted").cast("long").alias("hit"))
+    given = events.filter("kind = 'medication' and encounter_id is not null").select("encounter_id", F.col("code").alias("medication_code")).distinct()
+    treated = stays.join(given, "encounter_id").groupBy("medication_code", "stratum").agg(F.count("*").alias("n"), F.sum("hit").alias("a"))
+    strata = stays.groupBy("stratum").agg(F.count("*").alias("t"), F.sum("hit").alias("hits"))  # a row per age group and gender
+    whole = strata.agg(F.sum("t").alias("all_stays"), F.sum("hits").alias("all_hits"))
+    matched = treated.join(strata, treated["stratum"].eqNullSafe(strata["stratum"]))
+    with_drug, without = F.sum(F.col("a") * (F.col("t") - F.col("n")) / F.col("t")), F.sum((F.col("hits") - F.col("a")) * F.col("n") / F.col("t"))
+    return matched.groupBy("medication_code").agg(
+        F.sum("n").alias("n_treated"), F.sum("a").alias("readmitted_treated"), with_drug.alias("x"), without.alias("y"),
+    ).join(F.broadcast(whole)).select(
+        "medication_code", "n_treated", (F.col("all_stays") - F.col("n_treated")).alias("n_control"), "readmitted_treated",
+        (F.col("all_hits") - F.col("readmitted_treated")).alias("readmitted_control"),
+        F.when(F.col("y") > 0, F.col("x") / F.col("y")).alias("risk_ratio"))
+
+
+# Reference SQL (DuckDB dialect) over ``enc_latest``, ``records`` and ``coded_events``: every stay is
+# compared with every other stay of its patient, and every drug's strata are counted on their own.
+TREATMENT_COMPARISON_SELECT = """
+, stays AS (
+  SELECT a.encounter_id, r.age_group, r.gender, EXISTS (
+    SELECT 1 FROM imp b WHERE b.patient_id = a.patient_id AND b.encounter_id IS DISTINCT FROM a.encounter_id
+      AND b.period_start > a.period_end AND b.period_start <= a.period_end + INTERVAL 30 DAYS) AS hit
+  FROM imp a JOIN records r ON r.patient_id = a.patient_id WHERE a.period_end IS NOT NULL
+),
+given AS (SELECT DISTINCT code, encounter_id FROM coded_events WHERE kind = 'medication'),
+marked AS (
+  SELECT c.code, s.*, g.code IS NOT NULL AS treated
+  FROM (SELECT DISTINCT code FROM given SEMI JOIN stays USING (encounter_id)) c CROSS JOIN stays s
+  LEFT JOIN given g ON g.code = c.code AND g.encounter_id = s.encounter_id
+),
+strata AS (
+  SELECT code, count(*) AS t, count(*) FILTER (WHERE treated) AS n, count(*) FILTER (WHERE treated AND hit) AS a,
+         count(*) FILTER (WHERE NOT treated) AS m, count(*) FILTER (WHERE NOT treated AND hit) AS b
+  FROM marked GROUP BY code, age_group, gender
+)
+SELECT code AS medication_code, sum(n) AS n_treated, sum(m) AS n_control, sum(a) AS readmitted_treated,
+       sum(b) AS readmitted_control, CASE WHEN sum(b * n / t) > 0 THEN sum(a * m / t) / sum(b * n / t) END AS risk_ratio
+FROM strata GROUP BY code"""

@@ -7,8 +7,8 @@ Spark job returns.  The test suite compares the two.
 
 from __future__ import annotations
 
-from clinlake.operators import analytics, cohorts, events, flatten, privacy, quality, rules, trajectories
-from clinlake.plans import catalog, ingest
+from clinlake.operators import analytics, cohorts, events, flatten, privacy, quality, rules, trajectories, treatments
+from clinlake.plans import catalog, ingest, repair
 from clinlake.sources import warehouse, writers
 
 _RECORDS = events.with_clauses("records")
@@ -22,9 +22,13 @@ BUCKET_FALLBACK_SQL = _RECORDS + privacy.BUCKET_FALLBACK_SELECT
 MUTUAL_INFORMATION_SQL = _RECORDS + analytics.mutual_information_select()
 _FLAGS, _PAIRS = analytics.cooccurrence_select()
 COOCCURRENCE_CORRELATION_SQL = _RECORDS + ",\n" + _FLAGS + _PAIRS
-ENDPOINT_LABELS_SQL = _EVENTS + ",\n" + analytics.ENDPOINT_LABELS_BLOCK.format(
+_STAYS = ",\n" + analytics.ENDPOINT_LABELS_BLOCK.format(
     patient=flatten.sql_ref("$.subject.reference"), start=flatten.sql_instant("$.period.start"),
-    end=flatten.sql_instant("$.period.end")) + analytics.ENDPOINT_LABELS_SELECT
+    end=flatten.sql_instant("$.period.end"))
+ENDPOINT_LABELS_SQL = _EVENTS + _STAYS + analytics.ENDPOINT_LABELS_SELECT
+TREATMENT_COMPARISON_SQL = _RECORDS + _STAYS + treatments.TREATMENT_COMPARISON_SELECT
+WAREHOUSE_REPAIR_SQL = repair.warehouse_repair_sql(warehouse.current_rows_sql)
+LANDING_MERGE_SQL = repair.landing_merge_sql()
 PROGRESSION_CURVE_SQL = _EVENTS + analytics.PROGRESSION_CURVE_SELECT
 WAREHOUSE_INTEGRITY_SQL = quality.warehouse_integrity_sql(warehouse.current_rows_sql)
 EMBEDDING_ROLLUP_SQL = analytics.EMBEDDING_ROLLUP_SQL
@@ -76,6 +80,9 @@ SWAP_RANDOM_VISITS_SQL = _SEQS + trajectories.swap_random_visits_select(_SEED)
 SWAP_RANDOM_CODES_SQL = _SEQS + trajectories.swap_random_codes_select(_SEED)
 
 BY_QUERY = {
+    "treatment_comparison": TREATMENT_COMPARISON_SQL,
+    "warehouse_repair": WAREHOUSE_REPAIR_SQL,
+    "landing_merge": LANDING_MERGE_SQL,
     "attribute_groups": ATTRIBUTE_GROUPS_SQL,
     "dataset_split": DATASET_SPLIT_SQL,
     "mlm_masking": MLM_MASKING_SQL,

@@ -17,7 +17,8 @@ commit: data is written first, and published only by adding the log row.
 
 Rows are removed without touching files: the loads that hold some of them are
 copied without those rows, and the log row that removes them also says which
-copy replaces which load.  Older snapshots still show the loads as they were.
+copy replaces which load.  An ``overwrite`` does so for any rows, and may bring a
+load of new ones at the same time.  Older snapshots still show the loads as they were.
 
 One writer at a time is assumed, as for the daily load it serves.
 """
@@ -67,7 +68,7 @@ def _resolve_states(log: pd.DataFrame) -> pd.DataFrame:
             node = parent if isinstance(parent, str) else None
         state: dict[str, str | None] = {}
         for r in reversed(chain):
-            if r.operation == "append" and isinstance(r.load_key, str):
+            if r.operation in ("append", "overwrite") and isinstance(r.load_key, str):
                 state[r.load_key] = r.load_date
             elif r.operation == "delete" and isinstance(r.load_date, str):
                 state = {k: d for k, d in state.items() if d != r.load_date}
@@ -338,19 +339,36 @@ class Warehouse:
         Loads of that date go as a whole.  Any other visible load with such rows, for example one
         that took files of several dates, is replaced by a copy without them.
         """
-        spec, date = table_spec(table), F.lit(landing_date)
+        date = F.lit(landing_date)
         visible = self.current_visible().filter(F.col("table_name") == table).select("load_key", "load_date")
         others = visible.filter(~F.col("load_date").eqNullSafe(date)).select("load_key")
         rows = self.stored(table).join(others, "load_key", "left_semi")
         doomed = F.coalesce(F.col("file_source").contains(landing_date), F.lit(False))
         mixed = [r["load_key"] for r in rows.filter(doomed).select("load_key").distinct().collect()]  # a key per load
+        copies = self._copy_loads(table, rows.filter(F.col("load_key").isin(mixed) & ~doomed), mixed)
+        return self._commit(table, self.current_snapshot_id(table), "delete", dt.date.fromisoformat(landing_date), None, copies)
+
+    def _copy_loads(self, table: str, kept: DataFrame, loads: list[str]) -> dict[str, str] | None:
+        """Write ``kept``, the rows that stay of ``loads``, and say which copy is to replace which load."""
+        if not loads:
+            return None
         attempt = uuid.uuid4().hex
-        if mixed:
-            kept = rows.filter(F.col("load_key").isin(mixed) & ~doomed)
-            kept.select(*spec.column_names, F.concat("load_key", F.lit(f"~{attempt}")).alias("load_id")) \
-                .write.mode("append").partitionBy("load_id").parquet(self.table_dir(table))
-        return self._commit(table, self.current_snapshot_id(table), "delete", dt.date.fromisoformat(landing_date), None,
-                            {key: f"{key}~{attempt}" for key in mixed} or None)
+        kept.select(*table_spec(table).column_names, F.concat("load_key", F.lit(f"~{attempt}")).alias("load_id")) \
+            .hint("rebalance", "load_id").write.mode("append").partitionBy("load_id").parquet(self.table_dir(table))
+        return {key: f"{key}~{attempt}" for key in loads}
+
+    def visible_rows(self, table: str) -> DataFrame:
+        """:meth:`current_rows` with the ``load_key`` of each row."""
+        loads = self.current_visible().filter(F.col("table_name") == table).select("load_key").distinct()
+        return self.stored(table).join(loads, "load_key", "left_semi")
+
+    def overwrite(self, table: str, kept: DataFrame, loads: list[str], added: DataFrame | None = None) -> dict:
+        """Show ``kept`` instead of all rows of ``loads``, and the rows ``added``, from one new snapshot on.
+
+        ``kept`` has the rows of :meth:`visible_rows` that stay, and only of ``loads``.
+        """
+        key = None if added is None else self.write_load(table, added, None)
+        return self._commit(table, self.current_snapshot_id(table), "overwrite", None, key, self._copy_loads(table, kept, loads))
 
     def without_loaded_files(self, table: str, batch: DataFrame, dates: Iterable[str]) -> DataFrame | None:
         """``batch`` less the rows of files that ``table`` already shows, or None when it shows none of theirs.
