@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinlake.operators import (analytics, cohorts, events, flatten, hazards, hierarchy, linkage, models, patterns, privacy, profiles,
-                                quality, rules, trajectories, treatments)
+                                quality, rules, similarity, trajectories, treatments)
 from clinlake.plans import catalog, ingest, ledger, pretraining, release, repair
 from clinlake.session import materialize, new_scratch_dir
 from clinlake.sources import bundles as bundle_source
@@ -344,6 +344,11 @@ def embedding_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.embedding_rollup(embeddings(spark, data_dir))
 
 
+def similar_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten patients whose history is most similar to each patient's, going by their embeddings."""
+    return similarity.similar_patients(embeddings(spark, data_dir))
+
+
 def endpoint_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readmission, progression and prolonged-stay labels per patient."""
     lat = latest(spark, data_dir)
