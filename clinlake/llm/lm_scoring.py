@@ -233,7 +233,7 @@ def _score(batches: Iterator[pa.RecordBatch], own: np.ndarray, classes: np.ndarr
         offsets = pa.array(np.searchsorted(row[rest], np.arange(part.num_rows + 1)).astype(np.int32))
         yield pa.RecordBatch.from_arrays(
             [part.column("id"), part.column("held_out"), pa.array(np.diff(starts)),
-             pa.array(np.add.reduceat(frequent.astype(np.int64), starts[:-1])),
+             pa.array(np.add.reduceat((count > 0).astype(np.int64), starts[:-1])),
              pa.array(np.add.reduceat(np.log10(count + 1), starts[:-1])), pa.array(np.add.reduceat(score, starts[:-1])),
              pa.ListArray.from_arrays(offsets, pa.array(words[rest].view(np.int64)))],
             ["id", "held_out", "n_tokens", "n_known", "base", "score", "rest"])

@@ -212,6 +212,8 @@ def test_language_scores(docs, empty):
         assert math.isclose(r.base_score, sum(math.log10((counts[w] + 1) / (total + distinct + 1)) for w in ws), rel_tol=1e-9)
         assert r.score < 0
     assert lm_scoring.score_documents(empty, held_out).count() == 0
+    untrained = lm_scoring.score_documents(docs, F.lit(True)).agg(F.max("n_known"), F.max("train_tokens"), F.max("score")).first()
+    assert untrained[:2] == (0, 0) and untrained[2] < 0
 
 
 def test_exchange_finds_planted_classes():
