@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinlake.llm import bitfilter
+from clinlake.functions import bitfilter
 
 
 def _with_possible(rows: DataFrame, hashed: Column, bits: int) -> DataFrame:

@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinlake.llm import bitfilter, graph
+from clinlake.functions import bitfilter
+from clinlake.llm import graph
 from clinlake.llm.tasks import map_arrow
 from clinlake.llm.words import distinct_per_row, mix, shingle_hashes, text_slices, word_hashes
 from clinlake.session import materialize

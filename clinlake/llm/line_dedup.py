@@ -15,7 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinlake.llm import bitfilter
+from clinlake.functions import bitfilter
 from clinlake.session import materialize
 
 MIN_SITES = 5

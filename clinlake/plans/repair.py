@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clinlake.functions import bitfilter
 from clinlake.functions.parsing import load_key_of_source
 from clinlake.operators import flatten, quality
 from clinlake.session import materialize
@@ -43,9 +44,11 @@ def _repair(wh: Warehouse, table: str, people: DataFrame) -> tuple:
     own = quality.UNIQUE_IDS[table]
     rows = wh.visible_rows(table).withColumn("_place", F.struct(
         load_key_of_source("file_source").alias("day"), "load_key", F.col("patient_id").alias("patient")))
-    groups = rows.groupBy(F.col(own).alias("id"), "_place").agg(F.count("*").alias("n")).join(
-        people.select(F.col("patient_id").alias("_patient")), F.col("_place.patient") == F.col("_patient"), "left")
-    why = F.when(F.col("id").isNull(), "no_id").when(F.col("_patient").isNull(), "no_patient")
+    strangers = materialize(rows.select("patient_id").distinct().join(people, "patient_id", "left_anti"), "unknown-patients")
+    rows = _with_doubt(rows, own, strangers)
+    groups = rows.filter("_doubt").groupBy(F.col(own).alias("id"), "_place").agg(F.count("*").alias("n")).join(
+        strangers.select(F.col("patient_id").alias("_stranger")), F.col("_place.patient") == F.col("_stranger"), "left")
+    why = F.when(F.col("id").isNull(), "no_id").when(F.col("_place.patient").isNull() | F.col("_stranger").isNotNull(), "no_patient")
     groups = materialize(groups.select("id", "_place", "_place.load_key", "n", why.alias("why")), "row-groups")
     repeated = materialize(groups.filter("why is null").groupBy("id").agg(
         F.max("_place").alias("stays"), F.sum("n").alias("copies")).filter("copies > 1"), "repeated-ids")
@@ -53,19 +56,34 @@ def _repair(wh: Warehouse, table: str, people: DataFrame) -> tuple:
     def total(n: Column) -> Column:
         return F.coalesce(F.sum(n), F.lit(0))
 
-    before, no_id, no_patient = groups.agg(
-        total(F.col("n")), *[total(F.when(F.col("why") == w, F.col("n"))) for w in ("no_id", "no_patient")]).first()
+    before = wh.visible_rows(table).count()
+    no_id, no_patient = groups.agg(*[total(F.when(F.col("why") == w, F.col("n"))) for w in ("no_id", "no_patient")]).first()
     extra = repeated.agg(total(F.col("copies") - 1)).first()[0]
     if no_id + no_patient + extra:
         surplus = groups.filter("why is null").join(repeated, "id").filter(~F.col("_place").eqNullSafe(F.col("stays")) | (F.col("n") > 1))
         loads = _load_keys(groups.filter("why is not null").select("load_key").union(surplus.select("load_key")))
-        sound = rows.filter(F.col("load_key").isin(loads) & F.col(own).isNotNull()).join(people, "patient_id", "left_semi") \
-            .join(repeated.select(F.col("id").alias(own), "stays"), own, "left")
+        rows = rows.filter(F.col("load_key").isin(loads))
+        sound = rows.filter(F.col("_doubt") & F.col(own).isNotNull() & F.col("patient_id").isNotNull()) \
+            .join(strangers, "patient_id", "left_anti").join(repeated.select(F.col("id").alias(own), "stays"), own, "left")
         copies = sound.filter(F.col("_place").eqNullSafe(F.col("stays"))).dropDuplicates([own])
-        wh.overwrite(table, sound.filter("stays is null").unionByName(copies), loads)
+        kept = [part.select("load_key", *table_spec(table).column_names)
+                for part in (rows.filter("not _doubt"), sound.filter("stays is null"), copies)]
+        wh.overwrite(table, reduce(DataFrame.unionByName, kept), loads)
     return table, before, no_id, no_patient, extra, before - no_id - no_patient - extra
 
 
+def _with_doubt(rows: DataFrame, own: str, strangers: DataFrame) -> DataFrame:
+    """Add ``_doubt``: false only for rows that surely have an id of their own and a known patient.
+
+    Most rows are sound.  Only a hash of their id is shuffled, and they take no part in later joins.
+    """
+    repeated = rows.groupBy(F.xxhash64(own).alias("key")).agg(F.count("*").alias("n")).filter("n > 1").select("key")
+    doubtful = materialize(bitfilter.key_filter(repeated.union(strangers.select(F.xxhash64("patient_id"))), "key"), "doubtful-keys")
+    for flag, column in (("_repeated", own), ("_unknown", "patient_id")):
+        rows = bitfilter.with_possible(rows, F.xxhash64(F.xxhash64(column)), doubtful, flag)
+    return rows.withColumn("_doubt", F.col(own).isNull() | F.col("_repeated") | F.col("_unknown")).drop("_repeated", "_unknown")
+
+
 # ---------------------------------------------------------------- newest good copy of each record
 def _broken_checks(table: str) -> Column:
     """The checks of the table's suite that a row breaks, as check and column, in order."""

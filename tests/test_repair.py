@@ -88,3 +88,29 @@ def test_repair_leaves_one_row_per_id_with_its_patient(spark):
     assert sorted(key[:10] for key in changed) == ["2026-01-01", "2026-01-02"]  # the sound load stays as it is
     commits = _log_size(wh)
     assert all(r.rows_before == r.rows_after for r in repair.warehouse_repair(wh).collect()) and _log_size(wh) == commits
+
+
+def _sizes_written(monkeypatch):
+    """Rows of each intermediate result that the module writes from now on, by purpose."""
+    sizes, write = {}, repair.materialize
+
+    def counted(rows, purpose):
+        rows = write(rows, purpose)
+        sizes[purpose] = max(sizes.get(purpose, 0), rows.count())
+        return rows
+
+    monkeypatch.setattr(repair, "materialize", counted)
+    return sizes
+
+
+def test_repair_leaves_sound_rows_out_of_its_search(spark, monkeypatch):
+    wh = Warehouse(spark, new_scratch_dir(spark, "test-repair-size"))
+    source = {"file_source": "in/2026-01-01/a.json"}
+    wh.append("patients", _rows(spark, "patients", dict(patient_id="p", **source)), "2026-01-01")
+    visits = [dict(encounter_id=f"v{n % 600}", patient_id="p" if n else "gone", **source) for n in range(602)]
+    wh.append("encounters", _rows(spark, "encounters", *visits), "2026-01-01")
+    sizes = _sizes_written(monkeypatch)
+    report = {r.table_name: tuple(r)[1:] for r in repair.warehouse_repair(wh).collect()}
+    assert report["encounters"] == (602, 0, 1, 1, 600)
+    assert wh.current_rows("encounters").distinct().count() == wh.current_rows("encounters").count() == 600
+    assert max(sizes.values()) < 30
