@@ -19,7 +19,7 @@ from clinlake.session import materialize
 from clinlake.sources import bundles as bundle_source
 from clinlake.sources.storage import path_exists
 from clinlake.sources.warehouse import Warehouse
-from clinlake.spec import TABLE_NAMES, table_spec
+from clinlake.spec import TABLE_NAMES, TABLES, table_spec
 
 REPAIR_DDL = ("table_name string, rows_before bigint, no_id bigint, no_patient bigint, repeated bigint, "
               "rows_after bigint")
@@ -110,43 +110,59 @@ def landing_merge(wh: Warehouse, landing: DataFrame) -> DataFrame:
     merge that changes nothing publishes nothing.
     """
     _append_new(wh, "ingest_unreadable", bundle_source.unreadable_bundles(landing), ["file_path"])
-    resources = materialize(bundle_source.bundle_resources_with(landing, ("arrived_at", "landing_date")), "merge-resources")
-    report = reduce(DataFrame.unionByName, [_merge(wh, resources, table) for table in TABLE_NAMES])
-    bad = report.filter("status = 'quarantined'").drop("status")
-    _append_new(wh, "quarantine", bad.join(resources.select("file_path", "entry_index", "resource_json", "landing_date"),
-                                           ["file_path", "entry_index"]), ["file_path", "entry_index"])
-    return report
+    resources = bundle_source.bundle_resources_with(landing, ("arrived_at", "landing_date"))
+    resources = materialize(resources.filter(F.col("resource_type").isin([t.resource_type for t in TABLES])), "merge-resources")
+    records = reduce(DataFrame.unionByName, [_merge(wh, resources, table) for table in TABLE_NAMES])
+    _append_new(wh, "quarantine", records.filter("status = 'quarantined'").drop("status"), ["file_path", "entry_index"])
+    return records.drop("resource_json", "landing_date")
 
 
 def _merge(wh: Warehouse, resources: DataFrame, table: str) -> DataFrame:
     own = quality.UNIQUE_IDS[table]
-    # In place of its path, each record carries all that orders copies: arrival, path and position.
-    placed = resources.withColumn("file_path", F.struct("arrived_at", "file_path", "entry_index"))
-    rows = flatten.FLATTENERS[table](placed).withColumnRenamed("file_source", "place")
-    rows = materialize(rows.select("*", F.col("place.file_path").alias("file_source"), _broken_checks(table).alias("failed_checks")), "merge-rows")
-    newest = rows.filter(F.size("failed_checks") == 0).groupBy(own).agg(F.max("place").alias("place")) \
-        .select("place", F.lit(True).alias("wins"))
-    status = F.when(F.size("failed_checks") > 0, "quarantined").when(F.col("wins"), "loaded").otherwise("superseded")
-    rows = materialize(rows.join(newest, "place", "left").withColumn("status", status), "merge-status")
+    # In place of its path, each record carries all that orders copies (arrival, path and position) and its text.
+    placed = resources.withColumn("file_path", F.struct(
+        F.struct("arrived_at", "file_path", "entry_index").alias("place"), "resource_json", "landing_date"))
+    rows = flatten.FLATTENERS[table](placed).withColumnRenamed("file_source", "record").withColumn("failed_checks", _broken_checks(table))
+    bad = F.size("failed_checks") > 0
+    rows = materialize(rows.select("*", "record.place", "record.place.file_path", "record.landing_date",
+                                   F.when(bad, F.col("record.resource_json")).alias("resource_json"))
+                       .withColumnRenamed("file_path", "file_source").drop("record"), "merge-rows")
+    # Only ids that several good records may have need a comparison.
+    repeated = rows.filter(~bad).groupBy(F.xxhash64(own).alias("key")).agg(F.count("*").alias("n")).filter("n > 1")
+    rows = bitfilter.with_possible(rows, F.xxhash64(F.xxhash64(own)), bitfilter.key_filter(repeated, "key"), "_repeated")
+    rows = materialize(rows.withColumn("_repeated", F.col("_repeated") & ~bad), "merge-marked")
+    several = rows.filter("_repeated")
+    newest = several.groupBy(own).agg(F.max("place").alias("place")).select("place", F.lit(True).alias("wins"))
+    several = several.join(newest, "place", "left").withColumn("status", F.when(F.col("wins"), "loaded").otherwise("superseded")).drop("wins")
+    single = rows.filter("not _repeated").withColumn("status", F.when(bad, "quarantined").otherwise("loaded"))
+    rows = single.unionByName(materialize(several, "merge-status"))
     _publish(wh, table, own, rows.filter("status = 'loaded'").select(*table_spec(table).column_names))
     return rows.select("place.file_path", "place.entry_index", F.lit(table).alias("table_name"), F.col(own).alias("record_id"),
-                       "status", "failed_checks")
+                       "status", "failed_checks", "resource_json", "landing_date")
 
 
 def _publish(wh: Warehouse, table: str, own: str, incoming: DataFrame) -> None:
     """Show each incoming row as the only one of its id; rows that are shown so already stay where they are."""
     columns = table_spec(table).columns
     digest = F.sha2(F.to_json(F.struct(*[F.col(c).cast(t).cast("string").alias(c) for c, t in columns])), 256)
-    shown = wh.visible_rows(table)
-    copies = shown.groupBy(F.col(own), digest.alias("old")).agg(F.count("*").alias("n"))
-    settled = copies.join(incoming.select(own, digest.alias("new")), own).groupBy(own).agg(
-        F.sum("n").alias("n"), F.min(F.col("old") == F.col("new")).alias("same")).filter("n = 1 and same")
-    fresh = materialize(incoming.join(settled, own, "left_anti"), "merge-fresh")
+    # Shown rows whose id surely doesn't come in are never shuffled to look for it.
+    coming = materialize(bitfilter.key_filter(incoming, own), "incoming-keys")
+    shown = bitfilter.with_possible(wh.visible_rows(table), F.xxhash64(own), coming, "_coming")
+    met = materialize(shown.filter("_coming").select(own, "load_key", digest.alias("old")).join(incoming.select(own), own, "left_semi"), "merge-met")
+    fresh = incoming
+    if not met.isEmpty():
+        copies = met.groupBy(own, "old").agg(F.count("*").alias("n"))
+        settled = materialize(copies.join(incoming.select(own, digest.alias("new")), own).groupBy(own).agg(
+            F.sum("n").alias("n"), F.min(F.col("old") == F.col("new")).alias("same")).filter("n = 1 and same").select(own), "merge-settled")
+        fresh = materialize(incoming.join(settled, own, "left_anti"), "merge-fresh")
     if fresh.isEmpty():
         return
     ids = fresh.select(own)
-    loads = _load_keys(shown.select(own, "load_key").distinct().join(ids, own, "left_semi"))
-    wh.overwrite(table, shown.filter(F.col("load_key").isin(loads)).join(ids, own, "left_anti"), loads, fresh)
+    loads = _load_keys(met.join(ids, own, "left_semi"))
+    shown = shown.filter(F.col("load_key").isin(loads))
+    kept = [part.select("load_key", *table_spec(table).column_names)
+            for part in (shown.filter("not _coming"), shown.filter("_coming").join(ids, own, "left_anti"))]
+    wh.overwrite(table, reduce(DataFrame.unionByName, kept), loads, fresh)
 
 
 # ---------------------------------------------------------------------------

@@ -114,3 +114,15 @@ def test_repair_leaves_sound_rows_out_of_its_search(spark, monkeypatch):
     assert report["encounters"] == (602, 0, 1, 1, 600)
     assert wh.current_rows("encounters").distinct().count() == wh.current_rows("encounters").count() == 600
     assert max(sizes.values()) < 30
+
+
+def test_merge_compares_only_shown_rows_whose_id_comes_in(spark, monkeypatch):
+    wh = Warehouse(spark, new_scratch_dir(spark, "test-merge-size"))
+    old = [dict(patient_id=uid(n), file_source="in/2025-12-01/o.json") for n in range(600)]
+    wh.append("patients", _rows(spark, "patients", *old), "2025-12-01")
+    files = landing(spark, [("in/2026-01-01/a.json", bundle(_patient(1), _patient(2, gender="x")))])  # made up, with a wrong gender
+    sizes = _sizes_written(monkeypatch)
+    assert sorted(r.status for r in repair.landing_merge(wh, files).collect()) == ["loaded", "quarantined"]
+    assert wh.current_rows("patients").count() == 600
+    assert sizes["merge-met"] == 1 and max(sizes.values()) < 30
+    assert '"x"' in spark.read.parquet(f"{wh.root}/quarantine").first()["resource_json"]
