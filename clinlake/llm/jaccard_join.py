@@ -1,15 +1,12 @@
-"""Documents joined by the Jaccard similarity of their word shingles, with PartEnum signatures.
-
-Two sets of similarity ``s`` or more differ in a bounded number of shingles.  Sets are put into
-bands by size.  Each band deals the shingle domain into groups, so many that some group of two
-similar sets differs in one shingle at most, and each group into three parts.  Every two of the
-three parts make a signature: similar sets share one for certain.  Sets that share a signature
-are then compared exactly, so the result has every link and no other.
-
-Two parts may be empty in a set.  Such a signature says nothing and would gather unrelated sets.
-Bands with many groups get spare ones, so that a set may leave out its emptiest groups.  An empty
-signature that remains is combined with each signature of a second, independent partition, where
-similar sets share one as well.
+"""Documents joined by the Jaccard similarity of their word shingles, with runs of sorted hashes.
+
+Two sets of similarity ``s`` or more differ in a bounded number of shingles.  Sort the hashes of
+both: each shingle that only one set has breaks few runs of neighbours, so the sets still have a
+run of three in common, and have one near the start.  Those first runs are a set's signatures.
+Sets that share a signature are then compared exactly, so the result has every link and no other.
+
+Most sets that meet are not similar.  A short profile of each set rules most of those pairs out,
+so that only the texts of the others are brought together.
 """
 
 from __future__ import annotations
@@ -29,20 +26,12 @@ from clinlake.session import materialize
 
 WORDS = 5
 PERCENT = 80
-_PARTS = 3  # of a group; similar sets agree in all but one
+_RUN = 3  # neighbouring hashes that make a signature
 _BLOCK = 1000  # documents that are held together when looking for more links
 _BLOCK_SHINGLES = 4_000_000  # and shingles
 _SEEN = 1 << 18  # set keys that a task remembers, to emit the signatures of copies once
 
 
-def size_bands(largest: int, percent: int) -> np.ndarray:
-    """Upper size limits of the bands: similar sets lie in one band or in adjacent ones."""
-    limits = [0]
-    while limits[-1] < largest:
-        limits.append(max(limits[-1] + 1, (limits[-1] + 1) * 100 // percent))
-    return np.array(limits[1:])
-
-
 def set_keys(values: np.ndarray, rows: np.ndarray, n_rows: int) -> np.ndarray:
     """Two 64-bit keys per row that are equal for equal sets."""
     keys = np.zeros((n_rows, 2), np.uint64)
@@ -51,65 +40,28 @@ def set_keys(values: np.ndarray, rows: np.ndarray, n_rows: int) -> np.ndarray:
     return keys
 
 
-def signatures(values: np.ndarray, rows: np.ndarray, n_rows: int, percent: int,
-               seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
+def signatures(values: np.ndarray, rows: np.ndarray, n_rows: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Signatures of each row's set of distinct shingle hashes, and the row of each signature.
 
+    Let a set of n hashes have u that a similar one lacks, which has v others.  Each of the u + v
+    breaks ``run - 1`` of the common runs at most, so one of the first (u + v) * (run - 1) + 1 is
+    whole, and u hashes at most come before it besides common ones.  No similar set makes that
+    more than run * n * (1 - s) + 1 runs.  The last hash is followed by the first.
+
     Sets so small that similar means equal get none: :func:`set_keys` joins them.
     """
+    values, rows = distinct_per_row(values, rows)
     sizes = np.bincount(rows, minlength=n_rows)
-    limits = size_bands(int(sizes.max(initial=0)), percent)
-    band = np.searchsorted(limits, sizes)
-    # Sets meet in the band of the smaller one, so each also enters the band below its own.
-    larger = (band > 0) & (sizes * percent <= limits[np.maximum(band, 1) - 1] * 100)
-    entry_row = np.concatenate([np.flatnonzero(sizes), np.flatnonzero(larger)])
-    entry_band = np.concatenate([band[sizes > 0], band[larger] - 1])
-    both = limits[entry_band] + limits[entry_band] * 100 // percent
-    differ = both * (100 - percent) // (100 + percent)
-    entry_row, entry_band, differ = (x[differ > 0] for x in (entry_row, entry_band, differ))
-    groups = differ // 2 + 1
-    spare = groups // 8  # each of two sets may leave out that many: one common group is still left
-    groups += 2 * spare
-    base = np.cumsum(groups) - groups
-    sums = np.zeros(int(groups.sum()) * _PARTS, np.uint64)
-    counts = np.zeros(len(sums), np.int64)
-    # Elements of each entry: the row's slice of ``values``.
-    first = np.cumsum(sizes) - sizes
-    lengths = sizes[entry_row]
-    entry = np.repeat(np.arange(len(entry_row)), lengths)
-    element = values[np.arange(len(entry)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-                     + np.repeat(first[entry_row], lengths)]
-    place = mix(element + np.uint64(0xD1B54A32D192ED03 * (seed * 2 + 1) % (1 << 64)))
-    group = (place >> np.uint64(34)).astype(np.int64) * groups[entry] >> 30
-    part = (place & np.uint64(0xFFFFFFF)).astype(np.int64) % _PARTS
-    slot = (base[entry] + group) * _PARTS + part
-    np.add.at(sums, slot, mix(element))
-    np.add.at(counts, slot, 1)
-    sums, counts = sums.reshape(-1, _PARTS), counts.reshape(-1, _PARTS)
-    sums, counts = sums.sum(1, keepdims=True) - sums, counts.sum(1, keepdims=True) - counts
-    owner = np.repeat(np.arange(len(entry_row)), groups)
-    number = np.arange(len(owner)) - base[owner]
-    emptiest = np.lexsort((counts.min(1), owner))
-    kept = np.sort(emptiest[number >= spare[owner]])
-    owner, number, sums, counts = owner[kept], number[kept], sums[kept], counts[kept]
-    where = (entry_band[owner] * (1 << 32) + number).astype(np.uint64)[:, None] * np.uint64(2 * _PARTS) \
-        + np.arange(_PARTS, dtype=np.uint64) + np.uint64(_PARTS * seed)
-    found = mix(sums + mix(where)).ravel()
-    of_row, empty = np.repeat(entry_row[owner], _PARTS), counts.ravel() == 0
-    if seed or not empty.any():
-        return found, of_row
-    weak, weak_row = found[empty], of_row[empty]
-    chosen = np.unique(weak_row)
-    keep = np.isin(rows, chosen)
-    second, second_row = signatures(values[keep], np.searchsorted(chosen, rows[keep]), len(chosen), percent, 1)
-    order = np.argsort(second_row, kind="stable")
-    second, per_row = second[order], np.bincount(second_row, minlength=len(chosen))
-    at = np.searchsorted(chosen, weak_row)
-    times = per_row[at]
-    pick = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times) \
-        + np.repeat((np.cumsum(per_row) - per_row)[at], times)
-    both = mix(np.repeat(weak, times) * np.uint64(3) + second[pick])
-    return np.concatenate([found[~empty], both]), np.concatenate([of_row[~empty], np.repeat(weak_row, times)])
+    run = min(_RUN, 1 + (percent - 1) // max(1, 100 - percent))  # shorter where too few shingles are common
+    counts = np.minimum(sizes, run * sizes * (100 - percent) // 100 + 1)
+    counts[sizes * (100 - percent) < percent] = 0
+    of_row = np.repeat(np.arange(n_rows), counts)
+    start = np.arange(len(of_row)) - (np.cumsum(counts) - counts)[of_row]
+    first, size = (np.cumsum(sizes) - sizes)[of_row], sizes[of_row]
+    found = np.zeros(len(of_row), np.uint64)
+    for k in range(run):
+        found = mix(found + values[first + (start + k) % size])
+    return found >> np.uint64(16), of_row  # 48 bits: shorter to shuffle, and equal by chance too seldom to matter
 
 
 def _sets(part: pa.RecordBatch, words: int, column: str = "text") -> tuple[np.ndarray, np.ndarray]:
@@ -165,17 +117,26 @@ def _profile(values: np.ndarray, rows: np.ndarray, n_rows: int) -> np.ndarray:
     return np.minimum(counts, 255)
 
 
-def _set_rows(batches: Iterator[pa.RecordBatch], words: int, whole: bool) -> Iterator[pa.RecordBatch]:
-    """Size of each text's shingle set, with its sorted hashes or only their profile."""
+def _profile_rows(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    """Size and profile of each text's shingle set."""
     for part in text_slices(batches, "text"):
         values, rows = _sets(part, words)
-        sizes = np.bincount(rows, minlength=part.num_rows)
-        if whole:
-            content = [x.tobytes() for x in np.split(values, np.cumsum(sizes)[:-1])]
-        else:
-            content = [x.tobytes() for x in _profile(values, rows, part.num_rows).astype(np.uint8)]
-        yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(sizes), pa.array(content, pa.binary())],
-                                         ["node", "size", "content"])
+        profiles = [x.tobytes() for x in _profile(values, rows, part.num_rows).astype(np.uint8)]
+        yield pa.RecordBatch.from_arrays(
+            [part.column("id"), pa.array(np.bincount(rows, minlength=part.num_rows)), pa.array(profiles, pa.binary())],
+            ["node", "size", "profile"])
+
+
+def _profiles(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, 256).astype(np.int16)
+
+
+def _possible_pairs(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Pairs that may be similar: the profiles of two sets differ by no more than the sets do."""
+    for part in batches:
+        differ = np.abs(_profiles(part.column("profile_a")) - _profiles(part.column("profile_b"))).sum(1, dtype=np.int64)
+        total = part.column("size_a").to_numpy() + part.column("size_b").to_numpy()
+        yield part.select(["a", "b"]).filter(pa.array(differ * (100 + percent) <= total * (100 - percent)))
 
 
 def _deal(members: DataFrame) -> DataFrame:
@@ -217,14 +178,14 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     yield from (rows for rows in waiting if rows.num_rows)
 
 
-def _candidates(rows: pa.Table, profiles: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+def _candidates(rows: pa.Table, size: np.ndarray, profiles: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray]]:
     """For rows of one side those of the other, in another component, that may be similar.
 
     The profiles of two sets differ by no more than the sets do, so no similar pair is left out.
     """
-    left, apart, node, component, size = (
-        rows.column(c).to_numpy(zero_copy_only=False) for c in ("left", "apart", "node", "component", "size"))
-    right, profiles = np.flatnonzero(~left), profiles.astype(np.int16)
+    left, apart, node, component = (
+        rows.column(c).to_numpy(zero_copy_only=False) for c in ("left", "apart", "node", "component"))
+    right = np.flatnonzero(~left)
     others, other_node, other_component, other_size = profiles[right], node[right], component[right], size[right]
     for i in np.flatnonzero(left):
         total = other_size + size[i]
@@ -241,20 +202,22 @@ def _candidates(rows: pa.Table, profiles: np.ndarray, percent: int) -> Iterator[
 def _possible_members(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Members of a block that may be similar to one of another component."""
     for rows in _blocks(batches):
-        profiles = np.frombuffer(b"".join(rows.column("content").to_pylist()), np.uint8).reshape(-1, 256)
         found = np.zeros(rows.num_rows, bool)
-        for i, others in _candidates(rows, profiles, percent):
+        for i, others in _candidates(rows, rows.column("size").to_numpy(), _profiles(rows.column("profile")), percent):
             found[i] = found[others] = True
         kept = rows.select(["a", "node", "component", "size"]).filter(pa.array(found))
         yield from kept.combine_chunks().to_batches()
 
 
-def _block_links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+def _block_links(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
     """Links between components of a block: one fewer than components that they join, at most."""
     for rows in _blocks(batches):
-        sets = [np.frombuffer(x, np.uint64) for x in rows.column("content").to_pylist()]
-        sizes = np.array([len(x) for x in sets])
-        profiles = _profile(np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes), len(sets))
+        sets, profiles = [], []
+        for part in text_slices(iter(rows.to_batches()), "text"):
+            values, of_row = _sets(part, words)
+            sets += np.split(values, np.cumsum(np.bincount(of_row, minlength=part.num_rows))[:-1])
+            profiles.append(_profile(values, of_row, part.num_rows).astype(np.int16))
+        sizes, profiles = np.array([len(x) for x in sets]), np.concatenate(profiles)
         node, component = rows.column("node").to_numpy(), rows.column("component").to_pylist()
         joined = {c: c for c in component}
 
@@ -264,7 +227,7 @@ def _block_links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa
             return c
 
         links = []
-        for i, others in _candidates(rows, profiles, percent):
+        for i, others in _candidates(rows, sizes, profiles, percent):
             for j in others:
                 x, y = root(component[i]), root(component[j])
                 if x != y:
@@ -285,6 +248,18 @@ def compare(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Dat
     return map_arrow(both, _similar_pairs, "a long, b long, similar boolean", words=words, percent=percent)
 
 
+def set_profiles(texts: DataFrame, words: int) -> DataFrame:
+    """Rows (node, size, profile) of the shingle sets of texts (id, text)."""
+    return materialize(map_arrow(texts, _profile_rows, "node long, size long, profile binary", words=words), "profiles")
+
+
+def possible_pairs(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
+    """The pairs of ids (a, b) whose profiles don't rule the similarity out."""
+    for side in "ab":
+        pairs = pairs.join(profiles.toDF(side, f"size_{side}", f"profile_{side}"), side)
+    return materialize(map_arrow(pairs, _possible_pairs, "a long, b long", percent=percent).distinct(), "possible-pairs")
+
+
 def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents that are linked by a similarity of at least ``percent`` hundredths.
@@ -321,22 +296,23 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     wanted = bitfilter.key_filter(members.select("node"), "node")
     texts = materialize(bitfilter.with_possible(docs, F.xxhash64("id"), wanted, "_possible")
                         .filter("_possible").select("id", "text"), "texts")
-    first = materialize(compare(first_pairs, texts, words, percent), "compared")
+    profiles = set_profiles(texts, words)
+    first = materialize(compare(possible_pairs(first_pairs, profiles, percent), texts, words, percent), "compared")
     reached = graph.components(first.filter("similar"))
 
     # Two other members of a signature both met its smallest node: look for links among those.
-    # Profiles of the sets tell who may have one; only their whole sets are then compared.
+    # Profiles of the sets tell who may have one; only their texts are then compared.
     met = first_pairs.union(first_pairs.select("a", "a").distinct()).toDF("a", "node")
     met = materialize(met.join(reached, "node", "left").select(
         "a", "node", F.coalesce("component", "node").alias("component"), F.lit(0).cast("long").alias("size")), "labelled")
 
-    def in_blocks(members: DataFrame, whole: bool) -> DataFrame:
-        sets = map_arrow(texts, _set_rows, "node long, size long, content binary", words=words, whole=whole)
-        return (_deal(members).join(sets, "node").repartition("a", "lo", "hi").sortWithinPartitions("a", "lo", "hi"))
+    def in_blocks(members: DataFrame, content: DataFrame) -> DataFrame:
+        return _deal(members).join(content, "node").repartition("a", "lo", "hi").sortWithinPartitions("a", "lo", "hi")
 
-    possible = materialize(map_arrow(in_blocks(met, False), _possible_members, "a long, node long, component long, size long",
+    possible = materialize(map_arrow(in_blocks(met, profiles), _possible_members, "a long, node long, component long, size long",
                                      percent=percent).distinct(), "possible")
-    second = map_arrow(in_blocks(possible, True), _block_links, "a long, b long", percent=percent)
+    second = map_arrow(in_blocks(possible, texts.withColumnRenamed("id", "node")), _block_links, "a long, b long",
+                       words=words, percent=percent)
     links = first.filter("similar").select("a", "b").union(second)
     reached = graph.components(links)
 

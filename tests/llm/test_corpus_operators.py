@@ -89,6 +89,40 @@ def test_similar_sets_always_share_a_signature():
             assert set(a) == set(b) or set(found[of == 0]) & set(found[of == 1])
 
 
+def test_signatures_are_found_whatever_breaks_the_runs():
+    """The shingles in which the sets differ lie evenly between the first common ones."""
+    rng = np.random.default_rng(4)
+    for percent in (50, 60, 75, 80, 85, 90):
+        for size in (3, 5, 9, 10, 41, 333):
+            for lacking in {0, size * (100 - percent) // 200, size * (100 - percent) // 100}:
+                for gap in (1, 2, 3):
+                    a = np.sort(rng.integers(1, 1 << 62, size).astype(np.uint64))
+                    common = np.delete(a, [k for k in range(0, size, gap)][:lacking])
+                    others = max(0, len(common) * (100 - percent) // percent - size + len(common))
+                    b = np.concatenate([common, common[::gap][:others] + np.uint64(1)])
+                    found, of = jaccard_join.signatures(np.concatenate([a, b]), np.repeat([0, 1], [size, len(b)]), 2, percent)
+                    if 100 * len(np.intersect1d(a, b)) >= percent * len(np.union1d(a, b)) and len(np.setxor1d(a, b)):
+                        assert set(found[of == 0]) & set(found[of == 1])
+
+
+def test_signatures_are_fewer_than_shingles():
+    """They are shuffled, so their number decides how much disk the join takes."""
+    values = np.random.default_rng(5).integers(1, 1 << 62, 30_000).astype(np.uint64)
+    rows = np.repeat(np.arange(100), 300)
+    assert len(jaccard_join.signatures(values, rows, 100, 80)[0]) < 0.62 * len(values)
+
+
+def test_profiles_rule_out_pairs_before_texts_are_compared(spark):
+    """Texts are made up: 40 with a near copy each, all compared with all."""
+    rng = random.Random(6)
+    texts = [prose(rng, 200) for _ in range(40)]
+    df = spark.createDataFrame(list(enumerate(texts + [edited(rng, t, 2) for t in texts])), "id long, text string")
+    pairs = df.select(F.col("id").alias("a")).join(df.select(F.col("id").alias("b")), F.expr("a < b"))
+    similar = {(r.a, r.b) for r in jaccard_join.compare(pairs, df, 5, 80).filter("similar").collect()}
+    left = {(r.a, r.b) for r in jaccard_join.possible_pairs(pairs, jaccard_join.set_profiles(df, 5), 80).collect()}
+    assert similar == {(k, k + 40) for k in range(40)} and similar <= left and len(left) < 80
+
+
 def test_exact_copies(docs, empty):
     rows = docs.withColumn("digest", F.sha2(F.coalesce("text", F.lit("")), 256))
     groups = {}
